@@ -10,7 +10,7 @@ from shelfline.functions.sql import is_finite
 from shelfline.operators.batches import LOAD_ORDER
 from shelfline.operators.crawl import Crawl
 from shelfline.operators.joins import lookup
-from shelfline.operators.listings import listing_extents
+from shelfline.operators.listings import card_links, listed_cards, listing_extents, numbered_pages
 from shelfline.operators.timeline import Timeline, following, previous, sum_after
 from shelfline.sources.scratch import materialize
 
@@ -65,22 +65,22 @@ def listing_changes(crawl: Crawl) -> DataFrame:
     A crawl is complete if its listing ended in a 404 with no pages beyond. Others are skipped, so
     that a cut listing doesn't look like removals.
     """
-    complete = listing_extents(crawl.runs, crawl.listing_fetches).where(
-        "stop_reason = 'not_found' AND pages_dropped = 0"
-    )
+    pages = materialize(numbered_pages(crawl.listing_fetches, card_links(crawl.layout)))
+    extents = listing_extents(crawl.runs, pages)
     neighbours = Timeline(crawl.runs, ["base_url"], _RUN_ORDER).add(
-        complete, run_before=previous("run_id"), run_after=following("run_id")
+        extents.where("stop_reason = 'not_found' AND pages_dropped = 0"),
+        run_before=previous("run_id"),
+        run_after=following("run_id"),
     )
-    links = crawl.links().where("url IS NOT NULL").select("run_id", "url")
     # A link is evidence twice: of an addition to its own run, and of a removal from the next.
     # A link that is in both runs of a pair gives both kinds, which cancel out.
-    evidence = lookup(links, neighbours, ["run_id"]).selectExpr(
-        "url",
+    evidence = listed_cards(neighbours, pages).selectExpr(
+        "base_url || card AS url",
         """stack(2, run_id, run_before, true, run_after, run_id, false)
            AS (run_id, previous_run_id, is_later)""",
     )
     return (
-        evidence.where("run_id IS NOT NULL AND previous_run_id IS NOT NULL")
+        evidence.where("url IS NOT NULL AND run_id IS NOT NULL AND previous_run_id IS NOT NULL")
         .groupBy("run_id", "url", "previous_run_id")
         .agg(
             F.expr("""CASE WHEN bool_and(is_later) THEN 'added'

@@ -63,7 +63,7 @@ def decode_entity(piece: Column) -> Column:
     """Decode a piece of text that is either exactly one entity or holds none."""
     return (
         F.when(F.startswith(piece, F.lit("&#")), _numbered(piece))
-        .when(F.startswith(piece, F.lit("&")), _named(piece))
+        .when(F.startswith(piece, F.lit("&")) & (piece != "&"), _named(piece))
         .otherwise(piece)
     )
 

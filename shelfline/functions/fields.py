@@ -1,7 +1,7 @@
 """Where a shop's pages show each field of a product, and how its text becomes a typed value.
 
-The `find_` functions take markup and return text as written, or null. The `parse_` functions take
-decoded text and return null for a value that is missing, malformed or too large for its type.
+The `parse_` functions take decoded text. They return null for a value that is missing, malformed or
+too large for its type.
 """
 
 from __future__ import annotations
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from shelfline.functions import markup
 from shelfline.functions.entities import any_spelling
-from shelfline.functions.markup import Selector
+from shelfline.functions.markup import Search, Selector
 from shelfline.functions.sql import AMOUNT, WHOLE_NUMBER, text_literal
+from shelfline.schema import AMOUNT_FIELDS
 
 
 @dataclass(frozen=True)
@@ -44,42 +45,46 @@ class Layout:
     around_category: tuple[str, str] = ("/books/", "_")
     around_stock: tuple[str, str] = ("stock (", " available)")
 
-
-BOOKSHOP = Layout()
+    @property
+    def searches(self) -> dict[str, Search]:
+        """Where a product page or a card shows each field that isn't in the table, and the table."""
+        priced = replace(self.price, text_prefix=self.currency)
+        return {
+            "category": Search(self.breadcrumb),
+            "rate": Search(Selector(class_prefix=self.rating_class), attribute="class"),
+            "price": Search(priced, closed_by=("p",)),
+            "description": Search(self.description, closed_by=("p",)),
+            "table": Search(self.attribute_table),
+        }
 
 
-def find_rating(html: Column, layout: Layout = BOOKSHOP) -> Column:
-    """The first class value that begins like a rating."""
-    return markup.first_attribute(html, Selector(class_prefix=layout.rating_class), "class")
+BOOKSHOP = Layout()
 
 
-def find_category(html: Column, layout: Layout = BOOKSHOP) -> Column:
-    """The slug of the category that the first breadcrumb links to."""
+def category_in(breadcrumb: Column, layout: Layout = BOOKSHOP) -> Column:
+    """The slug of the first category that a breadcrumb links to, as written."""
     before, after = map(any_spelling, layout.around_category)
-    trail = markup.visible_markup(markup.first_element(html, layout.breadcrumb))
-    return F.get(F.regexp_extract_all(trail, F.lit(rf"(?s)\A(?>.*?{before})(.*?){after}"), 1), 0)
-
-
-def find_price(html: Column, layout: Layout = BOOKSHOP) -> Column:
-    """The text of the first price element that starts with the currency sign."""
-    priced = replace(layout.price, text_prefix=layout.currency)
-    return markup.without_markup(markup.first_element(html, priced, closed_by=("p",)))
-
-
-def find_description(html: Column, layout: Layout = BOOKSHOP) -> Column:
-    """The text of the first description."""
-    return markup.without_markup(markup.first_element(html, layout.description, closed_by=("p",)))
+    # The search leaps to each character with which the text before a slug can begin.
+    leap = f"[^&{re.escape(layout.around_category[0][0])}]*"
+    slug = rf"(?s)\A(?>{leap})(?:(?!{before}).{leap})*+{before}(.*?){after}"
+    return F.get(F.regexp_extract_all(markup.visible_markup(breadcrumb), F.lit(slug), 1), 0)
 
 
-def find_cells(html: Column, tag: str = "td") -> Column:
-    """The texts of the cells in a table or in one of its rows, in document order."""
+def cells_in(html: Column, tag: str = "td") -> Column:
+    """The texts of the cells in a table or in one of its rows, as written and in order."""
     cells = markup.elements(html, Selector(tag), closed_by=("td", "th", "tr"))
     return F.transform(cells, markup.without_markup)
 
 
-def find_attribute_cells(html: Column, layout: Layout = BOOKSHOP) -> Column:
-    """The cell texts of a page's first attribute table; null if it has no such table."""
-    return find_cells(markup.first_element(html, layout.attribute_table))
+def parse_field(name: str, text: Column, layout: Layout = BOOKSHOP) -> Column:
+    """The value of the named field."""
+    if name in AMOUNT_FIELDS:
+        return parse_money(text, layout)
+    if name == "rate":
+        return parse_rating(text, layout)
+    if name == "stock":
+        return parse_stock(text, layout)
+    return parse_count(text) if name == "reviews" else parse_text(text)
 
 
 def parse_text(text: Column) -> Column:

@@ -22,6 +22,9 @@ RAW_TEXT_TAGS = ("script", "style")
 # How deep an element may hold others of its own tag and still be closed by its own end tag.
 MAX_NESTING = 3
 
+# Searches that share a pass refer to their groups ahead, which Java allows for the first nine only.
+_MAX_JOINT_SEARCHES = 4
+
 ATTRIBUTE_NAME = r"[^\s/>][^\s/>=]*+"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
 ATTRIBUTE = rf"{ATTRIBUTE_NAME}(?:\s*+=\s*+{_VALUE})?+"
@@ -45,9 +48,11 @@ _RAW_ELEMENT = "|".join(rf"<{tag_name(tag)}{raw_text(tag)}[^>]*+>?" for tag in R
 _HIDDEN = f"{COMMENT_OR_DOCTYPE}|{_RAW_ELEMENT}"
 # A tag that the page's end cuts off takes the rest of the page with it.
 _TAG = rf"<(?:/|(?!{tag_name(*RAW_TEXT_TAGS)}))[A-Za-z]++(?>>|{TAG_REST}|.*+)"
-# Most tags have at most one attribute. Trying that form first halves the time of a search.
-_SIMPLE_TAG = r"""<(?:/\p{Alpha}\w*>|(?![sS])\p{Alpha}\w*(?:>| \w+=(?:"[^"]*"|'[^']*')>))"""
-_NOT_TEXT = f"{_SIMPLE_TAG}|{_TAG}|{_HIDDEN}"
+# Most tags have at most one attribute and no class. Trying that form first halves a search's time.
+_PLAIN_TAG = (
+    r"""<(?:/\p{Alpha}\w*>|(?![sS])\p{Alpha}\w*(?:>| (?![cC])\w+=(?:"[^"]*"|'[^']*')>))"""
+)
+_NOT_TEXT = f"{_PLAIN_TAG}|{_TAG}|{_HIDDEN}"
 
 
 @dataclass(frozen=True)
@@ -83,6 +88,10 @@ class Selector:
         """A regular expression for the end tag."""
         return f"</{self.name}[^>]*+>"
 
+    @property
+    def needs_class(self) -> bool:
+        return any(self._classes())
+
     def _classes(self) -> Iterator[str]:
         if self.class_is is not None:
             whole = any_spelling(self.class_is)
@@ -95,6 +104,55 @@ class Selector:
             yield quote + any_spelling(self.class_prefix)
 
 
+@dataclass(frozen=True)
+class Search:
+    """What to take from the first matching element: an attribute, or else its inner markup.
+
+    An element without its end tag runs to any tag named in `closed_by` or to the end of the page.
+    """
+
+    selector: Selector
+    attribute: str | None = None
+    closed_by: tuple[str, ...] = ()
+
+    @property
+    def pattern(self) -> str:
+        """A regular expression from the element's start, whose one group is what is wanted."""
+        selector = self.selector
+        if self.attribute:
+            return f"(?={selector.start})<{selector.name}{_find(self.attribute)}{ASSIGNMENT}"
+        return f"{selector.start}({_content(selector, self.closed_by)})"
+
+
+def first(html: Column, search: Search) -> Column:
+    """What a search finds, as written; null if the element or its attribute is missing."""
+    return F.get(_matches(html, rf"\A{_seek(search.selector)}{search.pattern}"), 0)
+
+
+def first_of_each(html: Column, searches: Sequence[Search]) -> Column:
+    """An array of `first` for several searches by class, found in a single pass over the page."""
+    by_class = all(search.selector.needs_class for search in searches)
+    if not by_class or not 1 < len(searches) <= _MAX_JOINT_SEARCHES:
+        return F.array(*(first(html, search) for search in searches))
+    # Each search has two groups: its result, and the "<" of its element as a mark that it is done.
+    marks = [2 * number for number in range(1, len(searches) + 1)]
+    all_done = "".join(rf"(?=\{mark})" for mark in marks)
+    attempts = "".join(
+        rf"(?:(?!\{mark})(?={search.pattern})(?=(<)))?+"
+        for mark, search in zip(marks, searches)
+    )
+    step = f"(?:{_PLAIN_TAG}[^<]*)++|{attempts}(?!{all_done})(?:{_NOT_TEXT}|<)[^<]*"
+    # HTML reads a NUL as U+FFFD, which leaves NUL free to separate the results.
+    results = F.regexp_replace(
+        F.replace(html, F.lit("\0"), F.lit("�")),
+        rf"(?s)\A(?>[^<]*)(?:{step})*+.*",
+        "\0".join(f"${mark}${mark - 1}" for mark in marks),
+    )
+    return F.transform(
+        F.split(results, "\0"), lambda found: F.when(found != "", F.substr(found, F.lit(2)))
+    )
+
+
 def elements(html: Column, selector: Selector, closed_by: Sequence[str] = ()) -> Column:
     """The inner markup of every matching element, in document order.
 
@@ -102,19 +160,13 @@ def elements(html: Column, selector: Selector, closed_by: Sequence[str] = ()) ->
     the end of the page.
     """
     content = _content(selector, closed_by, next_match=selector.start)
-    return _matches(html, rf"\G{_up_to(selector.start)}{selector.start}({content})")
-
-
-def first_element(html: Column, selector: Selector, closed_by: Sequence[str] = ()) -> Column:
-    """The inner markup of the first matching element, or null if there is none."""
-    content = _content(selector, closed_by)
-    return F.get(_matches(html, rf"\A{_up_to(selector.start)}{selector.start}({content})"), 0)
+    return _matches(html, rf"\G{_seek(selector)}{selector.start}({content})")
 
 
 def closed_elements(html: Column, selector: Selector) -> Column:
     """The markup from each matching start tag to the next end tag of its name, if one follows."""
     content = _up_to(selector.end)
-    return _matches(html, rf"\G{_up_to(selector.start)}{selector.start}({content}){selector.end}")
+    return _matches(html, rf"\G{_seek(selector)}{selector.start}({content}){selector.end}")
 
 
 def split_at_tags(html: Column, tag: str) -> Column:
@@ -123,15 +175,9 @@ def split_at_tags(html: Column, tag: str) -> Column:
     return _matches(html, rf"\G(?!\z)(?:\s*+{boundary}{TAG_REST})*+({_up_to(boundary)})")
 
 
-def first_attribute(html: Column, selector: Selector, name: str) -> Column:
-    """An attribute of the first matching element, as written; null if either is missing."""
-    element = rf"\A{_up_to(selector.start)}(?={selector.start})<{selector.name}"
-    return F.get(_matches(html, element + _find(name) + ASSIGNMENT), 0)
-
-
 def first_link(html: Column) -> Column:
     """The `href` of the first anchor, decoded but not resolved."""
-    return decode_entities(first_attribute(html, Selector("a"), "href"), in_attribute=True)
+    return decode_entities(first(html, Search(Selector("a"), "href")), in_attribute=True)
 
 
 def without_markup(html: Column) -> Column:
@@ -158,6 +204,14 @@ def _up_to(stop: str, step: str = _NOT_TEXT) -> str:
     return f"(?>[^<]*)(?:(?!{stop})(?:{step}|<)[^<]*)*+"
 
 
+def _seek(selector: Selector) -> str:
+    """Steps up to the next matching element. A search by class passes plain tags untested."""
+    if not selector.needs_class:
+        return _up_to(selector.start)
+    other = f"(?!{selector.start})(?:{_TAG}|{_HIDDEN}|<)"
+    return f"(?>[^<]*)(?:(?:{_PLAIN_TAG}[^<]*)++|{other}[^<]*)*+"
+
+
 def _content(selector: Selector, closed_by: Sequence[str], next_match: str | None = None) -> str:
     stops = [f"</?{tag_name(*closed_by)}"] if closed_by else []
     if selector.tag in closed_by:

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.fields import BOOKSHOP, Layout
+from shelfline.operators import listings
 from shelfline.operators.extract import latest_records
 from shelfline.operators.joins import lookup
-from shelfline.operators.listings import listed_links, listed_offers
 from shelfline.schema import CRAWL_RUNS, FIELDS, LISTING_PAGES, PRODUCT_PAGES
 from shelfline.sources.archive import Archive
 
@@ -29,11 +29,14 @@ class Crawl:
         listings, products = map(archive.read_for_parsing, (LISTING_PAGES, PRODUCT_PAGES))
         return cls(archive.read(CRAWL_RUNS), listings, products, layout)
 
+    def extents(self) -> DataFrame:
+        return listings.listing_extents(self.runs, listings.numbered_pages(self.listing_fetches))
+
     def links(self) -> DataFrame:
-        return listed_links(self.runs, self.listing_fetches, self.layout)
+        return listings.listed_links(self.runs, self.listing_fetches, self.layout)
 
     def offers(self) -> DataFrame:
-        return listed_offers(self.runs, self.listing_fetches, self.layout)
+        return listings.listed_offers(self.runs, self.listing_fetches, self.layout)
 
 
 def follow_links(crawl: Crawl) -> DataFrame:

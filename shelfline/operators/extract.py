@@ -6,7 +6,7 @@ Pages are parsed where they are read. Repeated rows are removed afterwards, from
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import cache, partial
+from functools import cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,7 +18,7 @@ from shelfline.functions.markup import Selector
 from shelfline.functions.normalize import normalized
 from shelfline.functions.sql import names_where
 from shelfline.operators.fetches import FETCH_ORDER, good_fetches, latest_fetch
-from shelfline.schema import AMOUNT_FIELDS, FIELDS
+from shelfline.schema import FIELDS
 
 
 def computed_once(**columns: Column) -> Column:
@@ -34,8 +34,9 @@ def with_fields(
     pages: DataFrame, names: Sequence[str] = FIELDS, layout: Layout = BOOKSHOP
 ) -> DataFrame:
     """Add the named fields, or the `description`, of the product in `html`; null if unreadable."""
-    find_texts, parse_texts = _field_reader(tuple(names), layout)
-    return pages.select("*", find_texts).select("*", parse_texts).drop("texts")
+    for step in _reading_steps(tuple(names), layout):
+        pages = pages.select("*", step)
+    return pages.drop("found", "texts")
 
 
 def with_record(pages: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
@@ -84,14 +85,14 @@ def headed_cells(html: Column, layout: Layout = BOOKSHOP) -> Column:
     """The attribute table's cells as an array of (header, text), with entities as written."""
 
     def read_row(row: Column) -> Column:
-        header = F.get(fields.find_cells(row, "th"), 0)
-        return F.struct(header.alias("header"), fields.find_cells(row).alias("cells"))
+        header = F.get(fields.cells_in(row, "th"), 0)
+        return F.struct(header.alias("header"), fields.cells_in(row).alias("cells"))
 
     def pair_up(row: Column) -> Column:
         header = row["header"].alias("header")
         return F.transform(row["cells"], lambda cell: F.struct(header, cell.alias("text")))
 
-    rows = markup.split_at_tags(markup.first_element(html, layout.attribute_table), "tr")
+    rows = markup.split_at_tags(markup.first(html, layout.searches["table"]), "tr")
     return F.flatten(F.transform(F.transform(rows, read_row), pair_up))
 
 
@@ -124,27 +125,25 @@ def normalize_pages(fetches: DataFrame) -> DataFrame:
 
 
 @cache
-def _field_reader(names: tuple[str, ...], layout: Layout) -> tuple[Column, Column]:
-    """Two steps: from `html` to the array `texts`, and from there to the named fields."""
-    finders = {
-        "category": fields.find_category,
-        "rate": fields.find_rating,
-        "price": fields.find_price,
-        "description": fields.find_description,
+def _reading_steps(names: tuple[str, ...], layout: Layout) -> tuple[Column, Column, Column]:
+    """From `html` to the elements `found`, from those to decoded `texts`, and on to the fields."""
+    outside = [name for name in names if name not in layout.cell_order]
+    places = outside if len(outside) == len(names) else [*outside, "table"]
+    search = markup.first_of_each(F.col("html"), [layout.searches[place] for place in places])
+    found = {place: F.expr(f"found[{index}]") for index, place in enumerate(places)}
+
+    def text_of(name: str) -> Column:
+        if name == "category":
+            return fields.category_in(found[name], layout)
+        return found[name] if layout.searches[name].attribute else markup.without_markup(found[name])
+
+    texts = F.array(*map(text_of, outside))
+    if "table" in found:
+        texts = F.concat(texts, F.coalesce(fields.cells_in(found["table"]), F.array()))
+    order = [*outside, *layout.cell_order]
+    parsed = {
+        name: fields.parse_field(name, F.expr(f"get(texts, {order.index(name)})"), layout)
+        for name in names
     }
-    parsers = {
-        **dict.fromkeys(("upc", "item_type", "category", "description"), fields.parse_text),
-        **dict.fromkeys(AMOUNT_FIELDS, partial(fields.parse_money, layout=layout)),
-        "rate": partial(fields.parse_rating, layout=layout),
-        "stock": partial(fields.parse_stock, layout=layout),
-        "reviews": fields.parse_count,
-    }
-    html = F.col("html")
-    order = [name for name in names if name in finders]
-    texts = F.array(*(finders[name](html, layout) for name in order))
-    if len(order) < len(names):
-        order += layout.cell_order
-        texts = F.concat(texts, F.coalesce(fields.find_attribute_cells(html, layout), F.array()))
     decoded = F.transform(texts, lambda text: decode_entities(text))
-    parsed = {name: parsers[name](F.expr(f"get(texts, {order.index(name)})")) for name in names}
-    return computed_once(texts=decoded), computed_once(**parsed)
+    return computed_once(found=search), computed_once(texts=decoded), computed_once(**parsed)

@@ -18,101 +18,107 @@ from shelfline.operators.fetches import IS_GOOD
 from shelfline.operators.joins import lookup
 
 
+def card_markup(layout: Layout = BOOKSHOP) -> Column:
+    """The inner markup of each card in the column `html`."""
+    return markup.elements(F.col("html"), layout.card)
+
+
 @cache
 def card_links(layout: Layout = BOOKSHOP) -> Column:
     """For each card in the column `html`, the href of its first anchor or null."""
-    return F.transform(markup.elements(F.col("html"), layout.card), markup.first_link)
+    return F.transform(card_markup(layout), markup.first_link)
 
 
-def listing_extents(runs: DataFrame, fetches: DataFrame) -> DataFrame:
-    """Per run: the page at which its listing stops, why, and how many later pages that drops.
+@cache
+def card_offers(layout: Layout = BOOKSHOP) -> Column:
+    """For each card in the column `html`, its `href` and the `price` and `rate` that it shows."""
 
-    `stop_reason` is `not_found` for the 404 that properly ends a listing, `error` if the last
-    attempt failed in another way and `unfetched` if there was none. The runs' columns are kept.
-    """
-    return _extents(runs, _best_attempts(fetches, F.lit(None)))
+    def find(card: Column) -> Column:
+        price, rating = (markup.first(card, layout.searches[name]) for name in ("price", "rate"))
+        texts = F.array(markup.without_markup(price), rating)
+        decoded = F.transform(texts, lambda text: decode_entities(text))
+        return F.concat(F.array(markup.first_link(card)), decoded)
 
+    def parse(found: Column) -> Column:
+        href, price, rating = (F.get(found, index) for index in range(3))
+        return F.struct(
+            href.alias("href"),
+            fields.parse_money(price, layout).alias("price"),
+            fields.parse_rating(rating, layout).alias("rate"),
+        )
 
-def listed_links(runs: DataFrame, fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
-    """One row per card in each run's listing, with the columns of `listing_extents`.
+    return F.transform(F.transform(card_markup(layout), find), parse)
 
-    `page_no` and `pos` give the order. `url` is the run's base url followed by the card's link, or
-    null if it has none. Repeated links stay.
-    """
-    cards = _listed_cards(runs, fetches, card_links(layout))
-    return cards.selectExpr("* EXCEPT (card)", "base_url || card AS url")
 
+def numbered_pages(fetches: DataFrame, cards: Column | None = None) -> DataFrame:
+    """Per run and page `number`, the `best` attempt: the latest good one, else the latest.
 
-def listed_offers(runs: DataFrame, fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
-    """The rows of `listed_links` with the `card_price` and `card_rate` that each card shows."""
-    return _listed_cards(runs, fetches, _card_offers(layout)).selectExpr(
-        "* EXCEPT (card)",
-        "base_url || card.href AS url",
-        "card.price AS card_price",
-        "card.rate AS card_rate",
+    Page 1 and each number after an attempted one have a row too, with a null `best` if they were
+    never tried. The first gap in a listing is always among these, so it can be found by grouping,
+    without sorting a run's pages in one task.
+    """
+    attempts = fetches.where("page_no >= 1").withColumns(
+        {"is_good": F.expr(IS_GOOD), "cards": F.lit(None) if cards is None else cards}
     )
-
-
-def listed_markup(runs: DataFrame, fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
-    """One row per card in each run's listing, with its inner markup as `card`."""
-    return _listed_cards(runs, fetches, markup.elements(F.col("html"), layout.card))
-
-
-def _listed_cards(runs: DataFrame, fetches: DataFrame, cards: Column) -> DataFrame:
-    # Both uses of `pages` read the same shuffle, so the listing is scanned and parsed once.
-    pages = _best_attempts(fetches, cards)
-    kept = lookup(pages, _extents(runs, pages), ["run_id"]).where("page_no < stop_page")
-    return kept.selectExpr("* EXCEPT (best)", "posexplode(best.cards) AS (pos, card)")
-
-
-def _best_attempts(fetches: DataFrame, cards: Column) -> DataFrame:
-    """Per run and page number, the latest good attempt or else the latest failed one."""
-    attempts = fetches.where("page_no >= 1 AND run_id IS NOT NULL")
-    attempts = attempts.withColumns({"is_good": F.expr(IS_GOOD), "cards": cards})
-    best = "max_by(struct(is_good, http_status, cards), struct(is_good, fetched_at, fetch_id))"
-    return attempts.groupBy("run_id", "page_no").agg(F.expr(best).alias("best"))
-
-
-def _extents(runs: DataFrame, pages: DataFrame) -> DataFrame:
-    # The first gap is at page 1 or right after a page. Marking those numbers finds it with two
-    # aggregations, so no run's pages have to be sorted in one task.
-    marks = pages.selectExpr(
+    numbered = attempts.selectExpr(
         "run_id",
         """stack(3,
-            bigint(page_no), best.is_good, if(best.http_status = 404, 'not_found', 'error'),
-            page_no + 1L, false, NULL,
-            1L, false, NULL
-        ) AS (number, is_good, failure)""",
-    )
-    numbers = marks.groupBy("run_id", "number").agg(
-        F.expr("bool_or(is_good) AS is_good"), F.expr("max(failure) AS failure")
+            bigint(page_no), struct(is_good, fetched_at, fetch_id, http_status, cards),
+            page_no + 1L, NULL,
+            1L, NULL
+        ) AS (number, attempt)""",
     )
-    stops = numbers.groupBy("run_id").agg(
-        F.expr("min(struct(number, failure)) FILTER (WHERE NOT is_good) AS stop"),
-        F.expr("count_if(is_good) AS n_good"),
+    # Spark would add this filter to some uses only, which then couldn't share one shuffle.
+    numbered = numbered.where("run_id IS NOT NULL AND number IS NOT NULL")
+    return numbered.groupBy("run_id", "number").agg(F.expr("max(attempt) AS best"))
+
+
+def listing_extents(runs: DataFrame, pages: DataFrame) -> DataFrame:
+    """Per run: the page at which its listing stops, why, and how many later pages that drops.
+
+    `stop_reason` is `not_found` for the 404 that properly ends a listing, `error` if the last
+    attempt failed in another way and `unfetched` if there was none. The runs' columns are kept.
+    """
+    reason = """CASE WHEN best IS NULL THEN 'unfetched'
+                     WHEN best.http_status = 404 THEN 'not_found' ELSE 'error' END AS reason"""
+    stops = pages.groupBy("run_id").agg(
+        F.expr(f"min(struct(number, {reason})) FILTER (WHERE best.is_good IS NOT TRUE) AS stop"),
+        F.expr("count_if(best.is_good) AS n_good"),
     )
     return runs.join(stops, "run_id", "left").selectExpr(
         "* EXCEPT (stop, n_good)",
         "int(coalesce(stop.number, 1)) AS stop_page",
         "int(coalesce(stop.number - 1, 0)) AS pages_kept",
         "coalesce(n_good - stop.number + 1, 0) AS pages_dropped",
-        "coalesce(stop.failure, 'unfetched') AS stop_reason",
+        "coalesce(stop.reason, 'unfetched') AS stop_reason",
     )
 
 
-@cache
-def _card_offers(layout: Layout) -> Column:
-    def find(card: Column) -> Column:
-        texts = F.array(fields.find_price(card, layout), fields.find_rating(card, layout))
-        decoded = F.transform(texts, lambda text: decode_entities(text))
-        return F.array_prepend(decoded, markup.first_link(card))
+def listed_cards(extents: DataFrame, pages: DataFrame) -> DataFrame:
+    """One row per `card` in the listings of these runs, ordered by `page_no` and `pos`."""
+    kept = lookup(pages, extents, ["run_id"]).where("number < stop_page")
+    return kept.selectExpr(
+        "* EXCEPT (number, best)", "int(number) AS page_no", "posexplode(best.cards) AS (pos, card)"
+    )
 
-    def parse(found: Column) -> Column:
-        href, price, rating = (F.get(found, index) for index in range(3))
-        return F.struct(
-            href.alias("href"),
-            fields.parse_money(price, layout).alias("price"),
-            fields.parse_rating(rating, layout).alias("rate"),
-        )
 
-    return F.transform(F.transform(markup.elements(F.col("html"), layout.card), find), parse)
+def read_listings(runs: DataFrame, fetches: DataFrame, cards: Column) -> DataFrame:
+    """The listed cards of all runs. Both uses of the pages share one scan and one shuffle."""
+    pages = numbered_pages(fetches, cards)
+    return listed_cards(listing_extents(runs, pages), pages)
+
+
+def listed_links(runs: DataFrame, fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
+    """Each listed card's `url`: the run's base url followed by its link, or null. Repeats stay."""
+    cards = read_listings(runs, fetches, card_links(layout))
+    return cards.selectExpr("* EXCEPT (card)", "base_url || card AS url")
+
+
+def listed_offers(runs: DataFrame, fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
+    """The rows of `listed_links` with the `card_price` and `card_rate` that each card shows."""
+    return read_listings(runs, fetches, card_offers(layout)).selectExpr(
+        "* EXCEPT (card)",
+        "base_url || card.href AS url",
+        "card.price AS card_price",
+        "card.rate AS card_rate",
+    )

@@ -19,7 +19,7 @@ from shelfline.operators.crawl import Crawl
 from shelfline.plans.extraction import CRAWLED_RECORDS, save_crawled_records
 from shelfline.plans.loads import BATCH_VERDICTS, STAGED_ROWS, set_up_books
 from shelfline.plans.reporting import store_report
-from shelfline.schema import BOOKS, CRAWL_RUNS, FIELDS
+from shelfline.schema import CRAWL_RUNS, FIELDS
 from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import NAMESPACE, Warehouse
 
@@ -67,7 +67,7 @@ def run_catalog_job(
 def _stages(
     archive: Archive, warehouse: Warehouse, layout: Layout, refresh_report: bool
 ) -> Iterator[Stage]:
-    books = set_up_books(warehouse, archive.read(BOOKS) if archive.has(BOOKS) else None)
+    books = set_up_books(warehouse, archive)
     records, staging = warehouse.table(CRAWLED_RECORDS), warehouse.table(STAGED_RECORDS)
 
     is_loaded = books.notes.get(_RECORDS_VERSION) == records.version

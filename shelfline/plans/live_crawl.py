@@ -15,7 +15,7 @@ from shelfline.operators.listings import listed_links
 from shelfline.schema import CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
-from shelfline.sources.web import Fetcher
+from shelfline.sources.web import Fetcher, fetch_urls
 
 _FIRST_BLOCK = 4
 _LARGEST_BLOCK = 4096
@@ -31,7 +31,7 @@ def crawl_sites(
     """Fetch each run's listing up to its first failed page, then every product that it links to.
 
     The runs and all these pages, failed ones included, become the tables of a new archive; the
-    returned crawl reads from there. `listing_extents` tells a listing that ended from one that an
+    returned crawl reads from there. Its `extents` tell a listing that ended from one that an
     error cut short. Set `max_pages` for a site that answers every page number.
     """
     fetcher = fetcher or Fetcher()
@@ -46,7 +46,7 @@ def crawl_sites(
         )
         listings = archive.write(LISTING_PAGES, _numbered(needed))
     links = listed_links(runs, listings, layout).where("url IS NOT NULL")
-    products = fetcher.fetch_all(links.select("run_id", "site", "url").distinct())
+    products = fetch_urls(links.select("run_id", "site", "url").distinct(), fetcher)
     return Crawl(runs, listings, archive.write(PRODUCT_PAGES, _numbered(products)), layout)
 
 
@@ -64,7 +64,7 @@ def _listing_blocks(
         last = min(fetched + size, max_pages or fetched + size)
         numbers = f"explode(sequence({fetched + 1}, {last})) AS page_no"
         urls = runs.selectExpr("run_id", "base_url", numbers).withColumn("url", url)
-        block = scratch.materialize(fetcher.fetch_all(urls))
+        block = scratch.materialize(fetch_urls(urls, fetcher))
         yield block
         runs = block.groupBy("run_id", "base_url").agg(F.expr("count(error) AS n")).where("n = 0")
         if last == max_pages or runs.isEmpty():

@@ -19,6 +19,7 @@ from shelfline.schema import (
     STAGED_BOOKS,
     TableSpec,
 )
+from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.warehouse import Table, Warehouse
 
@@ -51,12 +52,13 @@ class BatchRejected(ValueError):
     """A batch breaks a constraint of the catalogue. None of it was loaded."""
 
 
-def set_up_books(warehouse: Warehouse, initial: DataFrame | None = None) -> Table:
-    """Create the books table if it is absent, and fill it with `initial` if it is still blank."""
-    books = warehouse.table(BOOKS).create()
-    if initial is not None and books.is_blank:
-        books.append(initial)
-    return books
+def set_up_books(warehouse: Warehouse, archive: Archive | None = None) -> Table:
+    """Create the books table if it is absent. A blank one starts from the archive's books, if any."""
+    books = warehouse.table(BOOKS)
+    if books.is_blank and archive is not None and archive.has(BOOKS):
+        books.append(archive.read(BOOKS))
+        return books
+    return books.create()
 
 
 def load_batch(

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import assortment, crawl_health, link_graph
+from shelfline.operators import listings
 from shelfline.operators.crawl import Crawl
-from shelfline.operators.listings import listed_markup, listing_extents
 from shelfline.plans.catalog_job import Stage, run_catalog_job
 from shelfline.plans.extraction import save_crawled_records, store_recrawl_queue
 from shelfline.queries.pages import product_fetches
@@ -46,13 +46,14 @@ def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 def paginated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's listing reaches, and whether it ended properly or was cut short."""
     archive = Archive(spark, data_dir)
-    return listing_extents(archive.read(CRAWL_RUNS).select("run_id"), archive.read(LISTING_PAGES))
+    pages = listings.numbered_pages(archive.read(LISTING_PAGES))
+    return listings.listing_extents(archive.read(CRAWL_RUNS).select("run_id"), pages)
 
 
 def flatten_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The markup of every card in each run's listing, in order and with repeats."""
     crawl = _crawl(spark, data_dir)
-    cards = listed_markup(crawl.runs, crawl.listing_fetches)
+    cards = listings.read_listings(crawl.runs, crawl.listing_fetches, listings.card_markup())
     return cards.select("run_id", "page_no", "pos", "card")
 
 

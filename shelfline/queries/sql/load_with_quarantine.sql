@@ -12,23 +12,23 @@ loads AS (
 )
 SELECT
     upc,
-    ([item_type] || [r.item_type FOR r IN in_order IF 'item_type' IN r.carried])[-1]
+    list_cat([item_type], [r.item_type FOR r IN in_order IF 'item_type' IN r.carried])[-1]
         AS item_type,
-    ([category] || [r.category FOR r IN in_order IF 'category' IN r.carried])[-1]
+    list_cat([category], [r.category FOR r IN in_order IF 'category' IN r.carried])[-1]
         AS category,
-    ([rate] || [r.rate FOR r IN in_order IF 'rate' IN r.carried])[-1]
+    list_cat([rate], [r.rate FOR r IN in_order IF 'rate' IN r.carried])[-1]
         AS rate,
-    ([price] || [r.price FOR r IN in_order IF 'price' IN r.carried])[-1]
+    list_cat([price], [r.price FOR r IN in_order IF 'price' IN r.carried])[-1]
         AS price,
-    ([price_excl_tax] || [r.price_excl_tax FOR r IN in_order IF 'price_excl_tax' IN r.carried])[-1]
+    list_cat([price_excl_tax], [r.price_excl_tax FOR r IN in_order IF 'price_excl_tax' IN r.carried])[-1]
         AS price_excl_tax,
-    ([price_incl_tax] || [r.price_incl_tax FOR r IN in_order IF 'price_incl_tax' IN r.carried])[-1]
+    list_cat([price_incl_tax], [r.price_incl_tax FOR r IN in_order IF 'price_incl_tax' IN r.carried])[-1]
         AS price_incl_tax,
-    ([tax] || [r.tax FOR r IN in_order IF 'tax' IN r.carried])[-1]
+    list_cat([tax], [r.tax FOR r IN in_order IF 'tax' IN r.carried])[-1]
         AS tax,
-    ([stock] || [r.stock FOR r IN in_order IF 'stock' IN r.carried])[-1]
+    list_cat([stock], [r.stock FOR r IN in_order IF 'stock' IN r.carried])[-1]
         AS stock,
-    ([reviews] || [r.reviews FOR r IN in_order IF 'reviews' IN r.carried])[-1]
+    list_cat([reviews], [r.reviews FOR r IN in_order IF 'reviews' IN r.carried])[-1]
         AS reviews,
     if(books.upc IS NULL, first_at, created) AS created,
     if(books.upc IS NULL, first_at, updated) AS updated

@@ -7,7 +7,6 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.plans.loads import set_up_books
 from shelfline.schema import BOOKS, RESULTS, TableSpec
 from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import temporary_warehouse
@@ -54,9 +53,6 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_after(
     spark: SparkSession, data_dir: str, start: Callable[[Streams], StreamingQuery], spec: TableSpec
 ) -> DataFrame:
-    archive = Archive(spark, data_dir)
     with temporary_warehouse(spark) as warehouse:
-        if spec is BOOKS:
-            set_up_books(warehouse, archive.read(BOOKS))
-        start(Streams(archive, warehouse)).awaitTermination()
+        start(Streams(Archive(spark, data_dir), warehouse)).awaitTermination()
         return warehouse.table(spec).read()

@@ -24,7 +24,7 @@ LOAD_TIME = datetime(2022, 4, 1)
 def warehouse_with_books(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
     """A temporary warehouse that starts with a copy of the archive's books."""
     with temporary_warehouse(spark) as warehouse:
-        loads.set_up_books(warehouse, archived_books(spark, data_dir))
+        loads.set_up_books(warehouse, Archive(spark, data_dir))
         yield warehouse
 
 

@@ -33,7 +33,9 @@ class Namespace:
     def declared(self, table: str) -> TableSpec:
         """The columns, types and key that the catalog has for a table."""
         name = self.qualified(table)
-        columns = {column.name: column.dataType for column in self._spark.catalog.listColumns(name)}
+        described = self._spark.sql(f"DESCRIBE TABLE {name}")
+        n_columns = len(self._spark.table(name).columns)
+        columns = {column.col_name: column.data_type for column in described.take(n_columns)}
         key = self._spark.sql(f"SHOW TBLPROPERTIES {name} ('primary_key')").first()["value"]
         return TableSpec(table, columns, [column for column in key.split(",") if column in columns])
 

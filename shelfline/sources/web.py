@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import re
-import time
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from http.client import HTTPException
+from time import sleep
 from urllib.error import HTTPError
 from urllib.parse import quote, unquote, urlsplit
 from urllib.request import Request, urlopen
@@ -48,22 +48,6 @@ class Fetcher:
     timeout_seconds: float = 30.0
     user_agent: str = "shelfline"
 
-    def fetch_all(self, urls: DataFrame) -> DataFrame:
-        """Add `fetched_at`, `http_status`, `html` and `error` for the column `url`.
-
-        A failure is a row with an `error` and no `html`. The result is lazy and fetches again on
-        every action, so store it before using it.
-        """
-
-        def fetch_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
-            with ThreadPoolExecutor(self.threads) as pool:
-                outcomes = list(pool.map(self.fetch, chunk["url"]))
-            return chunk.join(pd.DataFrame(outcomes, chunk.index, list(_OUTCOME_TYPES)))
-
-        schema = ", ".join(f"{name} {kind}" for name, kind in [*urls.dtypes, *_OUTCOME_TYPES.items()])
-        tasks = self.tasks or urls.sparkSession.sparkContext.defaultParallelism
-        return apply_to_chunks(urls, fetch_chunk, schema, tasks)
-
     def fetch(self, url: str | None) -> tuple[datetime, int | None, str | None, str | None]:
         """Fetch one URL, trying again with growing pauses while the failure may pass."""
         for attempt in range(1, self.attempts + 1):
@@ -74,7 +58,7 @@ class Fetcher:
                 status, may_pass = _classify(error)
                 if attempt == self.attempts or not may_pass:
                     return fetched_at, status, None, f"{type(error).__name__}: {error}"
-            time.sleep(self.backoff_seconds * 2 ** (attempt - 1))
+            sleep(self.backoff_seconds * 2 ** (attempt - 1))
         raise ValueError("attempts must be at least 1")
 
     def download(self, url: str) -> tuple[int, str]:
@@ -92,6 +76,23 @@ class Fetcher:
             return 200, _decode(document.read(), None)
 
 
+def fetch_urls(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
+    """Add `fetched_at`, `http_status`, `html` and `error` for the column `url`.
+
+    A failure is a row with an `error` and no `html`. The result is lazy and fetches again on every
+    action, so store it before using it.
+    """
+
+    def fetch_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+        with ThreadPoolExecutor(fetcher.threads) as pool:
+            outcomes = list(pool.map(fetcher.fetch, chunk["url"]))
+        return chunk.join(pd.DataFrame(outcomes, chunk.index, list(_OUTCOME_TYPES)))
+
+    schema = ", ".join(f"{name} {kind}" for name, kind in [*urls.dtypes, *_OUTCOME_TYPES.items()])
+    tasks = fetcher.tasks or urls.sparkSession.sparkContext.defaultParallelism
+    return apply_to_chunks(urls, fetch_chunk, schema, tasks)
+
+
 def _classify(error: Exception) -> tuple[int | None, bool]:
     """The status that an error stands for, and whether another attempt may succeed."""
     if isinstance(error, HTTPError):

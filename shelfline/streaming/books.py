@@ -15,7 +15,7 @@ from shelfline.operators import batches
 from shelfline.operators.constraints import conform
 from shelfline.operators.extract import with_record
 from shelfline.operators.fetches import good_fetches
-from shelfline.plans.loads import BATCH_VERDICTS
+from shelfline.plans.loads import BATCH_VERDICTS, set_up_books
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS, FIELDS, PRODUCT_PAGES, TableSpec
 from shelfline.streaming.runner import MicroBatch, Streams
 
@@ -60,6 +60,7 @@ def pages_to_books(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQuer
         )
         _upsert_in_load_order(load_rows, batch)
 
+    set_up_books(streams.warehouse, streams.archive)
     return streams.start("pages_to_books", pages, write)
 
 
@@ -77,6 +78,7 @@ def batches_to_books(streams: Streams) -> StreamingQuery:
         verdicts = batch.append(STREAMED_VERDICTS, batches.judge_batches(announced, rows))
         _upsert_in_load_order(batches.accepted_rows(verdicts, rows), batch)
 
+    set_up_books(streams.warehouse, streams.archive)
     return streams.start("batches_to_books", streams.source(BATCHES), write)
 
 
