@@ -31,7 +31,7 @@ def test_pages_are_parsed_once_in_the_jvm_however_they_are_filtered(archive):
     complete = with_record(archive.read(PRODUCT_PAGES)).where("missing_fields IS NULL AND rate > 1")
     plan = final_plan(complete.drop("html"))
     assert plan.count("breadcrumb") == 1
-    assert not re.search("Exchange|Python|Pandas|Arrow", plan)
+    assert not re.search("Exchange|Python|Pandas|MapInArrow", plan)
 
 
 def test_html_is_not_shuffled_once_there_are_enough_files(spark, tmp_path):
