@@ -1,13 +1,16 @@
 """What a series of loads did to the catalogue, worked out without replaying them one by one.
 
-Every function takes the books before the loads and the load rows of the accepted batches.
+The inputs are the books before the loads and the load rows of the accepted batches.
 """
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.functions.sql import time_literal
 from shelfline.operators.batches import ALL_FIELD_BITS, LOAD_ORDER, as_changes, carries, net_changes
 from shelfline.operators.joins import attach_summary
 from shelfline.operators.timeline import Timeline, following, previous, sum_before
@@ -42,6 +45,13 @@ def versions(books: DataFrame, load_rows: DataFrame) -> DataFrame:
     )
 
 
+def as_of(history: DataFrame, moment: datetime) -> DataFrame:
+    """The ten fields of the books that existed at a moment, from the result of `versions`."""
+    then = time_literal(moment)
+    held = f"coalesce(valid_from <= {then}, true) AND coalesce({then} < valid_to, true)"
+    return history.where(held).select(*FIELDS)
+
+
 def daily_reports(
     books: DataFrame, load_rows: DataFrame, batches: DataFrame, threshold: int = LOW_STOCK
 ) -> DataFrame:

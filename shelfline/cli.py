@@ -10,8 +10,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfline.plans import loads, reporting
-from shelfline.plans.catalog_job import RUN_VERDICTS, Stage, run_catalog_job
-from shelfline.plans.extraction import FAILED_RUNS
+from shelfline.plans.catalog_job import Stage, run_catalog_job, run_outcomes
 from shelfline.plans.live_crawl import crawl_sites
 from shelfline.schema import BATCH_ROWS, BATCHES, CRAWL_RUNS, RESULTS
 from shelfline.session import build_session
@@ -43,7 +42,7 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _crawl(spark: SparkSession, options: Namespace) -> None:
     """Fetch the catalogues in a table of runs into a new archive."""
     runs = spark.read.schema(CRAWL_RUNS.schema).parquet(options.runs)
-    fetcher = Fetcher(tuple(options.schemes), options.tasks, options.threads)
+    fetcher = Fetcher(tuple(options.schemes), options.tasks, options.tasks_per_site, options.threads)
     archive = Archive(spark, options.archive)
     crawl = crawl_sites(runs, archive, fetcher, max_pages=options.max_pages)
     crawl.extents().groupBy("stop_reason").count().show()
@@ -59,8 +58,7 @@ def _etl(spark: SparkSession, options: Namespace) -> None:
         refresh_report=options.refresh_report,
         stop_after=options.stop_after,
     )
-    warehouse.table(FAILED_RUNS).read().groupBy("lacks").count().show(truncate=False)
-    warehouse.table(RUN_VERDICTS).read().groupBy("verdict").count().show()
+    run_outcomes(warehouse).groupBy("outcome").count().show()
     warehouse.table(RESULTS).read().orderBy("rate").show(truncate=False)
 
 
@@ -116,6 +114,7 @@ def _parser() -> ArgumentParser:
     crawl.add_argument("--runs", required=True, help=f"a Parquet table: {CRAWL_RUNS.schema}")
     crawl.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="URL schemes to follow")
     crawl.add_argument("--tasks", type=int, help="tasks that fetch; by default one per core")
+    crawl.add_argument("--tasks-per-site", type=int, default=Fetcher.tasks_per_site)
     crawl.add_argument("--threads", type=int, default=Fetcher.threads, help="requests per task")
     crawl.add_argument("--max-pages", type=int, help="for sites that answer every page number")
 

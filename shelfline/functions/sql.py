@@ -35,8 +35,8 @@ def fit_text(text: str, max_length: int) -> str:
 
 def fit_float(number: str) -> str:
     """The nearest 32-bit float, or null if that isn't finite."""
-    narrow = f"try_cast({number} AS float)"
-    return f"if(abs({narrow}) < float('inf'), {narrow}, NULL)"
+    not_nan = f"nanvl(try_cast({number} AS float), NULL)"
+    return f"nullif(nullif({not_nan}, float('inf')), float('-inf'))"
 
 
 def number_in(text: str, pattern: str) -> str:

@@ -10,13 +10,14 @@ from __future__ import annotations
 
 from collections import defaultdict, deque
 from collections.abc import Callable
+from functools import partial
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.chunks import ship_with_tasks
+from shelfline.operators.chunks import apply_to_whole_groups, ship_with_tasks
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import Scratch, materialize
 
@@ -37,9 +38,10 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     Each `part` of `edges` is a graph of its own. Paths begin with an edge whose source is null.
     """
     edges = materialize(edges)
-    small, large = _split(edges, edges.groupBy("part").count())
+    parts = edges.groupBy("part").agg(F.expr("count(*) AS n_edges"), F.expr("true AS is_closed"))
+    small, large = _split(edges, parts)
     schema = edges.selectExpr("part", "target AS node", "1 AS depth").schema
-    depths = small.groupBy("part").applyInPandas(_search_in_task, schema)
+    depths = apply_to_whole_groups(small, "part", _search_in_task, schema)
     return depths if large is None else depths.unionByName(_search_by_joins(large))
 
 
@@ -55,16 +57,12 @@ def link_scores(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
         "explode(array_distinct(array(part, target_part))) AS end_part",
         "NOT part <=> target_part AS crosses",
     )
-    sizes = ends.groupBy(F.expr("end_part AS part")).agg(
-        F.expr("if(bool_or(crosses), NULL, count(*)) AS count")
+    parts = ends.groupBy(F.expr("end_part AS part")).agg(
+        F.expr("count(*) AS n_edges"), F.expr("NOT bool_or(crosses) AS is_closed")
     )
-    small, large = _split(edges.drop("target_part"), sizes)
-
-    def score_part(part: pd.DataFrame) -> pd.DataFrame:
-        return _score_in_task(part, tolerance)
-
+    small, large = _split(edges.drop("target_part"), parts)
     schema = edges.selectExpr("target AS node", "0D AS score").schema
-    scores = small.groupBy("part").applyInPandas(score_part, schema)
+    scores = apply_to_whole_groups(small, "part", partial(_score_in_task, tolerance), schema)
     return scores if large is None else scores.unionByName(_score_by_joins(large, tolerance))
 
 
@@ -114,10 +112,10 @@ def _repeat(
         state = step(state)
 
 
-def _split(edges: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the parts that fit a task, and those of the others if there are any."""
+def _split(edges: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+    """The edges of the closed parts that fit a task, and those of the others if there are any."""
     bound = int(edges.sparkSession.conf.get(MAX_TASK_EDGES, str(_DEFAULT_MAX_TASK_EDGES)))
-    large = sizes.where(f"count IS NULL OR count > {bound}").select("part")
+    large = parts.where(f"NOT is_closed OR n_edges > {bound}").select("part")
     if large.isEmpty():
         return edges, None
     small_edges = lookup(edges, large, ["part"], "left_anti")
@@ -125,10 +123,12 @@ def _split(edges: DataFrame, sizes: DataFrame) -> tuple[DataFrame, DataFrame | N
 
 
 def _search_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    leads_to = defaultdict(list)
-    for source, target in zip(edges["source"], edges["target"]):
-        leads_to[source].append(target)
-    depths = dict.fromkeys(edges["target"][edges["source"].isna()], 1)
+    leads_to, depths = defaultdict(list), {}
+    for part, source, target in zip(edges["part"], edges["source"], edges["target"]):
+        if pd.isna(source):
+            depths[part, target] = 1
+        else:
+            leads_to[part, source].append((part, target))
     queue = deque(depths)
     while queue:
         node = queue.popleft()
@@ -136,8 +136,8 @@ def _search_in_task(edges: pd.DataFrame) -> pd.DataFrame:
             if target not in depths:
                 depths[target] = depths[node] + 1
                 queue.append(target)
-    found = pd.DataFrame(depths.items(), columns=["node", "depth"])
-    return found.assign(part=edges["part"].iloc[0])
+    found = [(*node, depth) for node, depth in depths.items()]
+    return pd.DataFrame(found, columns=["part", "node", "depth"])
 
 
 def _search_by_joins(edges: DataFrame) -> DataFrame:
@@ -158,7 +158,7 @@ def _search_by_joins(edges: DataFrame) -> DataFrame:
     return _repeat(first, widen, lambda known: known.where("is_new")).drop("is_new")
 
 
-def _score_in_task(edges: pd.DataFrame, tolerance: float) -> pd.DataFrame:
+def _score_in_task(tolerance: float, edges: pd.DataFrame) -> pd.DataFrame:
     codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
     source, target = np.split(codes, 2)
     share = edges["share"].to_numpy()

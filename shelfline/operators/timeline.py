@@ -83,7 +83,9 @@ class Timeline:
         self._position = f"struct({self._order})"
         self._materialize = scratch.materialize if scratch else materialize
         settings = rows.sparkSession.conf
-        self._max_slices = int(settings.get("spark.sql.shuffle.partitions")) * _SLICES_PER_PARTITION
+        adaptive = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+        partitions = int(adaptive or settings.get("spark.sql.shuffle.partitions"))
+        self._max_slices = partitions * _SLICES_PER_PARTITION
         slice_rows = int(settings.get(MIN_SLICE_ROWS, str(_DEFAULT_MIN_SLICE_ROWS)))
         self._cuts = self._place_cuts(rows, slice_rows)
 
@@ -95,7 +97,9 @@ class Timeline:
         slice_key = [*self._key, "_slice"]
         # One row per slice of a hot key, and the number of those is bounded.
         carries = F.broadcast(self._materialize(self._carries(sliced, looks)))
-        joined = lookup(self._look_within(sliced, slice_key, looks), carries, slice_key, "left")
+        # With `_is_hot` among the window's keys, the carries of a later look skip all other rows.
+        within_slices = self._look_within(sliced, [*slice_key, "_is_hot"], looks)
+        joined = lookup(within_slices, carries, slice_key, "left")
         whole = {
             name: F.expr(look.with_carry.format(own=name, carry=f"_carry_{name}"))
             for name, look in looks.items()
@@ -135,16 +139,19 @@ class Timeline:
                 f"filter(positions, (p, i) -> i > 0 AND i % {per_slice} = 0) AS _cuts",
             )
         )
-        return self._materialize(cuts)
+        cuts = self._materialize(cuts)
+        return None if cuts.isEmpty() else cuts
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Add `_slice`, the number of cuts at or before each row, by binary search."""
         rows = lookup(rows, F.broadcast(self._cuts), self._key, "left")
-        rows = rows.selectExpr("*", "_cuts IS NOT NULL AS _is_hot", "0 AS _slice")
+        rows = rows.selectExpr(
+            "*", "_cuts IS NOT NULL AS _is_hot", f"{self._position} AS _position", "0 AS _slice"
+        )
         for bit in reversed(range((2 * self._max_slices).bit_length())):
-            reached = f"get(_cuts, _slice + {2**bit - 1}) <= {self._position}"
+            reached = f"get(_cuts, _slice + {2**bit - 1}) <= _position"
             rows = rows.withColumn("_slice", F.expr(f"_slice + if({reached}, {2**bit}, 0)"))
-        return rows.drop("_cuts")
+        return rows.drop("_cuts", "_position")
 
     def _carries(self, sliced: DataFrame, looks: Mapping[str, Look]) -> DataFrame:
         """Each look applied to whole slices in place of rows."""

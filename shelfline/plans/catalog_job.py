@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 from collections.abc import Iterator
 from enum import StrEnum, auto
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -16,8 +17,8 @@ from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.functions.sql import text_literal
 from shelfline.operators.batches import accepted_rows, apply_loads, judge_batches
 from shelfline.operators.crawl import Crawl
-from shelfline.plans.extraction import CRAWLED_RECORDS, save_crawled_records
-from shelfline.plans.loads import BATCH_VERDICTS, STAGED_ROWS, set_up_books
+from shelfline.plans.extraction import CRAWLED_RECORDS, FAILED_RUNS, save_crawled_records
+from shelfline.plans.loads import BATCH_VERDICTS, STAGED_ROWS, publish_merge, set_up_books
 from shelfline.plans.reporting import store_report
 from shelfline.schema import CRAWL_RUNS, FIELDS
 from shelfline.sources.archive import Archive
@@ -52,8 +53,8 @@ def run_catalog_job(
     """Load every crawl run of an archive into a warehouse, each run all or nothing.
 
     A new warehouse starts from the archive's books, if it has any. Runs with an unreadable link are
-    reported in the table `failed_runs`, and those that break a constraint in `run_verdicts`. A
-    stored report is kept unless `refresh_report` is set.
+    reported in the table `failed_runs`, and those that break a constraint in `run_verdicts`;
+    `run_outcomes` reads both. A stored report is kept unless `refresh_report` is set.
     """
     archive = Archive(spark, archive_location)
     warehouse = Warehouse(spark, warehouse_location, namespace)
@@ -64,6 +65,21 @@ def run_catalog_job(
     return warehouse
 
 
+def run_outcomes(warehouse: Warehouse) -> DataFrame:
+    """What became of each run in the latest job, with a `detail` where there is one.
+
+    `outcome` is `failed` if a link gave no complete record, and else the verdict on its records.
+    """
+    failed = warehouse.table(FAILED_RUNS).read()
+    verdicts = warehouse.table(RUN_VERDICTS).read().withColumnRenamed("batch_id", "run_id")
+    return verdicts.join(failed, "run_id", "left").selectExpr(
+        "run_id",
+        "if(lacks IS NULL, verdict, 'failed') AS outcome",
+        "n_rows AS n_records",
+        "coalesce(coalesce(url, 'a card') || ' lacks ' || lacks, bad_fields) AS detail",
+    )
+
+
 def _stages(
     archive: Archive, warehouse: Warehouse, layout: Layout, refresh_report: bool
 ) -> Iterator[Stage]:
@@ -89,7 +105,7 @@ def _stages(
     yield Stage.STAGED
 
     if not is_loaded:
-        books.replace(apply_loads(books.read(), staging.read()), processed)
+        publish_merge(books, staging, partial(apply_loads, load_rows=staging.read()), processed)
     yield Stage.PUBLISHED
 
     store_report(warehouse, overwrite=refresh_report)

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -20,8 +22,10 @@ from shelfline.schema import (
     TableSpec,
 )
 from shelfline.sources.archive import Archive
-from shelfline.sources.scratch import Scratch
-from shelfline.sources.warehouse import Table, Warehouse
+from shelfline.sources.warehouse import Notes, Table, Warehouse
+
+# A load is small if its staged files have less than this share of the bytes of the books table.
+SMALL_LOAD_SHARE = 0.1
 
 BATCH_VERDICTS = TableSpec(
     "batch_verdicts",
@@ -35,6 +39,9 @@ BATCH_VERDICTS = TableSpec(
     },
 )
 STAGED_ROWS = TableSpec("staged_rows", batch_ops.LOAD_ROW_TYPES)
+INSPECTED_ROWS = TableSpec(
+    "inspected_rows", batch_ops.LOAD_ROW_TYPES | {"row_id": "bigint", "reason": "string"}
+)
 QUARANTINED_ROWS = TableSpec("quarantined_rows", {**BATCH_ROWS.columns, "reason": "string"})
 BOOK_LOG = TableSpec(
     "book_log", {"batch_id": "bigint", **BOOKS.columns}, ("batch_id", "upc"), BOOKS.defaults
@@ -101,11 +108,13 @@ def insert_new_books(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime
 def load_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> DataFrame:
     """Upsert many batches in load order, each all or nothing, and return the rejected ones.
 
-    However many batches there are, books is rewritten once. Every verdict is added to the table
+    However many batches there are, books is written once. Every verdict is added to the table
     `batch_verdicts`.
     """
     verdicts = warehouse.table(BATCH_VERDICTS).append(batch_ops.judge_batches(batches, rows))
-    _stage_and_apply(warehouse, batch_ops.accepted_rows(verdicts, rows))
+    staging = warehouse.table(STAGED_ROWS)
+    staged = staging.replace(batch_ops.accepted_rows(verdicts, rows))
+    _publish_and_drop(warehouse, staging, partial(batch_ops.apply_loads, load_rows=staged))
     return verdicts.where("verdict != 'accepted'")
 
 
@@ -115,13 +124,12 @@ def load_sound_rows(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -
     Those are added to the table `quarantined_rows`, as they came and with the reason, so that one
     bad row doesn't cost its whole batch.
     """
-    with Scratch(warehouse.spark) as scratch:
-        inspected = scratch.materialize(batch_ops.inspect_rows(batches, rows))
-        judged = batch_ops.mark_superseded(inspected)
-        set_aside = judged.where("reason IS NOT NULL").select("row_id", "reason")
-        quarantined = warehouse.table(QUARANTINED_ROWS).append(rows.join(set_aside, "row_id"))
-        books = warehouse.table(BOOKS)
-        books.replace(batch_ops.apply_loads(books.read(), judged.where("reason IS NULL")))
+    staging = warehouse.table(INSPECTED_ROWS)
+    judged = batch_ops.mark_superseded(staging.replace(batch_ops.inspect_rows(batches, rows)))
+    set_aside = judged.where("reason IS NOT NULL").select("row_id", "reason")
+    quarantined = warehouse.table(QUARANTINED_ROWS).append(rows.join(set_aside, "row_id"))
+    sound = judged.where("reason IS NULL")
+    _publish_and_drop(warehouse, staging, partial(batch_ops.apply_loads, load_rows=sound))
     return quarantined
 
 
@@ -144,17 +152,35 @@ def store_history(warehouse: Warehouse, books: DataFrame, load_rows: DataFrame)
     return warehouse.table(BOOK_HISTORY).replace(load_history.versions(books, load_rows))
 
 
+def publish_merge(
+    books: Table,
+    staging: Table,
+    merged: Callable[[DataFrame], DataFrame],
+    notes: Notes | None = None,
+) -> None:
+    """Make `merged(stored books)` the table's content, in one atomic step.
+
+    A load that is small beside the table writes only the books that it names. Any other rewrites
+    the table, which costs little more and leaves readers nothing to merge.
+    """
+    if staging.size < SMALL_LOAD_SHARE * books.size:
+        named = staging.read().select("upc").distinct()
+        books.upsert(merged(books.read().join(named, "upc", "left_semi")), notes)
+    else:
+        books.replace(merged(books.read()), notes)
+
+
 def _merge_staging(
     warehouse: Warehouse, staging: Table, loaded_at: datetime, touch_updated: bool
 ) -> None:
-    """Publish the merge first: if the job stops in between, merging again changes nothing."""
-    books = warehouse.table(BOOKS)
     batch = staging.read().select(*staging.notes.get("carried", FIELDS))
-    books.replace(merge.upsert(books.read(), batch, loaded_at, touch_updated=touch_updated))
-    staging.drop()
+    merged = partial(merge.upsert, batch=batch, loaded_at=loaded_at, touch_updated=touch_updated)
+    _publish_and_drop(warehouse, staging, merged)
 
 
-def _stage_and_apply(warehouse: Warehouse, load_rows: DataFrame) -> None:
-    staging, books = warehouse.table(STAGED_ROWS), warehouse.table(BOOKS)
-    books.replace(batch_ops.apply_loads(books.read(), staging.replace(load_rows)))
+def _publish_and_drop(
+    warehouse: Warehouse, staging: Table, merged: Callable[[DataFrame], DataFrame]
+) -> None:
+    """Publish the merge first: if the job stops in between, merging again changes nothing."""
+    publish_merge(warehouse.table(BOOKS), staging, merged)
     staging.drop()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import assortment, load_history
@@ -57,6 +59,12 @@ def load_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
         return warehouse.table(BOOKS).read()
 
 
+def quarantined_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that a load with quarantine sets aside, as they were scraped and with the reason."""
+    with warehouse_with_books(spark, data_dir) as warehouse:
+        return loads.load_sound_rows(warehouse, *_batches_and_rows(spark, data_dir))
+
+
 def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
     """A typed log table to which every valid batch has been appended."""
     with temporary_warehouse(spark) as warehouse:
@@ -66,14 +74,22 @@ def append_batches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many books each accepted batch inserted, changed and left unchanged."""
-    return load_history.load_effects(archived_books(spark, data_dir), _load_rows(spark, data_dir))
+    load_rows = materialize(_load_rows(spark, data_dir))
+    return load_history.load_effects(archived_books(spark, data_dir), load_rows)
 
 
 def book_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every book, so that the catalogue can be read as of any time."""
-    books, load_rows = archived_books(spark, data_dir), _load_rows(spark, data_dir)
+    load_rows = materialize(_load_rows(spark, data_dir))
     with temporary_warehouse(spark) as warehouse:
-        return loads.store_history(warehouse, books, load_rows)
+        return loads.store_history(warehouse, archived_books(spark, data_dir), load_rows)
+
+
+def books_as_of(
+    spark: SparkSession, data_dir: str, moment: datetime = datetime(2022, 5, 1)
+) -> DataFrame:
+    """The catalogue as it stood at a moment of the load history."""
+    return load_history.as_of(book_versions(spark, data_dir), moment)
 
 
 def report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

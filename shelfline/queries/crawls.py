@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import assortment, crawl_health, link_graph
 from shelfline.operators import listings
 from shelfline.operators.crawl import Crawl
-from shelfline.plans.catalog_job import Stage, run_catalog_job
+from shelfline.plans.catalog_job import Stage, run_catalog_job, run_outcomes
 from shelfline.plans.extraction import save_crawled_records, store_recrawl_queue
 from shelfline.queries.pages import product_fetches
-from shelfline.schema import BOOKS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES, RESULTS, TableSpec
+from shelfline.schema import BOOKS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES, RESULTS
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import scratch_location
-from shelfline.sources.warehouse import temporary_warehouse
+from shelfline.sources.warehouse import Warehouse, temporary_warehouse
 
 
 def catalog_etl(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole job, from archived pages to the stored report, and return the report."""
-    return _after_job(spark, data_dir, RESULTS)
+    return _after_job(spark, data_dir, lambda warehouse: warehouse.table(RESULTS).read())
 
 
 def crawl_and_load_books(spark: SparkSession, data_dir: str) -> DataFrame:
     """The books table after loading every crawl run, each all or nothing."""
-    return _after_job(spark, data_dir, BOOKS)
+    return _after_job(spark, data_dir, _stored_books)
 
 
 def catalog_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +35,13 @@ def catalog_etl_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     location = scratch_location(spark)
     for stage in (Stage.CRAWLED, Stage.STAGED, Stage.PUBLISHED):
-        _after_job(spark, data_dir, BOOKS, location, stop_after=stage)
-    return _after_job(spark, data_dir, BOOKS, location)
+        _after_job(spark, data_dir, _stored_books, location, stop_after=stage)
+    return _after_job(spark, data_dir, _stored_books, location)
+
+
+def crawl_run_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the whole job, and tell for each crawl run whether it was loaded and if not, why."""
+    return _after_job(spark, data_dir, run_outcomes)
 
 
 def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -120,11 +127,15 @@ def _crawl(spark: SparkSession, data_dir: str) -> Crawl:
 def _after_job(
     spark: SparkSession,
     data_dir: str,
-    table: TableSpec,
+    read: Callable[[Warehouse], DataFrame],
     location: str | None = None,
     stop_after: Stage | None = None,
 ) -> DataFrame:
     with temporary_warehouse(spark, location) as output:
         namespace = output.namespace.name
         run_catalog_job(spark, data_dir, output.location, namespace, stop_after=stop_after)
-        return output.table(table).read()
+        return read(output)
+
+
+def _stored_books(warehouse: Warehouse) -> DataFrame:
+    return warehouse.table(BOOKS).read()

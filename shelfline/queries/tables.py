@@ -40,7 +40,8 @@ def staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def create_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and fill the books table, set it up again, and describe its columns as stored."""
-    with warehouse_with_books(spark, data_dir) as warehouse:
+    with temporary_warehouse(spark) as warehouse:
+        loads.set_up_books(warehouse).append(archived_books(spark, data_dir))
         again = Warehouse(spark, warehouse.location, warehouse.namespace.name)
         return describe_table(again, loads.set_up_books(again).spec.name)
 

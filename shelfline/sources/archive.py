@@ -34,11 +34,7 @@ class Archive:
         other is parsed in the tasks that scan it, and its HTML never enters a shuffle.
         """
         pages = self.read(spec)
-        cores = self.spark.sparkContext.defaultParallelism
-        if len(pages.inputFiles()) >= cores:
-            return pages
-        is_small = self._folder.size(_file_name(spec)) < cores * _SMALL_BYTES_PER_CORE
-        return pages.repartition(cores) if is_small else pages
+        return pages if len(pages.inputFiles()) >= self._cores else self._deal_out(pages, spec)
 
     def stream(self, spec: TableSpec, files_per_trigger: int) -> DataFrame:
         """Read a table as a stream, to which each new file adds its rows."""
@@ -49,11 +45,24 @@ class Archive:
         reader = self.spark.readStream.schema(spec.schema)
         return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
+    def stream_for_parsing(self, spec: TableSpec, files_per_trigger: int) -> DataFrame:
+        """Like `read_for_parsing`. A folder may grow, so only a single small file is dealt out."""
+        pages = self.stream(spec, files_per_trigger)
+        return self._deal_out(pages, spec) if self._folder.is_file(_file_name(spec)) else pages
+
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add a table that the archive doesn't have yet, and return it as stored."""
         rows.select(*spec.columns).write.parquet(self.path(spec))
         return self.read(spec)
 
+    @property
+    def _cores(self) -> int:
+        return self.spark.sparkContext.defaultParallelism
+
+    def _deal_out(self, pages: DataFrame, spec: TableSpec) -> DataFrame:
+        is_small = self._folder.size(_file_name(spec)) < self._cores * _SMALL_BYTES_PER_CORE
+        return pages.repartition(self._cores) if is_small else pages
+
 
 def _file_name(spec: TableSpec) -> str:
     return f"{spec.name}.parquet"

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from urllib.parse import unquote
+from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
@@ -15,16 +16,19 @@ class NamespaceTaken(ValueError):
 
 
 class Namespace:
-    """A schema in Spark's catalog, created if it is absent."""
+    """A schema in Spark's catalog, created if it is absent, for the tables below `owner`."""
 
-    def __init__(self, spark: SparkSession, name: str, location: str):
+    def __init__(self, spark: SparkSession, name: str, owner: str):
         self.name = name
         self._spark = spark
         self._is_new = not spark.catalog.databaseExists(name)
+        # The schema's own folder is new and stays empty. Its path tells whose schema this is.
+        prefix = f"{owner}/_namespaces/"
         if self._is_new:
-            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {text_literal(location)}")
+            location = text_literal(prefix + uuid4().hex)
+            spark.sql(f"CREATE SCHEMA IF NOT EXISTS {name} LOCATION {location}")
         registered = spark.catalog.getDatabase(name).locationUri
-        if location not in (registered, unquote(registered)):
+        if not (registered.startswith(prefix) or unquote(registered).startswith(prefix)):
             raise NamespaceTaken(f"the namespace {name} belongs to {registered}")
 
     def qualified(self, table: str) -> str:

@@ -26,6 +26,9 @@ from shelfline.sources.scratch import scratch_location
 
 NAMESPACE = "analytics"
 
+# Readers merge at most this many upserts; then the table is rewritten as one folder.
+MAX_PENDING_UPSERTS = 32
+
 Notes = Mapping[str, Any]
 
 # A table with pending upserts: the newest upserted row of each key, and all other stored rows.
@@ -58,7 +61,7 @@ class Warehouse:
         self.spark = spark
         self.folder = Folder(spark, location)
         self.location = self.folder.location
-        self.namespace = Namespace(spark, namespace, self.folder.path("_namespace"))
+        self.namespace = Namespace(spark, namespace, self.location)
 
     def table(self, spec: TableSpec) -> Table:
         """Open a table, which need not exist yet, at its current version."""
@@ -128,6 +131,12 @@ class Table:
         """How many upserts readers have to merge, until `compact` does it once for all."""
         return len(self._version.upserted)
 
+    @property
+    def size(self) -> int:
+        """The bytes in the table's current files."""
+        folders = [*self._version.stored, *self._version.upserted]
+        return sum(self._folder.size(self._inside(name)) for name in folders)
+
     def read(self) -> DataFrame:
         stored = self._scan(self._version.stored)
         if not self._version.upserted:
@@ -165,6 +174,8 @@ class Table:
             raise ValueError(f"{self.name} has no key")
         if self.is_blank:
             return self.replace(rows, notes)
+        if self.pending_upserts >= MAX_PENDING_UPSERTS:
+            self.compact()
         written = [self._write(rows, f"{self.version + 1}L AS _version")]
         self._commit(notes, upserted=[*self._version.upserted, *written], last_written=written)
         return self.last_written()
@@ -234,6 +245,8 @@ class Table:
 
     def _scan(self, folders: Sequence[str], *more_columns: str) -> DataFrame:
         schema = ", ".join([self.spec.schema, *more_columns])
+        if not folders:
+            return self._spark.createDataFrame([], schema).limit(0)
         return self._spark.read.schema(schema).parquet(*map(self._path, folders))
 
     def _merging_query(self) -> str:

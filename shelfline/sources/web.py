@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Iterator
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
@@ -12,29 +13,38 @@ from urllib.error import HTTPError
 from urllib.parse import quote, unquote, urlsplit
 from urllib.request import Request, urlopen
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
-from shelfline.operators.chunks import apply_to_chunks, ship_with_tasks
+from shelfline.operators.chunks import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 # Statuses that tell a client to try again later.
 TRANSIENT_STATUSES = (408, 425, 429, 500, 502, 503, 504)
 
-_OUTCOME_TYPES = {
-    "fetched_at": "timestamp_ntz",
-    "http_status": "int",
-    "html": "string",
-    "error": "string",
-}
+_OUTCOME = pa.schema(
+    {
+        "fetched_at": pa.timestamp("us"),
+        "http_status": pa.int32(),
+        "html": pa.string(),
+        "error": pa.string(),
+    }
+)
+_PAGES_PER_CHUNK = 256
 _META_CHARSET = re.compile(rb"""<meta[^<>]+charset=["']?([\w-]+)""", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
 class Fetcher:
-    """How to fetch. Up to `tasks` times `threads` requests are under way at once.
+    """How to fetch: in how many `tasks`, by default one per core, and how patiently.
+
+    A large site is spread over at most `tasks_per_site` tasks with `threads` requests each, so that
+    the load on it doesn't grow with the cluster.
 
     By default only web addresses are followed. Add `file`, `hdfs` or `s3` to `schemes` to read a
     saved copy of a site, where a missing file counts as status 404.
@@ -42,6 +52,7 @@ class Fetcher:
 
     schemes: tuple[str, ...] = ("http", "https")
     tasks: int | None = None
+    tasks_per_site: int = 8
     threads: int = 4
     attempts: int = 3
     backoff_seconds: float = 1.0
@@ -83,14 +94,21 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
     action, so store it before using it.
     """
 
-    def fetch_chunk(chunk: pd.DataFrame) -> pd.DataFrame:
+    def fetch_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(fetcher.threads) as pool:
-            outcomes = list(pool.map(fetcher.fetch, chunk["url"]))
-        return chunk.join(pd.DataFrame(outcomes, chunk.index, list(_OUTCOME_TYPES)))
-
-    schema = ", ".join(f"{name} {kind}" for name, kind in [*urls.dtypes, *_OUTCOME_TYPES.items()])
+            for chunk in chunks:
+                for start in range(0, len(chunk), _PAGES_PER_CHUNK):
+                    rows = chunk.slice(start, _PAGES_PER_CHUNK)
+                    outcomes = zip(*pool.map(fetcher.fetch, rows["url"].to_pylist()))
+                    for column, values in zip(_OUTCOME, outcomes):
+                        rows = rows.append_column(column, pa.array(values, column.type))
+                    yield rows
+
+    site = "lower(regexp_extract(url, '^(?i)https?://([^/?#]+)', 1))"
+    lane = f"if({site} = '', xxhash64(url), pmod(xxhash64(url), {fetcher.tasks_per_site:d}))"
     tasks = fetcher.tasks or urls.sparkSession.sparkContext.defaultParallelism
-    return apply_to_chunks(urls, fetch_chunk, schema, tasks)
+    schema = StructType([*urls.schema, *from_arrow_schema(_OUTCOME, prefer_timestamp_ntz=True)])
+    return urls.repartition(tasks, F.expr(site), F.expr(lane)).mapInArrow(fetch_chunks, schema)
 
 
 def _classify(error: Exception) -> tuple[int | None, bool]:

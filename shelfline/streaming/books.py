@@ -39,7 +39,7 @@ def pages_to_books(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQuer
     Good fetches that lack a field or have an overlong text go to the table `unusable_pages`.
     """
     about_page = ["fetch_id", "fetched_at", "url", "missing_fields", "html"]
-    records = with_record(good_fetches(streams.source(PRODUCT_PAGES)), layout)
+    records = with_record(good_fetches(streams.source_for_parsing(PRODUCT_PAGES)), layout)
     is_usable = "missing_fields IS NULL AND overlong_fields IS NULL"
     pages = (
         conform(records.select(*about_page, *FIELDS), keep=about_page)

@@ -14,9 +14,6 @@ from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.warehouse import Notes, Table, Warehouse
 
-# A table is rewritten as one folder once readers would have to merge this many upserts.
-COMPACT_AFTER = 32
-
 # State grows with the keys, so it is kept on disk and only its changes are checkpointed.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -50,8 +47,6 @@ class MicroBatch:
 
     def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
         """Upsert into an open table, which `rows` may have been computed from."""
-        if table.pending_upserts >= COMPACT_AFTER:
-            table.compact()
         return self._write_once(table, Table.upsert, rows)
 
     def _write_once(
@@ -81,6 +76,9 @@ class Streams:
     def source(self, spec: TableSpec) -> DataFrame:
         return self.archive.stream(spec, self.files_per_trigger)
 
+    def source_for_parsing(self, spec: TableSpec) -> DataFrame:
+        return self.archive.stream_for_parsing(spec, self.files_per_trigger)
+
     def start(
         self, name: str, rows: DataFrame, write: Callable[[DataFrame, MicroBatch], object]
     ) -> StreamingQuery:

@@ -15,12 +15,14 @@ from shelfline.schema import PRODUCT_PAGES
 from tests.shop import card, fetch
 from tests.support import assert_rows, frame, table, tuples
 
+CHUNK_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 task_sizes = pytest.mark.parametrize("max_task_edges", [4, 1000])
 
 
 @task_sizes
 def test_hop_counts_take_the_shortest_way_within_each_part(spark, configure, max_task_edges):
-    configure({graph.MAX_TASK_EDGES: max_task_edges})
+    configure({graph.MAX_TASK_EDGES: max_task_edges, CHUNK_ROWS: 3})
     large = [(None, "a"), *pairwise("abcdefa"), ("b", "d"), ("b", "d"), ("e", "e"), ("x", "y")]
     small = [(None, "c"), ("c", "a")]
     edges = [(1, *edge) for edge in large] + [(2, *edge) for edge in small] + [(3, "a", "b")]
@@ -29,8 +31,7 @@ def test_hop_counts_take_the_shortest_way_within_each_part(spark, configure, max
     assert_rows(depths, [(1, *pair) for pair in expected.items()] + [(2, "c", 1), (2, "a", 2)])
 
 
-def test_groups_are_found_along_long_chains_and_around_hubs(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": 20})
+def test_groups_are_found_along_long_chains_and_around_hubs(spark):
     random = Random(0)
     nodes = [f"n{number}" for number in random.sample(range(1000), 400)]
     chain, star, ring = nodes[:200], nodes[200:390], nodes[390:399]
@@ -42,7 +43,7 @@ def test_groups_are_found_along_long_chains_and_around_hubs(spark, configure):
 
 @task_sizes
 def test_page_ranks_solve_their_equation(spark, configure, max_task_edges):
-    configure({graph.MAX_TASK_EDGES: max_task_edges})
+    configure({graph.MAX_TASK_EDGES: max_task_edges, CHUNK_ROWS: 3})
     # The first letter of a url is its site. Sites c and d link to each other.
     shown = {f"a{n}": ["a0", "a0", f"a{n}", "unfetched", None] for n in range(1, 30)}
     shown |= {"a0": ["a1"], "b0": ["b1", "b2"], "b1": ["b0"], "b2": [], "e0": []}

@@ -12,7 +12,7 @@ from shelfline.queries.sql import plain_sql
 from shelfline.schema import BOOKS, RESULTS
 from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import Table
-from shelfline.streaming import books, pages, runner, stock
+from shelfline.streaming import books, pages, stock
 from shelfline.streaming.runner import Streams
 from tests.awkward import awkward_tables, write_archive
 from tests.support import assert_same, run_duckdb
@@ -82,7 +82,7 @@ def test_the_newest_usable_page_wins(stream_roughly, warehouse):
 
 
 def test_a_late_batch_never_overwrites_a_later_one(stream_roughly, warehouse, monkeypatch):
-    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    monkeypatch.setattr("shelfline.sources.warehouse.MAX_PENDING_UPSERTS", 2)
     expected = stream_roughly(books.batches_to_books, ["batches"], "books")
     stored = warehouse.table(BOOKS)
     assert stored.pending_upserts == 1

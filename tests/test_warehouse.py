@@ -153,6 +153,15 @@ def test_a_resumed_load_sets_only_the_staged_columns_and_only_once(stocked, stoc
         assert not stocked.table(STAGED_BOOKS).exists
 
 
+def test_a_small_load_writes_only_the_books_that_it_names(spark, warehouse, stock):
+    many = spark.range(5000).selectExpr("left(md5(string(id)), 25) AS upc", "7 AS stock")
+    warehouse.table(BOOKS).replace(many.union(stock(a=7)))
+    loads.load_batch(warehouse, stock(a=1, b=2), at())
+    books = warehouse.table(BOOKS)
+    assert_rows(books.last_written().select("upc", "stock"), [("a", 1), ("b", 2)])
+    assert_rows(spark.table(books.name).groupBy("stock").count(), [(1, 1), (2, 1), (7, 5000)])
+
+
 def test_rejected_batches_are_reported_and_staging_is_dropped(spark, stocked):
     announced = frame(spark, BATCHES, [batch(1), batch(2)])
     rows = [scraped(1, 1, "a", stock=1), scraped(2, 2, "b"), scraped(3, 2, "c", tax="?")]
