@@ -37,11 +37,12 @@ class Namespace:
     def declared(self, table: str) -> TableSpec:
         """The columns, types and key that the catalog has for a table."""
         name = self.qualified(table)
-        described = self._spark.sql(f"DESCRIBE TABLE {name}")
-        n_columns = len(self._spark.table(name).columns)
-        columns = {column.col_name: column.data_type for column in described.take(n_columns)}
-        key = self._spark.sql(f"SHOW TBLPROPERTIES {name} ('primary_key')").first()["value"]
-        return TableSpec(table, columns, [column for column in key.split(",") if column in columns])
+        properties = dict(self._spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+        columns = {
+            column: properties.get(f"declared_type.{column}", data_type)
+            for column, data_type in self._spark.table(name).dtypes
+        }
+        return TableSpec(table, columns, properties.get("primary_key", "").split())
 
     def bind_table(self, spec: TableSpec, location: str) -> None:
         """Let the name stand for one Parquet folder, with declared types, defaults and key."""
@@ -55,17 +56,16 @@ class Namespace:
         defaults = {column: f" DEFAULT {value}" for column, value in spec.defaults.items()}
         columns = [f"{c} {data_type}{defaults.get(c, '')}" for c, data_type in spec.columns.items()]
         self._spark.sql(
-            f"""CREATE TABLE IF NOT EXISTS {name} ({", ".join(columns)})
-                USING parquet LOCATION {text_literal(location)}
-                TBLPROPERTIES ('primary_key' = '{",".join(spec.key)}')"""
+            f"CREATE TABLE IF NOT EXISTS {name} ({', '.join(columns)}) "
+            f"USING parquet LOCATION {text_literal(location)} {_properties(spec)}"
         )
 
-    def bind_view(self, table: str, query: str) -> None:
+    def bind_view(self, spec: TableSpec, query: str) -> None:
         """Let the name stand for a query over several folders."""
-        name = self.qualified(table)
+        name = self.qualified(spec.name)
         if self._kind(name) == "TABLE":
             self._spark.sql(f"DROP TABLE {name}")
-        self._spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self._spark.sql(f"CREATE OR REPLACE VIEW {name} {_properties(spec)} AS {query}")
 
     def unbind(self, table: str) -> None:
         name = self.qualified(table)
@@ -84,3 +84,11 @@ class Namespace:
         if table_type == "MANAGED":
             raise ValueError(f"{name} is a managed table that the warehouse didn't make")
         return "VIEW" if table_type == "VIEW" else "TABLE"
+
+
+def _properties(spec: TableSpec) -> str:
+    """What the catalog has no lasting place for: the key, and the lengths of the texts."""
+    limited = {f"declared_type.{c}": kind for c, kind in spec.columns.items() if spec.max_length(c)}
+    properties = {"primary_key": " ".join(spec.key), **limited}
+    pairs = [f"{text_literal(name)} = {text_literal(value)}" for name, value in properties.items()]
+    return f"TBLPROPERTIES ({', '.join(pairs)})"

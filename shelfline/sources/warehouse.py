@@ -205,9 +205,9 @@ class Table:
             self._namespace.unbind(self.spec.name)
         elif upserted:
             sources = {"stored": self._source(stored), "upserted": self._source(upserted)}
-            self._namespace.bind_view(self.spec.name, self._merging_query().format(**sources))
+            self._namespace.bind_view(self.spec, self._merging_query().format(**sources))
         elif len(stored) > 1:
-            self._namespace.bind_view(self.spec.name, f"SELECT * FROM {self._source(stored)}")
+            self._namespace.bind_view(self.spec, f"SELECT * FROM {self._source(stored)}")
         elif stored:
             self._namespace.bind_table(self.spec, self._path(stored[0]))
         else:
