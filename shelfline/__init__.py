@@ -1,3 +1,3 @@
-"""Crawl web shops, extract their products and keep a catalogue and its reports current, on Spark."""
+"""Crawl web shops, extract their products and keep a catalogue current, on Spark."""
 
 __version__ = "0.1.0"

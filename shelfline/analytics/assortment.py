@@ -91,7 +91,7 @@ def listing_changes(crawl: Crawl) -> DataFrame:
 
 
 def pages_to_refetch(crawl: Crawl) -> DataFrame:
-    """Per run, the links that are `new` or whose card `changed` since the last run that had them."""
+    """Per run, the links that are `new` or whose card `changed` since they were last listed."""
     first_card = "min_by(struct(card_price, card_rate), struct(page_no, pos)) AS card"
     offers = crawl.offers().where("url IS NOT NULL")
     cards = materialize(offers.groupBy("url", *_RUN_ORDER).agg(F.expr(first_card)))

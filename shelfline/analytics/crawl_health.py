@@ -20,7 +20,7 @@ _PAGE = ["run_id", "url"]
 
 
 def coverage(crawl: Crawl) -> DataFrame:
-    """Per run: its links, those that gave no record and why, and the fetched pages it didn't list."""
+    """Per run: its links, those that gave no record and why, and its unlisted pages."""
     links = crawl.links().groupBy(*_PAGE).agg(F.expr("count(*) AS n"))
     pages = latest_records(crawl.product_fetches, crawl.layout)
     shares = {
@@ -44,7 +44,7 @@ def coverage(crawl: Crawl) -> DataFrame:
 
 
 def card_page_mismatches(crawl: Crawl) -> DataFrame:
-    """The cards whose price or rating disagrees with the page they link to. Null disagrees with nothing."""
+    """The cards whose price or rating differs from their page's, where both can be read."""
     shown = with_fields(good_fetches(crawl.product_fetches), ["price", "rate"], crawl.layout)
     shown = shown.selectExpr(*_PAGE, *FETCH_ORDER, "price AS page_price", "rate AS page_rate")
     compared = ["card_price", "page_price", "card_rate", "page_rate"]

@@ -122,7 +122,8 @@ def _writes(books: DataFrame, load_rows: DataFrame) -> tuple[Timeline, DataFrame
     }
     differs = " OR ".join(f"{carries(c)} AND NOT {c} <=> {c}_before.value" for c in VALUE_FIELDS)
     compared = timeline.add(writes, **before)
-    return timeline, compared.selectExpr("*", "upc_before IS NULL AS is_first", f"{differs} AS differs")
+    is_first = "upc_before IS NULL AS is_first"
+    return timeline, compared.selectExpr("*", is_first, f"{differs} AS differs")
 
 
 def _daily_states(books: DataFrame, load_rows: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def weekly_product_sketches(rows: DataFrame) -> DataFrame:
 
 def products_per_week(sketches: DataFrame) -> DataFrame:
     """The estimated number of distinct products in each weekly sketch."""
-    return sketches.selectExpr("* EXCEPT (sketch)", "hll_sketch_estimate(sketch) AS approx_products")
+    return sketches.withColumn("approx_products", F.hll_sketch_estimate("sketch")).drop("sketch")
 
 
 def products_in_span(sketches: DataFrame) -> DataFrame:

@@ -42,7 +42,12 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _crawl(spark: SparkSession, options: Namespace) -> None:
     """Fetch the catalogues in a table of runs into a new archive."""
     runs = spark.read.schema(CRAWL_RUNS.schema).parquet(options.runs)
-    fetcher = Fetcher(tuple(options.schemes), options.tasks, options.tasks_per_site, options.threads)
+    fetcher = Fetcher(
+        schemes=tuple(options.schemes),
+        tasks=options.tasks,
+        tasks_per_site=options.tasks_per_site,
+        threads=options.threads,
+    )
     archive = Archive(spark, options.archive)
     crawl = crawl_sites(runs, archive, fetcher, max_pages=options.max_pages)
     crawl.extents().groupBy("stop_reason").count().show()
@@ -112,7 +117,7 @@ def _parser() -> ArgumentParser:
 
     crawl = command(_crawl, archive)
     crawl.add_argument("--runs", required=True, help=f"a Parquet table: {CRAWL_RUNS.schema}")
-    crawl.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="URL schemes to follow")
+    crawl.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="allowed URL schemes")
     crawl.add_argument("--tasks", type=int, help="tasks that fetch; by default one per core")
     crawl.add_argument("--tasks-per-site", type=int, default=Fetcher.tasks_per_site)
     crawl.add_argument("--threads", type=int, default=Fetcher.threads, help="requests per task")

@@ -47,7 +47,7 @@ class Layout:
 
     @property
     def searches(self) -> dict[str, Search]:
-        """Where a product page or a card shows each field that isn't in the table, and the table."""
+        """How to find the attribute table, and each field that is shown outside it."""
         priced = replace(self.price, text_prefix=self.currency)
         return {
             "category": Search(self.breadcrumb),

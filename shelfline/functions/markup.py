@@ -144,7 +144,7 @@ def first_of_each(html: Column, searches: Sequence[Search]) -> Column:
     step = f"(?:{_PLAIN_TAG}[^<]*)++|{attempts}(?!{all_done})(?:{_NOT_TEXT}|<)[^<]*"
     # HTML reads a NUL as U+FFFD, which leaves NUL free to separate the results.
     results = F.regexp_replace(
-        F.replace(html, F.lit("\0"), F.lit("�")),
+        F.replace(html, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}")),
         rf"(?s)\A(?>[^<]*)(?:{step})*+.*",
         "\0".join(f"${mark}${mark - 1}" for mark in marks),
     )

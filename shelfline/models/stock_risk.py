@@ -76,9 +76,12 @@ def _states(rows: DataFrame, threshold: int) -> DataFrame:
 
 
 def _learn_risks(states: DataFrame) -> DataFrame:
-    """One row with `risks`, an array indexed by state; null if no train product has two readings."""
+    """One row with `risks`, an array indexed by state; null if there are no train products."""
     examples = states.where("usage = 'train' AND n_later >= 1").selectExpr(
-        "state", "1 AS n_steps", "int(n_later > 1) AS n", "int(n_later > 1 AND next_is_low) AS n_low"
+        "state",
+        "1 AS n_steps",
+        "int(n_later > 1) AS n",
+        "int(n_later > 1 AND next_is_low) AS n_low",
     )
     all_states = states.sparkSession.range(0, _STOCK_BANDS * _PACE_BANDS, numPartitions=1)
     # From here on there is one row per state, a fixed and small number.
@@ -95,6 +98,7 @@ def _learn_risks(states: DataFrame) -> DataFrame:
         attach_summary(counts, overall)
         .selectExpr("state", "n_steps", risk)
         .selectExpr(
-            "if(sum(n_steps) > 0, sort_array(collect_list(struct(state, risk))).risk, NULL) AS risks"
+            """if(sum(n_steps) > 0, sort_array(collect_list(struct(state, risk))).risk, NULL)
+               AS risks"""
         )
     )

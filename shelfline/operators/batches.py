@@ -54,7 +54,8 @@ def judge_batches(batches: DataFrame, rows: DataFrame) -> DataFrame:
         F.expr("bool_or(upc IS NULL) AS has_null_key"),
         F.expr("bool_or(n_rows > 1) AS has_repeated_key"),
     )
-    bad_fields = names_where({name: f"bad_bits & carried_bits & {_BIT[name]} != 0" for name in FIELDS})
+    is_bad = {name: f"bad_bits & carried_bits & {_BIT[name]} != 0" for name in FIELDS}
+    bad_fields = names_where(is_bad)
     return (
         _announced(batches)
         .join(totals, "batch_id", "left")

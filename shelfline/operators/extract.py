@@ -135,7 +135,9 @@ def _reading_steps(names: tuple[str, ...], layout: Layout) -> tuple[Column, Colu
     def text_of(name: str) -> Column:
         if name == "category":
             return fields.category_in(found[name], layout)
-        return found[name] if layout.searches[name].attribute else markup.without_markup(found[name])
+        if layout.searches[name].attribute:
+            return found[name]
+        return markup.without_markup(found[name])
 
     texts = F.array(*map(text_of, outside))
     if "table" in found:

@@ -60,7 +60,7 @@ class BatchRejected(ValueError):
 
 
 def set_up_books(warehouse: Warehouse, archive: Archive | None = None) -> Table:
-    """Create the books table if it is absent. A blank one starts from the archive's books, if any."""
+    """Create the books table if it is absent. A blank one starts from the archive's books."""
     books = warehouse.table(BOOKS)
     if books.is_blank and archive is not None and archive.has(BOOKS):
         books.append(archive.read(BOOKS))
@@ -143,7 +143,8 @@ def log_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> Da
         batches = batches.join(log.read().select("batch_id").distinct(), "batch_id", "left_anti")
     verdicts = warehouse.table(BATCH_VERDICTS).append(batch_ops.judge_batches(batches, rows))
     audit_times = [f"loaded_at AS {name}" for name in AUDIT_TYPES]
-    log.append(batch_ops.accepted_rows(verdicts, rows).selectExpr("batch_id", *FIELDS, *audit_times))
+    accepted = batch_ops.accepted_rows(verdicts, rows)
+    log.append(accepted.selectExpr("batch_id", *FIELDS, *audit_times))
     return verdicts.where("verdict != 'accepted'")
 
 

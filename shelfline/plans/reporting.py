@@ -52,7 +52,7 @@ def store_report(warehouse: Warehouse, overwrite: bool = False) -> DataFrame:
 
 
 def describe_table(warehouse: Warehouse, table: str) -> DataFrame:
-    """One row per column of a stored table: how the catalog declares it, and how often it is set."""
+    """One row per column of a stored table: how the catalog declares it, and how full it is."""
     spec = warehouse.namespace.declared(table)
     counts = warehouse.spark.table(warehouse.namespace.qualified(table)).selectExpr(
         *(f"count({name}) AS {name}" for name in spec.columns)

@@ -20,9 +20,11 @@ SELECT
         AS rate,
     list_cat([price], [r.price FOR r IN in_order IF 'price' IN r.carried])[-1]
         AS price,
-    list_cat([price_excl_tax], [r.price_excl_tax FOR r IN in_order IF 'price_excl_tax' IN r.carried])[-1]
+    list_cat([price_excl_tax], [r.price_excl_tax FOR r IN in_order
+        IF 'price_excl_tax' IN r.carried])[-1]
         AS price_excl_tax,
-    list_cat([price_incl_tax], [r.price_incl_tax FOR r IN in_order IF 'price_incl_tax' IN r.carried])[-1]
+    list_cat([price_incl_tax], [r.price_incl_tax FOR r IN in_order
+        IF 'price_incl_tax' IN r.carried])[-1]
         AS price_incl_tax,
     list_cat([tax], [r.tax FOR r IN in_order IF 'tax' IN r.carried])[-1]
         AS tax,

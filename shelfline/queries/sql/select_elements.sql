@@ -5,7 +5,8 @@ SELECT
     element.regexp_replace('<[^>]*>', '', 'g').replace('&quot;', '"')
         .replace('&lt;', '<').replace('&gt;', '>').replace('&amp;', '&') AS inner_text,
     element.regexp_extract('(?i)<a(\s[^>]*)?>')
-        .regexp_extract_all('(?i)\shref="([^"]*)"', 1)[1].replace('&quot;', '"').replace('&amp;', '&')
+        .regexp_extract_all('(?i)\shref="([^"]*)"', 1)[1]
+        .replace('&quot;', '"').replace('&amp;', '&')
         AS href
 FROM pages, unnest(
     regexp_replace(html, '(?is)<!--.*?-->|<script\b.*?</script>|<style\b.*?</style>', '', 'g')

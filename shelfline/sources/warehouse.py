@@ -222,7 +222,7 @@ class Table:
             name: name if name in rows.columns else self.spec.defaults.get(name, "NULL")
             for name in self.spec.columns
         }
-        typed = [f"CAST({values[name]} AS {self.spec.data_type(name)}) AS {name}" for name in values]
+        typed = [f"CAST({value} AS {self.spec.data_type(c)}) AS {c}" for c, value in values.items()]
         folder = f"rows-{self.version + 1:010d}-{uuid4().hex}"
         self._own_folders.append(folder)
         rows.selectExpr(*typed, *more).write.parquet(self._path(folder))

@@ -56,7 +56,7 @@ _URL_EVENTS = TableSpec(
 
 
 def extract_records(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQuery:
-    """Append each good fetch once: to `streamed_records`, or with its html to `streamed_rejects`."""
+    """Append each good fetch once, to `streamed_records` or with its html to `streamed_rejects`."""
     pages = (
         with_record(good_fetches(streams.source_for_parsing(PRODUCT_PAGES)), layout)
         .withColumn("html", F.expr("if(missing_fields IS NULL, NULL, html)"))

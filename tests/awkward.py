@@ -79,7 +79,8 @@ def _batches(random: Random) -> tuple[Rows, Rows]:
     for batch_id in range(90):
         day = random.randrange(60) / 2
         base_url = random.choice(_BASE_URLS)
-        batches.append(shop.batch(batch_id, day, random.choice(shapes), site=base_url, base_url=base_url))
+        carried = random.choice(shapes)
+        batches.append(shop.batch(batch_id, day, carried, site=base_url, base_url=base_url))
         codes = random.choices(_CODES, k=80 if batch_id == 7 else random.randrange(5))
         for code in codes if batch_id % 7 == 0 else dict.fromkeys(codes):
             values = {
@@ -123,7 +124,8 @@ def _product_attempts(random: Random, runs: Rows) -> Rows:
             html = shop.product_page(after=related, **shown)
             if random.random() < 0.05:
                 html = html.replace("<th>Kind</th>", "")
-            attempts.append({**run, "site": run["base_url"], "url": run["base_url"] + path, "html": html})
+            site = run["base_url"]
+            attempts.append({**run, "site": site, "url": site + path, "html": html})
     return attempts
 
 

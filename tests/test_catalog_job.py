@@ -62,7 +62,8 @@ def test_the_command_line_goes_from_a_site_to_an_answer(warehouse, tmp_path, cap
     archive = ["--archive", str(tmp_path / "archive")]
     stored = ["--warehouse", warehouse.location]
 
-    cli.main(["crawl", "--runs", str(tmp_path / "crawl_runs.parquet"), "--schemes", "file", *archive])
+    runs = str(tmp_path / "crawl_runs.parquet")
+    cli.main(["crawl", "--runs", runs, "--schemes", "file", *archive])
     assert "not_found" in capsys.readouterr().out
     cli.main(["etl", *archive, *stored])
     assert "12.5" in capsys.readouterr().out

@@ -24,7 +24,8 @@ def sample(data_root) -> str:
 
 
 def described(fetch_id: int, text: str | None, slug: str | None) -> dict:
-    page = product_page(slug=slug, after="" if text is None else f'<p class="description">{text}</p>')
+    description = "" if text is None else f'<p class="description">{text}</p>'
+    page = product_page(slug=slug, after=description)
     return fetch(fetch_id, page if slug else page.replace("breadcrumb", ""), url=str(fetch_id))
 
 
@@ -36,8 +37,10 @@ def test_categories_of_held_out_pages_are_mostly_right(spark, sample):
 
 
 def test_categories_come_from_train_rows_only_and_ignore_case(spark):
-    train = [described(1, "rhyme", "verse"), described(2, "", "verse"), described(3, "Straße", "maps")]
-    others = [described(5, "STRASSE leak", "leak"), described(6, "leak", None), described(7, None, "x")]
+    pages = [(1, "rhyme", "verse"), (2, "", "verse"), (3, "Straße", "maps")]
+    train = [described(*page) for page in pages]
+    pages = [(5, "STRASSE leak", "leak"), (6, "leak", None), (7, None, "x")]
+    others = [described(*page) for page in pages]
     assert_rows(
         predict_categories(frame(spark, PRODUCT_PAGES, train + others)),
         [
@@ -67,16 +70,19 @@ def test_expected_prices_come_from_train_rows_only(spark):
         expected_prices(frame(spark, BOOKS, [book("xa", price=8.0), *others])).drop("price"),
         [("xa", "train", 8), ("x0", "test", 8), ("x1", "unlabelled", 8), ("xb", "unlabelled", 8)],
     )
-    assert_rows(expected_prices(frame(spark, BOOKS, others)).select("expected_price"), [(None,)] * 3)
+    untrained = expected_prices(frame(spark, BOOKS, others))
+    assert_rows(untrained.select("expected_price"), [(None,)] * 3)
 
 
 def test_stock_risks_rank_and_fit_held_out_products(spark, sample):
     products = predictions.low_stock_risk(spark, sample).toPandas()
-    test, share = products[products.usage == "test"], products.ended_low[products.usage == "train"].mean()
+    test = products[products.usage == "test"]
+    share = products.ended_low[products.usage == "train"].mean()
     n_low, n_other = test.ended_low.sum(), (~test.ended_low).sum()
     rank_sum = test.backtest_risk.rank()[test.ended_low].sum()
     assert (rank_sum - n_low * (n_low + 1) / 2) / (n_low * n_other) >= 0.8
-    assert ((test.backtest_risk - test.ended_low) ** 2).mean() < ((share - test.ended_low) ** 2).mean()
+    error, baseline = (((x - test.ended_low) ** 2).mean() for x in (test.backtest_risk, share))
+    assert error < baseline
     assert products[["backtest_risk", "next_risk"]].map(lambda risk: 0 <= risk <= 1).all(axis=None)
 
 
@@ -119,4 +125,5 @@ def test_price_quantile_estimates_are_close_in_rank(spark, sample):
         prices = groups.get_group(rate)
         assert n_prices == len(prices) and quantiles == sorted(quantiles)
         for fraction, quantile in zip((0.05, 0.25, 0.5, 0.75, 0.95), quantiles, strict=True):
-            assert (prices < quantile).mean() - 0.01 <= fraction <= (prices <= quantile).mean() + 0.01
+            assert (prices < quantile).mean() <= fraction + 0.01
+            assert (prices <= quantile).mean() >= fraction - 0.01

@@ -30,13 +30,15 @@ PAGES = [
     (product_page(before='<table class="table"><tr><td>other</td></tr></table>'), {}),
     (product_page(before="<p>filler</p>" * 20_000), {}),
     (product_page(price="<b>£</b> 12.50\n", rating="THREE ", reviews=" 004 "), {}),
-    (product_page(code=" É&amp;<i>B</i> ", slug="Caf&Eacute;"), {"upc": " é&b ", "category": "café"}),
+    (product_page(code=" É&amp;<i>B</i> "), {"upc": " é&b "}),
+    (product_page(slug="Caf&Eacute;"), {"category": "café"}),
     (product_page(code="", slug=""), {"upc": "", "category": ""}),
     (product_page(net="£-3", supply="stock (-1 available)"), {"price_excl_tax": -3.0, "stock": -1}),
     (product_page(price="Â£12.50", after=DECOY), {"price": 0.009999999776482582}),
     (product_page(price="£12,50", after=DECOY), {"price": None}),
     (product_page(rating="Zero", after=DECOY), {"rate": None}),
-    *((product_page(net=n), {"price_excl_tax": None}) for n in (" £1", "£1.", "£1e3", "£" + "9" * 40)),
+    *((product_page(net=net), {"price_excl_tax": None}) for net in (" £1", "£1.", "£1e3")),
+    (product_page(net="£" + "9" * 40), {"price_excl_tax": None}),
     *((product_page(reviews=n), {"reviews": None}) for n in ("", "1.0", "+1", "٣", "2147483648")),
     *((product_page(supply=s), {"stock": None}) for s in ("Out of stock", "stock (1 available)\n")),
     (product_page().replace("<td>4</td>", ""), {"reviews": None}),
@@ -148,20 +150,25 @@ def test_a_run_hands_over_all_its_records_or_is_reported(spark, warehouse):
     listings = [fetch(n, listing_page(*map(card, hrefs)), run_id=n) for n, hrefs in links.items()]
     products = [fetch(n, product_page(), run_id=n) for n in links]
     products += [
-        fetch(10 + n, product_page(reviews="many"), run_id=n, url=f"{BASE_URL}broken") for n in links
+        fetch(10 + n, product_page(reviews="few"), run_id=n, url=f"{BASE_URL}broken") for n in links
     ]
     crawl = crawl_of(spark, [run(n) for n in links], listings, products)
     records = extraction.save_crawled_records(warehouse, crawl).read()
     assert_rows(records, [(1, 1, pos, f"{BASE_URL}a", *RECORD.values()) for pos in (0, 1)])
     assert_rows(
         warehouse.table(extraction.FAILED_RUNS).read().select("run_id", "url", "lacks"),
-        [(2, None, "url"), (3, f"{BASE_URL}unfetched", "page"), (4, f"{BASE_URL}broken", "reviews")],
+        [
+            (2, None, "url"),
+            (3, f"{BASE_URL}unfetched", "page"),
+            (4, f"{BASE_URL}broken", "reviews"),
+        ],
     )
 
 
 def test_each_flattened_card_holds_the_link_at_its_position(spark, data_root):
     folder = str(data_root / "sf0.001")
-    cards, links = (tuples(query(spark, folder)) for query in (crawls.flatten_cards, crawls.extract_links))
+    cards = tuples(crawls.flatten_cards(spark, folder))
+    links = tuples(crawls.extract_links(spark, folder))
     assert [row[:3] for row in cards] == [row[:3] for row in links]
     for (*_, card_markup), (*_, url) in zip(cards, links):
         assert url is None or url.split("/")[-2] in card_markup

@@ -59,10 +59,11 @@ def test_only_passing_failures_are_tried_again(monkeypatch, answers, status, htm
 
 
 def test_files_come_back_exactly_and_failures_become_rows(spark, tmp_path):
-    texts = {"a b.html": "﻿é😀\r\n\0" * 50_000, "empty.gz": ""}
+    texts = {"a b.html": "\N{BOM}é😀\r\n\0" * 50_000, "empty.gz": ""}
     for name, text in texts.items():
         (tmp_path / name).write_bytes(text.encode())
-    urls = [(tmp_path / name).as_uri() for name in [*texts, "missing"]] + ["ftp://x", "http://[", None]
+    urls = [(tmp_path / name).as_uri() for name in [*texts, "missing"]]
+    urls += ["ftp://shop.example/", "http://[", None]
     fetched = fetch_urls(table(spark, "n bigint, url string", enumerate(urls)), FROM_FILES)
     assert_rows(
         fetched.selectExpr("n", "http_status", "html", "length(error) > 0"),
@@ -107,5 +108,6 @@ def test_a_crawl_can_be_bounded(spark, tmp_path):
 @pytest.mark.parametrize(("tasks", "chunk_rows"), [(None, 1000), (3, 2)])
 def test_the_chunks_do_not_show_in_the_result(spark, configure, tasks, chunk_rows):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": chunk_rows})
-    squares = apply_to_chunks(spark.range(20), lambda chunk: chunk[chunk.id > 4] ** 2, "id long", tasks)
+    numbers = spark.range(20)
+    squares = apply_to_chunks(numbers, lambda chunk: chunk[chunk.id > 4] ** 2, "id long", tasks)
     assert_rows(squares, [(n * n,) for n in range(5, 20)])

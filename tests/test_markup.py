@@ -79,9 +79,10 @@ class Events(HTMLParser):
 
 def tag_soup(n_pages: int) -> list[str]:
     pieces = [
-        *("<P>", "</p >", "<br/>", "<li>", "</LI>", "<b\nid=x hidden>", "</b>", "<Span CLASS='a b'>"),
+        *("<P>", "</p >", "<br/>", "<li>", "</LI>"),
+        *("<b\nid=x hidden>", "</b>", "<Span CLASS='a b'>"),
         *("<a title='say \"hi\" > <i>' HREF = \"?a=1&amp;b=&#50;\">", "</a>", "<img alt=a/b>"),
-        *("<!-- <li> & -->", "<SCRIPT type=a>if (a<b) '</p>&amp;'</SCRIPT>", "<style>a>b{}</style>"),
+        *("<!-- <li> & -->", "<SCRIPT type=a>if (a<b) '</p>&amp;'</SCRIPT>", "<style>a>b</style>"),
         *("text ", "é😀", "\r\n", " < ", " > ", " & ", "&amp;lt;", "&pound;", "&#xA3; ", "&nope; "),
     ]
     random = Random(0)
@@ -167,7 +168,9 @@ def test_text_is_what_the_standard_library_reads(spark):
     assert evaluate(spark, markup.text_of, soup) == [Events(page).text() for page in soup]
 
 
-@pytest.mark.parametrize("filler", ["<li>", "<", "<a b='", "<i>x</i>", "<!--x-->", "&#", "<p class=x>"])
+@pytest.mark.parametrize(
+    "filler", ["<li>", "<", "<a b='", "<i>x</i>", "<!--x-->", "&#", "<p class=x>"]
+)
 def test_long_repetitive_pages_are_read_whole_and_in_linear_time(spark, filler):
     page = f"{filler * 100_000}'><td class=end>last</td>"
     search = Search(Selector("td", class_is="end"))

@@ -63,7 +63,11 @@ def test_key_and_length_violations(spark):
 
 
 @few_examples
-@given(st.dictionaries(codes, st.tuples(prices, stocks)), st.dictionaries(codes, prices), st.booleans())
+@given(
+    stored=st.dictionaries(codes, st.tuples(prices, stocks)),
+    new_prices=st.dictionaries(codes, prices),
+    touch=st.booleans(),
+)
 def test_upsert_agrees_with_a_dictionary_and_can_be_repeated(spark, stored, new_prices, touch):
     rows = {upc: (upc, *values, None, at(-1)) for upc, values in stored.items()}
     target = table(spark, TARGET, rows.values())
@@ -126,10 +130,10 @@ def test_applying_all_batches_at_once_equals_loading_them_one_by_one(spark, stor
     books = frame(spark, BOOKS, list(expected.values()))
     for day, carried, records in sorted(given_loads, key=lambda load: load[0]):
         for upc, values in records.items():
-            new = dict.fromkeys(BOOKS.columns) | {"upc": upc, "created": at(day), "updated": at(day)}
+            new = dict.fromkeys(BOOKS.columns) | dict(upc=upc, created=at(day), updated=at(day))
             expected[upc] = expected.get(upc, new) | {name: values[name] for name in carried}
 
-    announced = [batch(n, day, ["upc", *carried]) for n, (day, carried, _) in enumerate(given_loads)]
+    announced = [batch(n, day, ["upc", *names]) for n, (day, names, _) in enumerate(given_loads)]
     rows = [
         scraped(0, n, upc, **values)
         for n, (_, _, records) in enumerate(given_loads)

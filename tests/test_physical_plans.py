@@ -37,7 +37,8 @@ def test_pages_are_parsed_once_in_the_jvm_however_they_are_filtered(archive):
 def test_html_is_not_shuffled_once_there_are_enough_files(spark, tmp_path):
     for fetch_id in range(spark.sparkContext.defaultParallelism):
         add_file(tmp_path, PRODUCT_PAGES, [fetch(fetch_id, "")])
-    plan = final_plan(product_records(Archive(spark, str(tmp_path)).read_for_parsing(PRODUCT_PAGES)))
+    fetches = Archive(spark, str(tmp_path)).read_for_parsing(PRODUCT_PAGES)
+    plan = final_plan(product_records(fetches))
     after_shuffle, before_shuffle = plan.split("Exchange")
     assert "html#" not in after_shuffle
     assert "EqualNullSafe(http_status,200)" in before_shuffle
@@ -76,4 +77,5 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, configur
     )
     rows = spark.range(0, 30_000, numPartitions=4).selectExpr("if(id % 3 = 0, 0, id) AS key", "id")
     totals = rows.groupBy("key").count().where("count > 0")
-    assert "skew=true" in final_plan(lookup(rows, totals.where("key < 29000"), ["key"], how).groupBy("key").max())
+    joined = lookup(rows, totals.where("key < 29000"), ["key"], how)
+    assert "skew=true" in final_plan(joined.groupBy("key").max())

@@ -64,7 +64,8 @@ def test_each_fetch_becomes_one_record_or_one_reject(stream_roughly, warehouse):
 
 def test_late_and_repeated_fetches_count_once_in_their_window(stream_roughly, warehouse):
     expected = stream_roughly(pages.watch_fetch_errors, ["product_pages"], "fetch_errors")
-    assert_same(warehouse.table(pages.FETCH_ERRORS).read(), expected(plain_sql("stream_fetch_errors")))
+    windows = warehouse.table(pages.FETCH_ERRORS).read()
+    assert_same(windows, expected(plain_sql("stream_fetch_errors")))
 
 
 def test_links_find_their_pages_whichever_arrives_first(stream_roughly, warehouse):
@@ -87,7 +88,8 @@ def test_a_late_batch_never_overwrites_a_later_one(stream_roughly, warehouse, mo
     stored = warehouse.table(BOOKS)
     assert stored.pending_upserts == 1
     assert_same(warehouse.spark.table(stored.name), expected(plain_sql("load_batches")))
-    verdicts = warehouse.table(books.STREAMED_VERDICTS).read().select("batch_id", "n_rows", "verdict")
+    verdicts = warehouse.table(books.STREAMED_VERDICTS).read()
+    verdicts = verdicts.select("batch_id", "n_rows", "verdict")
     assert_same(verdicts, expected(plain_sql("batch_verdicts")))
 
 
