@@ -71,8 +71,9 @@ def product_groups(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
     shown = with_fields(good_fetches(fetches), ["upc"], layout).where("upc IS NOT NULL")
     ties = materialize(shown.select("upc", "url").distinct())
     # One code stands for each url. Linking the others to it needs one edge per code, not per pair.
-    urls = ties.groupBy("url").agg(F.expr("min(upc) AS target"))
-    roots = graph.group_roots(lookup(ties.withColumnRenamed("upc", "source"), urls, ["url"]))
+    urls = ties.groupBy("url").agg(F.expr("min(upc) AS target"), F.expr("count(*) AS n_codes"))
+    edges = lookup(ties.withColumnRenamed("upc", "source"), urls.where("n_codes > 1"), ["url"])
+    roots = graph.group_roots(edges, close_by="url")
     codes = (
         ties.selectExpr("upc", "0 AS n_urls")
         .union(urls.selectExpr("target", "1"))

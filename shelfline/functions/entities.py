@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from html.entities import html5, name2codepoint
 
 from pyspark.sql import Column
@@ -59,6 +60,16 @@ def decode_entities(text: Column, in_attribute: bool = False) -> Column:
     return F.array_join(F.transform(pieces, decode_entity), "")
 
 
+def decode_each(texts: Column) -> Column:
+    """Decode every text in an array."""
+    return F.transform(texts, lambda text: if_it_has("&", text, decode_entities))
+
+
+def if_it_has(sign: str, text: Column, rewrite: Callable[[Column], Column]) -> Column:
+    """Rewrite only a text that has the sign, which spares most short texts a regular expression."""
+    return F.when(F.contains(text, F.lit(sign)), rewrite(text)).otherwise(text)
+
+
 def decode_entity(piece: Column) -> Column:
     """Decode a piece of text that is either exactly one entity or holds none."""
     return (

@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shelfline.functions import markup
-from shelfline.functions.entities import any_spelling
+from shelfline.functions.entities import any_spelling, if_it_has
 from shelfline.functions.markup import Search, Selector
 from shelfline.functions.sql import AMOUNT, WHOLE_NUMBER, text_literal
 from shelfline.schema import AMOUNT_FIELDS
@@ -73,7 +73,7 @@ def category_in(breadcrumb: Column, layout: Layout = BOOKSHOP) -> Column:
 def cells_in(html: Column, tag: str = "td") -> Column:
     """The texts of the cells in a table or in one of its rows, as written and in order."""
     cells = markup.elements(html, Selector(tag), closed_by=("td", "th", "tr"))
-    return F.transform(cells, markup.without_markup)
+    return F.transform(cells, lambda cell: if_it_has("<", cell, markup.without_markup))
 
 
 def parse_field(name: str, text: Column, layout: Layout = BOOKSHOP) -> Column:

@@ -24,6 +24,7 @@ MAX_NESTING = 3
 
 # Searches that share a pass refer to their groups ahead, which Java allows for the first nine only.
 _MAX_JOINT_SEARCHES = 4
+_SEPARATOR = "\N{UNIT SEPARATOR}"
 
 ATTRIBUTE_NAME = r"[^\s/>][^\s/>=]*+"
 _VALUE = r"""(?:"[^"]*+"|'[^']*+'|(?!["'])[^\s>]*+)"""
@@ -136,20 +137,19 @@ def first_of_each(html: Column, searches: Sequence[Search]) -> Column:
         return F.array(*(first(html, search) for search in searches))
     # Each search has two groups: its result, and the "<" of its element as a mark that it is done.
     marks = [2 * number for number in range(1, len(searches) + 1)]
-    all_done = "".join(rf"(?=\{mark})" for mark in marks)
+    all_done = "".join(rf"(?=\{mark})" for mark in reversed(marks))
     attempts = "".join(
-        rf"(?:(?!\{mark})(?={search.pattern})(?=(<)))?+"
-        for mark, search in zip(marks, searches)
+        rf"(?:(?!\{mark})(?={search.pattern})(?=(<)))?+" for mark, search in zip(marks, searches)
     )
-    step = f"(?:{_PLAIN_TAG}[^<]*)++|{attempts}(?!{all_done})(?:{_NOT_TEXT}|<)[^<]*"
-    # HTML reads a NUL as U+FFFD, which leaves NUL free to separate the results.
+    step = f"(?!{all_done})(?:(?:{_PLAIN_TAG}[^<]*)++|{attempts}(?:{_NOT_TEXT}|<)[^<]*)"
+    # The page is replaced by the results. Where it has their separator, that becomes an entity.
     results = F.regexp_replace(
-        F.replace(html, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}")),
+        F.replace(html, F.lit(_SEPARATOR), F.lit(f"&#{ord(_SEPARATOR)};")),
         rf"(?s)\A(?>[^<]*)(?:{step})*+.*",
-        "\0".join(f"${mark}${mark - 1}" for mark in marks),
+        _SEPARATOR.join(f"${mark}${mark - 1}" for mark in marks),
     )
     return F.transform(
-        F.split(results, "\0"), lambda found: F.when(found != "", F.substr(found, F.lit(2)))
+        F.split(results, _SEPARATOR), lambda found: F.when(found != "", F.substr(found, F.lit(2)))
     )
 
 

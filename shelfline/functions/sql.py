@@ -20,7 +20,7 @@ def text_literal(text: str) -> str:
 
 def time_literal(moment: datetime) -> str:
     """`moment` as an SQL timestamp without a time zone."""
-    return f"TIMESTAMP_NTZ '{moment:%Y-%m-%d %H:%M:%S.%f}'"
+    return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
 def is_finite(number: str) -> str:

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import fields, markup
-from shelfline.functions.entities import decode_entities
+from shelfline.functions.entities import decode_each, decode_entities
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.functions.markup import Selector
 from shelfline.functions.normalize import normalized
@@ -147,5 +147,5 @@ def _reading_steps(names: tuple[str, ...], layout: Layout) -> tuple[Column, Colu
         name: fields.parse_field(name, F.expr(f"get(texts, {order.index(name)})"), layout)
         for name in names
     }
-    decoded = F.transform(texts, lambda text: decode_entities(text))
+    decoded = decode_each(texts)
     return computed_once(found=search), computed_once(texts=decoded), computed_once(**parsed)

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.chunks import apply_to_whole_groups, ship_with_tasks
+from shelfline.operators.chunks import apply_to_chunks, apply_to_whole_groups, ship_with_tasks
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import Scratch, materialize
 
@@ -66,11 +66,13 @@ def link_scores(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     return scores if large is None else scores.unionByName(_score_by_joins(large, tolerance))
 
 
-def group_roots(edges: DataFrame) -> DataFrame:
+def group_roots(edges: DataFrame, close_by: str) -> DataFrame:
     """For each node, the smallest node connected to it, as (`node`, `root`); roots have no row.
 
-    This alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
-    MapReduce and Beyond" (2014). The edges never multiply and long chains shrink geometrically.
+    Edges are sorted by the column `close_by`, so that most groups fall into one chunk and are
+    joined up there. What is left takes the alternating large-star and small-star steps of Kiveris
+    et al., "Connected Components in MapReduce and Beyond" (2014), in which the edges never multiply
+    and long chains shrink geometrically.
     """
 
     def downhill(pairs: DataFrame, a: str, b: str) -> DataFrame:
@@ -94,7 +96,9 @@ def group_roots(edges: DataFrame) -> DataFrame:
         nodes = both_ways(links).groupBy("node")
         return nodes.agg(F.expr("bool_or(root < node) AND count(*) > 1 AS open")).where("open")
 
-    return _repeat(downhill(edges, "source", "target"), contract, not_yet_stars)
+    in_order = edges.where("source != target").orderBy(close_by).select("source", "target")
+    shortened = apply_to_chunks(in_order, _join_up_in_task, in_order.schema)
+    return _repeat(downhill(shortened, "source", "target"), contract, not_yet_stars)
 
 
 def _repeat(
@@ -122,6 +126,21 @@ def _split(edges: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame | N
     return small_edges, materialize(lookup(edges, large, ["part"], "left_semi"))
 
 
+def _join_up_in_task(edges: pd.DataFrame) -> pd.DataFrame:
+    """Edges that connect the same nodes, each straight to the smallest of its group."""
+    parents: dict[str, str] = {}
+
+    def root_of(node: str) -> str:
+        while (parent := parents.setdefault(node, node)) != node:
+            parents[node], node = parents[parent], parent
+        return node
+
+    for ends in zip(edges["source"], edges["target"]):
+        low, high = sorted(map(root_of, ends))
+        parents[high] = low
+    return pd.DataFrame([(node, root_of(node)) for node in parents], columns=["source", "target"])
+
+
 def _search_in_task(edges: pd.DataFrame) -> pd.DataFrame:
     leads_to, depths = defaultdict(list), {}
     for part, source, target in zip(edges["part"], edges["source"], edges["target"]):

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions import fields, markup
-from shelfline.functions.entities import decode_entities
+from shelfline.functions.entities import decode_each
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.operators.fetches import IS_GOOD
 from shelfline.operators.joins import lookup
@@ -36,8 +36,7 @@ def card_offers(layout: Layout = BOOKSHOP) -> Column:
     def find(card: Column) -> Column:
         price, rating = (markup.first(card, layout.searches[name]) for name in ("price", "rate"))
         texts = F.array(markup.without_markup(price), rating)
-        decoded = F.transform(texts, lambda text: decode_entities(text))
-        return F.concat(F.array(markup.first_link(card)), decoded)
+        return F.concat(F.array(markup.first_link(card)), decode_each(texts))
 
     def parse(found: Column) -> Column:
         href, price, rating = (F.get(found, index) for index in range(3))

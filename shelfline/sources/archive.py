@@ -7,9 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.schema import TableSpec
 from shelfline.sources.files import Folder
 
-# Below this many stored bytes per core, a table may have fewer row groups than there are cores.
-_SMALL_BYTES_PER_CORE = 16 * 1024 * 1024
-
 
 class Archive:
     """Reads tables with their declared schemas, so that no job depends on schema inference."""
@@ -28,13 +25,13 @@ class Archive:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
     def read_for_parsing(self, spec: TableSpec) -> DataFrame:
-        """Read pages so that every core gets some to parse.
+        """Read a table whose rows take work to parse, so that no core stays idle.
 
-        Only a table that is small and has fewer files than there are cores is dealt out. Any
-        other is parsed in the tasks that scan it, and its HTML never enters a shuffle.
+        Only a table with too few row groups to occupy the cores is dealt out. Any other is parsed
+        in the tasks that scan it, and its text never enters a shuffle.
         """
-        pages = self.read(spec)
-        return pages if len(pages.inputFiles()) >= self._cores else self._deal_out(pages, spec)
+        rows = self.read(spec)
+        return self._deal_out(rows, rows.inputFiles())
 
     def stream(self, spec: TableSpec, files_per_trigger: int) -> DataFrame:
         """Read a table as a stream, to which each new file adds its rows."""
@@ -46,22 +43,22 @@ class Archive:
         return reader.option("maxFilesPerTrigger", files_per_trigger).parquet(path)
 
     def stream_for_parsing(self, spec: TableSpec, files_per_trigger: int) -> DataFrame:
-        """Like `read_for_parsing`. A folder may grow, so only a single small file is dealt out."""
-        pages = self.stream(spec, files_per_trigger)
-        return self._deal_out(pages, spec) if self._folder.is_file(_file_name(spec)) else pages
+        """Like `read_for_parsing`. A folder may grow, so only a single file is ever dealt out."""
+        rows = self.stream(spec, files_per_trigger)
+        if self._folder.is_file(_file_name(spec)):
+            return self._deal_out(rows, self.read(spec).inputFiles())
+        return rows
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add a table that the archive doesn't have yet, and return it as stored."""
         rows.select(*spec.columns).write.parquet(self.path(spec))
         return self.read(spec)
 
-    @property
-    def _cores(self) -> int:
-        return self.spark.sparkContext.defaultParallelism
-
-    def _deal_out(self, pages: DataFrame, spec: TableSpec) -> DataFrame:
-        is_small = self._folder.size(_file_name(spec)) < self._cores * _SMALL_BYTES_PER_CORE
-        return pages.repartition(self._cores) if is_small else pages
+    def _deal_out(self, rows: DataFrame, files: list[str]) -> DataFrame:
+        cores = self.spark.sparkContext.defaultParallelism
+        if files and len(files) * self._folder.row_groups(files[0]) <= cores / 2:
+            return rows.repartition(cores)
+        return rows
 
 
 def _file_name(spec: TableSpec) -> str:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from contextlib import closing
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,9 +12,11 @@ class Folder:
     """A folder on a Hadoop file system, which need not exist yet."""
 
     def __init__(self, spark: SparkSession, location: str):
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._jvm = spark._jvm
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
+        self._path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         root = self._path(str(location))
-        self._fs = root.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._fs = root.getFileSystem(self._settings)
         self.location: str = self._fs.makeQualified(root).toString()
 
     def path(self, name: str) -> str:
@@ -30,6 +33,14 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._inside(name)).getLength()
 
+    def row_groups(self, file_uri: str) -> int:
+        """The number of pieces in which a Parquet file can be read."""
+        path = self._path(getattr(self._jvm, "java.net.URI")(file_uri))
+        input_file = getattr(self._jvm, "org.apache.parquet.hadoop.util.HadoopInputFile")
+        file_reader = getattr(self._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+        with closing(file_reader.open(input_file.fromPath(path, self._settings))) as reader:
+            return reader.getRowGroups().size()
+
     def names(self, pattern: str) -> list[str]:
         """The last part of every path that matches a glob pattern, sorted."""
         return [status.getPath().getName() for status in self._glob(pattern)]
@@ -49,20 +60,14 @@ class Folder:
         self._fs.delete(self._inside(name), True)
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._inside(name))
-        try:
+        with closing(self._fs.open(self._inside(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all; raise FileExistsError if it is there."""
         draft = f"_draft-{uuid4().hex}"
-        stream = self._fs.create(self._inside(draft), False)
-        try:
+        with closing(self._fs.create(self._inside(draft), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self._fs.mkdirs(self._inside(name).getParent())
         if self.exists(name) or not self._fs.rename(self._inside(draft), self._inside(name)):
             self.remove(draft)

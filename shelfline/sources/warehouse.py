@@ -70,7 +70,8 @@ class Warehouse:
     def register_tables(self) -> None:
         """Make every stored table known to SQL, for a session whose catalog hasn't seen them."""
         for name in self.folder.names("[a-z]*"):
-            if saved := _latest_version(self.folder, name):
+            is_known = self.spark.catalog.tableExists(self.namespace.qualified(name))
+            if not is_known and (saved := _latest_version(self.folder, name)):
                 self.table(TableSpec(**saved["spec"])).register()
 
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.fields import BOOKSHOP, Layout
+from shelfline.functions.sql import time_literal
 from shelfline.operators.extract import with_record
 from shelfline.operators.fetches import IS_GOOD, good_fetches
 from shelfline.operators.joins import lookup
@@ -14,6 +15,7 @@ from shelfline.operators.listings import card_links
 from shelfline.operators.timeline import Timeline, following
 from shelfline.plans.extraction import REJECTED_PAGES
 from shelfline.schema import CRAWL_RUNS, EXTRACTED_TYPES, LISTING_PAGES, PRODUCT_PAGES, TableSpec
+from shelfline.sources.scratch import Scratch
 from shelfline.streaming.runner import MicroBatch, Streams
 
 _FETCH_TYPES = {
@@ -50,6 +52,7 @@ LINK_MATCHES = TableSpec(
     },
     key=("listing_fetch_id", "pos"),
 )
+_TARGET = ("run_id", "url")
 _URL_EVENTS = TableSpec(
     "url_events", _FETCH_TYPES | {"is_page": "boolean", "pos": "int", "micro_batch": "bigint"}
 )
@@ -110,7 +113,7 @@ def match_links(
         "fetch_id", "run_id", "fetched_at", F.posexplode(card_links(layout)).alias("pos", "href")
     )
     pages = good_fetches(streams.source(PRODUCT_PAGES)).select(*_FETCH_TYPES)
-    target = ["run_id", "url"]
+    patience = f"INTERVAL {patience_minutes:d} MINUTES"
 
     def write(arrived: DataFrame, batch: MicroBatch) -> None:
         runs = streams.archive.read(CRAWL_RUNS).select("run_id", "base_url")
@@ -118,27 +121,31 @@ def match_links(
             "* EXCEPT (url, base_url, href)",
             "coalesce(url, base_url || href) AS url",
             "pos IS NULL AS is_page",
-            f"{batch.number} AS micro_batch",
         )
-        events = batch.append(_URL_EVENTS, events.where("url IS NOT NULL").distinct())
-        touched = events.select(*target).distinct()
-        history = lookup(batch.read(_URL_EVENTS), touched, target, "left_semi")
-        order = ("fetched_at", "is_page", "fetch_id", "pos")
-        next_page = following("if(is_page, struct(fetch_id, fetched_at, micro_batch), NULL)")
-        due_at = f"fetched_at + INTERVAL {patience_minutes:d} MINUTES"
-        matches = (
-            Timeline(history, target, order, batch.scratch)
-            .add(history, page=next_page)
-            .where(f"NOT is_page AND {batch.number} IN (micro_batch, page.micro_batch)")
-            .selectExpr(
-                "fetch_id AS listing_fetch_id",
-                "pos",
-                "url",
-                f"if(page.fetched_at <= {due_at}, page.fetch_id, NULL) AS product_fetch_id",
-                f"if(page.fetched_at <= {due_at}, page.fetched_at, NULL) AS fetched_at",
-                f"{due_at} AS due_at",
-            )
-        )
-        batch.upsert(batch.warehouse.table(LINK_MATCHES), matches.distinct())
+        events = batch.scratch.materialize(events.where("url IS NOT NULL").distinct())
+        # Only the log's files from around the new events' times have to be read.
+        first, last = events.selectExpr("min(fetched_at)", "max(fetched_at)").first()
+        if first is not None:
+            span = f"{time_literal(first)} - {patience} AND {time_literal(last)} + {patience}"
+            history = batch.with_history(_URL_EVENTS, events, _TARGET, f"fetched_at BETWEEN {span}")
+            matches = _changed_matches(history, patience, batch.scratch)
+            batch.upsert(batch.warehouse.table(LINK_MATCHES), matches)
 
     return streams.start("match_links", links.unionByName(pages, allowMissingColumns=True), write)
+
+
+def _changed_matches(history: DataFrame, patience: str, scratch: Scratch) -> DataFrame:
+    """The links that are new or whose next page is; at equal times a link precedes a page."""
+    timeline = Timeline(history, _TARGET, ("fetched_at", "is_page", "fetch_id", "pos"), scratch)
+    next_page = following("if(is_page, struct(fetch_id, fetched_at, is_new), NULL)")
+    links = timeline.add(history, page=next_page).where("NOT is_page AND (is_new OR page.is_new)")
+    due_at = f"fetched_at + {patience}"
+    matches = links.selectExpr(
+        "fetch_id AS listing_fetch_id",
+        "pos",
+        "url",
+        f"if(page.fetched_at <= {due_at}, page.fetch_id, NULL) AS product_fetch_id",
+        f"if(page.fetched_at <= {due_at}, page.fetched_at, NULL) AS fetched_at",
+        f"{due_at} AS due_at",
+    )
+    return matches.distinct()

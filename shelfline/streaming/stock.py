@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.analytics.catalog import price_and_stock_report
 from shelfline.analytics.readings import READING_ORDER, READING_POSITION, readings_of
 from shelfline.functions.sql import fit_float
-from shelfline.operators.joins import lookup
 from shelfline.operators.timeline import Timeline, previous
 from shelfline.schema import BATCH_ROWS, LOW_STOCK, RESULTS, TableSpec
 from shelfline.streaming.runner import MicroBatch, Streams
@@ -71,16 +70,14 @@ def raise_low_stock_alerts(streams: Streams, threshold: int = LOW_STOCK) -> Stre
     """
 
     def write(arrived: DataFrame, batch: MicroBatch) -> None:
-        arrived = arrived.selectExpr("*", f"{batch.number} AS micro_batch")
-        touched = batch.append(_STOCK_READINGS, arrived).select("upc").distinct()
-        history = lookup(batch.read(_STOCK_READINGS), touched, ["upc"], "left_semi")
+        history = batch.with_history(_STOCK_READINGS, arrived, ["upc"])
         steps = Timeline(history, ["upc"], READING_ORDER, batch.scratch).add(
             history,
             previous_stock=previous("stock"),
-            known_stock=previous(f"if(micro_batch < {batch.number}, stock, NULL)"),
+            known_stock=previous("if(is_new, NULL, stock)"),
         )
         is_alert = f"coalesce(previous_stock > {threshold:d}, true)"
-        was_alert = f"micro_batch < {batch.number} AND coalesce(known_stock > {threshold:d}, true)"
+        was_alert = f"NOT is_new AND coalesce(known_stock > {threshold:d}, true)"
         has_changed = f"if({was_alert}, NOT previous_stock <=> known_stock, {is_alert})"
         changed = steps.where(f"stock <= {threshold:d} AND {has_changed}").selectExpr(
             *_READING_TYPES, "previous_stock", f"NOT {is_alert} AS is_withdrawn"

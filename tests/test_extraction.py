@@ -32,6 +32,7 @@ PAGES = [
     (product_page(price="<b>£</b> 12.50\n", rating="THREE ", reviews=" 004 "), {}),
     (product_page(code=" É&amp;<i>B</i> "), {"upc": " é&b "}),
     (product_page(slug="Caf&Eacute;"), {"category": "café"}),
+    (product_page(code="\0\x1f$1\\"), {"upc": "\0\x1f$1\\"}),
     (product_page(code="", slug=""), {"upc": "", "category": ""}),
     (product_page(net="£-3", supply="stock (-1 available)"), {"price_excl_tax": -3.0, "stock": -1}),
     (product_page(price="Â£12.50", after=DECOY), {"price": 0.009999999776482582}),

@@ -31,12 +31,14 @@ def test_hop_counts_take_the_shortest_way_within_each_part(spark, configure, max
     assert_rows(depths, [(1, *pair) for pair in expected.items()] + [(2, "c", 1), (2, "a", 2)])
 
 
-def test_groups_are_found_along_long_chains_and_around_hubs(spark):
+@pytest.mark.parametrize("chunk_rows", [1, 1000])
+def test_groups_are_found_along_long_chains_and_around_hubs(spark, configure, chunk_rows):
+    configure({CHUNK_ROWS: chunk_rows})
     random = Random(0)
     nodes = [f"n{number}" for number in random.sample(range(1000), 400)]
     chain, star, ring = nodes[:200], nodes[200:390], nodes[390:399]
     edges = [*pairwise(chain), *((star[0], node) for node in star), *pairwise(ring * 2)]
-    roots = graph.group_roots(table(spark, "source string, target string", edges))
+    roots = graph.group_roots(table(spark, "source string, target string", edges), "source")
     expected = [(node, min(group)) for group in (chain, star, ring) for node in group]
     assert_rows(roots, [(node, root) for node, root in expected if node != root])
 
