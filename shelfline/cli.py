@@ -49,7 +49,7 @@ def _crawl(spark: SparkSession, options: Namespace) -> None:
         threads=options.threads,
     )
     archive = Archive(spark, options.archive)
-    crawl = crawl_sites(runs, archive, fetcher, max_pages=options.max_pages)
+    crawl = crawl_sites(runs, archive, fetcher, max_pages=options.max_pages, strict=options.strict)
     crawl.extents().groupBy("stop_reason").count().show()
 
 
@@ -122,6 +122,7 @@ def _parser() -> ArgumentParser:
     crawl.add_argument("--tasks-per-site", type=int, default=Fetcher.tasks_per_site)
     crawl.add_argument("--threads", type=int, default=Fetcher.threads, help="requests per task")
     crawl.add_argument("--max-pages", type=int, help="for sites that answer every page number")
+    crawl.add_argument("--strict", action="store_true", help="fail if an error ends a listing")
 
     etl = command(_etl, archive, warehouse)
     etl.add_argument("--refresh-report", action="store_true", help="replace a stored report")

@@ -23,6 +23,11 @@ def time_literal(moment: datetime) -> str:
     return f"TIMESTAMP_NTZ '{moment.isoformat()}'"
 
 
+def parquet_source(pattern: str) -> str:
+    """The Parquet files at a path or glob pattern, as something to select from."""
+    return f"parquet.`{pattern.replace('`', '``')}`"
+
+
 def is_finite(number: str) -> str:
     """True for an ordinary number, false for NaN and infinity, null for null."""
     return f"({number} > double('-inf') AND {number} < double('inf'))"

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,3 +30,18 @@ def latest_fetch(fetches: DataFrame, key: Sequence[str]) -> DataFrame:
     others = ", ".join(column for column in fetches.columns if column not in key)
     latest = F.expr(f"max_by(struct({others}), struct({', '.join(FETCH_ORDER)})) AS latest")
     return fetches.groupBy(*key).agg(latest).select(*key, "latest.*")
+
+
+def first_copies(fetches: DataFrame) -> DataFrame:
+    """One row per `fetch_id` of a stream, however much later a copy arrives.
+
+    Spark sends all copies of a row to the one task that holds its state. So each chunk drops its
+    own copies first, and a much repeated row can't swamp that task.
+    """
+
+    def within_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            _, firsts = np.unique(chunk["fetch_id"], return_index=True)
+            yield chunk.take(firsts)
+
+    return fetches.mapInArrow(within_chunks, fetches.schema).dropDuplicates(["fetch_id"])

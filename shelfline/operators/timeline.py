@@ -90,7 +90,11 @@ class Timeline:
         self._cuts = self._place_cuts(rows, slice_rows)
 
     def add(self, rows: DataFrame, **looks: Look) -> DataFrame:
-        """Add one column per look. `rows` are the timeline's own, or any rows derived from them."""
+        """Add one column per look. `rows` are the timeline's own, or any rows derived from them.
+
+        Where keys are cut, the result also has `_slice` and `_is_hot`. A further look at rows that
+        still have those needs no new shuffle.
+        """
         if self._cuts is None:
             return self._look_within(rows, self._key, looks)
         sliced = rows if "_slice" in rows.columns else self._slice(rows)

@@ -21,18 +21,24 @@ _FIRST_BLOCK = 4
 _LARGEST_BLOCK = 4096
 
 
+class ListingCutShort(OSError):
+    """A listing page kept failing with something other than "not found"."""
+
+
 def crawl_sites(
     runs: DataFrame,
     archive: Archive,
     fetcher: Fetcher | None = None,
     layout: Layout = BOOKSHOP,
     max_pages: int | None = None,
+    strict: bool = False,
 ) -> Crawl:
     """Fetch each run's listing up to its first failed page, then every product that it links to.
 
     The runs and all these pages, failed ones included, become the tables of a new archive; the
-    returned crawl reads from there. Its `extents` tell a listing that ended from one that an
-    error cut short. Set `max_pages` for a site that answers every page number.
+    returned crawl reads from there. Its `extents` tell a listing that ended from one that an error
+    cut short; if `strict`, the latter raises `ListingCutShort` before any product is fetched. Set
+    `max_pages` for a site that answers every page number.
     """
     fetcher = fetcher or Fetcher()
     runs = archive.write(CRAWL_RUNS, runs)
@@ -44,6 +50,9 @@ def crawl_sites(
         needed = lookup(attempts, stops, ["run_id"], "left").where(
             "stop_page IS NULL OR page_no <= stop_page"
         )
+        errors = needed.where("error IS NOT NULL AND NOT http_status <=> 404")
+        if strict and (page := errors.first()):
+            raise ListingCutShort(f"{page.url}: {page.error}")
         listings = archive.write(LISTING_PAGES, _numbered(needed))
     links = listed_links(runs, listings, layout).where("url IS NOT NULL")
     products = fetch_urls(links.select("run_id", "site", "url").distinct(), fetcher)

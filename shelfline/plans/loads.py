@@ -37,12 +37,15 @@ BATCH_VERDICTS = TableSpec(
         "verdict": "string",
         "bad_fields": "string",
     },
+    key=("batch_id",),
 )
 STAGED_ROWS = TableSpec("staged_rows", batch_ops.LOAD_ROW_TYPES)
 INSPECTED_ROWS = TableSpec(
     "inspected_rows", batch_ops.LOAD_ROW_TYPES | {"row_id": "bigint", "reason": "string"}
 )
-QUARANTINED_ROWS = TableSpec("quarantined_rows", {**BATCH_ROWS.columns, "reason": "string"})
+QUARANTINED_ROWS = TableSpec(
+    "quarantined_rows", {**BATCH_ROWS.columns, "reason": "string"}, key=("row_id",)
+)
 BOOK_LOG = TableSpec(
     "book_log", {"batch_id": "bigint", **BOOKS.columns}, ("batch_id", "upc"), BOOKS.defaults
 )
@@ -108,10 +111,10 @@ def insert_new_books(warehouse: Warehouse, batch: DataFrame, loaded_at: datetime
 def load_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> DataFrame:
     """Upsert many batches in load order, each all or nothing, and return the rejected ones.
 
-    However many batches there are, books is written once. Every verdict is added to the table
+    However many batches there are, books is written once. Every verdict is kept in the table
     `batch_verdicts`.
     """
-    verdicts = warehouse.table(BATCH_VERDICTS).append(batch_ops.judge_batches(batches, rows))
+    verdicts = warehouse.table(BATCH_VERDICTS).upsert(batch_ops.judge_batches(batches, rows))
     staging = warehouse.table(STAGED_ROWS)
     staged = staging.replace(batch_ops.accepted_rows(verdicts, rows))
     _publish_and_drop(warehouse, staging, partial(batch_ops.apply_loads, load_rows=staged))
@@ -121,13 +124,13 @@ def load_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> D
 def load_sound_rows(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> DataFrame:
     """Upsert every row that can be loaded, and return the others.
 
-    Those are added to the table `quarantined_rows`, as they came and with the reason, so that one
+    Those are kept in the table `quarantined_rows`, as they came and with the reason, so that one
     bad row doesn't cost its whole batch.
     """
     staging = warehouse.table(INSPECTED_ROWS)
     judged = batch_ops.mark_superseded(staging.replace(batch_ops.inspect_rows(batches, rows)))
     set_aside = judged.where("reason IS NOT NULL").select("row_id", "reason")
-    quarantined = warehouse.table(QUARANTINED_ROWS).append(rows.join(set_aside, "row_id"))
+    quarantined = warehouse.table(QUARANTINED_ROWS).upsert(rows.join(set_aside, "row_id"))
     sound = judged.where("reason IS NULL")
     _publish_and_drop(warehouse, staging, partial(batch_ops.apply_loads, load_rows=sound))
     return quarantined
@@ -141,7 +144,7 @@ def log_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> Da
     log = warehouse.table(BOOK_LOG)
     if not log.is_blank:
         batches = batches.join(log.read().select("batch_id").distinct(), "batch_id", "left_anti")
-    verdicts = warehouse.table(BATCH_VERDICTS).append(batch_ops.judge_batches(batches, rows))
+    verdicts = warehouse.table(BATCH_VERDICTS).upsert(batch_ops.judge_batches(batches, rows))
     audit_times = [f"loaded_at AS {name}" for name in AUDIT_TYPES]
     accepted = batch_ops.accepted_rows(verdicts, rows)
     log.append(accepted.selectExpr("batch_id", *FIELDS, *audit_times))

@@ -9,12 +9,22 @@ from typing import Any
 
 from pyspark.sql import DataFrame
 
-from shelfline.schema import BOOKS, LOW_STOCK, RESULTS
+from shelfline.functions.sql import parquet_source
+from shelfline.schema import BOOKS, LOW_STOCK, RESULTS, TableSpec
+from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import Warehouse
 
 REPORT_FILE = files(__package__) / "catalog_report.sql"
 
 
+def name_archived_table(warehouse: Warehouse, archive: Archive, spec: TableSpec) -> None:
+    """Let SQL read a table of an archive by name, where it lies and without being able to write."""
+    if warehouse.table(spec).exists:
+        raise ValueError(f"the warehouse has a table {spec.name} of its own")
+    query = f"SELECT {', '.join(spec.columns)} FROM {parquet_source(archive.path(spec))}"
+    warehouse.namespace.bind_view(spec, query)
+
+
 def run_sql(
     warehouse: Warehouse, statement: str, parameters: Mapping[str, Any] | None = None
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shelfline.functions.sql import parquet_source
 from shelfline.schema import TableSpec
 from shelfline.sources.catalog import Namespace, NamespaceTaken
 from shelfline.sources.files import Folder
@@ -255,8 +256,7 @@ class Table:
         return _WITH_UPSERTS % names
 
     def _source(self, folders: Sequence[str]) -> str:
-        pattern = self._path("{" + ",".join(folders) + "}")
-        return f"parquet.`{pattern.replace('`', '``')}`"
+        return parquet_source(self._path("{" + ",".join(folders) + "}"))
 
     def _inside(self, name: str) -> str:
         return f"{self.spec.name}/{name}"

@@ -15,7 +15,7 @@ from urllib.request import Request, urlopen
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
@@ -111,6 +111,12 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
     return urls.repartition(tasks, F.expr(site), F.expr(lane)).mapInArrow(fetch_chunks, schema)
 
 
+def read_saved_pages(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
+    """The UTF-8 files below a folder as a page table (`url`, `html`). Spark skips empty files."""
+    files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, wholetext=True)
+    return files.load(folder, "text").selectExpr("_metadata.file_path AS url", "value AS html")
+
+
 def _classify(error: Exception) -> tuple[int | None, bool]:
     """The status that an error stands for, and whether another attempt may succeed."""
     if isinstance(error, HTTPError):

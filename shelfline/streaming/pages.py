@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.functions.sql import time_literal
 from shelfline.operators.extract import with_record
-from shelfline.operators.fetches import IS_GOOD, good_fetches
+from shelfline.operators.fetches import IS_GOOD, first_copies, good_fetches
 from shelfline.operators.joins import lookup
 from shelfline.operators.listings import card_links
 from shelfline.operators.timeline import Timeline, following
@@ -60,11 +60,8 @@ _URL_EVENTS = TableSpec(
 
 def extract_records(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQuery:
     """Append each good fetch once, to `streamed_records` or with its html to `streamed_rejects`."""
-    pages = (
-        with_record(good_fetches(streams.source_for_parsing(PRODUCT_PAGES)), layout)
-        .withColumn("html", F.expr("if(missing_fields IS NULL, NULL, html)"))
-        .dropDuplicates(["fetch_id"])
-    )
+    records = with_record(good_fetches(streams.source_for_parsing(PRODUCT_PAGES)), layout)
+    pages = first_copies(records.withColumn("html", F.expr("nvl2(missing_fields, html, NULL)")))
 
     def write(arrived: DataFrame, batch: MicroBatch) -> None:
         arrived = batch.scratch.materialize(arrived)
@@ -76,10 +73,11 @@ def extract_records(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQue
 
 def watch_fetch_errors(streams: Streams, window: str = "10 minutes") -> StreamingQuery:
     """Keep the table `fetch_errors` current: each site's failed fetches per window of time."""
+    fetches = streams.source(PRODUCT_PAGES).selectExpr(
+        "fetch_id", "site", "fetched_at", "http_status", f"{IS_GOOD} AS is_good"
+    )
     windows = (
-        streams.source(PRODUCT_PAGES)
-        .selectExpr("fetch_id", "site", "fetched_at", "http_status", f"{IS_GOOD} AS is_good")
-        .dropDuplicates(["fetch_id"])
+        first_copies(fetches)
         .groupBy("site", F.window("fetched_at", window))
         .agg(
             F.expr("count(*) AS n_fetches"),

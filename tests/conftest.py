@@ -21,14 +21,15 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     # Many short jobs finish sooner without the JVM's optimising compiler.
     java_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     settings = {
+        "spark.buffer.pageSize": "1m",
         "spark.checkpoint.dir": str(folder / "checkpoints"),
         "spark.driver.extraJavaOptions": java_options,
         "spark.driver.memory": "4g",
         "spark.log.level": "OFF",
-        "spark.sql.shuffle.partitions": "2",
+        "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "managed"),
     }
-    return build_session("local[2]", settings)
+    return build_session("local[*]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -10,7 +10,7 @@ from urllib.response import addinfourl
 import pytest
 
 from shelfline.operators.chunks import apply_to_chunks
-from shelfline.plans.live_crawl import crawl_sites
+from shelfline.plans.live_crawl import ListingCutShort, crawl_sites
 from shelfline.schema import CRAWL_RUNS
 from shelfline.sources import web
 from shelfline.sources.archive import Archive
@@ -98,6 +98,29 @@ def test_a_crawl_archives_each_listing_up_to_its_first_failure(spark, tmp_path):
     assert crawl.product_fetches.select("fetch_id").distinct().count() == 7
 
 
+def test_a_strict_crawl_fails_if_an_error_ends_a_listing(spark, tmp_path):
+    base_url = write_site(tmp_path / "site", {1: []})
+    (tmp_path / "site" / "page-2.html").mkdir()
+    runs = frame(spark, CRAWL_RUNS, [run(1, base_url=base_url)])
+    with pytest.raises(ListingCutShort, match="page-2.html"):
+        crawl_sites(runs, Archive(spark, str(tmp_path / "archive")), FROM_FILES, strict=True)
+
+
+def test_saved_pages_are_read_whole(spark, tmp_path):
+    (tmp_path / "shelf").mkdir()
+    (tmp_path / "shelf" / "a.html").write_bytes("£1\r\n\n".encode())
+    (tmp_path / "cover.png").write_bytes(b"not a page")
+    pages = web.read_saved_pages(spark, str(tmp_path))
+    assert_rows(pages.selectExpr("endswith(url, '/shelf/a.html')", "html"), [(True, "£1\r\n\n")])
+
+
+def test_a_site_is_fetched_by_a_bounded_number_of_tasks(spark):
+    urls = spark.range(200).selectExpr("'https://shop.example/' || id AS url")
+    # No scheme is allowed, so no request is sent.
+    fetched = fetch_urls(urls, Fetcher(schemes=(), tasks=16, tasks_per_site=3))
+    assert 1 < fetched.selectExpr("spark_partition_id()").distinct().count() <= 3
+
+
 def test_a_crawl_can_be_bounded(spark, tmp_path):
     base_url = write_site(tmp_path / "site", {n: [] for n in range(1, 9)})
     runs = frame(spark, CRAWL_RUNS, [run(1, base_url=base_url)])

@@ -37,7 +37,7 @@ def by_brute_force(rows: list[tuple]) -> list[tuple]:
 
 @pytest.mark.parametrize("slice_rows", [8, 10_000])
 def test_looks_are_exact_whether_or_not_keys_are_cut(spark, configure, slice_rows):
-    configure({MIN_SLICE_ROWS: slice_rows, "spark.sql.shuffle.partitions": 8})
+    configure({MIN_SLICE_ROWS: slice_rows})
     rows = skewed_rows()
     looks = {
         "before": timeline.previous("value"),
@@ -55,7 +55,7 @@ def test_looks_are_exact_whether_or_not_keys_are_cut(spark, configure, slice_row
 
 
 def test_a_hot_key_is_cut_into_small_slices_even_if_its_times_tie(spark, configure):
-    configure({MIN_SLICE_ROWS: 8, "spark.sql.shuffle.partitions": 8})
+    configure({MIN_SLICE_ROWS: 8})
     rows = table(spark, SCHEMA, skewed_rows())
     sliced = Timeline(rows, ["key"], ["day", "id"]).add(rows, n=timeline.sum_before("1"))
     largest = sliced.groupBy("key", "_slice").count().selectExpr("max(count)").first()[0]
