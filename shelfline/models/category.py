@@ -51,7 +51,7 @@ def predict_categories(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFra
 
 
 def _learn_votes(train: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per word, an array of (category, weight)."""
+    """Per word, an array of (category, weight), which can't be longer than 1 / `MIN_SHARE`."""
     uses = train.selectExpr("category", "explode(words) AS word")
     counts = uses.groupBy("word", "category").agg(F.expr("count(*) AS n"))
     words = counts.groupBy("word").agg(F.expr("sum(n) AS n_word"))

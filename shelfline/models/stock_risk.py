@@ -76,29 +76,29 @@ def _states(rows: DataFrame, threshold: int) -> DataFrame:
 
 
 def _learn_risks(states: DataFrame) -> DataFrame:
-    """One row with `risks`, an array indexed by state; null if there are no train products."""
-    examples = states.where("usage = 'train' AND n_later >= 1").selectExpr(
-        "state",
-        "1 AS n_steps",
-        "int(n_later > 1) AS n",
-        "int(n_later > 1 AND next_is_low) AS n_low",
-    )
-    all_states = states.sparkSession.range(0, _STOCK_BANDS * _PACE_BANDS, numPartitions=1)
-    # From here on there is one row per state, a fixed and small number.
+    """One row with `risks`, an array indexed by state, of nulls if no product is for training."""
+    steps = states.where("usage = 'train' AND n_later >= 1")
+    every_state = states.sparkSession.range(0, _STOCK_BANDS * _PACE_BANDS, numPartitions=1)
+    # From here on there is one row per state, seen or not: a fixed and small number.
     counts = (
-        examples.union(all_states.selectExpr("int(id)", "0", "0", "0"))
+        steps.unionByName(every_state.toDF("state"), allowMissingColumns=True)
         .groupBy("state")
-        .agg(*(F.expr(f"sum({name}) AS {name}") for name in ("n_steps", "n", "n_low")))
+        .agg(
+            F.expr("count(upc) > 0 AS has_product"),
+            F.expr("count_if(n_later > 1) AS n"),
+            F.expr("count_if(n_later > 1 AND next_is_low) AS n_low"),
+        )
     )
-    overall = counts.selectExpr("(sum(n_low) + 1) / (sum(n) + 2) AS overall")
-    band = f"OVER (PARTITION BY state div {_PACE_BANDS})"
-    band_risk = f"(sum(n_low) {band} + {PRIOR_WEIGHT} * overall) / (sum(n) {band} + {PRIOR_WEIGHT})"
-    risk = f"(n_low + {PRIOR_WEIGHT} * {band_risk}) / (n + {PRIOR_WEIGHT}) AS risk"
+
+    def pulled_towards(prior: str, n_low: str, n: str) -> str:
+        return f"({n_low} + {PRIOR_WEIGHT} * {prior}) / ({n} + {PRIOR_WEIGHT})"
+
+    of_all = pulled_towards("0.5D", "sum(n_low)", "sum(n)")
+    overall = counts.selectExpr(f"if(bool_or(has_product), {of_all}, NULL) AS overall")
+    in_band = f"OVER (PARTITION BY state div {_PACE_BANDS})"
+    of_band = pulled_towards("overall", f"sum(n_low) {in_band}", f"sum(n) {in_band}")
     return (
         attach_summary(counts, overall)
-        .selectExpr("state", "n_steps", risk)
-        .selectExpr(
-            """if(sum(n_steps) > 0, sort_array(collect_list(struct(state, risk))).risk, NULL)
-               AS risks"""
-        )
+        .selectExpr("state", f"{pulled_towards(of_band, 'n_low', 'n')} AS risk")
+        .selectExpr("sort_array(collect_list(struct(state, risk))).risk AS risks")
     )

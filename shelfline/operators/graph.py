@@ -96,7 +96,7 @@ def group_roots(edges: DataFrame, close_by: str) -> DataFrame:
         nodes = both_ways(links).groupBy("node")
         return nodes.agg(F.expr("bool_or(root < node) AND count(*) > 1 AS open")).where("open")
 
-    in_order = edges.where("source != target").orderBy(close_by).select("source", "target")
+    in_order = edges.where("source != target").sort(close_by, "source").select("source", "target")
     shortened = apply_to_chunks(in_order, _join_up_in_task, in_order.schema)
     return _repeat(downhill(shortened, "source", "target"), contract, not_yet_stars)
 

@@ -10,18 +10,13 @@ from shelfline.analytics import assortment, load_history
 from shelfline.operators import constraints
 from shelfline.operators.batches import accepted_rows, judge_batches
 from shelfline.plans import loads
-from shelfline.queries.tables import archived_books, warehouse_with_books
+from shelfline.queries.inputs import archived_books, scraped_rows, warehouse_with_books
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS, FIELDS
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import materialize
 from shelfline.sources.warehouse import temporary_warehouse
 
 
-def scraped_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All scraped rows, not yet validated."""
-    return Archive(spark, data_dir).read(BATCH_ROWS)
-
-
 def conform_batch_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Scraped rows in the column types of books, with the names of values that don't fit."""
     rows = scraped_rows(spark, data_dir).select("row_id", *FIELDS)

@@ -11,7 +11,7 @@ from shelfline.operators import listings
 from shelfline.operators.crawl import Crawl
 from shelfline.plans.catalog_job import Stage, run_catalog_job, run_outcomes
 from shelfline.plans.extraction import save_crawled_records, store_recrawl_queue
-from shelfline.queries.pages import product_fetches
+from shelfline.queries.inputs import product_fetches
 from shelfline.schema import BOOKS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES, RESULTS
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import scratch_location

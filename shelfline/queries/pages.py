@@ -12,6 +12,7 @@ from shelfline.functions.fields import BOOKSHOP
 from shelfline.operators import chunks, extract
 from shelfline.operators.repair import repair_pages
 from shelfline.plans.extraction import set_aside_unreadable_pages
+from shelfline.queries.inputs import product_fetches
 from shelfline.schema import FIELDS, PAGES, PRODUCT_PAGES
 from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import temporary_warehouse
@@ -106,10 +107,5 @@ def apply_to_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
     return chunks.apply_to_chunks(pages, fingerprint, schema)
 
 
-def product_fetches(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All attempts to fetch a product page, ready for parsing."""
-    return Archive(spark, data_dir).read_for_parsing(PRODUCT_PAGES)
-
-
 def _fields(spark: SparkSession, data_dir: str, names: Sequence[str]) -> DataFrame:
     return extract.product_records(product_fetches(spark, data_dir), names)

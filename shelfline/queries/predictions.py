@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.models.category import predict_categories
 from shelfline.models.price import expected_prices
 from shelfline.models.stock_risk import low_stock_risks
-from shelfline.queries.batches import scraped_rows
-from shelfline.queries.pages import product_fetches
-from shelfline.queries.tables import archived_books
+from shelfline.queries.inputs import archived_books, product_fetches, scraped_rows
 
 
 def predict_category(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,18 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import catalog, readings, sketches
 from shelfline.plans import reporting
-from shelfline.queries.batches import scraped_rows
-from shelfline.queries.tables import archived_books, upsert
+from shelfline.queries.inputs import archived_books, scraped_rows, warehouse_naming_books
+from shelfline.queries.tables import upsert
 from shelfline.schema import BOOKS, LOW_STOCK, STAGED_BOOKS
 from shelfline.sources.archive import Archive
-from shelfline.sources.warehouse import Warehouse, temporary_warehouse
+from shelfline.sources.warehouse import temporary_warehouse
 
 STOCK_VALUE_SQL = """
     SELECT item_type, count(*) AS n_titles, sum(stock) AS n_copies,
@@ -25,19 +22,19 @@ STOCK_VALUE_SQL = """
 
 def catalog_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the saved report, store it as the table `results` and return the stored rows."""
-    with _books_by_name(spark, data_dir) as warehouse:
+    with warehouse_naming_books(spark, data_dir) as warehouse:
         return reporting.store_report(warehouse)
 
 
 def run_saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the report's saved SQL file over the stored books, without storing its rows."""
-    with _books_by_name(spark, data_dir) as warehouse:
+    with warehouse_naming_books(spark, data_dir) as warehouse:
         return reporting.saved_report(warehouse)
 
 
 def store_report_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after a later load: first kept as it was, then overwritten on request."""
-    with _books_by_name(spark, data_dir) as warehouse:
+    with warehouse_naming_books(spark, data_dir) as warehouse:
         reporting.store_report(warehouse)
         warehouse.table(BOOKS).replace(upsert(spark, data_dir))
         kept = reporting.store_report(warehouse)
@@ -49,7 +46,7 @@ def store_report_once(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def adhoc_sql(spark: SparkSession, data_dir: str, statement: str = STOCK_VALUE_SQL) -> DataFrame:
     """Run a statement over the stored books; by default, what each kind's stock is worth."""
-    with _books_by_name(spark, data_dir) as warehouse:
+    with warehouse_naming_books(spark, data_dir) as warehouse:
         return reporting.run_sql(warehouse, statement)
 
 
@@ -148,10 +145,3 @@ def approx_distinct_products(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The estimated spread of scraped prices per rating, over the whole history."""
     return sketches.price_quantiles(scraped_rows(spark, data_dir))
-
-
-@contextmanager
-def _books_by_name(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
-    with temporary_warehouse(spark) as warehouse:
-        reporting.name_archived_table(warehouse, Archive(spark, data_dir), BOOKS)
-        yield warehouse

@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,31 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfline.operators import merge
 from shelfline.plans import loads
 from shelfline.plans.reporting import describe_table
+from shelfline.queries.inputs import LOAD_TIME, archived_books, staged_batch, warehouse_with_books
 from shelfline.schema import AUDIT_TYPES, BOOKS, FIELDS, RECORD, STAGED_BOOKS
 from shelfline.sources.archive import Archive
 from shelfline.sources.database import Database, EmbeddedDatabase
 from shelfline.sources.warehouse import Warehouse, temporary_warehouse
 
-# The load time of the staged batch, unless the caller gives another.
-LOAD_TIME = datetime(2022, 4, 1)
-
-
-@contextmanager
-def warehouse_with_books(spark: SparkSession, data_dir: str) -> Iterator[Warehouse]:
-    """A temporary warehouse that starts with a copy of the archive's books."""
-    with temporary_warehouse(spark) as warehouse:
-        loads.set_up_books(warehouse, Archive(spark, data_dir))
-        yield warehouse
-
-
-def archived_books(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The catalogue as the archive has it."""
-    return Archive(spark, data_dir).read(BOOKS)
-
-
-def staged_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten fields of the archive's staged rows. Their staging times are never merged."""
-    return Archive(spark, data_dir).read(STAGED_BOOKS).select(*FIELDS)
+logger = logging.getLogger(__name__)
 
 
 def create_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -60,16 +41,20 @@ def hand_off_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check a batch, stage it in a table like books, and return the staged fields."""
+    """Create a table with the columns and defaults of books, fill it and return its fields."""
     with temporary_warehouse(spark) as warehouse:
-        staging = loads.stage_batch(warehouse, staged_batch(spark, data_dir))
+        staging = warehouse.table(STAGED_BOOKS).create()
+        staging.append(staged_batch(spark, data_dir))
         return spark.table(staging.name).select(*FIELDS)
 
 
 def load_batch(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
-    """The stored books after checking, staging and merging one batch."""
+    """The stored books after checking, staging and merging one batch; unchanged if it is bad."""
     with warehouse_with_books(spark, data_dir) as warehouse:
-        loads.load_batch(warehouse, staged_batch(spark, data_dir), loaded_at)
+        try:
+            loads.load_batch(warehouse, staged_batch(spark, data_dir), loaded_at)
+        except loads.BatchRejected as rejection:
+            logger.warning("The staged batch wasn't loaded: %s", rejection)
         return warehouse.table(BOOKS).read()
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from typing import Any
 from uuid import uuid4
 
@@ -232,9 +232,8 @@ class Table:
 
     def _commit(self, notes: Notes | None = None, **folders: Sequence[str]) -> None:
         notes = {**self.notes, **(notes or {})}
-        self._publish(
-            replace(self._version, number=self.version + 1, exists=True, notes=notes, **folders)
-        )
+        changes = {"number": self.version + 1, "exists": True, "notes": notes, **folders}
+        self._publish(_Version(**asdict(self._version) | changes))
 
     def _publish(self, version: _Version) -> None:
         text = json.dumps({"spec": asdict(self.spec), "version": asdict(version)}, indent=1)

@@ -1,7 +1,8 @@
 """Keep the books table current from streams of pages or of batch announcements.
 
 A load may arrive after a newer one. So each stream keeps a ledger that says, for every book it has
-touched, which load set each field and whether the stream itself inserted the book.
+touched, which load set each field and whether the stream itself inserted the book. It knows
+only its own loads, so let no other job write the same products while it is in use.
 """
 
 from __future__ import annotations
