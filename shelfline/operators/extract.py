@@ -17,7 +17,7 @@ from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.functions.markup import Selector
 from shelfline.functions.normalize import normalized
 from shelfline.functions.sql import names_where
-from shelfline.operators.fetches import FETCH_ORDER, good_fetches, latest_fetch
+from shelfline.operators.fetches import FETCH_ORDER, distinct_bodies, good_fetches, latest_fetch
 from shelfline.schema import FIELDS
 
 
@@ -120,8 +120,7 @@ def select_elements(
 
 def normalize_pages(fetches: DataFrame) -> DataFrame:
     """Every fetched body, error pages too, in one spelling of markup; one row per `fetch_id`."""
-    bodies = fetches.where("html IS NOT NULL").select("fetch_id", "html").distinct()
-    return bodies.select("fetch_id", normalized(F.col("html")).alias("html"))
+    return distinct_bodies(fetches).select("fetch_id", normalized(F.col("html")).alias("html"))
 
 
 @cache

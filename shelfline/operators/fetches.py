@@ -9,6 +9,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shelfline.operators.joins import lookup
+from shelfline.sources.scratch import materialize
+
 # A fetch is good if the server answered 200 with a body. The test is never null.
 IS_GOOD = "(http_status <=> 200 AND html IS NOT NULL)"
 
@@ -32,6 +35,18 @@ def latest_fetch(fetches: DataFrame, key: Sequence[str]) -> DataFrame:
     return fetches.groupBy(*key).agg(latest).select(*key, "latest.*")
 
 
+def distinct_bodies(fetches: DataFrame) -> DataFrame:
+    """One row (`fetch_id`, `html`) per attempt that has a body, for jobs that keep whole pages.
+
+    The ids alone tell which rows are repeated. If Spark finds those few enough to broadcast, all
+    other pages stay where they are.
+    """
+    repeated = materialize(fetches.groupBy("fetch_id").count().where("count > 1").drop("count"))
+    bodies = fetches.where("html IS NOT NULL").select("fetch_id", "html")
+    copies = lookup(bodies, repeated, ["fetch_id"], "left_semi")
+    return lookup(bodies, repeated, ["fetch_id"], "left_anti").union(copies.distinct())
+
+
 def first_copies(fetches: DataFrame) -> DataFrame:
     """One row per `fetch_id` of a stream, however much later a copy arrives.
 

@@ -153,8 +153,8 @@ class Timeline:
             "*", "_cuts IS NOT NULL AS _is_hot", f"{self._position} AS _position", "0 AS _slice"
         )
         for bit in reversed(range((2 * self._max_slices).bit_length())):
-            reached = f"get(_cuts, _slice + {2**bit - 1}) <= _position"
-            rows = rows.withColumn("_slice", F.expr(f"_slice + if({reached}, {2**bit}, 0)"))
+            reached = f"get(_cuts, _slice | {2**bit - 1}) <= _position"
+            rows = rows.withColumn("_slice", F.expr(f"if({reached}, _slice | {2**bit}, _slice)"))
         return rows.drop("_cuts", "_position")
 
     def _carries(self, sliced: DataFrame, looks: Mapping[str, Look]) -> DataFrame:

@@ -84,7 +84,7 @@ def select_elements(
 
 def normalize_html(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored product page in one spelling of markup."""
-    return extract.normalize_pages(Archive(spark, data_dir).read(PRODUCT_PAGES))
+    return extract.normalize_pages(product_fetches(spark, data_dir))
 
 
 def repair_markup(spark: SparkSession, data_dir: str) -> DataFrame:
