@@ -168,8 +168,7 @@ def publish_merge(
     the table, which costs little more and leaves readers nothing to merge.
     """
     if staging.size < SMALL_LOAD_SHARE * books.size:
-        named = staging.read().select("upc").distinct()
-        books.upsert(merged(books.read().join(named, "upc", "left_semi")), notes)
+        books.upsert(merged(books.read_keys(staging.read())), notes)
     else:
         books.replace(merged(books.read()), notes)
 

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.sql import text_literal
 from shelfline.schema import TableSpec
@@ -72,11 +74,36 @@ class Namespace:
         if kind := self._kind(name):
             self._spark.sql(f"DROP {kind} IF EXISTS {name}")
 
+    def write_bucketed(self, spec: TableSpec, location: str, buckets: int, rows: DataFrame) -> None:
+        """Write a new folder with one file per bucket of the key, which takes a catalog entry."""
+        writer = rows.repartition(buckets, *spec.key).write
+        writer = writer.bucketBy(buckets, *spec.key).sortBy(*spec.key)
+        with self._passing_name() as name:
+            writer.saveAsTable(name, format="parquet", path=location)
+
+    def read_bucketed(self, spec: TableSpec, location: str, buckets: int) -> DataFrame:
+        """Read such a folder so that Spark knows its buckets, and joins it without a shuffle."""
+        with self._passing_name() as name:
+            self._spark.sql(
+                f"CREATE TABLE {name} ({spec.schema}) USING parquet "
+                f"CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS "
+                f"LOCATION {text_literal(location)}"
+            )
+            return self._spark.table(name)
+
     def forget(self) -> None:
         """Take the namespace out of the catalog again, if this object put it there."""
         if self._is_new:
             self._spark.sql(f"DROP SCHEMA IF EXISTS {self.name} CASCADE")
 
+    @contextmanager
+    def _passing_name(self) -> Iterator[str]:
+        table = f"bucketed_{uuid4().hex}"
+        try:
+            yield self.qualified(table)
+        finally:
+            self.unbind(table)
+
     def _kind(self, name: str) -> str | None:
         if not self._spark.catalog.tableExists(name):
             return None

@@ -27,8 +27,12 @@ from shelfline.sources.scratch import scratch_location
 
 NAMESPACE = "analytics"
 
-# Readers merge at most this many upserts; then the table is rewritten as one folder.
-MAX_PENDING_UPSERTS = 32
+# Folders are merged once a table has gained this many by upserts or appends.
+MAX_SMALL_WRITES = 32
+
+# A keyed table of several times this size is bucketed by its key whenever it is rewritten.
+BUCKET_BYTES = 128 * 1024 * 1024
+_MIN_BUCKETS = 8
 
 Notes = Mapping[str, Any]
 
@@ -50,6 +54,8 @@ class _Version:
     number: int = 0
     exists: bool = False
     stored: Sequence[str] = ()
+    # The number of buckets in the first stored folder, or 0 if it isn't bucketed.
+    buckets: int = 0
     upserted: Sequence[str] = ()
     last_written: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
@@ -140,12 +146,19 @@ class Table:
         return sum(self._folder.size(self._inside(name)) for name in folders)
 
     def read(self) -> DataFrame:
-        stored = self._scan(self._version.stored)
+        stored = self._scan_stored()
         if not self._version.upserted:
             return stored
         upserted = self._scan(self._version.upserted, "_version bigint")
         return self._spark.sql(self._merging_query(), stored=stored, upserted=upserted)
 
+    def read_keys(self, rows: DataFrame) -> DataFrame:
+        """The stored rows whose key occurs in `rows`. A bucketed table isn't shuffled for this."""
+        key, buckets = list(self.spec.key), self._version.buckets
+        keys = rows.select(key).distinct()
+        keys = keys.repartition(buckets, *key) if buckets else keys
+        return self.read().join(keys, key, "left_semi").select(*self.spec.columns)
+
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
         return self._scan(self._version.last_written)
@@ -160,12 +173,15 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows`, which may be computed from this table, its whole content."""
-        written = [self._write(rows)]
-        self._commit(notes, stored=written, upserted=[], last_written=written)
+        buckets = self._buckets_for_size()
+        written = [self._write(rows, buckets=buckets)]
+        self._commit(notes, stored=written, buckets=buckets, upserted=[], last_written=written)
         return self.last_written()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows and keep the earlier ones. In a keyed table their keys must be new."""
+        if len(self._version.stored) > MAX_SMALL_WRITES:
+            self._merge_smaller_appends()
         written = [self._write(rows)]
         self._commit(notes, stored=[*self._version.stored, *written], last_written=written)
         return self.last_written()
@@ -176,7 +192,8 @@ class Table:
             raise ValueError(f"{self.name} has no key")
         if self.is_blank:
             return self.replace(rows, notes)
-        if self.pending_upserts >= MAX_PENDING_UPSERTS:
+        needs_buckets = not self._version.buckets and self._buckets_for_size()
+        if needs_buckets or self.pending_upserts >= MAX_SMALL_WRITES:
             self.compact()
         written = [self._write(rows, f"{self.version + 1}L AS _version")]
         self._commit(notes, upserted=[*self._version.upserted, *written], last_written=written)
@@ -184,7 +201,9 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as one folder. Its rows don't change."""
-        self._commit(stored=[self._write(self.read())], upserted=[])
+        buckets = self._buckets_for_size()
+        written = [self._write(self.read(), buckets=buckets)]
+        self._commit(stored=written, buckets=buckets, upserted=[])
 
     def drop(self) -> None:
         """Drop the table if it exists. Only files that this object wrote are removed."""
@@ -215,7 +234,18 @@ class Table:
         else:
             self._namespace.bind_table(self.spec, self._folder.make_folder(self._inside("empty")))
 
-    def _write(self, rows: DataFrame, *more: str) -> str:
+    def _buckets_for_size(self) -> int:
+        buckets = self.size // BUCKET_BYTES if self.spec.key else 0
+        most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+        return min(buckets, most) if buckets >= _MIN_BUCKETS else 0
+
+    def _merge_smaller_appends(self) -> None:
+        first, *appended = self._version.stored
+        appended.sort(key=lambda name: self._folder.size(self._inside(name)))
+        half = len(appended) // 2
+        self._commit(stored=[first, self._write(self._scan(appended[:half])), *appended[half:]])
+
+    def _write(self, rows: DataFrame, *more: str, buckets: int = 0) -> str:
         """Write rows, matched to the columns by name, to a new folder that nobody reads yet."""
         unknown = [name for name in rows.columns if name not in self.spec.columns]
         if unknown:
@@ -227,12 +257,16 @@ class Table:
         typed = [f"CAST({value} AS {self.spec.data_type(c)}) AS {c}" for c, value in values.items()]
         folder = f"rows-{self.version + 1:010d}-{uuid4().hex}"
         self._own_folders.append(folder)
-        rows.selectExpr(*typed, *more).write.parquet(self._path(folder))
+        rows = rows.selectExpr(*typed, *more)
+        if buckets:
+            self._namespace.write_bucketed(self.spec, self._path(folder), buckets, rows)
+        else:
+            rows.write.parquet(self._path(folder))
         return folder
 
-    def _commit(self, notes: Notes | None = None, **folders: Sequence[str]) -> None:
+    def _commit(self, notes: Notes | None = None, **layout: Any) -> None:
         notes = {**self.notes, **(notes or {})}
-        changes = {"number": self.version + 1, "exists": True, "notes": notes, **folders}
+        changes = {"number": self.version + 1, "exists": True, "notes": notes, **layout}
         self._publish(_Version(**asdict(self._version) | changes))
 
     def _publish(self, version: _Version) -> None:
@@ -244,6 +278,13 @@ class Table:
         self._version = version
         self.register()
 
+    def _scan_stored(self) -> DataFrame:
+        if not self._version.buckets:
+            return self._scan(self._version.stored)
+        first, *appended = self._version.stored
+        rows = self._namespace.read_bucketed(self.spec, self._path(first), self._version.buckets)
+        return rows.union(self._scan(appended)) if appended else rows
+
     def _scan(self, folders: Sequence[str], *more_columns: str) -> DataFrame:
         schema = ", ".join([self.spec.schema, *more_columns])
         if not folders:

@@ -89,7 +89,7 @@ def _upsert_in_load_order(load_rows: DataFrame, batch: MicroBatch) -> None:
     books = batch.warehouse.table(BOOKS)
 
     arrived = batch.scratch.materialize(batches.net_changes(batches.as_changes(load_rows)))
-    earlier, stored = (table.read().join(arrived, "upc", "left_semi") for table in (ledger, books))
+    earlier, stored = ledger.read_keys(arrived), books.read_keys(arrived)
     changes = (
         batches.net_changes(arrived.unionByName(earlier.drop("was_inserted")))
         .join(earlier.select("upc", "was_inserted"), "upc", "left")

@@ -125,8 +125,10 @@ def match_links(
         first, last = events.selectExpr("min(fetched_at)", "max(fetched_at)").first()
         if first is not None:
             span = f"{time_literal(first)} - {patience} AND {time_literal(last)} + {patience}"
-            history = batch.with_history(_URL_EVENTS, events, _TARGET, f"fetched_at BETWEEN {span}")
-            matches = _changed_matches(history, patience, batch.scratch)
+            new, earlier = batch.log(_URL_EVENTS, events)
+            nearby = earlier.where(f"fetched_at BETWEEN {span}")
+            related = lookup(nearby, new.select(*_TARGET).distinct(), _TARGET, "left_semi")
+            matches = _changed_matches(new.unionByName(related), patience, batch.scratch)
             batch.upsert(batch.warehouse.table(LINK_MATCHES), matches)
 
     return streams.start("match_links", links.unionByName(pages, allowMissingColumns=True), write)

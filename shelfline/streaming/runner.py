@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.operators.joins import lookup
 from shelfline.schema import TableSpec
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
@@ -40,19 +39,17 @@ class MicroBatch:
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self._write_once(self.warehouse.table(spec), Table.append, rows)
 
-    def with_history(
-        self, spec: TableSpec, rows: DataFrame, key: Sequence[str], relevant: str = "true"
-    ) -> DataFrame:
-        """Append rows to a log, and return them with its `relevant` earlier rows of the same keys.
+    def log(self, spec: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """Append rows to a table with a column `micro_batch`; return them and its earlier rows.
 
-        The log has a column `micro_batch`. In its place the result has `is_new`.
+        In place of that column, both results have `is_new`.
         """
-        log = self.warehouse.table(spec)
-        earlier = log.read().where(f"micro_batch < {self.number} AND {relevant}")
+        table = self.warehouse.table(spec)
+        earlier = table.read().where(f"micro_batch < {self.number}")
         numbered = rows.selectExpr("*", f"{self.number} AS micro_batch")
-        new = self._write_once(log, Table.append, numbered)
-        history = new.union(lookup(earlier, new.select(*key).distinct(), key, "left_semi"))
-        return history.selectExpr("*", f"micro_batch = {self.number} AS is_new").drop("micro_batch")
+        new = self._write_once(table, Table.append, numbered)
+        marked = ["* EXCEPT (micro_batch)", f"micro_batch = {self.number} AS is_new"]
+        return new.selectExpr(*marked), earlier.selectExpr(*marked)
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self._write_once(self.warehouse.table(spec), Table.replace, rows)

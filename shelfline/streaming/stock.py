@@ -9,8 +9,10 @@ from pyspark.sql.streaming import StreamingQuery
 from shelfline.analytics.catalog import price_and_stock_report
 from shelfline.analytics.readings import READING_ORDER, READING_POSITION, readings_of
 from shelfline.functions.sql import fit_float
+from shelfline.operators.joins import lookup
 from shelfline.operators.timeline import Timeline, previous
 from shelfline.schema import BATCH_ROWS, LOW_STOCK, RESULTS, TableSpec
+from shelfline.sources.scratch import Scratch
 from shelfline.streaming.runner import MicroBatch, Streams
 
 _READING_TYPES = {
@@ -30,6 +32,7 @@ LOW_STOCK_ALERTS = TableSpec(
     _READING_TYPES | {"previous_stock": "bigint", "is_withdrawn": "boolean"},
     key=("row_id",),
 )
+_LAST_READINGS = TableSpec("last_stock_readings", _READING_TYPES, key=("upc",))
 _STOCK_READINGS = TableSpec("stock_readings", _READING_TYPES | {"micro_batch": "bigint"})
 
 
@@ -66,23 +69,46 @@ def raise_low_stock_alerts(streams: Streams, threshold: int = LOW_STOCK) -> Stre
     """Keep `low_stock_alerts` current: one row per reading with which a product became low.
 
     A late reading takes its place in the product's history. It can raise an alert, and change the
-    alert of the reading after it or mark that as `is_withdrawn`.
+    alert of the reading after it or mark that as `is_withdrawn`. The log of all readings is looked
+    into only for the products with a late one; for the others their last reading is enough.
     """
 
     def write(arrived: DataFrame, batch: MicroBatch) -> None:
-        history = batch.with_history(_STOCK_READINGS, arrived, ["upc"])
-        steps = Timeline(history, ["upc"], READING_ORDER, batch.scratch).add(
-            history,
-            previous_stock=previous("stock"),
-            known_stock=previous("if(is_new, NULL, stock)"),
-        )
-        is_alert = f"coalesce(previous_stock > {threshold:d}, true)"
-        was_alert = f"NOT is_new AND coalesce(known_stock > {threshold:d}, true)"
-        has_changed = f"if({was_alert}, NOT previous_stock <=> known_stock, {is_alert})"
-        changed = steps.where(f"stock <= {threshold:d} AND {has_changed}").selectExpr(
-            *_READING_TYPES, "previous_stock", f"NOT {is_alert} AS is_withdrawn"
-        )
+        new, earlier = batch.log(_STOCK_READINGS, arrived)
+        last_readings = batch.warehouse.table(_LAST_READINGS)
+        recent = history = new
+        if not last_readings.is_blank:
+            known = batch.scratch.materialize(last_readings.read_keys(new))
+            recent = history = new.unionByName(known.selectExpr("*", "false AS is_new"))
+            late = batch.scratch.materialize(_products_with_late_readings(recent))
+            if not late.isEmpty():
+                recalled = lookup(earlier, late, ["upc"], "left_semi")
+                history = batch.scratch.materialize(recent.unionByName(recalled).distinct())
+        changed = _changed_alerts(history, threshold, batch.scratch)
         batch.upsert(batch.warehouse.table(LOW_STOCK_ALERTS), changed)
+        last = F.expr(f"max(struct({', '.join(READING_ORDER)}, stock)) AS last")
+        batch.upsert(last_readings, recent.groupBy("upc").agg(last).select("upc", "last.*"))
 
     readings = readings_of(streams.source(BATCH_ROWS), "stock")
     return streams.start("raise_low_stock_alerts", readings, write)
+
+
+def _products_with_late_readings(recent: DataFrame) -> DataFrame:
+    """The products with a new reading that precedes their last known one."""
+    first_new = f"min({READING_POSITION}) FILTER (WHERE is_new)"
+    last_known = f"max({READING_POSITION}) FILTER (WHERE NOT is_new)"
+    products = recent.groupBy("upc").agg(F.expr(f"{first_new} < {last_known} AS is_late"))
+    return products.where("is_late").select("upc")
+
+
+def _changed_alerts(history: DataFrame, threshold: int, scratch: Scratch) -> DataFrame:
+    """The alerts that differ from what they were without the new readings."""
+    steps = Timeline(history, ["upc"], READING_ORDER, scratch).add(
+        history, previous_stock=previous("stock"), known_stock=previous("if(is_new, NULL, stock)")
+    )
+    is_alert = f"coalesce(previous_stock > {threshold:d}, true)"
+    was_alert = f"NOT is_new AND coalesce(known_stock > {threshold:d}, true)"
+    has_changed = f"if({was_alert}, NOT previous_stock <=> known_stock, {is_alert})"
+    return steps.where(f"stock <= {threshold:d} AND {has_changed}").selectExpr(
+        *_READING_TYPES, "previous_stock", f"NOT {is_alert} AS is_withdrawn"
+    )

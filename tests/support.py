@@ -54,7 +54,9 @@ def add_file(folder: Path, spec: TableSpec, rows: Rows) -> None:
     """Add one file of rows to a table of an archive folder."""
     target = folder / f"{spec.name}.parquet"
     target.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(spec, rows), target / f"{uuid4().hex}.parquet")
+    # Spark skips names that begin with an underscore, so a running stream never sees half a file.
+    pq.write_table(arrow_table(spec, rows), target / "_draft")
+    (target / "_draft").rename(target / f"{uuid4().hex}.parquet")
 
 
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:

@@ -9,13 +9,14 @@ from pyspark.errors import StreamingQueryException
 
 from shelfline.operators.timeline import MIN_SLICE_ROWS
 from shelfline.queries.sql import plain_sql
-from shelfline.schema import BOOKS, RESULTS
+from shelfline.schema import BATCH_ROWS, BOOKS, RESULTS
 from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import Table
 from shelfline.streaming import books, pages, stock
 from shelfline.streaming.runner import Streams
 from tests.awkward import awkward_tables, write_archive
-from tests.support import assert_same, run_duckdb
+from tests.shop import scraped
+from tests.support import add_file, assert_rows, assert_same, run_duckdb
 
 
 @pytest.fixture
@@ -83,7 +84,7 @@ def test_the_newest_usable_page_wins(stream_roughly, warehouse):
 
 
 def test_a_late_batch_never_overwrites_a_later_one(stream_roughly, warehouse, monkeypatch):
-    monkeypatch.setattr("shelfline.sources.warehouse.MAX_PENDING_UPSERTS", 2)
+    monkeypatch.setattr("shelfline.sources.warehouse.MAX_SMALL_WRITES", 2)
     expected = stream_roughly(books.batches_to_books, ["batches"], "books")
     stored = warehouse.table(BOOKS)
     assert stored.pending_upserts == 1
@@ -98,10 +99,33 @@ def test_a_product_counts_once_under_its_current_rating(stream_roughly, warehous
     assert_same(warehouse.table(RESULTS).read(), expected(plain_sql("stream_catalog_report")))
 
 
-def test_late_readings_add_change_and_withdraw_alerts(stream_roughly, warehouse, configure):
-    configure({MIN_SLICE_ROWS: 8})
-    expected = stream_roughly(stock.raise_low_stock_alerts, ["batch_rows"], "stock_readings")
+@pytest.mark.parametrize(
+    ("slice_rows", "fail_after"), [(8, "stock_readings"), (10_000, "last_stock_readings")]
+)
+def test_late_readings_add_change_and_withdraw_alerts(
+    stream_roughly, warehouse, configure, slice_rows, fail_after
+):
+    configure({MIN_SLICE_ROWS: slice_rows})
+    expected = stream_roughly(stock.raise_low_stock_alerts, ["batch_rows"], fail_after)
     alerts = warehouse.table(stock.LOW_STOCK_ALERTS).read()
     standing = alerts.where("NOT is_withdrawn").drop("is_withdrawn")
     assert_same(standing, expected(plain_sql("stream_low_stock_alerts")))
     assert not alerts.where("is_withdrawn").isEmpty()
+
+
+def test_a_running_stream_alerts_once_until_a_refill(spark, warehouse, tmp_path):
+    def arrive(row_id: int, copies: int) -> None:
+        add_file(tmp_path / "archive", BATCH_ROWS, [scraped(row_id, 1, "a", stock=copies)])
+
+    arrive(1, 2)
+    streams = Streams(Archive(spark, str(tmp_path / "archive")), warehouse, interval="1 second")
+    query = stock.raise_low_stock_alerts(streams)
+    try:
+        for row_id, copies in ((2, 1), (3, 9), (4, 0)):
+            query.processAllAvailable()
+            arrive(row_id, copies)
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    alerts = warehouse.table(stock.LOW_STOCK_ALERTS).read()
+    assert_rows(alerts.select("row_id", "previous_stock"), [(1, None), (4, 9)])

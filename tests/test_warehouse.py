@@ -54,6 +54,16 @@ def test_every_kind_of_write_shows_under_the_tables_name(warehouse, stock):
     assert len(stored.superseded()) == 5
 
 
+def test_appends_do_not_pile_up(warehouse, stock, monkeypatch):
+    monkeypatch.setattr("shelfline.sources.warehouse.MAX_SMALL_WRITES", 4)
+    stored = warehouse.table(STOCK)
+    copies = {f"c{n}": n for n in range(8)}
+    for upc, n in copies.items():
+        assert_rows(stored.append(stock(**{upc: n})), [(upc, n)])
+    assert_stock(warehouse, STOCK, **copies)
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 5
+
+
 def test_a_failed_write_changes_nothing_and_a_reader_keeps_its_version(warehouse, stock):
     stored = warehouse.table(STOCK)
     reading = stored.replace(stock(a=1))
