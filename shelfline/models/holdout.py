@@ -1,4 +1,4 @@
-"""Which rows may shape a model (`train`) and which are held out to judge it (`test`)."""
+"""Which rows may shape a model (`train`) and which are held out to measure it (`test`)."""
 
 from __future__ import annotations
 

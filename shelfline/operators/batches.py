@@ -37,7 +37,7 @@ def carries(name: str) -> str:
     return f"(carried_bits & {_BIT[name]} != 0)"
 
 
-def judge_batches(batches: DataFrame, rows: DataFrame) -> DataFrame:
+def check_batches(batches: DataFrame, rows: DataFrame) -> DataFrame:
     """Decide for each batch whether it can be loaded whole.
 
     `verdict` is the first that applies of `empty`, `bad_columns`, `bad_value`, `null_key` and

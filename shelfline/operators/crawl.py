@@ -1,4 +1,4 @@
-"""Follow each run's listed links to their product pages, and judge the run as a whole."""
+"""Follow each run's listed links to their product pages, and pass or fail the run as a whole."""
 
 from __future__ import annotations
 

@@ -86,7 +86,7 @@ def group_roots(edges: DataFrame, close_by: str) -> DataFrame:
         lowest = links.groupBy("node").agg(F.expr("min(root) AS lowest"))
         return lookup(links, lowest, ["node"])
 
-    def contract(links: DataFrame) -> DataFrame:
+    def shrink(links: DataFrame) -> DataFrame:
         higher = with_lowest_neighbour(both_ways(links)).where("root > node")
         large_star = higher.selectExpr("root AS node", "least(node, lowest) AS root")
         lower = with_lowest_neighbour(large_star)
@@ -98,7 +98,7 @@ def group_roots(edges: DataFrame, close_by: str) -> DataFrame:
 
     in_order = edges.where("source != target").sort(close_by, "source").select("source", "target")
     shortened = apply_to_chunks(in_order, _join_up_in_task, in_order.schema)
-    return _repeat(downhill(shortened, "source", "target"), contract, not_yet_stars)
+    return _repeat(downhill(shortened, "source", "target"), shrink, not_yet_stars)
 
 
 def _repeat(

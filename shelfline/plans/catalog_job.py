@@ -15,7 +15,7 @@ from pyspark.sql import SparkSession
 
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.functions.sql import text_literal
-from shelfline.operators.batches import accepted_rows, apply_loads, judge_batches
+from shelfline.operators.batches import accepted_rows, apply_loads, check_batches
 from shelfline.operators.crawl import Crawl
 from shelfline.plans.extraction import CRAWLED_RECORDS, FAILED_RUNS, save_crawled_records
 from shelfline.plans.loads import BATCH_VERDICTS, STAGED_ROWS, publish_merge, set_up_books
@@ -100,7 +100,7 @@ def _stages(
             f"array({', '.join(map(text_literal, FIELDS))}) AS carried",
         )
         rows = records.read().withColumnRenamed("run_id", "batch_id")
-        verdicts = warehouse.table(RUN_VERDICTS).replace(judge_batches(runs, rows))
+        verdicts = warehouse.table(RUN_VERDICTS).replace(check_batches(runs, rows))
         staging.replace(accepted_rows(verdicts, rows), processed)
     yield Stage.STAGED
 

@@ -114,7 +114,7 @@ def load_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> D
     However many batches there are, books is written once. Every verdict is kept in the table
     `batch_verdicts`.
     """
-    verdicts = warehouse.table(BATCH_VERDICTS).upsert(batch_ops.judge_batches(batches, rows))
+    verdicts = warehouse.table(BATCH_VERDICTS).upsert(batch_ops.check_batches(batches, rows))
     staging = warehouse.table(STAGED_ROWS)
     staged = staging.replace(batch_ops.accepted_rows(verdicts, rows))
     _publish_and_drop(warehouse, staging, partial(batch_ops.apply_loads, load_rows=staged))
@@ -128,10 +128,10 @@ def load_sound_rows(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -
     bad row doesn't cost its whole batch.
     """
     staging = warehouse.table(INSPECTED_ROWS)
-    judged = batch_ops.mark_superseded(staging.replace(batch_ops.inspect_rows(batches, rows)))
-    set_aside = judged.where("reason IS NOT NULL").select("row_id", "reason")
+    marked = batch_ops.mark_superseded(staging.replace(batch_ops.inspect_rows(batches, rows)))
+    set_aside = marked.where("reason IS NOT NULL").select("row_id", "reason")
     quarantined = warehouse.table(QUARANTINED_ROWS).upsert(rows.join(set_aside, "row_id"))
-    sound = judged.where("reason IS NULL")
+    sound = marked.where("reason IS NULL")
     _publish_and_drop(warehouse, staging, partial(batch_ops.apply_loads, load_rows=sound))
     return quarantined
 
@@ -144,7 +144,7 @@ def log_batches(warehouse: Warehouse, batches: DataFrame, rows: DataFrame) -> Da
     log = warehouse.table(BOOK_LOG)
     if not log.is_blank:
         batches = batches.join(log.read().select("batch_id").distinct(), "batch_id", "left_anti")
-    verdicts = warehouse.table(BATCH_VERDICTS).upsert(batch_ops.judge_batches(batches, rows))
+    verdicts = warehouse.table(BATCH_VERDICTS).upsert(batch_ops.check_batches(batches, rows))
     audit_times = [f"loaded_at AS {name}" for name in AUDIT_TYPES]
     accepted = batch_ops.accepted_rows(verdicts, rows)
     log.append(accepted.selectExpr("batch_id", *FIELDS, *audit_times))

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import assortment, load_history
 from shelfline.operators import constraints
-from shelfline.operators.batches import accepted_rows, judge_batches
+from shelfline.operators.batches import accepted_rows, check_batches
 from shelfline.plans import loads
 from shelfline.queries.inputs import archived_books, scraped_rows, warehouse_with_books
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS, FIELDS
@@ -36,7 +36,7 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def batch_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each batch can be loaded whole, and if not, why."""
-    verdicts = judge_batches(*_batches_and_rows(spark, data_dir))
+    verdicts = check_batches(*_batches_and_rows(spark, data_dir))
     return verdicts.select("batch_id", "n_rows", "verdict")
 
 
@@ -110,4 +110,4 @@ def _batches_and_rows(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
 
 def _load_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     batches, rows = _batches_and_rows(spark, data_dir)
-    return accepted_rows(materialize(judge_batches(batches, rows)), rows)
+    return accepted_rows(materialize(check_batches(batches, rows)), rows)

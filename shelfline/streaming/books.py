@@ -76,7 +76,7 @@ def batches_to_books(streams: Streams) -> StreamingQuery:
         # The range of ids reaches the scan, which skips the files of batches outside it.
         lowest, highest = announced.selectExpr("min(batch_id)", "max(batch_id)").first()
         rows = streams.archive.read(BATCH_ROWS).where(F.col("batch_id").between(lowest, highest))
-        verdicts = batch.append(STREAMED_VERDICTS, batches.judge_batches(announced, rows))
+        verdicts = batch.append(STREAMED_VERDICTS, batches.check_batches(announced, rows))
         _upsert_in_load_order(batches.accepted_rows(verdicts, rows), batch)
 
     set_up_books(streams.warehouse, streams.archive)

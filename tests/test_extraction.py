@@ -8,6 +8,7 @@ import pytest
 
 from shelfline.functions.fields import BOOKSHOP
 from shelfline.functions.markup import Selector
+from shelfline.functions.normalize import normalized
 from shelfline.operators import extract
 from shelfline.operators.crawl import Crawl
 from shelfline.plans import extraction
@@ -58,10 +59,12 @@ def crawl_of(spark, runs, listings, products=()):
     return Crawl(frame(spark, CRAWL_RUNS, runs), listed, product_fetches(spark, products))
 
 
-def test_fields_of_odd_pages(spark):
+@pytest.mark.parametrize("spelling", [lambda html: html, normalized], ids=["raw", "normalised"])
+def test_fields_of_odd_pages(spark, spelling):
     fetches = [fetch(n, page) for n, (page, _) in enumerate(PAGES)]
     failed = [fetch(100, product_page(), http_status=500), fetch(101, None)]
-    records = extract.product_records(product_fetches(spark, [*fetches, fetches[0], *failed]))
+    pages = product_fetches(spark, [*fetches, fetches[0], *failed])
+    records = extract.product_records(pages.withColumn("html", spelling(pages.html)))
     assert_rows(records, [(n, *(RECORD | odd).values()) for n, (_, odd) in enumerate(PAGES)])
 
 

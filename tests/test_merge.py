@@ -9,7 +9,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shelfline.operators import merge
-from shelfline.operators.batches import accepted_rows, apply_loads, judge_batches
+from shelfline.operators.batches import accepted_rows, apply_loads, check_batches
 from shelfline.operators.constraints import conform, key_violations, length_violations
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS
 from tests.shop import batch, book, scraped
@@ -102,7 +102,7 @@ def test_the_first_verdict_that_applies_counts(spark):
         *(scraped(8, 6, "a", tax="not carried"), scraped(9, 6, "a ")),
         scraped(10, 7, "no such batch"),
     ]
-    verdicts = judge_batches(frame(spark, BATCHES, announced), frame(spark, BATCH_ROWS, rows))
+    verdicts = check_batches(frame(spark, BATCHES, announced), frame(spark, BATCH_ROWS, rows))
     assert_rows(
         verdicts.select("batch_id", "verdict", "bad_fields"),
         [
@@ -140,5 +140,5 @@ def test_applying_all_batches_at_once_equals_loading_them_one_by_one(spark, stor
         for upc, values in records.items()
     ]
     rows = frame(spark, BATCH_ROWS, rows)
-    load_rows = accepted_rows(judge_batches(frame(spark, BATCHES, announced), rows), rows)
+    load_rows = accepted_rows(check_batches(frame(spark, BATCHES, announced), rows), rows)
     assert_rows(apply_loads(books, load_rows), [row.values() for row in expected.values()])
