@@ -29,7 +29,10 @@ _DEFAULT_MAX_TASK_EDGES = 100_000
 
 DAMPING = 0.85
 BASE_SCORE = 0.15
+
+# The steps of one pass share a shuffle of the edges, and only their end result is stored.
 _SCORE_STEPS_PER_PASS = 8
+_SEARCH_STEPS_PER_PASS = 4
 
 
 def hop_counts(edges: DataFrame) -> DataFrame:
@@ -163,18 +166,21 @@ def _search_by_joins(edges: DataFrame) -> DataFrame:
     onward = edges.where("source IS NOT NULL").withColumnRenamed("source", "node")
 
     def widen(known: DataFrame) -> DataFrame:
-        reached = lookup(onward, known.where("is_new"), ["part", "node"])
-        reached = reached.selectExpr("part", "target AS node", "depth + 1 AS depth", "is_new")
-        return (
-            known.withColumn("is_new", F.lit(False))
-            .unionByName(reached)
-            .groupBy("part", "node")
-            .agg(F.expr("min(depth) AS depth"), F.expr("bool_and(is_new) AS is_new"))
+        """Take several steps from the rim. Nodes that only the last one reaches are the new rim."""
+        rim = known.where("on_rim").drop("on_rim")
+        reached = known.withColumn("on_rim", F.lit(False))
+        for step in range(1, _SEARCH_STEPS_PER_PASS + 1):
+            rim = lookup(onward, rim, ["part", "node"])
+            rim = rim.selectExpr("part", "target AS node", "depth + 1 AS depth").distinct()
+            is_last = F.lit(step == _SEARCH_STEPS_PER_PASS)
+            reached = reached.unionByName(rim.withColumn("on_rim", is_last))
+        return reached.groupBy("part", "node").agg(
+            F.expr("min(depth) AS depth"), F.expr("bool_and(on_rim) AS on_rim")
         )
 
     first = edges.where("source IS NULL").selectExpr("part", "target AS node").distinct()
-    first = first.selectExpr("*", "1 AS depth", "true AS is_new")
-    return _repeat(first, widen, lambda known: known.where("is_new")).drop("is_new")
+    first = first.selectExpr("*", "1 AS depth", "true AS on_rim")
+    return _repeat(first, widen, lambda known: known.where("on_rim")).drop("on_rim")
 
 
 def _score_in_task(tolerance: float, edges: pd.DataFrame) -> pd.DataFrame:

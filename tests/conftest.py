@@ -29,7 +29,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(folder / "managed"),
     }
-    return build_session("local[*]", settings)
+    # Each task gets two attempts, so that tests can lose one.
+    return build_session("local[*,2]", settings)
 
 
 @pytest.fixture(scope="session")

@@ -12,6 +12,7 @@ from uuid import uuid4
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.schema import TableSpec
@@ -59,6 +60,17 @@ def add_file(folder: Path, spec: TableSpec, rows: Rows) -> None:
     (target / "_draft").rename(target / f"{uuid4().hex}.parquet")
 
 
+def lost_once(rows: DataFrame) -> DataFrame:
+    """The same rows, but each task fails on its first attempt, after it has passed them all on."""
+
+    def fail_at_the_end(chunks: Iterable[pa.RecordBatch]) -> Iterable[pa.RecordBatch]:
+        yield from chunks
+        if TaskContext.get().attemptNumber() == 0:
+            raise OSError("the task is lost")
+
+    return rows.mapInArrow(fail_at_the_end, rows.schema)
+
+
 def tuples(result: DataFrame | pa.Table) -> list[tuple]:
     """All rows as tuples, sorted with nulls first."""
     columns = (result.toArrow() if isinstance(result, DataFrame) else result).columns

@@ -30,7 +30,7 @@ def archived_run(run_id: int, *codes: str, supply: str = "In stock (1 available)
 
 
 def test_a_stopped_job_resumes_and_a_finished_one_starts_anew(spark, warehouse, tmp_path):
-    folder = tmp_path / "archive"
+    folder = tmp_path / "an archive"
     write_archive(folder, archived_run(1, "old", "new") | {"books": [shop.book("old")]})
     write_archive(folder, archived_run(2, "twice", "twice", "lost with its run"))
 

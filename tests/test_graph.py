@@ -23,11 +23,11 @@ task_sizes = pytest.mark.parametrize("max_task_edges", [4, 1000])
 @task_sizes
 def test_hop_counts_take_the_shortest_way_within_each_part(spark, configure, max_task_edges):
     configure({graph.MAX_TASK_EDGES: max_task_edges, CHUNK_ROWS: 3})
-    large = [(None, "a"), *pairwise("abcdefa"), ("b", "d"), ("b", "d"), ("e", "e"), ("x", "y")]
+    large = [(None, "a"), *pairwise("abcdefghijkla"), *pairwise("bdbd"), ("e", "e"), ("x", "y")]
     small = [(None, "c"), ("c", "a")]
     edges = [(1, *edge) for edge in large] + [(2, *edge) for edge in small] + [(3, "a", "b")]
     depths = graph.hop_counts(table(spark, "part bigint, source string, target string", edges))
-    expected = {"a": 1, "b": 2, "c": 3, "d": 3, "e": 4, "f": 5}
+    expected = {node: depth for depth, node in enumerate("abdefghijkl", 1)} | {"c": 3}
     assert_rows(depths, [(1, *pair) for pair in expected.items()] + [(2, "c", 1), (2, "a", 2)])
 
 

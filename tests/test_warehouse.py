@@ -13,7 +13,7 @@ from shelfline.sources.catalog import NamespaceTaken
 from shelfline.sources.scratch import Scratch, materialize
 from shelfline.sources.warehouse import ConcurrentWrite, Warehouse, temporary_warehouse
 from tests.shop import batch, book, scraped
-from tests.support import assert_rows, at, frame, table
+from tests.support import assert_rows, at, frame, lost_once, table
 
 STOCK = TableSpec("stock", {"upc": "varchar(25)", "stock": "int"}, key=("upc",))
 
@@ -147,6 +147,11 @@ def test_a_bad_batch_is_refused_whole(spark, stocked, rows, problem):
     assert_stock(stocked, BOOKS, a=7)
 
 
+def test_a_load_survives_lost_tasks(stocked, stock):
+    loads.load_batch(stocked, lost_once(stock(a=1, b=2)), at())
+    assert_stock(stocked, BOOKS, a=1, b=2)
+
+
 def test_a_load_ignores_what_an_earlier_one_left_in_staging(stocked, stock):
     loads.stage_batch(stocked, stock(abandoned=1))
     loads.load_batch(stocked, stock(), at())
