@@ -1,4 +1,5 @@
 -- Product codes grouped by chains of shared urls.
+-- It pairs all codes of a group, so it only suits data whose groups are small.
 -- uses: fetched_records
 WITH RECURSIVE code_urls AS MATERIALIZED (
     SELECT DISTINCT upc, url FROM fetched_records WHERE upc IS NOT NULL
