@@ -42,7 +42,8 @@ def summarize_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) ->
     `left` and `right` index the two ends of each link. A row stands for `copies` equal items.
     """
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.bincount(left, copies[right], len(ids)) + np.bincount(right, copies[left], len(ids))
+    n_links = np.bincount(left, copies[right], len(ids))
+    n_links += np.bincount(right, copies[left], len(ids))
     by_id = np.argsort(ids)
     ranks = np.argsort(by_id)
     roots = ids[by_id][_local_roots(len(ids), ranks[left], ranks[right])[ranks]]

@@ -102,7 +102,8 @@ def _tiles(
     in_order = Window.partitionBy("label", "length").orderBy("cell")
 
     def rows_up_to(offset: int) -> Column:
-        return F.zeroifnull(F.sum("n").over(in_order.rangeBetween(Window.unboundedPreceding, offset)))
+        earlier = in_order.rangeBetween(Window.unboundedPreceding, offset)
+        return F.zeroifnull(F.sum("n").over(earlier))
 
     cells = cells.withColumns(
         {

@@ -153,7 +153,8 @@ def _bundle(
         some = slice(*np.searchsorted(codes, [first, first + len(vectors)]))
         amounts = np.zeros((n_owners, len(vectors)), weights.dtype)
         amounts[owners[some], codes[some] - first] = weights[some]
-        bundles += amounts.sum(axis=1, keepdims=True) - 2 * (amounts @ vectors.astype(weights.dtype))
+        negative = amounts @ vectors.astype(weights.dtype)
+        bundles += amounts.sum(axis=1, keepdims=True) - 2 * negative
     return bundles
 
 

@@ -120,11 +120,13 @@ def _without_template(texts: pa.Array, in_article: np.ndarray, template: Templat
     tokens = np.zeros(lengths.sum(), np.int64)
     tokens[places] = words.codes + 1
     tokens[np.cumsum(lengths) - 1] = len(words.vocabulary) + 1 + np.arange(n_pages)
-    sharing = pages_sharing(tokens, np.repeat(np.arange(n_pages), lengths), template.min_run)[places]
+    pages = np.repeat(np.arange(n_pages), lengths)
+    sharing = pages_sharing(tokens, pages, template.min_run)[places]
 
     def remaining(share: float, least_pages: int) -> pa.Array:
         is_repeated = sharing >= max(least_pages, math.ceil(share * n_pages))
-        kept = np.bincount(words.owners, is_repeated, len(blocks)) < template.coverage * words.counts
+        covered = np.bincount(words.owners, is_repeated, len(blocks))
+        kept = covered < template.coverage * words.counts
         ends = boundaries(np.bincount(block_pages[kept], minlength=n_pages))
         joined = pc.binary_join(pa.LargeListArray.from_arrays(ends, blocks.filter(kept)), "\n")
         return joined.take(encoded.indices)
@@ -132,7 +134,7 @@ def _without_template(texts: pa.Array, in_article: np.ndarray, template: Templat
     def or_else(text: pa.Array, if_empty: pa.Array) -> pa.Array:
         return pc.if_else(pc.equal(text, ""), if_empty, text)
 
-    # A page of which nothing would remain is a near copy, and loses only what nearly all pages have.
+    # A page with nothing left is a near copy, and loses only what nearly all pages have.
     plain = or_else(remaining(template.page_share, 2), remaining(template.article_share, 2))
     article = or_else(remaining(template.article_share, template.article_pages), texts)
     return pc.if_else(in_article, article, plain)

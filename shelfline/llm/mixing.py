@@ -121,12 +121,12 @@ def _round_dependently(due: DataFrame, n_leaves: int, seed: int) -> DataFrame:
         settled.append(nodes.selectExpr("source", "inline(result.settled)"))
         unsettled = nodes.selectExpr("source", f"node DIV {FAN_IN} AS node", "result.open.*")
     last = unsettled.withColumn("copies", F.expr("copies + int(mass * 2 >= words)"))
-    parts = [part.select("doc_id", "source", "size", "n_rows", "copies") for part in [*settled, last]]
-    return reduce(DataFrame.unionByName, parts)
+    decision = ["doc_id", "source", "size", "n_rows", "copies"]
+    return reduce(DataFrame.union, (part.select(decision) for part in [*settled, last]))
 
 
 def _trade(state: Column, other: Column) -> Column:
-    """One of two documents takes all of their mass that it can hold, at odds that favour neither."""
+    """One of two documents takes all of their mass that it can hold, at fair odds."""
     holder = state["open"]
     mass = holder["mass"] + other["mass"]
     most, least = F.least(holder["words"], mass), mass - F.least(other["words"], mass)

@@ -17,7 +17,14 @@ MAX_REPEATED_PERCENT = 50
 
 # Statistics that count the characters of a class within words.
 _CHARACTER_CLASSES = {"n_symbols": "[#*$%&|<>]", "n_capitals": r"\p{Lu}", "n_non_letters": r"\PL"}
-STATISTICS = ("n_words", "word_chars", *_CHARACTER_CLASSES, "n_lines", "n_dup_lines", "n_repeat_words")
+STATISTICS = (
+    "n_words",
+    "word_chars",
+    *_CHARACTER_CLASSES,
+    "n_lines",
+    "n_dup_lines",
+    "n_repeat_words",
+)
 
 # What the forest sees. All are shares, so that neither length nor a single extreme text dominates.
 _SHARES = (

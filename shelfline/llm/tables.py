@@ -8,7 +8,13 @@ from shelfline.schema import TableSpec
 
 DOCUMENTS = TableSpec(
     "documents",
-    {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"},
+    {
+        "doc_id": "bigint",
+        "text": "string",
+        "lang": "string",
+        "source": "string",
+        "n_chars": "bigint",
+    },
 )
 
 LABELS = TableSpec("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})

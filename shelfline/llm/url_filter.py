@@ -32,7 +32,9 @@ def rule_table(spark: SparkSession, rules: Mapping[str, str]) -> DataFrame:
         spark.range(1, numPartitions=1)
         .select(F.explode(entries.cast("map<string, string>")).alias("rule", "verdict"))
         .selectExpr(
-            "substring_index(rule, '/', 1) AS host", "regexp_extract(rule, '/.*', 0) AS path", "verdict"
+            "substring_index(rule, '/', 1) AS host",
+            "regexp_extract(rule, '/.*', 0) AS path",
+            "verdict",
         )
     )
 

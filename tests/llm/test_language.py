@@ -41,7 +41,8 @@ def test_nothing_is_learned_from_held_out_documents(spark, tmp_path):
 
 
 def test_whole_texts_count_and_texts_without_letters_are_undetermined(spark):
-    labelled = table(spark, COLUMNS, [*LABELLED, (None, None, "x"), (1, "dd", None), (2, "ee", "1")])
+    useless = [(None, None, "x"), (1, "dd", None), (2, "ee", "1")]
+    labelled = table(spark, COLUMNS, LABELLED + useless)
     prototypes = learn_prototypes(labelled)
     assert prototypes.languages == ["aa", "bb", "cc"]
     assert np.array_equal(prototypes.profiles, learn_prototypes(labelled.repartition(5)).profiles)

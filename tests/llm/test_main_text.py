@@ -38,7 +38,7 @@ def unmarked_page(text: str, site: int = 0) -> str:
 def test_an_unmarked_template_is_found_by_its_repeats(spark, shard_bytes):
     texts = [f"Title{n} here{n}\n{prose(n, 40)}\n{prose(500 + n, 25)}" for n in range(123)]
     texts[1:4] = [texts[0], f"{texts[0]}\nedited", f"{prose(0, 40)}\n{prose(2001, 30)}"]
-    pages = [(f"http://s{n // 120}.test/{n}", unmarked_page(t, n // 120)) for n, t in enumerate(texts)]
+    pages = [(f"http://{n // 120}.test/", unmarked_page(t, n // 120)) for n, t in enumerate(texts)]
     assert extracted(spark, pages, shard_bytes=shard_bytes) == texts
 
 
@@ -60,7 +60,7 @@ def test_sample_pages_give_their_articles(spark, data_root):
 
 def test_odd_rows(spark):
     long = prose(1, 300_000)
-    pages = [(None, None), ("http://a.test/", None), ("http://a.test/", ""), ("http://b.test", long)]
+    pages = [(None, None), ("http://a.test", None), ("http://a.test", ""), ("http://b.test", long)]
     pages += [(None, f"<p>{prose(2, 20)}<p>{n}") for n in range(2)]
     wanted = ["", "", "", long, *(f"{prose(2, 20)}\n{n}" for n in range(2))]
     assert extracted(spark, pages * 2) == wanted * 2
@@ -86,7 +86,9 @@ def test_blocks_of_a_page(html, blocks):
     assert content_blocks(html)[0] == blocks
 
 
-@given(st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 7))
+@given(
+    st.lists(st.lists(st.integers(0, 2), max_size=25), min_size=1, max_size=5), st.integers(1, 7)
+)
 def test_shared_runs_equal_brute_force(pages, min_run):
     tokens = [token for n, page in enumerate(pages) for token in [*page, 10 + n]]
     owners = [n for n, page in enumerate(pages) for _ in range(len(page) + 1)]

@@ -43,7 +43,8 @@ def test_each_source_comes_within_half_a_document_of_its_target(spark):
     assert {r["doc_id"]: r["size"] for r in planned} == {n: len(words_of(t)) for n, _, t in rows}
     for row in planned:
         source = row["source"]
-        assert (row["source_size"], row["target"]) == (sizes[source], pytest.approx(targets[source]))
+        assert row["source_size"] == sizes[source]
+        assert row["target"] == pytest.approx(targets[source])
         assert not row["size"] or abs(row["copies"] - targets[source] / sizes[source]) < 1
         taken[source] += row["taken"]
     assert all(abs(taken[source] - target) <= 30 for source, target in targets.items())

@@ -47,9 +47,9 @@ def test_documents_come_back_whole_from_the_sequences(spark, name):
 
 
 def test_null_ids_and_repeated_rows_each_get_a_place(spark):
-    docs = table(spark, "doc_id bigint, text string", [(1, "same text")] * 50 + [(None, "same text")])
+    docs = table(spark, "doc_id bigint, text string", [(1, "a copy")] * 50 + [(None, "a copy")])
     pieces = records(stages.pack(docs.withColumn("length", F.lit("clash"))), "offset")
-    (ids,) = library_ids(WORD_BPE, ["same text"])
+    (ids,) = library_ids(WORD_BPE, ["a copy"])
     assert [piece["offset"] for piece in pieces] == [n * len(ids) for n in range(51)]
     assert {piece["ids_crc32"] for piece in pieces} == {zlib.crc32(np.array(ids, "<u4"))}
 

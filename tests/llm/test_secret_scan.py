@@ -65,7 +65,7 @@ def test_the_cutoff_rises_only_for_lengths_crowded_with_ordinary_tokens(spark):
 
 
 def test_redaction_keeps_every_row_and_column(spark):
-    rows = [(1, f'a token="{HEX}" b {HEX}', 7), (None, None, None), (2, "clean", 9), (2, "clean", 9)]
+    rows = [(1, f'a token="{HEX}" b {HEX}', 7), (None, None, None), *[(2, "clean", 9)] * 2]
     docs = table(spark, "doc_id bigint, text string, n_chars bigint", rows)
     redacted = stages.redact_secrets(docs.withColumn("secrets", F.lit("mine")))
     wanted = [(1, 'a [REDACTED]" b [REDACTED]', 26), *rows[1:]]

@@ -58,4 +58,5 @@ def test_the_cache_stays_right_as_it_fills_and_empties(monkeypatch):
     cache = segments.SegmentCache(lambda some: [s.upper() for s in some], pa.string())
     for seed in range(20):
         texts = [prose(seed, 60), "", prose(seed + 1, 60)]
-        assert list(map("".join, cache.map(pa.array(texts)).to_pylist())) == [*map(str.upper, texts)]
+        results = cache.map(pa.array(texts)).to_pylist()
+        assert ["".join(parts) for parts in results] == [text.upper() for text in texts]

@@ -54,14 +54,14 @@ def test_blocks_reach_all_aliases_but_those_that_a_rule_allows(spark):
         ("http://short.org/x", None, "block"),
         ("http://fine.com/4", canonical("http://a.org/3"), "allow"),
         ("http://a.org/1?x=2", canonical("#top"), "allow"),
-        ("http://a.org/5", f"<!-- {canonical('/3')} --><script>{canonical('/3')}</script>", "allow"),
+        ("http://a.org/5", f"<!--{canonical('/3')}--><script>{canonical('/3')}</script>", "allow"),
         ("http://a.org/6", '<link rel="next" href="/3"><a href="/3">canonical</a>', "allow"),
         ("http://a.org/7", canonical("http://fine.com/8"), "allow"),
         (None, canonical("http://a.org/3"), "allow"),
     ]
     redirects = [("http://short.org/x", "http://a.org/3"), (None, "/"), ("http://a.org/7", None)]
     found = judged(spark, [case[:2] for case in cases], redirects)
-    assert [(r["url"], r["verdict"]) for r in found] == [(url, verdict) for url, _, verdict in cases]
+    assert [(r["url"], r["verdict"]) for r in found] == [(url, due) for url, _, due in cases]
     assert {r["blocked_alias"] for r in found if r["verdict"] == "block"} == {"b.net/es/uncrawled"}
 
 
