@@ -10,6 +10,7 @@ from shelfline.llm.embedding_dedup import link_embeddings
 from shelfline.llm.jaccard_join import jaccard_join
 from shelfline.llm.language import learn_prototypes, with_language
 from shelfline.llm.main_text import extract_main_text
+from shelfline.llm.packing import pack_pieces
 from shelfline.llm.quality import judge_quality
 from shelfline.llm.secret_scan import RANDOM, SHAPES, with_secrets
 from shelfline.llm.tables import DOCUMENTS, EMBEDDINGS, LABELS, tokenizer_file
@@ -30,8 +31,8 @@ TOKEN_LIMIT = 1024
 
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each piece of each document lies in the training sequences."""
-    return stages.pack(_documents(spark, folder))
+    """Where each piece of each document lies in the sequences, with a checksum of its ids."""
+    return pack_pieces(stages.pieces_of(_documents(spark, folder)).drop("ids"))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -55,11 +55,15 @@ def mix_sources(docs: DataFrame) -> DataFrame:
 
 
 def pack(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
-    """The place of each piece in the sequences, with a checksum in place of its ids."""
+    """Each piece with its place in the sequences, its `ids` and their checksum."""
+    return pack_pieces(pieces_of(docs, tokenizer_folder))
+
+
+def pieces_of(docs: DataFrame, tokenizer_folder: str | None = None) -> DataFrame:
+    """The pieces to be packed (see `cut_into_pieces`), with the checksum `ids_crc32`."""
     pieces = cut_into_pieces(docs, tokenizer_file(PACKING_TOKENIZER, tokenizer_folder), END_ID)
-    return pack_pieces(
-        pieces.selectExpr("doc_id", "start", "length", "crc32(ids) AS ids_crc32", "doc_tokens")
-    )
+    checksum = F.crc32("ids").alias("ids_crc32")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "ids")
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:
