@@ -33,6 +33,8 @@ _FURNITURE_NAMES = frozenset(
     related replies share sharing sidebar social sponsor sponsored subscribe toolbar
     widget""".split()
 )
+# What commonly stands between the links of a menu.
+_DIVIDERS = " \t\r\n\xa0|/>»·•"
 
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+"""
 _MARKUP = re.compile(
@@ -54,16 +56,13 @@ _PAGE, _MAIN, _ARTICLE, _HIDDEN = range(4)
 def content_blocks(html: str) -> tuple[list[str], bool]:
     """A page's blocks in order, and whether they all come from an `article` element.
 
-    If the page has text in an article, only that counts; else the text in `main`, else all. Stray
+    If the page has text in an article, only that counts; else the text in `main`, else all. Outside
+    an article, a block of nothing but links is a menu item, unless it is the page's heading. Stray
     end tags are ignored, and an end tag closes whatever was left open inside its element.
     """
-    blocks: dict[int, list[str]] = {_ARTICLE: [], _MAIN: [], _PAGE: []}
-    stack, n_open, pending = [("", _PAGE)], Counter(), []
-
-    def end_block() -> None:
-        if block := " ".join("".join(pending).split()):
-            blocks[region].append(block)
-        pending.clear()
+    blocks: dict[int, list[str]] = {_ARTICLE: [], _MAIN: [], _PAGE: [], _HIDDEN: []}
+    stack, n_open = [("", _PAGE)], Counter()
+    pending, region = [], _HIDDEN
 
     def close(tag: str) -> None:
         closed = None
@@ -71,18 +70,20 @@ def content_blocks(html: str) -> tuple[list[str], bool]:
             closed, _ = stack.pop()
             n_open[closed] -= 1
 
-    region = _PAGE
     parts = iter([*_MARKUP.split(html), None, "/", "html", ""])
     for text, _, is_end, tag, attributes in zip(*[parts] * 5):
-        if text and stack[-1][1] != _HIDDEN:
-            region = stack[-1][1]
+        if text and (here := stack[-1][1]) != _HIDDEN:
             pending.append(_decoded(text))
+            if here == _ARTICLE or n_open["h1"] or not n_open["a"] and pending[-1].strip(_DIVIDERS):
+                region = here
         if tag is None:
             continue
         tag = tag.lower()
         if tag not in _INLINE:
             if pending:
-                end_block()
+                if block := " ".join("".join(pending).split()):
+                    blocks[region].append(block)
+                pending, region = [], _HIDDEN
             if n_open["p"] and not is_end and tag in _ENDS_PARAGRAPH:
                 close("p")
         if n_open[tag] and (is_end or tag in _SELF_ENDING and stack[-1][0] == tag):
@@ -90,15 +91,18 @@ def content_blocks(html: str) -> tuple[list[str], bool]:
         if not is_end and tag not in _VOID and not _EMPTY_TAG.search(attributes[-2:]):
             stack.append((tag, _region(stack[-1][1], tag, attributes)))
             n_open[tag] += 1
-    return next(filter(None, blocks.values()), []), bool(blocks[_ARTICLE])
+    return blocks[_ARTICLE] or blocks[_MAIN] or blocks[_PAGE], bool(blocks[_ARTICLE])
 
 
 def _region(outer: int, tag: str, attributes: str) -> int:
+    if tag == "main":
+        # Whatever wraps the main part of a page, be it a form, is no furniture after all.
+        return _ARTICLE if outer == _ARTICLE else _MAIN
     if outer == _HIDDEN or tag in _FURNITURE or tag == "header" and outer == _PAGE:
         return _HIDDEN
-    if attributes and tag not in ("html", "body", "main") and _is_furniture(attributes.lower()):
+    if attributes and tag not in ("html", "body") and _is_furniture(attributes.lower()):
         return _HIDDEN
-    return max(outer, _ARTICLE if tag == "article" else _MAIN if tag == "main" else _PAGE)
+    return _ARTICLE if tag == "article" else outer
 
 
 def _is_furniture(attributes: str) -> bool:

@@ -77,10 +77,12 @@ def test_odd_rows(spark):
         ("<p class=cookie-notice>x<p>a<ul><li id=comment-1>y<li>b</ul><p hidden>z", ["a", "b"]),
         ("x<main>y<article><header><h1>a</h1></header>b</article></main>", ["a", "b"]),
         ("<div class='has-sidebar'>a</div><div id=comments><article>x</article></div>", ["a"]),
+        ("<p><a>x</a> | <a>y</a><h1><a>a</a></h1><p>b <a>c</a>", ["a", "b c"]),
+        ("<form>x<main>a</main></form>", ["a"]),
         ("<svg/>a<a href=/x/ class=share>x</a> b<a href", ["a b"]),
         ("<div>" * 50_000 + "a&#" + "9" * 5000 + ";" + "<a " * 50_000, ["a\ufffd"]),
     ],
-    ids=range(9),
+    ids=range(11),
 )
 def test_blocks_of_a_page(html, blocks):
     assert content_blocks(html)[0] == blocks
