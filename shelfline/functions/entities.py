@@ -43,7 +43,7 @@ def entity_pattern(in_attribute: bool = False) -> str:
 
 
 def any_spelling(text: str) -> str:
-    """A regular expression for `text` in which entities may stand for its signs and spaces."""
+    """A regular expression for `text` in which entities may stand for any of its characters."""
 
     def spellings(sign: str) -> str:
         names = sorted((name for name, value in html5.items() if value == sign), reverse=True)
@@ -51,7 +51,8 @@ def any_spelling(text: str) -> str:
         numbers = [f"#0*{code}(?![0-9]);?", f"#[xX]0*(?i:{code:x})(?![0-9a-fA-F]);?"]
         return rf"(?>\x{{{code:x}}}|&(?:{'|'.join(names + numbers)}))"
 
-    return "".join(sign if sign.isalnum() else spellings(sign) for sign in text)
+    as_written = "".join(sign if sign.isalnum() else rf"\x{{{ord(sign):x}}}" for sign in text)
+    return f"(?>{as_written}|{''.join(map(spellings, text))})"
 
 
 def decode_entities(text: Column, in_attribute: bool = False) -> Column:

@@ -38,6 +38,7 @@ class Layout:
     )
     breadcrumb: Selector = Selector("ul", has_class="breadcrumb")
     price: Selector = Selector("p", class_is="price_color")
+    title: Selector = Selector("h1")
     description: Selector = Selector("p", class_is="description")
     currency: str = "£"
     rating_class: str = "star-rating "
@@ -70,8 +71,13 @@ def category_in(breadcrumb: Column, layout: Layout = BOOKSHOP) -> Column:
     return F.get(F.regexp_extract_all(markup.visible_markup(breadcrumb), F.lit(slug), 1), 0)
 
 
+def own_rows(table: Column) -> Column:
+    """A table's content, in which any table within a cell is only part of that cell's text."""
+    return markup.reduce_to_text(table, "table")
+
+
 def cells_in(html: Column, tag: str = "td") -> Column:
-    """The texts of the cells in a table or in one of its rows, as written and in order."""
+    """The texts of the cells in `own_rows` or in one of them, as written and in order."""
     cells = markup.elements(html, Selector(tag), closed_by=("td", "th", "tr"))
     return F.transform(cells, lambda cell: if_it_has("<", cell, markup.without_markup))
 

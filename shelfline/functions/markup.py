@@ -3,12 +3,15 @@
 Each search is anchored and steps over whole comments, scripts, styles and tags, so markup quoted
 in any of them never matches. The steps are possessive: time is linear in the page's length and no
 stack builds up, however broken the page is. Case of names and quote style don't matter.
+
+A pattern can't count. So where an element holds another of its own tag, the pattern takes too much,
+and array functions cut that back to the end tag at the right depth.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column
@@ -19,9 +22,6 @@ from shelfline.functions.entities import any_spelling, decode_entities
 # Elements whose content is neither markup nor visible text.
 RAW_TEXT_TAGS = ("script", "style")
 
-# How deep an element may hold others of its own tag and still be closed by its own end tag.
-MAX_NESTING = 3
-
 # Searches that share a pass refer to their groups ahead, which Java allows for the first nine only.
 _MAX_JOINT_SEARCHES = 4
 _SEPARATOR = "\N{UNIT SEPARATOR}"
@@ -54,6 +54,7 @@ _PLAIN_TAG = (
     r"""<(?:/\p{Alpha}\w*>|(?![sS])\p{Alpha}\w*(?:>| (?![cC])\w+=(?:"[^"]*"|'[^']*')>))"""
 )
 _NOT_TEXT = f"{_PLAIN_TAG}|{_TAG}|{_HIDDEN}"
+_SPACE = r"(?:\s|(?=&)(?:%s))" % "|".join(map(any_spelling, " \t\n"))
 
 
 @dataclass(frozen=True)
@@ -99,7 +100,8 @@ class Selector:
             unquoted = "" if " " in self.class_is else rf"|{whole}[\s>]"
             yield f"""(?:"{whole}"|'{whole}'{unquoted})"""
         if self.has_class is not None:
-            yield rf"""(?:"(?:[^"]*?\s)?|'(?:[^']*?\s)?)?{any_spelling(self.has_class)}[\s"'>]"""
+            others = f"""(?:"(?:[^"]*?{_SPACE})?|'(?:[^']*?{_SPACE})?)?"""
+            yield f"""{others}{any_spelling(self.has_class)}(?:["'>]|{_SPACE})"""
         if self.class_prefix is not None:
             quote = """["']""" if " " in self.class_prefix else """["']?"""
             yield quote + any_spelling(self.class_prefix)
@@ -124,10 +126,28 @@ class Search:
             return f"(?={selector.start})<{selector.name}{_find(self.attribute)}{ASSIGNMENT}"
         return f"{selector.start}({_content(selector, self.closed_by)})"
 
+    @property
+    def may_nest(self) -> bool:
+        """Whether what `pattern` takes may run past the element's end."""
+        return not self.attribute and self.selector.tag not in self.closed_by
+
+    def cut_back(self, taken: Column) -> Column:
+        """What `pattern` took, up to the element's own end tag."""
+        if not self.may_nest:
+            return taken
+
+        def before_end(stretches: Column) -> Column:
+            end = F.nullif(F.array_position(stretches["depth"], -1), F.lit(0)).cast("int")
+            kept = F.slice(stretches["markup"], 1, F.coalesce(end - 1, F.size(stretches)))
+            return F.array_join(kept, "")
+
+        return _by_depth(taken, self.selector, before_end)
+
 
 def first(html: Column, search: Search) -> Column:
     """What a search finds, as written; null if the element or its attribute is missing."""
-    return F.get(_matches(html, rf"\A{_seek(search.selector)}{search.pattern}"), 0)
+    taken = _matches(html, rf"\A{_seek(search.selector)}{search.pattern}")
+    return F.get(F.transform(taken, search.cut_back), 0)
 
 
 def first_of_each(html: Column, searches: Sequence[Search]) -> Column:
@@ -148,9 +168,15 @@ def first_of_each(html: Column, searches: Sequence[Search]) -> Column:
         rf"(?s)\A(?>[^<]*)(?:{step})*+.*",
         _SEPARATOR.join(f"${mark}${mark - 1}" for mark in marks),
     )
-    return F.transform(
-        F.split(results, _SEPARATOR), lambda found: F.when(found != "", F.substr(found, F.lit(2)))
-    )
+
+    def finish(marked: Column, index: Column) -> Column:
+        taken, cases = F.substr(marked, F.lit(2)), F.when(marked == "", None)
+        for number, search in enumerate(searches):
+            if search.may_nest:
+                cases = cases.when(index == number, search.cut_back(taken))
+        return cases.otherwise(taken)
+
+    return F.transform(F.split(results, _SEPARATOR), finish)
 
 
 def elements(html: Column, selector: Selector, closed_by: Sequence[str] = ()) -> Column:
@@ -160,7 +186,8 @@ def elements(html: Column, selector: Selector, closed_by: Sequence[str] = ()) ->
     the end of the page.
     """
     content = _content(selector, closed_by, next_match=selector.start)
-    return _matches(html, rf"\G{_seek(selector)}{selector.start}({content})")
+    taken = _matches(html, rf"\G{_seek(selector)}{selector.start}({content})")
+    return F.transform(taken, Search(selector, closed_by=tuple(closed_by)).cut_back)
 
 
 def closed_elements(html: Column, selector: Selector) -> Column:
@@ -175,6 +202,18 @@ def split_at_tags(html: Column, tag: str) -> Column:
     return _matches(html, rf"\G(?!\z)(?:\s*+{boundary}{TAG_REST})*+({_up_to(boundary)})")
 
 
+def reduce_to_text(html: Column, tag: str) -> Column:
+    """The markup with all that lies within elements of this tag, however nested, as mere text."""
+
+    def flatten(stretch: Column) -> Column:
+        text = F.replace(without_markup(stretch["markup"]), F.lit("<"), F.lit("&lt;"))
+        return F.when(stretch["depth"] > 0, text).otherwise(stretch["markup"])
+
+    return _by_depth(
+        html, Selector(tag), lambda stretches: F.array_join(F.transform(stretches, flatten), "")
+    )
+
+
 def first_link(html: Column) -> Column:
     """The `href` of the first anchor, decoded but not resolved."""
     return decode_entities(first(html, Search(Selector("a"), "href")), in_attribute=True)
@@ -216,12 +255,43 @@ def _content(selector: Selector, closed_by: Sequence[str], next_match: str | Non
     stops = [f"</?{tag_name(*closed_by)}"] if closed_by else []
     if selector.tag in closed_by:
         return _up_to(stops[0])
-    stop = "|".join(filter(None, [selector.end, *stops, next_match]))
-    content = _up_to(stop)
-    for _ in range(MAX_NESTING):
-        inner_element = f"<{selector.name}{TAG_REST}{content}(?:{selector.end})?"
-        content = _up_to(stop, f"{inner_element}|{_NOT_TEXT}")
-    return content
+    limits = [*stops, next_match] if next_match else stops
+    if_nested = _up_to("|".join(limits)) if limits else ".*+"
+    to_own_tag = _up_to("|".join([f"</?{selector.name}", *limits]))
+    return f"{to_own_tag}(?:(?=<{selector.name}){if_nested})?"
+
+
+def _by_depth(html: Column, selector: Selector, rewrite: Callable[[Column], Column]) -> Column:
+    """Rewrite markup that has start tags of the selector's name; any other stays as it is.
+
+    `rewrite` gets the stretches from each such start or end tag to the next, in order, with their
+    `markup` and the `depth` of nesting there. If the k-th start tag is the n-th tag, the depth
+    after it is k - (n - k), and likewise for end tags, so no running state is needed.
+    """
+    own_tag = f"</?{selector.name}"
+    pieces = _matches(html, rf"\G(?!\z)((?:(?={own_tag}){_TAG})?{_up_to(own_tag)})")
+    has_lead = (~html.rlike(rf"\A{own_tag}")).cast("int")
+
+    def with_depths(numbered: Column) -> Column:
+        def of_kind(start: str, sign: int) -> Column:
+            return F.transform(
+                F.filter(numbered, lambda piece: piece["markup"].rlike(rf"\A{start}")),
+                lambda piece, k: piece.withField("depth", sign * (2 * (k + 1) - piece["n"])),
+            )
+
+        kinds = {f"(?!{own_tag})": 0, f"<{selector.name}": 1, f"</{selector.name}": -1}
+        return F.sort_array(F.concat(*map(of_kind, kinds, kinds.values())))
+
+    def number(first: Column) -> Column:
+        return F.transform(pieces, lambda p, i: F.struct((first + i).alias("n"), p.alias("markup")))
+
+    rewritten = _let(_let(_let(1 - has_lead, number), with_depths), rewrite)
+    return F.when(html.rlike(f"<{selector.name}"), rewritten).otherwise(html)
+
+
+def _let(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once however often it is mentioned."""
+    return F.get(F.transform(F.array(value), use), 0)
 
 
 def _find(attribute: str) -> str:

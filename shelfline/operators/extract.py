@@ -59,6 +59,20 @@ def latest_records(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
     return latest_fetch(records.select(*key, *FETCH_ORDER, *FIELDS, "missing_fields"), key)
 
 
+def latest_details(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
+    """Per upc, the `title`, `description` and `source_url` of the latest good fetch that shows it.
+
+    A text is null if that page lacks its element or never closes it, whatever older pages hold.
+    """
+    selectors = (layout.title, layout.description)
+    found = F.array(*(F.get(markup.closed_elements(F.col("html"), s), 0) for s in selectors))
+    pages = with_fields(good_fetches(fetches), ["upc"], layout).where("upc IS NOT NULL")
+    texts = F.transform(found, markup.text_of).alias("texts")
+    return latest_fetch(pages.select("upc", "url", *FETCH_ORDER, texts), ["upc"]).selectExpr(
+        "upc", "texts[0] AS title", "texts[1] AS description", "url AS source_url"
+    )
+
+
 def unreadable_pages(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
     """The good fetches that lack a field, with their html, one row per `fetch_id`."""
     return (
@@ -92,7 +106,8 @@ def headed_cells(html: Column, layout: Layout = BOOKSHOP) -> Column:
         header = row["header"].alias("header")
         return F.transform(row["cells"], lambda cell: F.struct(header, cell.alias("text")))
 
-    rows = markup.split_at_tags(markup.first(html, layout.searches["table"]), "tr")
+    tables = F.transform(F.array(markup.first(html, layout.searches["table"])), fields.own_rows)
+    rows = markup.split_at_tags(F.get(tables, 0), "tr")
     return F.flatten(F.transform(F.transform(rows, read_row), pair_up))
 
 
@@ -140,7 +155,8 @@ def _reading_steps(names: tuple[str, ...], layout: Layout) -> tuple[Column, Colu
 
     texts = F.array(*map(text_of, outside))
     if "table" in found:
-        texts = F.concat(texts, F.coalesce(fields.cells_in(found["table"]), F.array()))
+        cells = fields.cells_in(fields.own_rows(found["table"]))
+        texts = F.concat(texts, F.coalesce(cells, F.array()))
     order = [*outside, *layout.cell_order]
     parsed = {
         name: fields.parse_field(name, F.expr(f"get(texts, {order.index(name)})"), layout)

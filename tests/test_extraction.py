@@ -19,6 +19,18 @@ from tests.support import assert_rows, frame, tuples
 
 NO_TABLE = dict.fromkeys(BOOKSHOP.cell_order)
 DECOY = '<p class="price_color">£0.01</p><p class="star-rating One"></p>'
+DEPTHS = (4, 50, 20_000)
+NESTED_CELL = "A<table><tr><td>B</td></tr></table>C"
+
+
+def nested(depth: int, *tags: str, text: str = "") -> str:
+    starts, ends = (f"<{tag}>" for tag in tags), (f"</{tag}>" for tag in reversed(tags))
+    return "".join(starts) * depth + text + "".join(ends) * depth
+
+
+def with_deep_breadcrumb(depth: int) -> str:
+    return product_page().replace('"breadcrumb">', f'"breadcrumb">{nested(depth, "li", "ul")}')
+
 
 # Pages, each with the fields in which it differs from the ordinary record.
 PAGES = [
@@ -46,6 +58,13 @@ PAGES = [
     (product_page().replace("<td>4</td>", ""), {"reviews": None}),
     (product_page().replace("breadcrumb", "crumbs"), {"category": None}),
     (product_page().replace("table-striped", "table-striped wide"), NO_TABLE),
+    (product_page(after=DECOY).replace("price_color", "pr&#105;ce_color", 1), {}),
+    (product_page().replace("/books/", "/b&#111;oks/").replace("star-", "st&#x61;r-"), {}),
+    (product_page().replace('"breadcrumb"', '"top&#32;&#98;readcrumb&Tab;wide"'), {}),
+    (product_page(code=NESTED_CELL), {"upc": "abc"}),
+    *((with_deep_breadcrumb(depth), {}) for depth in DEPTHS),
+    *((product_page(kind=nested(n, "table", "tr", "td", text="Books")), {}) for n in DEPTHS),
+    (product_page(before=f'<ul class="breadcrumb">{nested(5, "ul")}</ul>'), {"category": None}),
     ("", dict.fromkeys(FIELDS)),
 ]
 
@@ -88,6 +107,21 @@ def test_cells_take_the_first_header_of_their_row(spark):
     assert_rows(cells, [(1, 0, "H1 ", "a"), (1, 1, "H1 ", " B< "), (1, 2, None, "")])
 
 
+def test_a_table_within_a_cell_is_part_of_that_cells_text(spark):
+    page = f"""<table class="table table-striped"><tr><th>H</th><td>{NESTED_CELL}</td>
+        <td><table><th>1 <<!-- </table> -->b</table></td></tr></table><td>outside</td>"""
+    cells = extract.attribute_table_cells(product_fetches(spark, [fetch(1, page)]))
+    assert_rows(cells, [(1, 0, "H", "ABC"), (1, 1, "H", "1 <b")])
+
+
+@pytest.mark.parametrize("depth", [4, 50])
+def test_cards_end_at_their_own_end_tag_however_deep_they_nest(spark, depth):
+    start = f'<li class="{CARD_CLASS}">{nested(depth, "ul", "li")}'
+    listing = listing_page(f'{start}<a href="p"></a></li>', f'{start}</li><a href="next"></a>')
+    links = crawl_of(spark, [run(1)], [fetch(1, listing)]).links()
+    assert_rows(links.select("pos", "url"), [(0, f"{BASE_URL}p"), (1, None)])
+
+
 def test_unreadable_pages_are_set_aside_whole_or_fail_a_strict_job(spark, warehouse):
     broken = product_page(rating="Zero", supply="Out of stock")
     fetches = product_fetches(spark, [fetch(1, product_page()), fetch(2, broken), fetch(2, broken)])
