@@ -7,7 +7,7 @@ Python, around the standard library's HTML parser.
 from __future__ import annotations
 
 import re
-from collections import Counter
+from collections import defaultdict
 from html import escape
 from html.parser import HTMLParser
 
@@ -21,14 +21,34 @@ ship_with_tasks(__name__)
 # The elements of HTML that have no content and no end tag.
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
+# Start tags that imply end tags: which they are, what they end, and what shields an open element.
+_IMPLIED_ENDS = [
+    [frozenset(names.split()) for names in rule]
+    for rule in (
+        ("li", "li", "menu ol table ul"),
+        ("dd dt", "dd dt", "dl table"),
+        ("optgroup option", "option", "select"),
+        ("tbody td tfoot th thead tr", "td th", "table"),
+        ("tbody tfoot thead tr", "tr", "table"),
+        ("tbody tfoot thead", "tbody tfoot thead", "table"),
+        (
+            """address article aside blockquote dd div dl dt figure footer form h1 h2 h3 h4 h5 h6
+            header hr li main menu nav ol p pre section table ul""",
+            "p",
+            "button table",
+        ),
+    )
+]
+
 _PROPER_NAME = re.compile(r"[a-z_][a-z0-9_:.-]*")
+_ATTRIBUTE_NAME = re.compile(r"""[^\x00-\x20"'<>/=]+""")
 
 
 def repair_pages(pages: DataFrame, id_column: str = "page_id") -> DataFrame:
     """Each page with every open element closed and every stray end tag dropped.
 
-    `n_closed` counts the end tags that were added and `n_dropped` the tags that were removed. Text,
-    comments and scripts are kept. Repairing a second time changes nothing; null stays null.
+    `n_closed` counts the end tags that were added and `n_dropped` the tags and attributes that were
+    removed. Text, comments and scripts are kept. A second repair changes nothing; null stays null.
     """
     columns = ["html", "n_closed", "n_dropped"]
 
@@ -58,29 +78,34 @@ class _BalancedWriter(HTMLParser):
         self.parts: list[str] = []
         self.n_closed = self.n_dropped = 0
         self._path: list[str] = []
-        self._n_open: Counter[str] = Counter()
+        self._places: defaultdict[str, list[int]] = defaultdict(list)
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if not _PROPER_NAME.fullmatch(tag):
             self.n_dropped += 1
             return
+        for starts, ended, shields in _IMPLIED_ENDS:
+            while tag in starts and self._innermost(ended) > self._innermost(shields):
+                self._close_innermost()
+                self.n_closed += 1
         written: dict[str, str] = {}
         for name, value in attrs:
-            if _PROPER_NAME.fullmatch(name):
+            if _ATTRIBUTE_NAME.fullmatch(name):
                 quoted = escape(value or "", quote=False).replace('"', "&quot;")
                 written.setdefault(name, f' {name}="{quoted}"')
+        self.n_dropped += len(attrs) - len(written)
         self.parts.append(f"<{tag}{''.join(written.values())}{'/' if tag in VOID_TAGS else ''}>")
         if tag not in VOID_TAGS:
+            self._places[tag].append(len(self._path))
             self._path.append(tag)
-            self._n_open[tag] += 1
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
-        if self._n_open[tag]:
+        if self._places[tag]:
             self._close_innermost()
 
     def handle_endtag(self, tag: str) -> None:
-        if not self._n_open[tag]:
+        if not self._places[tag]:
             self.n_dropped += 1
             return
         while self._close_innermost() != tag:
@@ -110,8 +135,11 @@ class _BalancedWriter(HTMLParser):
         while self._path:
             self._close_innermost()
 
+    def _innermost(self, tags: frozenset[str]) -> int:
+        return max((self._places[tag][-1] for tag in tags if self._places[tag]), default=-1)
+
     def _close_innermost(self) -> str:
         tag = self._path.pop()
-        self._n_open[tag] -= 1
+        self._places[tag].pop()
         self.parts.append(f"</{tag}>")
         return tag

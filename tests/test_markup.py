@@ -227,7 +227,10 @@ def test_normalising_the_sample_pages_keeps_their_fields(spark, data_root):
 def test_repair_closes_open_tags_and_drops_stray_ones(spark):
     cases = {
         "<P><b>a</p></b>b<BR>": ("<p><b>a</b></p>b<br/>", 1, 1),
-        "<div/><i id=1 id=2>1 < 2": ('<div></div><i id="1">1 &lt; 2</i>', 1, 0),
+        "<div/><i id=1 id=2>1 < 2": ('<div></div><i id="1">1 &lt; 2</i>', 1, 1),
+        "<p @click=x>a<p>b": ('<p @click="x">a</p><p>b</p>', 2, 0),
+        "<tr><td><b>a<td>b<tr>": ("<tr><td><b>a</b></td><td>b</td></tr><tr></tr>", 5, 0),
+        "<li><ul><li>a<li>b</ul>": ("<li><ul><li>a</li><li>b</li></ul></li>", 3, 0),
         "<script>a<b": ("<script>a<b</script>", 1, 0),
         "<![x]>a": ("<!--[x]-->a", 0, 0),
         "": ("", 0, 0),
