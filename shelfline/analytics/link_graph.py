@@ -42,9 +42,9 @@ def page_ranks(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
 
     A url's latest good fetch gives its links. Those to itself or to unfetched urls don't count.
     """
-    pages = materialize(latest_fetch(_related_links(fetches, layout, "site"), ["url"]))
-    links = pages.selectExpr("site AS part", "url AS source", "explode(targets) AS target")
-    fetched = pages.selectExpr("url AS target", "site AS target_part")
+    pages = materialize(latest_fetch(_related_links(fetches, layout), ["url"]))
+    links = pages.selectExpr("url AS source", "explode(targets) AS target")
+    fetched = pages.selectExpr("url AS target")
     # The links of one source are the cards of one page, so this window is as small as a page.
     edges = materialize(
         lookup(links, fetched, ["target"]).selectExpr(

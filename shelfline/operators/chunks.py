@@ -33,29 +33,3 @@ def apply_to_chunks(
             yield function(chunk)
 
     return (rows.repartition(tasks) if tasks else rows).mapInPandas(each_chunk, schema)
-
-
-def apply_to_whole_groups(
-    rows: DataFrame,
-    key: str,
-    function: Callable[[pd.DataFrame], pd.DataFrame],
-    schema: StructType | str,
-) -> DataFrame:
-    """Like `apply_to_chunks`, but no group is ever split, so the caller must bound their size.
-
-    A chunk holds as many groups as fit. For small groups that is far cheaper than `applyInPandas`,
-    which makes one call for each.
-    """
-
-    def each_chunk(chunks: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last_group = None
-        for chunk in chunks:
-            pending = pd.concat([last_group, chunk], ignore_index=True)
-            may_go_on = pending[key].isin(pending[key].tail(1))
-            last_group = pending[may_go_on]
-            if not may_go_on.all():
-                yield function(pending[~may_go_on])
-        if last_group is not None:
-            yield function(last_group)
-
-    return rows.repartition(key).sortWithinPartitions(key).mapInPandas(each_chunk, schema)

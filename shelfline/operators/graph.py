@@ -1,36 +1,29 @@
 """Reachability, connected groups and link scores over tables of edges (`source`, `target`).
 
 Each algorithm repeats joins and aggregations until nothing changes, with no limit on the number of
-passes. Most of a crawl's graph falls apart into small independent parts, such as one shop's pages.
-A part whose counted size is within a bound is finished in a single task, so that only the large
-parts pay for the repeated shuffles.
+passes.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
-from collections.abc import Callable
-from functools import partial
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from functools import reduce
 
-import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.operators.chunks import apply_to_chunks, apply_to_whole_groups, ship_with_tasks
+from shelfline.operators.chunks import apply_to_chunks, ship_with_tasks
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import Scratch, materialize
 
 ship_with_tasks(__name__)
 
-# Session setting: a part with more edges than this is never given to a single task.
-MAX_TASK_EDGES = "spark.shelfline.maxTaskEdges"
-_DEFAULT_MAX_TASK_EDGES = 100_000
-
 DAMPING = 0.85
 BASE_SCORE = 0.15
 
-# The steps of one pass share a shuffle of the edges, and only their end result is stored.
+# The steps of one pass are one job, and only their end result is stored.
 _SCORE_STEPS_PER_PASS = 8
 _SEARCH_STEPS_PER_PASS = 4
 
@@ -39,34 +32,59 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     """The fewest steps to every reachable node, as (`part`, `node`, `depth`).
 
     Each `part` of `edges` is a graph of its own. Paths begin with an edge whose source is null.
+    Each pass starts from the rim of the one before, and stores only the nodes that it adds.
     """
-    edges = materialize(edges)
-    parts = edges.groupBy("part").agg(F.expr("count(*) AS n_edges"), F.expr("true AS is_closed"))
-    small, large = _split(edges, parts)
-    schema = edges.selectExpr("part", "target AS node", "1 AS depth").schema
-    depths = apply_to_whole_groups(small, "part", _search_in_task, schema)
-    return depths if large is None else depths.unionByName(_search_by_joins(large))
+    node = ["part", "node"]
+    edges = edges.withColumnRenamed("source", "node")
+    with _dealt_out(edges.where("node IS NOT NULL"), *node) as links:
+        rim = edges.where("node IS NULL").selectExpr("part", "target AS node", "1 AS depth")
+        known, depth = rim.limit(0), 1
+        while depth == 1 or not rim.isEmpty():
+            rims = [rim.distinct()]
+            for _ in range(_SEARCH_STEPS_PER_PASS):
+                onward = links.join(rims[-1].hint("shuffle_hash"), node)
+                rims.append(onward.selectExpr("part", "target node", "depth + 1 depth").distinct())
+            reached = reduce(DataFrame.union, rims).groupBy(*node).agg(F.expr("min(depth) depth"))
+            added = materialize(reached.join(known, node, "left_anti"))
+            known = known.union(added)
+            depth += _SEARCH_STEPS_PER_PASS
+            rim = added.where(F.col("depth") == depth)
+        return known
 
 
 def link_scores(edges: DataFrame, tolerance: float = 0.005) -> DataFrame:
     """The unnormalised PageRank of every node with a link in, as (`node`, `score`).
 
     A node scores `BASE_SCORE` plus `DAMPING` times the `share` that each link passes on of its
-    source's score. Every score is within the relative `tolerance` of the exact solution. `part` and
-    `target_part` say to which group, such as a site, an edge's two ends belong; links may cross
-    groups. `edges` is read several times.
+    source's score. The exact scores are what the base score adds up to when it is passed on for
+    ever. So once no node holds back more than `tolerance` of the base score, every score is within
+    that fraction of the exact one. Only nodes above that bound start a pass, so the parts of the
+    graph that have settled take no further steps.
     """
-    ends = edges.selectExpr(
-        "explode(array_distinct(array(part, target_part))) AS end_part",
-        "NOT part <=> target_part AS crosses",
-    )
-    parts = ends.groupBy(F.expr("end_part AS part")).agg(
-        F.expr("count(*) AS n_edges"), F.expr("NOT bool_or(crosses) AS is_closed")
-    )
-    small, large = _split(edges.drop("target_part"), parts)
-    schema = edges.selectExpr("target AS node", "0D AS score").schema
-    scores = apply_to_whole_groups(small, "part", partial(_score_in_task, tolerance), schema)
-    return scores if large is None else scores.unionByName(_score_by_joins(large, tolerance))
+    # Besides its links out, a node has one to itself, along which it keeps what it has gained.
+    links = edges.selectExpr("source node", "target", f"{DAMPING}D * share AS share", "0 AS kept")
+    links = links.union(edges.selectExpr("target", "target AS itself", "0D", "1").distinct())
+    is_open = F.col("held") > tolerance * BASE_SCORE
+
+    def summed(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("node").agg(F.expr("sum(gain) AS gain"), F.expr("sum(held) AS held"))
+
+    def passed_on(leaving: DataFrame) -> DataFrame:
+        arriving = ["target AS node", "kept * gain + share * held AS gain", "share * held AS held"]
+        return leaving.selectExpr(*arriving)
+
+    def several_steps(state: DataFrame) -> DataFrame:
+        moving = state.where(is_open)
+        for step in range(1, _SCORE_STEPS_PER_PASS + 1):
+            moved = passed_on(links.join(moving.hint("shuffle_hash"), "node"))
+            is_last = step == _SCORE_STEPS_PER_PASS
+            moving = summed(moved.union(state.where(~is_open)) if is_last else moved)
+        return moving
+
+    with _dealt_out(links, "node") as links:
+        first = summed(passed_on(links.selectExpr("*", "0D AS gain", f"{BASE_SCORE}D AS held")))
+        settled = _repeat(first, several_steps, lambda state: state.where(is_open))
+    return settled.selectExpr("node", f"{BASE_SCORE}D + gain AS score")
 
 
 def group_roots(edges: DataFrame, close_by: str) -> DataFrame:
@@ -119,14 +137,17 @@ def _repeat(
         state = step(state)
 
 
-def _split(edges: DataFrame, parts: DataFrame) -> tuple[DataFrame, DataFrame | None]:
-    """The edges of the closed parts that fit a task, and those of the others if there are any."""
-    bound = int(edges.sparkSession.conf.get(MAX_TASK_EDGES, str(_DEFAULT_MAX_TASK_EDGES)))
-    large = parts.where(f"NOT is_closed OR n_edges > {bound}").select("part")
-    if large.isEmpty():
-        return edges, None
-    small_edges = lookup(edges, large, ["part"], "left_anti")
-    return small_edges, materialize(lookup(edges, large, ["part"], "left_semi"))
+@contextmanager
+def _dealt_out(edges: DataFrame, *source: str) -> Iterator[DataFrame]:
+    """The edges, shuffled by their source once for all steps. Spark recomputes a lost partition.
+
+    A source's edges are the links of one page, so none is a hot key.
+    """
+    kept = edges.repartition(*source).persist()
+    try:
+        yield kept
+    finally:
+        kept.unpersist()
 
 
 def _join_up_in_task(edges: pd.DataFrame) -> pd.DataFrame:
@@ -142,85 +163,3 @@ def _join_up_in_task(edges: pd.DataFrame) -> pd.DataFrame:
         low, high = sorted(map(root_of, ends))
         parents[high] = low
     return pd.DataFrame([(node, root_of(node)) for node in parents], columns=["source", "target"])
-
-
-def _search_in_task(edges: pd.DataFrame) -> pd.DataFrame:
-    leads_to, depths = defaultdict(list), {}
-    for part, source, target in zip(edges["part"], edges["source"], edges["target"]):
-        if pd.isna(source):
-            depths[part, target] = 1
-        else:
-            leads_to[part, source].append((part, target))
-    queue = deque(depths)
-    while queue:
-        node = queue.popleft()
-        for target in leads_to[node]:
-            if target not in depths:
-                depths[target] = depths[node] + 1
-                queue.append(target)
-    found = [(*node, depth) for node, depth in depths.items()]
-    return pd.DataFrame(found, columns=["part", "node", "depth"])
-
-
-def _search_by_joins(edges: DataFrame) -> DataFrame:
-    onward = edges.where("source IS NOT NULL").withColumnRenamed("source", "node")
-
-    def widen(known: DataFrame) -> DataFrame:
-        """Take several steps from the rim. Nodes that only the last one reaches are the new rim."""
-        rim = known.where("on_rim").drop("on_rim")
-        reached = known.withColumn("on_rim", F.lit(False))
-        for step in range(1, _SEARCH_STEPS_PER_PASS + 1):
-            rim = lookup(onward, rim, ["part", "node"])
-            rim = rim.selectExpr("part", "target AS node", "depth + 1 AS depth").distinct()
-            is_last = F.lit(step == _SEARCH_STEPS_PER_PASS)
-            reached = reached.unionByName(rim.withColumn("on_rim", is_last))
-        return reached.groupBy("part", "node").agg(
-            F.expr("min(depth) AS depth"), F.expr("bool_and(on_rim) AS on_rim")
-        )
-
-    first = edges.where("source IS NULL").selectExpr("part", "target AS node").distinct()
-    first = first.selectExpr("*", "1 AS depth", "true AS on_rim")
-    return _repeat(first, widen, lambda known: known.where("on_rim")).drop("on_rim")
-
-
-def _score_in_task(tolerance: float, edges: pd.DataFrame) -> pd.DataFrame:
-    codes, nodes = pd.factorize(np.concatenate([edges["source"], edges["target"]]))
-    source, target = np.split(codes, 2)
-    share = edges["share"].to_numpy()
-    before, scores = np.zeros(len(nodes)), np.full(len(nodes), BASE_SCORE)
-    while (scores - before).max() > tolerance * BASE_SCORE:
-        passed = np.bincount(target, scores[source] * share, len(nodes))
-        before, scores = scores, BASE_SCORE + DAMPING * passed
-    linked = np.unique(target)
-    return pd.DataFrame({"node": nodes[linked], "score": scores[linked]})
-
-
-def _score_by_joins(edges: DataFrame, tolerance: float) -> DataFrame:
-    links = edges.select("source", "target", "share")
-
-    def pass_on(scores: DataFrame) -> DataFrame:
-        # A node without links in has no row: it keeps the base score and gains nothing.
-        return (
-            links.join(scores.withColumnRenamed("node", "source"), "source", "left")
-            .groupBy(F.expr("target AS node"))
-            .agg(
-                F.expr(f"{BASE_SCORE}D + {DAMPING}D * sum(share * nvl(score, {BASE_SCORE}D))"),
-                F.expr(f"{DAMPING}D * sum(share * nvl(gain, 0D))"),
-            )
-            .toDF("node", "score", "gain")
-        )
-
-    def several_steps(scores: DataFrame) -> DataFrame:
-        for _ in range(_SCORE_STEPS_PER_PASS):
-            scores = pass_on(scores)
-        return scores
-
-    first = links.groupBy(F.expr("target AS node")).agg(
-        F.expr(f"{DAMPING * BASE_SCORE}D * sum(share) AS gain")
-    )
-    first = first.selectExpr("node", f"{BASE_SCORE}D + gain AS score", "gain")
-    # The exact scores are what the base score adds up to when it is passed on for ever. So once
-    # every gain is within a fraction of the base score, what is still to come is within that
-    # fraction of each score.
-    still_rising = f"gain > {tolerance * BASE_SCORE}D"
-    return _repeat(first, several_steps, lambda scores: scores.where(still_rising)).drop("gain")

@@ -1,4 +1,4 @@
-"""Graph algorithms against brute force, both within tasks and by repeated joins."""
+"""Graph algorithms against brute force."""
 
 from __future__ import annotations
 
@@ -17,12 +17,8 @@ from tests.support import assert_rows, frame, table, tuples
 
 CHUNK_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
-task_sizes = pytest.mark.parametrize("max_task_edges", [4, 1000])
 
-
-@task_sizes
-def test_hop_counts_take_the_shortest_way_within_each_part(spark, configure, max_task_edges):
-    configure({graph.MAX_TASK_EDGES: max_task_edges, CHUNK_ROWS: 3})
+def test_hop_counts_take_the_shortest_way_within_each_part(spark):
     large = [(None, "a"), *pairwise("abcdefghijkla"), *pairwise("bdbd"), ("e", "e"), ("x", "y")]
     small = [(None, "c"), ("c", "a")]
     edges = [(1, *edge) for edge in large] + [(2, *edge) for edge in small] + [(3, "a", "b")]
@@ -43,9 +39,7 @@ def test_groups_are_found_along_long_chains_and_around_hubs(spark, configure, ch
     assert_rows(roots, [(node, root) for node, root in expected if node != root])
 
 
-@task_sizes
-def test_page_ranks_solve_their_equation(spark, configure, max_task_edges):
-    configure({graph.MAX_TASK_EDGES: max_task_edges, CHUNK_ROWS: 3})
+def test_page_ranks_solve_their_equation(spark):
     # The first letter of a url is its site. Sites c and d link to each other.
     shown = {f"a{n}": ["a0", "a0", f"a{n}", "unfetched", None] for n in range(1, 30)}
     shown |= {"a0": ["a1"], "b0": ["b1", "b2"], "b1": ["b0"], "b2": [], "e0": []}
