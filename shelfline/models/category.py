@@ -18,14 +18,17 @@ from shelfline.operators.fetches import FETCH_ORDER, good_fetches, latest_fetch
 from shelfline.operators.joins import attach_summary, lookup
 from shelfline.sources.scratch import materialize
 
-# A word says nothing about a category that has less than this share of its uses.
-MIN_SHARE = 0.05
-
 _WORD = text_literal(r"[\p{L}\p{M}\p{N}]+")
 
 
-def predict_categories(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
-    """For each url whose latest page has a description: its category and the predicted one."""
+def predict_categories(
+    fetches: DataFrame, layout: Layout = BOOKSHOP, min_share: float = 0.05
+) -> DataFrame:
+    """For each url whose latest page has a description: its category and the predicted one.
+
+    `min_share` regularises the model: a word votes only for categories that have at least this
+    share of its uses. With 0 every pair of word and category counts.
+    """
     pages = with_fields(good_fetches(fetches), ["category", "description"], layout)
     pages = latest_fetch(pages.select("url", *FETCH_ORDER, "category", "description"), ["url"])
     # Upper-casing the lower-cased text also evens out letters like ß, which have no single pair.
@@ -44,18 +47,19 @@ def predict_categories(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFra
     overall = categories.selectExpr(
         "sum(n_category) AS n_all", "max(struct(n_documents, category)).category AS most_common"
     )
-    winners = _count_votes(documents, _learn_votes(train, attach_summary(categories, overall)))
+    votes = _learn_votes(train, attach_summary(categories, overall), min_share)
+    winners = _count_votes(documents, votes)
     return attach_summary(documents.join(winners, "url", "left"), overall).selectExpr(
         "url", "usage", "category", "coalesce(winner, most_common) AS predicted_category"
     )
 
 
-def _learn_votes(train: DataFrame, categories: DataFrame) -> DataFrame:
-    """Per word, an array of (category, weight), which can't be longer than 1 / `MIN_SHARE`."""
+def _learn_votes(train: DataFrame, categories: DataFrame, min_share: float) -> DataFrame:
+    """Per word, an array of (category, weight), which can't be longer than 1 / `min_share`."""
     uses = train.selectExpr("category", "explode(words) AS word")
     counts = uses.groupBy("word", "category").agg(F.expr("count(*) AS n"))
     words = counts.groupBy("word").agg(F.expr("sum(n) AS n_word"))
-    common = lookup(counts, words, ["word"]).where(f"n >= {MIN_SHARE}D * n_word")
+    common = lookup(counts, words, ["word"]).where(F.col("n") >= min_share * F.col("n_word"))
     # Whole-number weights add up exactly, so equal descriptions can't get different winners.
     lift = "(n / n_word) / (n_category / n_all)"
     return (

@@ -61,11 +61,11 @@ def _states(rows: DataFrame, threshold: int) -> DataFrame:
         next_is_low=following(f"stock <= {threshold:d}"),
         n_later=sum_after("1"),
     )
-    # A rise hides what was sold, so it is no evidence. A huge fall is a correction, not a sale.
+    # A rise hides what was sold, so it is no evidence.
     steps = steps.selectExpr(
         "*",
         "if(before >= stock, 1, 0) AS is_seen",
-        "if(before >= stock, bigint(least(before - stock, 50)), 0) AS sold",
+        "if(before >= stock, before - stock, 0) AS sold",
     )
     totals = timeline.add(steps, n_seen=sum_before("is_seen"), n_sold=sum_before("sold"))
     pace = "try_divide(n_sold + sold, n_seen + is_seen)"
