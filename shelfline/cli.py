@@ -10,8 +10,9 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from shelfline.plans import loads, reporting
-from shelfline.plans.catalog_job import Stage, run_catalog_job, run_outcomes
+from shelfline.plans.catalog_job import Stage, crawl_and_report, run_catalog_job, run_outcomes
 from shelfline.plans.live_crawl import crawl_sites
+from shelfline.plans.maintenance import prune_archive
 from shelfline.schema import BATCH_ROWS, BATCHES, CRAWL_RUNS, RESULTS
 from shelfline.session import build_session
 from shelfline.sources.archive import Archive
@@ -39,15 +40,20 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.run(SparkSession.getActiveSession() or build_session(), options)
 
 
+def _run(spark: SparkSession, options: Namespace) -> None:
+    """Crawl the new runs of a table, load them into books and store the report."""
+    crawl_and_report(
+        spark.read.schema(CRAWL_RUNS.schema).parquet(options.runs),
+        Archive(spark, options.archive),
+        _warehouse(spark, options),
+        fetcher=_fetcher(options),
+        refresh_report=options.refresh_report,
+    ).orderBy("rate").show(truncate=False)
+
+
 def _crawl(spark: SparkSession, options: Namespace) -> None:
-    """Fetch the catalogues in a table of runs into a new archive."""
-    runs = spark.read.schema(CRAWL_RUNS.schema).parquet(options.runs)
-    fetcher = Fetcher(
-        schemes=tuple(options.schemes),
-        tasks=options.tasks,
-        tasks_per_site=options.tasks_per_site,
-        threads=options.threads,
-    )
+    """Fetch the catalogues in a table of runs, and add their pages to an archive."""
+    runs, fetcher = spark.read.schema(CRAWL_RUNS.schema).parquet(options.runs), _fetcher(options)
     archive = Archive(spark, options.archive)
     crawl = crawl_sites(runs, archive, fetcher, max_pages=options.max_pages, strict=options.strict)
     crawl.extents().groupBy("stop_reason").count().show()
@@ -78,10 +84,27 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 
 def _stream(spark: SparkSession, options: Namespace) -> None:
     """Keep a table current from the files that arrive in an archive."""
-    streams = Streams(Archive(spark, options.archive), _warehouse(spark, options), options.every)
+    streams = Streams(
+        Archive(spark, options.archive),
+        _warehouse(spark, options),
+        options.every,
+        key_partitions=options.key_partitions,
+        state_partitions=options.state_partitions,
+    )
     STREAMS[options.name](streams).awaitTermination()
 
 
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite every table that appends or upserts have spread over several folders."""
+    for table in _warehouse(spark, options).tables():
+        table.compact()
+
+
+def _prune(spark: SparkSession, options: Namespace) -> None:
+    """Copy an archive's crawls with only the fetch of each page that counts."""
+    prune_archive(Archive(spark, options.archive), options.output)
+
+
 def _sql(spark: SparkSession, options: Namespace) -> None:
     """Run one SQL statement over the stored tables."""
     warehouse = _warehouse(spark, options)
@@ -96,6 +119,10 @@ def _sql(spark: SparkSession, options: Namespace) -> None:
         rows.show(options.show, truncate=False)
 
 
+def _fetcher(options: Namespace) -> Fetcher:
+    return Fetcher(tuple(options.schemes), options.tasks, options.tasks_per_site, options.threads)
+
+
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse, options.namespace)
 
@@ -106,6 +133,14 @@ def _parser() -> ArgumentParser:
     warehouse = ArgumentParser(add_help=False)
     warehouse.add_argument("--warehouse", required=True, help="the folder of stored tables")
     warehouse.add_argument("--namespace", default=NAMESPACE, help="their namespace in SQL")
+    sites = ArgumentParser(add_help=False)
+    sites.add_argument("--runs", required=True, help=f"a Parquet table: {CRAWL_RUNS.schema}")
+    sites.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="allowed URL schemes")
+    sites.add_argument("--tasks", type=int, help="tasks that fetch; by default one per core")
+    sites.add_argument("--tasks-per-site", type=int, default=Fetcher.tasks_per_site)
+    sites.add_argument("--threads", type=int, default=Fetcher.threads, help="requests per task")
+    report = ArgumentParser(add_help=False)
+    report.add_argument("--refresh-report", action="store_true", help="replace a stored report")
 
     parser = ArgumentParser("shelfline", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -115,17 +150,13 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    crawl = command(_crawl, archive)
-    crawl.add_argument("--runs", required=True, help=f"a Parquet table: {CRAWL_RUNS.schema}")
-    crawl.add_argument("--schemes", nargs="+", default=Fetcher.schemes, help="allowed URL schemes")
-    crawl.add_argument("--tasks", type=int, help="tasks that fetch; by default one per core")
-    crawl.add_argument("--tasks-per-site", type=int, default=Fetcher.tasks_per_site)
-    crawl.add_argument("--threads", type=int, default=Fetcher.threads, help="requests per task")
+    command(_run, sites, archive, warehouse, report)
+
+    crawl = command(_crawl, sites, archive)
     crawl.add_argument("--max-pages", type=int, help="for sites that answer every page number")
     crawl.add_argument("--strict", action="store_true", help="fail if an error ends a listing")
 
-    etl = command(_etl, archive, warehouse)
-    etl.add_argument("--refresh-report", action="store_true", help="replace a stored report")
+    etl = command(_etl, archive, warehouse, report)
     etl.add_argument("--stop-after", type=Stage, choices=list(Stage), help="the next run resumes")
 
     load = command(_load, archive, warehouse)
@@ -134,6 +165,11 @@ def _parser() -> ArgumentParser:
     stream = command(_stream, archive, warehouse)
     stream.add_argument("name", choices=STREAMS)
     stream.add_argument("--every", help="keep running, with an interval like '1 minute'")
+    stream.add_argument("--key-partitions", type=int, default=Streams.key_partitions)
+    stream.add_argument("--state-partitions", type=int, help="by default, the shuffle partitions")
+
+    command(_compact, warehouse)
+    command(_prune, archive).add_argument("--output", required=True, help="a new folder")
 
     sql = command(_sql, warehouse)
     source = sql.add_mutually_exclusive_group(required=True)

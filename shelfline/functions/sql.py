@@ -28,6 +28,11 @@ def parquet_source(pattern: str) -> str:
     return f"parquet.`{pattern.replace('`', '``')}`"
 
 
+def hash_part(column: str, n_parts: int) -> str:
+    """Which of `n_parts` about equal parts a value falls into."""
+    return f"pmod(xxhash64({column}), {n_parts:d})"
+
+
 def is_finite(number: str) -> str:
     """True for an ordinary number, false for NaN and infinity, null for null."""
     return f"({number} > double('-inf') AND {number} < double('inf'))"

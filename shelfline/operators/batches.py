@@ -141,6 +141,7 @@ def apply_changes(
             "upc",
             *(f"if(new.{c} IS NULL, old.{c}, new.{c}.value) AS {c}" for c in VALUE_FIELDS),
             *(f"if({is_new}, first_loaded_at, old.{c}) AS {c}" for c in AUDIT_TYPES),
+            *(f"old.{c}" for c in books.columns if c not in (*FIELDS, *AUDIT_TYPES)),
         )
     )
 

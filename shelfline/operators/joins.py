@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "in
     return joined.drop(*aliases.values())
 
 
+def only_ids(rows: DataFrame, wanted: DataFrame, column: str, n_ranges: int = 64) -> DataFrame:
+    """The rows whose whole-number `column` occurs in `wanted`, which is read several times.
+
+    The wanted ids are summed up in about `n_ranges` ranges. Those reach the scan, which skips the
+    files and row groups between them, so a stray id costs only its own part of the table.
+    """
+    ends = F.min(column), F.max(column)
+    lowest, highest = wanted.agg(*ends).first()
+    if lowest is None:
+        return rows.limit(0)
+    cells = wanted.groupBy(F.expr(f"{column} DIV {(highest - lowest) // n_ranges + 1}"))
+    ranges = [F.col(column).between(low, high) for _, low, high in cells.agg(*ends).collect()]
+    return lookup(rows.where(reduce(or_, ranges)), wanted.select(column), [column], "left_semi")
+
+
 def attach_summary(rows: DataFrame, summary: DataFrame) -> DataFrame:
     """Repeat the columns of a one-row aggregate on every row; null if the summary has no row.
 

@@ -1,4 +1,4 @@
-"""The whole job: from archived pages to the current books table and the stored report.
+"""The whole job: from sites or archived pages to the current books table and the stored report.
 
 It can be stopped at any point and started again. Each stage notes in the table that it writes which
 crawled records it has processed, so a restart carries on from there and loads nothing twice.
@@ -8,25 +8,28 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterator
+from dataclasses import replace
 from enum import StrEnum, auto
-from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.functions.sql import text_literal
 from shelfline.operators.batches import accepted_rows, apply_loads, check_batches
 from shelfline.operators.crawl import Crawl
 from shelfline.plans.extraction import CRAWLED_RECORDS, FAILED_RUNS, save_crawled_records
-from shelfline.plans.loads import BATCH_VERDICTS, STAGED_ROWS, publish_merge, set_up_books
+from shelfline.plans.live_crawl import crawl_sites, finished_runs
+from shelfline.plans.loads import BATCH_VERDICTS, STAGED_ROWS, set_up_books
 from shelfline.plans.reporting import store_report
-from shelfline.schema import CRAWL_RUNS, FIELDS
+from shelfline.schema import BOOKS, CRAWL_RUNS, FIELDS, RESULTS
 from shelfline.sources.archive import Archive
 from shelfline.sources.warehouse import NAMESPACE, Warehouse
+from shelfline.sources.web import Fetcher
 
 RUN_VERDICTS = BATCH_VERDICTS.named("run_verdicts")
 STAGED_RECORDS = STAGED_ROWS.named("staged_records")
 
+_RUNS_IN_HAND = CRAWL_RUNS.named("runs_in_hand")
 _RECORDS_VERSION = "crawled_records_version"
 
 logger = logging.getLogger(__name__)
@@ -41,6 +44,30 @@ class Stage(StrEnum):
     REPORTED = auto()
 
 
+def crawl_and_report(
+    runs: DataFrame,
+    archive: Archive,
+    warehouse: Warehouse,
+    first_books: DataFrame | None = None,
+    fetcher: Fetcher | None = None,
+    layout: Layout = BOOKSHOP,
+    refresh_report: bool = False,
+) -> DataFrame:
+    """Go from the addresses in a table of runs to the stored report, and return that.
+
+    Trigger it as often as there are new runs: each call adds their pages to the archive, parses
+    only those and upserts them into books. A blank books table starts from `first_books`.
+    """
+    books = warehouse.table(BOOKS)
+    if books.is_blank and first_books is not None:
+        books.append(first_books)
+    crawl_sites(runs, archive, fetcher, layout)
+    if _has_stopped(warehouse):
+        _run(archive, warehouse, layout, refresh_report)
+    _run(archive, warehouse, layout, refresh_report)
+    return warehouse.table(RESULTS).read()
+
+
 def run_catalog_job(
     spark: SparkSession,
     archive_location: str,
@@ -50,23 +77,19 @@ def run_catalog_job(
     refresh_report: bool = False,
     stop_after: Stage | None = None,
 ) -> Warehouse:
-    """Load every crawl run of an archive into a warehouse, each run all or nothing.
+    """Load the finished runs of an archive that the warehouse hasn't seen, each all or nothing.
 
     A new warehouse starts from the archive's books, if it has any. Runs with an unreadable link are
     reported in the table `failed_runs`, and those that break a constraint in `run_verdicts`;
     `run_outcomes` reads both. A stored report is kept unless `refresh_report` is set.
     """
-    archive = Archive(spark, archive_location)
     warehouse = Warehouse(spark, warehouse_location, namespace)
-    for stage in _stages(archive, warehouse, layout, refresh_report):
-        logger.info("%s: %s", warehouse.location, stage)
-        if stage == stop_after:
-            break
+    _run(Archive(spark, archive_location), warehouse, layout, refresh_report, stop_after)
     return warehouse
 
 
 def run_outcomes(warehouse: Warehouse) -> DataFrame:
-    """What became of each run in the latest job, with a `detail` where there is one.
+    """What became of each run, with a `detail` where there is one.
 
     `outcome` is `failed` if a link gave no complete record, and else the verdict on its records.
     """
@@ -80,32 +103,57 @@ def run_outcomes(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _run(
+    archive: Archive,
+    warehouse: Warehouse,
+    layout: Layout,
+    refresh_report: bool,
+    stop_after: Stage | None = None,
+) -> None:
+    for stage in _stages(archive, warehouse, layout, refresh_report):
+        logger.info("%s: %s", warehouse.location, stage)
+        if stage == stop_after:
+            return
+
+
+def _has_stopped(warehouse: Warehouse) -> bool:
+    """Whether a job has saved its records and not got to its end."""
+    books, records, staging = map(warehouse.table, (BOOKS, CRAWLED_RECORDS, STAGED_RECORDS))
+    is_loaded = books.notes.get(_RECORDS_VERSION) == records.version
+    return records.exists and (staging.exists or not is_loaded)
+
+
 def _stages(
     archive: Archive, warehouse: Warehouse, layout: Layout, refresh_report: bool
 ) -> Iterator[Stage]:
     books = set_up_books(warehouse, archive)
-    records, staging = warehouse.table(CRAWLED_RECORDS), warehouse.table(STAGED_RECORDS)
-
-    is_loaded = books.notes.get(_RECORDS_VERSION) == records.version
-    if not records.exists or (is_loaded and not staging.exists):
-        records, is_loaded = save_crawled_records(warehouse, Crawl.read(archive, layout)), False
+    verdicts, staging = warehouse.table(RUN_VERDICTS), warehouse.table(STAGED_RECORDS)
+
+    if not _has_stopped(warehouse):
+        seen = verdicts.read().selectExpr("batch_id AS run_id")
+        unseen = finished_runs(archive).join(seen, "run_id", "left_anti")
+        unseen = warehouse.table(_RUNS_IN_HAND).replace(unseen)
+        crawl = replace(Crawl.read(archive, layout), runs=unseen)
+        save_crawled_records(warehouse, crawl if verdicts.is_blank else crawl.of_runs(unseen))
+    records = warehouse.table(CRAWLED_RECORDS)
     processed = {_RECORDS_VERSION: records.version}
     yield Stage.CRAWLED
 
     if staging.notes != processed:
         # Each run is a batch with all ten fields, loaded at the time when the run started.
-        runs = archive.read(CRAWL_RUNS).selectExpr(
+        runs = warehouse.table(_RUNS_IN_HAND).read().selectExpr(
             "run_id AS batch_id",
             "started_at AS loaded_at",
             f"array({', '.join(map(text_literal, FIELDS))}) AS carried",
         )
         rows = records.read().withColumnRenamed("run_id", "batch_id")
-        verdicts = warehouse.table(RUN_VERDICTS).replace(check_batches(runs, rows))
-        staging.replace(accepted_rows(verdicts, rows), processed)
+        if verdicts.notes != processed:
+            verdicts.append(check_batches(runs, rows), processed)
+        staging.replace(accepted_rows(verdicts.last_written(), rows), processed)
     yield Stage.STAGED
 
-    if not is_loaded:
-        publish_merge(books, staging, partial(apply_loads, load_rows=staging.read()), processed)
+    if books.notes.get(_RECORDS_VERSION) != records.version:
+        books.replace(apply_loads(books.read(), staging.read()), processed)
     yield Stage.PUBLISHED
 
     store_report(warehouse, overwrite=refresh_report)

@@ -57,7 +57,7 @@ def save_crawled_records(warehouse: Warehouse, crawl: Crawl) -> Table:
     records = warehouse.table(CRAWLED_RECORDS)
     with Scratch(warehouse.spark) as scratch:
         followed = scratch.materialize(follow_links(crawl))
-        failed = warehouse.table(FAILED_RUNS).replace(failed_runs(followed))
+        failed = warehouse.table(FAILED_RUNS).upsert(failed_runs(followed))
         records.replace(records_of_whole_runs(followed, failed))
     return records
 

@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.operators.crawl import Crawl
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, only_ids
 from shelfline.operators.listings import listed_links
-from shelfline.schema import CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES
+from shelfline.schema import CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES, TableSpec
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.web import Fetcher, fetch_urls
 
+# A run gets one row before anything else of it is archived, and one when all of it is.
+CRAWL_PROGRESS = TableSpec("crawl_progress", {"run_id": "bigint", "is_finished": "boolean"})
+
 _FIRST_BLOCK = 4
 _LARGEST_BLOCK = 4096
 
@@ -32,31 +35,62 @@ def crawl_sites(
     layout: Layout = BOOKSHOP,
     max_pages: int | None = None,
     strict: bool = False,
+    listings_only: bool = False,
 ) -> Crawl:
     """Fetch each run's listing up to its first failed page, then every product that it links to.
 
-    The runs and all these pages, failed ones included, become the tables of a new archive; the
-    returned crawl reads from there. Its `extents` tell a listing that ended from one that an error
-    cut short; if `strict`, the latter raises `ListingCutShort` before any product is fetched. Set
-    `max_pages` for a site that answers every page number.
+    The runs and all these pages, failed ones included, are added to the archive under new fetch
+    ids; the returned crawl reads all of it. Finished runs are skipped, and a run that was stopped,
+    by a failure or by `listings_only`, gets just the pages that it lacks. So the same call can be
+    repeated. Let only one crawl at a time write to an archive.
+
+    `extents` tell a listing that ended from one that an error cut short; if `strict`, the latter
+    raises `ListingCutShort` before any page is archived. Set `max_pages` for a site that answers
+    every page number.
     """
     fetcher = fetcher or Fetcher()
-    runs = archive.write(CRAWL_RUNS, runs)
     with Scratch(archive.spark) as scratch:
+        runs = scratch.materialize(runs.join(finished_runs(archive), "run_id", "left_anti"))
+
+        def archived(spec: TableSpec) -> DataFrame:
+            stored = archive.read_so_far(spec)
+            return only_ids(stored, runs, "run_id") if archive.has(spec) else stored
+
+        archive.append(CRAWL_PROGRESS, runs.withColumn("is_finished", F.lit(False)))
+        archive.append(CRAWL_RUNS, runs.join(archived(CRAWL_RUNS), "run_id", "left_anti"))
+
         blocks = _listing_blocks(runs, fetcher, layout, max_pages, scratch)
-        attempts = reduce(DataFrame.union, blocks)
-        failed = attempts.where("error IS NOT NULL")
-        stops = failed.groupBy("run_id").agg(F.expr("min(page_no) AS stop_page"))
-        needed = lookup(attempts, stops, ["run_id"], "left").where(
-            "stop_page IS NULL OR page_no <= stop_page"
-        )
-        errors = needed.where("error IS NOT NULL AND NOT http_status <=> 404")
-        if strict and (page := errors.first()):
-            raise ListingCutShort(f"{page.url}: {page.error}")
-        listings = archive.write(LISTING_PAGES, _numbered(needed))
-    links = listed_links(runs, listings, layout).where("url IS NOT NULL")
-    products = fetch_urls(links.select("run_id", "site", "url").distinct(), fetcher)
-    return Crawl(runs, listings, archive.write(PRODUCT_PAGES, _numbered(products)), layout)
+        listings = _up_to_first_failure(reduce(DataFrame.union, blocks), strict)
+        listings = listings.join(archived(LISTING_PAGES), ["run_id", "page_no"], "left_anti")
+        _add_fetches(archive, LISTING_PAGES, listings)
+        if not listings_only:
+            links = listed_links(runs, archived(LISTING_PAGES), layout).where("url IS NOT NULL")
+            urls = links.select("run_id", "site", "url").distinct()
+            urls = urls.join(archived(PRODUCT_PAGES), ["run_id", "url"], "left_anti")
+            _add_fetches(archive, PRODUCT_PAGES, fetch_urls(urls, fetcher))
+            archive.append(CRAWL_PROGRESS, runs.withColumn("is_finished", F.lit(True)))
+    return Crawl(*map(archive.read_so_far, (CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES)), layout)
+
+
+def finished_runs(archive: Archive) -> DataFrame:
+    """The archive's runs, but for those that a crawl has begun and not finished."""
+    runs = archive.read_so_far(CRAWL_RUNS)
+    if not archive.has(CRAWL_PROGRESS):
+        return runs
+    progress = archive.read(CRAWL_PROGRESS).groupBy("run_id").agg(F.expr("max(is_finished) done"))
+    return runs.join(progress.where("NOT done"), "run_id", "left_anti")
+
+
+def _up_to_first_failure(attempts: DataFrame, strict: bool) -> DataFrame:
+    failed = attempts.where("error IS NOT NULL")
+    stops = failed.groupBy("run_id").agg(F.expr("min(page_no) AS stop_page"))
+    needed = lookup(attempts, stops, ["run_id"], "left").where(
+        "stop_page IS NULL OR page_no <= stop_page"
+    )
+    errors = needed.where("error IS NOT NULL AND NOT http_status <=> 404")
+    if strict and (page := errors.first()):
+        raise ListingCutShort(f"{page.url}: {page.error}")
+    return needed
 
 
 def _listing_blocks(
@@ -81,5 +115,7 @@ def _listing_blocks(
         fetched, size = last, min(2 * size, _LARGEST_BLOCK)
 
 
-def _numbered(fetches: DataFrame) -> DataFrame:
-    return fetches.withColumn("fetch_id", F.monotonically_increasing_id())
+def _add_fetches(archive: Archive, spec: TableSpec, fetches: DataFrame) -> None:
+    highest = archive.read_so_far(spec).agg(F.max("fetch_id")).first()[0] or 0
+    fetch_id = F.monotonically_increasing_id() + highest + 1
+    archive.append(spec, fetches.withColumn("fetch_id", fetch_id))

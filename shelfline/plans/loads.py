@@ -22,10 +22,7 @@ from shelfline.schema import (
     TableSpec,
 )
 from shelfline.sources.archive import Archive
-from shelfline.sources.warehouse import Notes, Table, Warehouse
-
-# A load is small if its staged files have less than this share of the bytes of the books table.
-SMALL_LOAD_SHARE = 0.1
+from shelfline.sources.warehouse import Table, Warehouse
 
 BATCH_VERDICTS = TableSpec(
     "batch_verdicts",
@@ -62,9 +59,11 @@ class BatchRejected(ValueError):
     """A batch breaks a constraint of the catalogue. None of it was loaded."""
 
 
-def set_up_books(warehouse: Warehouse, archive: Archive | None = None) -> Table:
+def set_up_books(
+    warehouse: Warehouse, archive: Archive | None = None, spec: TableSpec = BOOKS
+) -> Table:
     """Create the books table if it is absent. A blank one starts from the archive's books."""
-    books = warehouse.table(BOOKS)
+    books = warehouse.table(spec)
     if books.is_blank and archive is not None and archive.has(BOOKS):
         books.append(archive.read(BOOKS))
         return books
@@ -89,7 +88,8 @@ def stage_batch(warehouse: Warehouse, batch: DataFrame) -> Table:
         key_violations(conformed.where("bad_columns IS NULL")).select("upc", "problem")
     )
     if example := problems.orderBy("problem", "upc").first():
-        raise BatchRejected(f"{example.problem} at upc {example.upc!r}")
+        place = "" if example.upc is None else f' at upc "{example.upc}"'
+        raise BatchRejected(example.problem + place)
     staging = warehouse.table(STAGED_BOOKS)
     staging.replace(conformed.drop("bad_columns"), notes={"carried": batch.columns})
     return staging
@@ -156,23 +156,6 @@ def store_history(warehouse: Warehouse, books: DataFrame, load_rows: DataFrame)
     return warehouse.table(BOOK_HISTORY).replace(load_history.versions(books, load_rows))
 
 
-def publish_merge(
-    books: Table,
-    staging: Table,
-    merged: Callable[[DataFrame], DataFrame],
-    notes: Notes | None = None,
-) -> None:
-    """Make `merged(stored books)` the table's content, in one atomic step.
-
-    A load that is small beside the table writes only the books that it names. Any other rewrites
-    the table, which costs little more and leaves readers nothing to merge.
-    """
-    if staging.size < SMALL_LOAD_SHARE * books.size:
-        books.upsert(merged(books.read_keys(staging.read())), notes)
-    else:
-        books.replace(merged(books.read()), notes)
-
-
 def _merge_staging(
     warehouse: Warehouse, staging: Table, loaded_at: datetime, touch_updated: bool
 ) -> None:
@@ -185,5 +168,6 @@ def _publish_and_drop(
     warehouse: Warehouse, staging: Table, merged: Callable[[DataFrame], DataFrame]
 ) -> None:
     """Publish the merge first: if the job stops in between, merging again changes nothing."""
-    publish_merge(warehouse.table(BOOKS), staging, merged)
+    books = warehouse.table(BOOKS)
+    books.replace(merged(books.read()))
     staging.drop()

@@ -31,7 +31,8 @@ def run_sql(
     """Run one Spark SQL statement, in which `:name` stands for one of the `parameters`.
 
     Tables go by their full names, like `analytics.books`. A statement that should work in any
-    namespace can write `IDENTIFIER(:books)` instead.
+    namespace can write `IDENTIFIER(:books)` instead. Stored tables refuse to be written to, since
+    only the loads check their keys.
     """
     books = {"books": warehouse.namespace.qualified(BOOKS.name)}
     return warehouse.spark.sql(statement, args={**books, **(parameters or {})})

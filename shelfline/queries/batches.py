@@ -7,13 +7,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import assortment, load_history
+from shelfline.functions.sql import time_literal
 from shelfline.operators import constraints
-from shelfline.operators.batches import accepted_rows, check_batches
-from shelfline.plans import loads
+from shelfline.operators.batches import accepted_rows, apply_loads, check_batches
+from shelfline.operators.joins import only_ids
+from shelfline.plans import loads, maintenance
 from shelfline.queries.inputs import archived_books, scraped_rows, warehouse_with_books
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS, FIELDS
 from shelfline.sources.archive import Archive
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import Scratch, materialize
 from shelfline.sources.warehouse import temporary_warehouse
 
 
@@ -75,16 +77,36 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def book_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of every book, so that the catalogue can be read as of any time."""
-    load_rows = materialize(_load_rows(spark, data_dir))
-    with temporary_warehouse(spark) as warehouse:
+    batches, rows = _batches_and_rows(spark, data_dir)
+    with temporary_warehouse(spark) as warehouse, Scratch(spark) as scratch:
+        verdicts = scratch.materialize(check_batches(batches, rows))
+        load_rows = scratch.materialize(accepted_rows(verdicts, rows))
         return loads.store_history(warehouse, archived_books(spark, data_dir), load_rows)
 
 
 def books_as_of(
     spark: SparkSession, data_dir: str, moment: datetime = datetime(2022, 5, 1)
 ) -> DataFrame:
-    """The catalogue as it stood at a moment of the load history."""
-    return load_history.as_of(book_versions(spark, data_dir), moment)
+    """The catalogue after the batches loaded up to and at a moment. Later ones are not read."""
+    batches, rows = _batches_and_rows(spark, data_dir)
+    batches = batches.where(f"loaded_at <= {time_literal(moment)}")
+    rows = only_ids(rows, batches, "batch_id")
+    load_rows = accepted_rows(check_batches(batches, rows), rows)
+    return apply_loads(archived_books(spark, data_dir), load_rows).select(*FIELDS)
+
+
+def revert_loads(
+    spark: SparkSession,
+    data_dir: str,
+    start: datetime = datetime(2022, 5, 2),
+    end: datetime = datetime(2022, 5, 9),
+) -> DataFrame:
+    """Load all batches, withdraw those of a period, and list the books deleted or corrected."""
+    batches, rows = _batches_and_rows(spark, data_dir)
+    with warehouse_with_books(spark, data_dir) as warehouse:
+        loads.load_batches(warehouse, batches, rows)
+        first_books = archived_books(spark, data_dir)
+        return maintenance.withdraw_loads(warehouse, first_books, rows, start, end)
 
 
 def report_by_day(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from shelfline.operators import listings
 from shelfline.operators.crawl import Crawl
 from shelfline.plans.catalog_job import Stage, run_catalog_job, run_outcomes
 from shelfline.plans.extraction import save_crawled_records, store_recrawl_queue
+from shelfline.plans.maintenance import prune_archive
 from shelfline.queries.inputs import product_fetches
 from shelfline.schema import BOOKS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES, RESULTS
 from shelfline.sources.archive import Archive
@@ -50,6 +51,17 @@ def crawl_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
         return save_crawled_records(warehouse, _crawl(spark, data_dir)).read()
 
 
+def prune_page_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the one fetch per run and page that counts as a new archive, and return its pages."""
+    pruned = prune_archive(Archive(spark, data_dir), scratch_location(spark))
+    columns = ["fetch_id", "run_id", "url", "fetched_at", "http_status", "html", "n_removed"]
+    listings, products = (
+        spark.read.parquet(pruned.path(spec)).selectExpr(f"'{kind}' AS kind", *columns)
+        for kind, spec in (("listing", LISTING_PAGES), ("product", PRODUCT_PAGES))
+    )
+    return listings.union(products)
+
+
 def paginated_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each run's listing reaches, and whether it ended properly or was cut short."""
     archive = Archive(spark, data_dir)

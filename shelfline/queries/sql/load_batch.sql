@@ -1,20 +1,11 @@
--- The books with the staged batch upserted if all of it fits, and else as they were.
-WITH fitted AS (
-    SELECT
-        * REPLACE (upc[:25] AS upc, item_type[:25] AS item_type, category[:50] AS category),
-        len(rtrim(upc, ' ')) <= 25 AND len(rtrim(item_type, ' ')) <= 25
-            AND len(rtrim(category, ' ')) <= 50 AND isfinite(price) AND isfinite(tax)
-            AND isfinite(price_excl_tax) AND isfinite(price_incl_tax) AS fits
-    FROM staged_books
-),
-accepted AS (
-    SELECT * EXCLUDE (fits) FROM fitted
-    WHERE (SELECT bool_and(fits IS NOT false) AND count(DISTINCT upc) = count(*) FROM fitted)
-)
-SELECT * FROM books ANTI JOIN accepted USING (upc)
+-- The books with the staged batch upserted if it is accepted, beside its verdict.
+-- uses: accepted_staging
+SELECT *, (FROM staged_verdict) AS verdict FROM books ANTI JOIN accepted_staging USING (upc)
 UNION ALL
-SELECT a.* REPLACE (
-    if(b.upc IS NULL, TIMESTAMP '2022-04-01 00:00:00', b.created) AS created,
-    if(b.upc IS NULL, TIMESTAMP '2022-04-01 00:00:00', b.updated) AS updated
-)
-FROM accepted AS a LEFT JOIN books AS b ON a.upc = b.upc
+SELECT
+    a.* REPLACE (
+        if(b.upc IS NULL, TIMESTAMP '2022-04-01 00:00:00', b.created) AS created,
+        if(b.upc IS NULL, TIMESTAMP '2022-04-01 00:00:00', b.updated) AS updated
+    ),
+    (FROM staged_verdict)
+FROM accepted_staging AS a LEFT JOIN books AS b ON a.upc = b.upc

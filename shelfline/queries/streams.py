@@ -53,6 +53,9 @@ def stream_low_stock_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 def _table_after(
     spark: SparkSession, data_dir: str, start: Callable[[Streams], StreamingQuery], spec: TableSpec
 ) -> DataFrame:
+    # The stream is never started again, so it may be sized to the cores that are there now.
+    cores = spark.sparkContext.defaultParallelism
+    sizes = {"key_partitions": cores, "state_partitions": cores}
     with temporary_warehouse(spark) as warehouse:
-        start(Streams(Archive(spark, data_dir), warehouse)).awaitTermination()
+        start(Streams(Archive(spark, data_dir), warehouse, **sizes)).awaitTermination()
         return warehouse.table(spec).read()

@@ -2,22 +2,27 @@
 
 from __future__ import annotations
 
-import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfline.operators import merge
-from shelfline.plans import loads
+from shelfline.plans import loads, maintenance
 from shelfline.plans.reporting import describe_table
-from shelfline.queries.inputs import LOAD_TIME, archived_books, staged_batch, warehouse_with_books
+from shelfline.queries.inputs import (
+    LOAD_TIME,
+    archived_books,
+    product_fetches,
+    staged_batch,
+    warehouse_with_books,
+)
 from shelfline.schema import AUDIT_TYPES, BOOKS, FIELDS, RECORD, STAGED_BOOKS
 from shelfline.sources.archive import Archive
 from shelfline.sources.database import Database, EmbeddedDatabase
+from shelfline.sources.scratch import materialize
 from shelfline.sources.warehouse import Warehouse, temporary_warehouse
 
-logger = logging.getLogger(__name__)
-
 
 def create_catalog_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Set up and fill the books table, set it up again, and describe its columns as stored."""
@@ -41,21 +46,42 @@ def hand_off_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def staging_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create a table with the columns and defaults of books, fill it and return its fields."""
+    """Check a batch, stage it in a table like books, return its rows and drop the table again.
+
+    `has_defaults` tells that the audit times were filled in. Every row has the batch's `verdict`.
+    A refused batch stages nothing, and gives a single row with only the reason.
+    """
     with temporary_warehouse(spark) as warehouse:
-        staging = warehouse.table(STAGED_BOOKS).create()
-        staging.append(staged_batch(spark, data_dir))
-        return spark.table(staging.name).select(*FIELDS)
+        shown = [*FIELDS, "created = updated AS has_defaults", "'accepted' AS verdict"]
+        try:
+            staging = loads.stage_batch(warehouse, staged_batch(spark, data_dir))
+        except loads.BatchRejected as rejection:
+            reason = spark.range(1).select(F.lit(f"rejected: {rejection}").alias("verdict"))
+            nothing = warehouse.table(STAGED_BOOKS).read().selectExpr(*shown)
+            return nothing.unionByName(reason, allowMissingColumns=True)
+        staged = materialize(spark.table(staging.name).selectExpr(*shown))
+        staging.drop()
+        return staged
 
 
 def load_batch(spark: SparkSession, data_dir: str, loaded_at: datetime = LOAD_TIME) -> DataFrame:
-    """The stored books after checking, staging and merging one batch; unchanged if it is bad."""
+    """The stored books after checking, staging and merging one batch, each with its `verdict`.
+
+    That is `accepted`, or the reason why the batch was refused and the books are unchanged.
+    """
     with warehouse_with_books(spark, data_dir) as warehouse:
         try:
             loads.load_batch(warehouse, staged_batch(spark, data_dir), loaded_at)
+            verdict = "accepted"
         except loads.BatchRejected as rejection:
-            logger.warning("The staged batch wasn't loaded: %s", rejection)
-        return warehouse.table(BOOKS).read()
+            verdict = f"rejected: {rejection}"
+        return warehouse.table(BOOKS).read().withColumn("verdict", F.lit(verdict))
+
+
+def backfill_book_details(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored books after adding title, description and source address from archived pages."""
+    with warehouse_with_books(spark, data_dir) as warehouse:
+        return maintenance.backfill_details(warehouse, product_fetches(spark, data_dir))
 
 
 def resume_stopped_load(

@@ -11,12 +11,17 @@ _VARCHAR = re.compile(r"varchar\((\d+)\)")
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name, its columns with their SQL types, its key and its SQL column defaults."""
+    """A table's name, its columns with their SQL types, its key and its SQL column defaults.
+
+    `partitioning` is an SQL expression whose whole-number value names the folder of each row.
+    """
 
     name: str
     columns: Mapping[str, str]
     key: Sequence[str] = ()
     defaults: Mapping[str, str] = field(default_factory=dict)
+    partitioning: str = ""
+    is_incremental: bool = False
 
     def data_type(self, column: str) -> str:
         """The column's type in a DataFrame, where texts have no length limit."""
@@ -36,6 +41,10 @@ class TableSpec:
         """A table like this one under another name."""
         return replace(self, name=name)
 
+    def incremental(self, partitioning: str = "") -> TableSpec:
+        """A table like this one whose upserts write only their own rows, for readers to merge."""
+        return replace(self, partitioning=partitioning, is_incremental=True)
+
 
 # The ten fields of a product record, with the types in which the catalogue stores them.
 FIELD_TYPES = {

@@ -14,6 +14,7 @@ class Archive:
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self._folder = Folder(spark, location)
+        self.location = self._folder.location
 
     def path(self, spec: TableSpec) -> str:
         return self._folder.path(_file_name(spec))
@@ -24,6 +25,10 @@ class Archive:
     def read(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self.path(spec))
 
+    def read_so_far(self, spec: TableSpec) -> DataFrame:
+        """Like `read`, but a table that hasn't been begun has no rows."""
+        return self.read(spec) if self.has(spec) else self.spark.read.schema(spec.schema).parquet()
+
     def read_for_parsing(self, spec: TableSpec) -> DataFrame:
         """Read a table whose rows take work to parse, so that no core stays idle.
 
@@ -50,9 +55,13 @@ class Archive:
         return rows
 
     def write(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add a table that the archive doesn't have yet, and return it as stored."""
-        rows.select(*spec.columns).write.parquet(self.path(spec))
-        return self.read(spec)
+        """Add a table that the archive doesn't have yet, and return it with any further columns."""
+        rows.write.parquet(self.path(spec))
+        return self.spark.read.schema(rows.schema).parquet(self.path(spec))
+
+    def append(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Add rows to a table, as new files. Earlier files stay as they are."""
+        rows.select(*spec.columns).write.parquet(self.path(spec), mode="append")
 
     def _deal_out(self, rows: DataFrame, files: list[str]) -> DataFrame:
         cores = self.spark.sparkContext.defaultParallelism

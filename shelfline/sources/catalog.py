@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from urllib.parse import unquote
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from shelfline.functions.sql import text_literal
 from shelfline.schema import TableSpec
@@ -47,14 +45,14 @@ class Namespace:
         return TableSpec(table, columns, properties.get("primary_key", "").split())
 
     def bind_table(self, spec: TableSpec, location: str) -> None:
-        """Let the name stand for one Parquet folder, with declared types, defaults and key."""
+        """Point the name, with its declared types, defaults and key, at Parquet folders."""
         name = self.qualified(spec.name)
-        kind = self._kind(name)
-        if kind == "TABLE":
+        if self._kind(name):
+            known = self._spark.table(name).columns
             self._spark.sql(f"ALTER TABLE {name} SET LOCATION {text_literal(location)}")
+            if added := [f"{c} {kind}" for c, kind in spec.columns.items() if c not in known]:
+                self._spark.sql(f"ALTER TABLE {name} ADD COLUMNS ({', '.join(added)})")
             return
-        if kind == "VIEW":
-            self._spark.sql(f"DROP VIEW {name}")
         defaults = {column: f" DEFAULT {value}" for column, value in spec.defaults.items()}
         columns = [f"{c} {data_type}{defaults.get(c, '')}" for c, data_type in spec.columns.items()]
         self._spark.sql(
@@ -63,10 +61,8 @@ class Namespace:
         )
 
     def bind_view(self, spec: TableSpec, query: str) -> None:
-        """Let the name stand for a query over several folders."""
+        """Point the name at a query, in one step."""
         name = self.qualified(spec.name)
-        if self._kind(name) == "TABLE":
-            self._spark.sql(f"DROP TABLE {name}")
         self._spark.sql(f"CREATE OR REPLACE VIEW {name} {_properties(spec)} AS {query}")
 
     def unbind(self, table: str) -> None:
@@ -74,36 +70,11 @@ class Namespace:
         if kind := self._kind(name):
             self._spark.sql(f"DROP {kind} IF EXISTS {name}")
 
-    def write_bucketed(self, spec: TableSpec, location: str, buckets: int, rows: DataFrame) -> None:
-        """Write a new folder with one file per bucket of the key, which takes a catalog entry."""
-        writer = rows.repartition(buckets, *spec.key).write
-        writer = writer.bucketBy(buckets, *spec.key).sortBy(*spec.key)
-        with self._passing_name() as name:
-            writer.saveAsTable(name, format="parquet", path=location)
-
-    def read_bucketed(self, spec: TableSpec, location: str, buckets: int) -> DataFrame:
-        """Read such a folder so that Spark knows its buckets, and joins it without a shuffle."""
-        with self._passing_name() as name:
-            self._spark.sql(
-                f"CREATE TABLE {name} ({spec.schema}) USING parquet "
-                f"CLUSTERED BY ({', '.join(spec.key)}) INTO {buckets} BUCKETS "
-                f"LOCATION {text_literal(location)}"
-            )
-            return self._spark.table(name)
-
     def forget(self) -> None:
         """Take the namespace out of the catalog again, if this object put it there."""
         if self._is_new:
             self._spark.sql(f"DROP SCHEMA IF EXISTS {self.name} CASCADE")
 
-    @contextmanager
-    def _passing_name(self) -> Iterator[str]:
-        table = f"bucketed_{uuid4().hex}"
-        try:
-            yield self.qualified(table)
-        finally:
-            self.unbind(table)
-
     def _kind(self, name: str) -> str | None:
         if not self._spark.catalog.tableExists(name):
             return None

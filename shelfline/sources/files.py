@@ -29,10 +29,6 @@ class Folder:
     def is_file(self, name: str) -> bool:
         return self._fs.isFile(self._inside(name))
 
-    def size(self, name: str) -> int:
-        """The bytes in a file, or in all files below a folder."""
-        return self._fs.getContentSummary(self._inside(name)).getLength()
-
     def row_groups(self, file_uri: str) -> int:
         """The number of pieces in which a Parquet file can be read."""
         path = self._path(getattr(self._jvm, "java.net.URI")(file_uri))
@@ -69,8 +65,15 @@ class Folder:
         with closing(self._fs.create(self._inside(draft), False)) as stream:
             stream.write(text.encode())
         self._fs.mkdirs(self._inside(name).getParent())
-        if self.exists(name) or not self._fs.rename(self._inside(draft), self._inside(name)):
+        try:
+            self.rename(draft, name)
+        except FileExistsError:
             self.remove(draft)
+            raise
+
+    def rename(self, draft: str, name: str) -> None:
+        """Give a file or folder its final name; raise FileExistsError if that is taken."""
+        if self.exists(name) or not self._fs.rename(self._inside(draft), self._inside(name)):
             raise FileExistsError(self.path(name))
 
     def _inside(self, name: str):

@@ -5,7 +5,8 @@ a small numbered file is created that names the table's current folders. A job t
 that leaves the table as it was. Of two writers that start from the same version only one can
 create the next file, so no update is lost silently.
 
-Superseded folders stay for readers that are still at work; `Table.superseded` lists them.
+Superseded folders stay for readers that are still at work; `Table.superseded` lists them. Nothing
+is ever rewritten unasked: `Table.compact` is a job for the caller to schedule.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 from uuid import uuid4
 
@@ -27,12 +28,8 @@ from shelfline.sources.scratch import scratch_location
 
 NAMESPACE = "analytics"
 
-# Folders are merged once a table has gained this many by upserts or appends.
-MAX_SMALL_WRITES = 32
-
-# A keyed table of several times this size is bucketed by its key whenever it is rewritten.
-BUCKET_BYTES = 128 * 1024 * 1024
-_MIN_BUCKETS = 8
+# Every table's location also names these, because Spark refuses to insert into several folders.
+_EMPTY_FOLDERS = ("read-only-1", "read-only-2")
 
 Notes = Mapping[str, Any]
 
@@ -54,8 +51,6 @@ class _Version:
     number: int = 0
     exists: bool = False
     stored: Sequence[str] = ()
-    # The number of buckets in the first stored folder, or 0 if it isn't bucketed.
-    buckets: int = 0
     upserted: Sequence[str] = ()
     last_written: Sequence[str] = ()
     notes: Notes = field(default_factory=dict)
@@ -74,12 +69,17 @@ class Warehouse:
         """Open a table, which need not exist yet, at its current version."""
         return Table(self, spec)
 
+    def tables(self) -> list[Table]:
+        """Every stored table."""
+        saved = (_latest_version(self.folder, name) for name in self.folder.names("[a-z]*"))
+        opened = (self.table(spec) for spec, _ in filter(None, saved))
+        return [table for table in opened if table.exists]
+
     def register_tables(self) -> None:
         """Make every stored table known to SQL, for a session whose catalog hasn't seen them."""
-        for name in self.folder.names("[a-z]*"):
-            is_known = self.spark.catalog.tableExists(self.namespace.qualified(name))
-            if not is_known and (saved := _latest_version(self.folder, name)):
-                self.table(TableSpec(**saved["spec"])).register()
+        for table in self.tables():
+            if not self.spark.catalog.tableExists(table.name):
+                table.register()
 
 
 @contextmanager
@@ -104,18 +104,18 @@ class Table:
     """One table as it stood when it was opened, plus the writes made through this object.
 
     Each write returns its rows as stored. It may save `notes` in the same atomic step, by which a
-    restarted job can tell that it has already been done.
+    restarted job can tell that it has already been done. A table that exists keeps the spec with
+    which it was created, and so its kind in SQL: a view if it is incremental, and else a table.
     """
 
     def __init__(self, warehouse: Warehouse, spec: TableSpec):
-        self.spec = spec
         self.name = warehouse.namespace.qualified(spec.name)
         self._spark = warehouse.spark
         self._folder = warehouse.folder
         self._namespace = warehouse.namespace
         self._own_folders: list[str] = []
-        saved = _latest_version(self._folder, spec.name)
-        self._version = _Version(**saved["version"]) if saved else _Version()
+        stored_spec, self._version = _latest_version(self._folder, spec.name) or (spec, _Version())
+        self.spec = stored_spec if self.exists else spec
 
     @property
     def exists(self) -> bool:
@@ -139,25 +139,20 @@ class Table:
         """How many upserts readers have to merge, until `compact` does it once for all."""
         return len(self._version.upserted)
 
-    @property
-    def size(self) -> int:
-        """The bytes in the table's current files."""
-        folders = [*self._version.stored, *self._version.upserted]
-        return sum(self._folder.size(self._inside(name)) for name in folders)
-
     def read(self) -> DataFrame:
-        stored = self._scan_stored()
-        if not self._version.upserted:
-            return stored
-        upserted = self._scan(self._version.upserted, "_version bigint")
-        return self._spark.sql(self._merging_query(), stored=stored, upserted=upserted)
+        return self._read("")
+
+    def read_parts(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the partitions into which `rows` would fall. No others are opened."""
+        if not self.spec.partitioning or self.is_blank:
+            return self.read()
+        parts = rows.selectExpr(f"string({self.spec.partitioning})").distinct().dropna().collect()
+        return self._read(f"/part={{{','.join(part for part, in parts)}}}")
 
     def read_keys(self, rows: DataFrame) -> DataFrame:
-        """The stored rows whose key occurs in `rows`. A bucketed table isn't shuffled for this."""
-        key, buckets = list(self.spec.key), self._version.buckets
-        keys = rows.select(key).distinct()
-        keys = keys.repartition(buckets, *key) if buckets else keys
-        return self.read().join(keys, key, "left_semi").select(*self.spec.columns)
+        """The stored rows whose key occurs in `rows`. A partitioning must follow from the key."""
+        found = self.read_parts(rows).join(rows, list(self.spec.key), "left_semi")
+        return found.select(*self.spec.columns)
 
     def last_written(self) -> DataFrame:
         """The rows of the latest write."""
@@ -173,37 +168,44 @@ class Table:
 
     def replace(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Make `rows`, which may be computed from this table, its whole content."""
-        buckets = self._buckets_for_size()
-        written = [self._write(rows, buckets=buckets)]
-        self._commit(notes, stored=written, buckets=buckets, upserted=[], last_written=written)
+        written = [self._write(rows)]
+        self._commit(notes, stored=written, upserted=[], last_written=written)
         return self.last_written()
 
     def append(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
         """Add rows and keep the earlier ones. In a keyed table their keys must be new."""
-        if len(self._version.stored) > MAX_SMALL_WRITES:
-            self._merge_smaller_appends()
         written = [self._write(rows)]
         self._commit(notes, stored=[*self._version.stored, *written], last_written=written)
         return self.last_written()
 
     def upsert(self, rows: DataFrame, notes: Notes | None = None) -> DataFrame:
-        """Add or replace whole rows by key, one row per key, without rewriting the others."""
+        """Add or replace whole rows by key, one row per key.
+
+        An incremental table writes only these rows. Any other is written anew.
+        """
         if not self.spec.key:
             raise ValueError(f"{self.name} has no key")
         if self.is_blank:
             return self.replace(rows, notes)
-        needs_buckets = not self._version.buckets and self._buckets_for_size()
-        if needs_buckets or self.pending_upserts >= MAX_SMALL_WRITES:
-            self.compact()
-        written = [self._write(rows, f"{self.version + 1}L AS _version")]
-        self._commit(notes, upserted=[*self._version.upserted, *written], last_written=written)
+        if self.spec.is_incremental:
+            written = [self._write(rows, f"{self.version + 1}L AS _version")]
+            layout = {"upserted": [*self._version.upserted, *written]}
+        else:
+            written = [self._write(rows)]
+            others = self.read().join(self._scan(written), list(self.spec.key), "left_anti")
+            layout = {"stored": [self._write(others), *written]}
+        self._commit(notes, last_written=written, **layout)
         return self.last_written()
 
+    def add_columns(self, columns: Mapping[str, str], rows: DataFrame) -> DataFrame:
+        """Declare further columns and make `rows`, which fill them, the table's whole content."""
+        self.spec = replace(self.spec, columns={**self.spec.columns, **columns})
+        return self.replace(rows)
+
     def compact(self) -> None:
-        """Rewrite the table as one folder. Its rows don't change."""
-        buckets = self._buckets_for_size()
-        written = [self._write(self.read(), buckets=buckets)]
-        self._commit(stored=written, buckets=buckets, upserted=[])
+        """Rewrite a table of several folders as one. Its rows don't change."""
+        if len(self._version.stored) + self.pending_upserts > 1:
+            self._commit(stored=[self._write(self.read())], upserted=[])
 
     def drop(self) -> None:
         """Drop the table if it exists. Only files that this object wrote are removed."""
@@ -220,32 +222,21 @@ class Table:
         return [self._path(name) for name in names if name < next_write and name not in in_use]
 
     def register(self) -> None:
-        """Point the table's SQL name at this version."""
+        """Point the table's SQL name at this version. SQL can read it, but not write to it."""
         stored, upserted = self._version.stored, self._version.upserted
         if not self.exists:
             self._namespace.unbind(self.spec.name)
-        elif upserted:
+        elif self.spec.is_incremental:
             sources = {"stored": self._source(stored), "upserted": self._source(upserted)}
             self._namespace.bind_view(self.spec, self._merging_query().format(**sources))
-        elif len(stored) > 1:
-            self._namespace.bind_view(self.spec, f"SELECT * FROM {self._source(stored)}")
-        elif stored:
-            self._namespace.bind_table(self.spec, self._path(stored[0]))
         else:
-            self._namespace.bind_table(self.spec, self._folder.make_folder(self._inside("empty")))
-
-    def _buckets_for_size(self) -> int:
-        buckets = self.size // BUCKET_BYTES if self.spec.key else 0
-        most = int(self._spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
-        return min(buckets, most) if buckets >= _MIN_BUCKETS else 0
+            for name in _EMPTY_FOLDERS:
+                self._folder.make_folder(self._inside(name))
+            below = "/part=*" if self.spec.partitioning else ""
+            folders = _any_of([*(name + below for name in stored), *_EMPTY_FOLDERS])
+            self._namespace.bind_table(self.spec, self._path(folders))
 
-    def _merge_smaller_appends(self) -> None:
-        first, *appended = self._version.stored
-        appended.sort(key=lambda name: self._folder.size(self._inside(name)))
-        half = len(appended) // 2
-        self._commit(stored=[first, self._write(self._scan(appended[:half])), *appended[half:]])
-
-    def _write(self, rows: DataFrame, *more: str, buckets: int = 0) -> str:
+    def _write(self, rows: DataFrame, *more: str) -> str:
         """Write rows, matched to the columns by name, to a new folder that nobody reads yet."""
         unknown = [name for name in rows.columns if name not in self.spec.columns]
         if unknown:
@@ -258,8 +249,9 @@ class Table:
         folder = f"rows-{self.version + 1:010d}-{uuid4().hex}"
         self._own_folders.append(folder)
         rows = rows.selectExpr(*typed, *more)
-        if buckets:
-            self._namespace.write_bucketed(self.spec, self._path(folder), buckets, rows)
+        if self.spec.partitioning:
+            parted = rows.selectExpr("*", f"{self.spec.partitioning} AS part")
+            parted.hint("rebalance", "part").write.parquet(self._path(folder), partitionBy="part")
         else:
             rows.write.parquet(self._path(folder))
         return folder
@@ -278,25 +270,32 @@ class Table:
         self._version = version
         self.register()
 
-    def _scan_stored(self) -> DataFrame:
-        if not self._version.buckets:
-            return self._scan(self._version.stored)
-        first, *appended = self._version.stored
-        rows = self._namespace.read_bucketed(self.spec, self._path(first), self._version.buckets)
-        return rows.union(self._scan(appended)) if appended else rows
+    def _read(self, below: str) -> DataFrame:
+        stored = self._scan(self._version.stored, below)
+        if not self._version.upserted:
+            return stored
+        upserted = self._scan(self._version.upserted, below, "_version bigint")
+        return self._spark.sql(self._merging_query(), stored=stored, upserted=upserted)
+
+    def _scan(self, folders: Sequence[str], below: str = "", *more_columns: str) -> DataFrame:
+        reader = self._spark.read.schema(", ".join([self.spec.schema, *more_columns]))
+        return reader.parquet(*self._matching(folders, below), recursiveFileLookup=True)
 
-    def _scan(self, folders: Sequence[str], *more_columns: str) -> DataFrame:
-        schema = ", ".join([self.spec.schema, *more_columns])
-        if not folders:
-            return self._spark.createDataFrame([], schema).limit(0)
-        return self._spark.read.schema(schema).parquet(*map(self._path, folders))
+    def _matching(self, folders: Sequence[str], below: str) -> list[str]:
+        """A pattern for something below these folders, or none if nothing matches it."""
+        pattern = _any_of(folders) + below
+        is_there = folders and self._folder.last_name(self._inside(pattern))
+        return [self._path(pattern)] if is_there else []
 
     def _merging_query(self) -> str:
         names = {"columns": ", ".join(self.spec.columns), "key": ", ".join(self.spec.key)}
         return _WITH_UPSERTS % names
 
     def _source(self, folders: Sequence[str]) -> str:
-        return parquet_source(self._path("{" + ",".join(folders) + "}"))
+        for files in self._matching(folders, "/part=*/*.parquet" if self.spec.partitioning else ""):
+            return parquet_source(files)
+        nulls = [f"CAST(NULL AS {self.spec.data_type(name)}) {name}" for name in self.spec.columns]
+        return f"(SELECT {', '.join(nulls)}, 0L AS _version WHERE false)"
 
     def _inside(self, name: str) -> str:
         return f"{self.spec.name}/{name}"
@@ -305,6 +304,15 @@ class Table:
         return self._folder.path(self._inside(name))
 
 
-def _latest_version(folder: Folder, table: str) -> dict[str, Any] | None:
+def _any_of(names: Sequence[str]) -> str:
+    return "{" + ",".join(names) + "}"
+
+
+def _latest_version(folder: Folder, table: str) -> tuple[TableSpec, _Version] | None:
     name = folder.last_name(f"{table}/_versions/*.json")
-    return json.loads(folder.read_text(f"{table}/_versions/{name}")) if name else None
+    if name is None:
+        return None
+    saved = json.loads(folder.read_text(f"{table}/_versions/{name}"))
+    # Warehouses from the time when tables could be bucketed read just as well without.
+    saved["version"].pop("buckets", None)
+    return TableSpec(**saved["spec"]), _Version(**saved["version"])

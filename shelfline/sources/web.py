@@ -47,7 +47,8 @@ class Fetcher:
     the load on it doesn't grow with the cluster.
 
     By default only web addresses are followed. Add `file`, `hdfs` or `s3` to `schemes` to read a
-    saved copy of a site, where a missing file counts as status 404.
+    saved copy of a site, where a missing file counts as status 404. A query string is part of the
+    file's name, and an address that ends in a slash stands for `index.html`.
     """
 
     schemes: tuple[str, ...] = ("http", "https")
@@ -83,7 +84,9 @@ class Fetcher:
             with urlopen(request, timeout=self.timeout_seconds) as reply:
                 return reply.status, _decode(reply.read(), reply.headers.get_content_charset())
         files, root = FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}/")
-        with files.open_input_stream(root.rstrip("/") + unquote(parts.path), None) as document:
+        name = unquote(parts.path) + ("index.html" if parts.path.endswith("/") else "")
+        name += f"?{parts.query}" if parts.query else ""
+        with files.open_input_stream(root.rstrip("/") + name, None) as document:
             return 200, _decode(document.read(), None)
 
 
@@ -112,9 +115,15 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
 
 
 def read_saved_pages(spark: SparkSession, folder: str, pattern: str = "*.html") -> DataFrame:
-    """The UTF-8 files below a folder as a page table (`url`, `html`). Spark skips empty files."""
-    files = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, wholetext=True)
-    return files.load(folder, "text").selectExpr("_metadata.file_path AS url", "value AS html")
+    """The UTF-8 files below a folder as a page table (`url`, `html`), empty ones included."""
+    reader = spark.read.options(pathGlobFilter=pattern, recursiveFileLookup=True, wholetext=True)
+    files = reader.load(folder, "text")
+    pages = files.selectExpr("_metadata.file_path AS url", "value AS html")
+    # Spark lists empty files, but scans none. Its two ways to write a path differ in the slashes.
+    listed = spark.createDataFrame(pa.table({"url": pa.array(files.inputFiles(), pa.string())}))
+    listed = listed.select(F.regexp_replace("url", r"\A(\w+):///", "$1:/").alias("url"))
+    scanned = reader.load(folder, "binaryFile").selectExpr("_metadata.file_path AS url")
+    return pages.union(listed.join(scanned, "url", "left_anti").withColumn("html", F.lit("")))
 
 
 def _classify(error: Exception) -> tuple[int | None, bool]:

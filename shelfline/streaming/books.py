@@ -3,6 +3,10 @@
 A load may arrive after a newer one. So each stream keeps a ledger that says, for every book it has
 touched, which load set each field and whether the stream itself inserted the book. It knows
 only its own loads, so let no other job write the same products while it is in use.
+
+A stream creates books as an incremental table, partitioned like the ledger, so that a micro-batch
+reads only the partitions of its products and writes only their rows. If a batch job has created
+books before, it stays a plain table, which every micro-batch then writes anew.
 """
 
 from __future__ import annotations
@@ -16,6 +20,7 @@ from shelfline.operators import batches
 from shelfline.operators.constraints import conform
 from shelfline.operators.extract import with_record
 from shelfline.operators.fetches import good_fetches
+from shelfline.operators.joins import only_ids
 from shelfline.plans.loads import BATCH_VERDICTS, set_up_books
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS, FIELDS, PRODUCT_PAGES, TableSpec
 from shelfline.streaming.runner import MicroBatch, Streams
@@ -31,7 +36,7 @@ UNUSABLE_PAGES = TableSpec(
         "html": "string",
     },
     key=("fetch_id",),
-)
+).incremental()
 
 
 def pages_to_books(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQuery:
@@ -59,9 +64,9 @@ def pages_to_books(streams: Streams, layout: Layout = BOOKSHOP) -> StreamingQuer
             f"{batches.ALL_FIELD_BITS} AS carried_bits",
             *FIELDS,
         )
-        _upsert_in_load_order(load_rows, batch)
+        _upsert_in_load_order(load_rows, batch, streams.by_product)
 
-    set_up_books(streams.warehouse, streams.archive)
+    set_up_books(streams.warehouse, streams.archive, BOOKS.incremental(streams.by_product))
     return streams.start("pages_to_books", pages, write)
 
 
@@ -73,23 +78,21 @@ def batches_to_books(streams: Streams) -> StreamingQuery:
 
     def write(announced: DataFrame, batch: MicroBatch) -> None:
         announced = batch.scratch.materialize(announced)
-        # The range of ids reaches the scan, which skips the files of batches outside it.
-        lowest, highest = announced.selectExpr("min(batch_id)", "max(batch_id)").first()
-        rows = streams.archive.read(BATCH_ROWS).where(F.col("batch_id").between(lowest, highest))
+        rows = only_ids(streams.archive.read(BATCH_ROWS), announced, "batch_id")
         verdicts = batch.append(STREAMED_VERDICTS, batches.check_batches(announced, rows))
-        _upsert_in_load_order(batches.accepted_rows(verdicts, rows), batch)
+        _upsert_in_load_order(batches.accepted_rows(verdicts, rows), batch, streams.by_product)
 
-    set_up_books(streams.warehouse, streams.archive)
+    set_up_books(streams.warehouse, streams.archive, BOOKS.incremental(streams.by_product))
     return streams.start("batches_to_books", streams.source(BATCHES), write)
 
 
-def _upsert_in_load_order(load_rows: DataFrame, batch: MicroBatch) -> None:
+def _upsert_in_load_order(load_rows: DataFrame, batch: MicroBatch, partitioning: str) -> None:
     ledger_columns = {**batches.CHANGE_TYPES, "was_inserted": "boolean"}
-    ledger = batch.warehouse.table(TableSpec(f"{batch.stream}_ledger", ledger_columns, BOOKS.key))
-    books = batch.warehouse.table(BOOKS)
+    ledger_spec = TableSpec(f"{batch.stream}_ledger", ledger_columns, BOOKS.key)
+    ledger, books = map(batch.warehouse.table, (ledger_spec.incremental(partitioning), BOOKS))
 
     arrived = batch.scratch.materialize(batches.net_changes(batches.as_changes(load_rows)))
-    earlier, stored = ledger.read_keys(arrived), books.read_keys(arrived)
+    earlier, stored = (batch.recall_keys(table, arrived) for table in (ledger, books))
     changes = (
         batches.net_changes(arrived.unionByName(earlier.drop("was_inserted")))
         .join(earlier.select("upc", "was_inserted"), "upc", "left")

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.fields import BOOKSHOP, Layout
-from shelfline.functions.sql import time_literal
 from shelfline.operators.extract import with_record
 from shelfline.operators.fetches import IS_GOOD, first_copies, good_fetches
 from shelfline.operators.joins import lookup
@@ -39,7 +38,7 @@ FETCH_ERRORS = TableSpec(
         "failure_share": "double",
     },
     key=("site", "window_start"),
-)
+).incremental()
 LINK_MATCHES = TableSpec(
     "link_matches",
     {
@@ -51,10 +50,12 @@ LINK_MATCHES = TableSpec(
         "due_at": "timestamp_ntz",
     },
     key=("listing_fetch_id", "pos"),
-)
+).incremental()
 _TARGET = ("run_id", "url")
 _URL_EVENTS = TableSpec(
-    "url_events", _FETCH_TYPES | {"is_page": "boolean", "pos": "int", "micro_batch": "bigint"}
+    "url_events",
+    _FETCH_TYPES | {"is_page": "boolean", "pos": "int", "micro_batch": "bigint"},
+    partitioning="unix_date(date(fetched_at))",
 )
 
 
@@ -120,16 +121,14 @@ def match_links(
             "coalesce(url, base_url || href) AS url",
             "pos IS NULL AS is_page",
         )
-        events = batch.scratch.materialize(events.where("url IS NOT NULL").distinct())
-        # Only the log's files from around the new events' times have to be read.
-        first, last = events.selectExpr("min(fetched_at)", "max(fetched_at)").first()
-        if first is not None:
-            span = f"{time_literal(first)} - {patience} AND {time_literal(last)} + {patience}"
-            new, earlier = batch.log(_URL_EVENTS, events)
-            nearby = earlier.where(f"fetched_at BETWEEN {span}")
-            related = lookup(nearby, new.select(*_TARGET).distinct(), _TARGET, "left_semi")
-            matches = _changed_matches(new.unionByName(related), patience, batch.scratch)
-            batch.upsert(batch.warehouse.table(LINK_MATCHES), matches)
+        new, recall = batch.log(_URL_EVENTS, events.where("url IS NOT NULL").distinct())
+        # Only the days of the log that lie within reach of a new event are opened.
+        days = f"sequence(date(fetched_at - {patience}), date(fetched_at + {patience}))"
+        nearby = recall(new.selectExpr(f"explode({days}) AS fetched_at"))
+        related = lookup(nearby, new.select(*_TARGET).distinct(), _TARGET, "left_semi")
+        history = batch.scratch.materialize(new.unionByName(related))
+        matches = _changed_matches(history, patience, batch.scratch)
+        batch.upsert(batch.warehouse.table(LINK_MATCHES), matches)
 
     return streams.start("match_links", links.unionByName(pages, allowMissingColumns=True), write)
 

@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shelfline.functions.sql import hash_part
 from shelfline.schema import TableSpec
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
@@ -39,17 +40,26 @@ class MicroBatch:
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self._write_once(self.warehouse.table(spec), Table.append, rows)
 
-    def log(self, spec: TableSpec, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """Append rows to a table with a column `micro_batch`; return them and its earlier rows.
+    def log(
+        self, spec: TableSpec, rows: DataFrame
+    ) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+        """Append rows to a table with a column `micro_batch`, and return them.
 
-        In place of that column, both results have `is_new`.
+        With them comes a function that recalls the earlier rows of just those partitions into which
+        some given rows would fall. In place of `micro_batch`, both have the column `is_new`.
         """
-        table = self.warehouse.table(spec)
-        earlier = table.read().where(f"micro_batch < {self.number}")
-        numbered = rows.selectExpr("*", f"{self.number} AS micro_batch")
-        new = self._write_once(table, Table.append, numbered)
+        before = self.warehouse.table(spec)
         marked = ["* EXCEPT (micro_batch)", f"micro_batch = {self.number} AS is_new"]
-        return new.selectExpr(*marked), earlier.selectExpr(*marked)
+
+        def recall(near: DataFrame) -> DataFrame:
+            return before.read_parts(near).where(f"micro_batch < {self.number}").selectExpr(*marked)
+
+        new = self.append(spec, rows.selectExpr("*", f"{self.number} AS micro_batch"))
+        return new.selectExpr(*marked), recall
+
+    def recall_keys(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The stored rows with the keys of `rows`, looked up once however often they are used."""
+        return table.read() if table.is_blank else self.scratch.materialize(table.read_keys(rows))
 
     def replace(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         return self._write_once(self.warehouse.table(spec), Table.replace, rows)
@@ -75,12 +85,24 @@ class Streams:
 
     With an `interval` such as "1 minute" a stream keeps running. Without, it works off the files
     that have arrived since it last ran, and stops.
+
+    Two numbers are fixed by a stream's first start, so choose them for the data to come.
+    `key_partitions` is how many parts the tables of products have; a micro-batch opens only those
+    of its own products. `state_partitions` is how many stores hold Spark's state, by default the
+    session's number of shuffle partitions.
     """
 
     archive: Archive
     warehouse: Warehouse
     interval: str | None = None
     files_per_trigger: int = 1000
+    key_partitions: int = 256
+    state_partitions: int | None = None
+
+    @property
+    def by_product(self) -> str:
+        """The partitioning of the tables in which products are looked up."""
+        return hash_part("upc", self.key_partitions)
 
     def source(self, spec: TableSpec) -> DataFrame:
         return self.archive.stream(spec, self.files_per_trigger)
@@ -102,20 +124,24 @@ class Streams:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)
-        with _state_settings(rows.sparkSession):
+        with _state_settings(rows.sparkSession, self.state_partitions):
             return writer.start(checkpointLocation=self.warehouse.folder.path(f"_streams/{name}"))
 
 
 @contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
+def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
     """Apply the state settings that the user hasn't made; a stream copies them as it starts."""
-    one_store_per_core = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    wanted = _STATE_SETTINGS | one_store_per_core
-    unset = [name for name in wanted if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, wanted[name])
+    wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
+    if partitions:
+        wanted["spark.sql.shuffle.partitions"] = str(partitions)
+    before = {name: spark.conf.get(name, None) for name in wanted}
+    for name, value in wanted.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        for name in unset:
-            spark.conf.unset(name)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

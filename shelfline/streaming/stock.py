@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from shelfline.analytics.catalog import price_and_stock_report
 from shelfline.analytics.readings import READING_ORDER, READING_POSITION, readings_of
 from shelfline.functions.sql import fit_float
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import attach_summary, lookup
 from shelfline.operators.timeline import Timeline, previous
 from shelfline.schema import BATCH_ROWS, LOW_STOCK, RESULTS, TableSpec
 from shelfline.sources.scratch import Scratch
@@ -31,6 +32,17 @@ LOW_STOCK_ALERTS = TableSpec(
     "low_stock_alerts",
     _READING_TYPES | {"previous_stock": "bigint", "is_withdrawn": "boolean"},
     key=("row_id",),
+).incremental()
+_REPORT_PARTS = TableSpec(
+    "report_parts",
+    {
+        "key_part": "bigint",
+        "rate": "int",
+        "price_sum": "double",
+        "n_priced": "bigint",
+        "n_low": "bigint",
+        "last_low": "timestamp_ntz",
+    },
 )
 _LAST_READINGS = TableSpec("last_stock_readings", _READING_TYPES, key=("upc",))
 _STOCK_READINGS = TableSpec("stock_readings", _READING_TYPES | {"micro_batch": "bigint"})
@@ -40,8 +52,9 @@ def keep_report_current(streams: Streams, threshold: int = LOW_STOCK) -> Streami
     """Refresh the table `results` from each product's last usable rating, price and stock.
 
     The stream holds one row of state per product and writes only those that change, to
-    `scraped_products`. The report is read off that table, because a product that leaves a rating
-    or is refilled must also leave that mean or that maximum.
+    `scraped_products`. A product that leaves a rating or is refilled must also leave that mean or
+    that maximum. So figures are kept per partition of that table and rating, and worked out again
+    for the partitions that a micro-batch touches.
     """
     rows = streams.source(BATCH_ROWS).where("upc IS NOT NULL")
     usable = rows.selectExpr(
@@ -58,9 +71,20 @@ def keep_report_current(streams: Streams, threshold: int = LOW_STOCK) -> Streami
     products = usable.groupBy("upc").agg(*last_values, F.expr("min(scraped_at) AS created"))
 
     def write(changed: DataFrame, batch: MicroBatch) -> None:
-        table = batch.warehouse.table(SCRAPED_PRODUCTS)
-        batch.upsert(table, changed)
-        batch.replace(RESULTS, price_and_stock_report(table.read(), threshold))
+        table = batch.warehouse.table(SCRAPED_PRODUCTS.incremental(streams.by_product))
+        touched = table.read_parts(batch.upsert(table, changed))
+        fresh = touched.groupBy(F.expr(f"{table.spec.partitioning} AS key_part"), "rate").agg(
+            F.expr("sum(price) AS price_sum"),
+            F.expr("count(price) AS n_priced"),
+            F.expr(f"count_if(stock <= {threshold:d}) AS n_low"),
+            F.expr(f"max(created) FILTER (WHERE stock <= {threshold:d}) AS last_low"),
+        )
+        fresh = batch.scratch.materialize(fresh)
+        others = batch.warehouse.table(_REPORT_PARTS).read().join(fresh, "key_part", "left_anti")
+        parts = batch.replace(_REPORT_PARTS, others.unionByName(fresh))
+        means = parts.groupBy("rate").agg(F.expr("try_divide(sum(price_sum), sum(n_priced))"))
+        low = parts.selectExpr("sum(n_low) AS qnt_books", "max(last_low) AS stock_date")
+        batch.replace(RESULTS, attach_summary(means.toDF("rate", "avg_price"), low))
 
     return streams.start("keep_report_current", products, write)
 
@@ -74,15 +98,15 @@ def raise_low_stock_alerts(streams: Streams, threshold: int = LOW_STOCK) -> Stre
     """
 
     def write(arrived: DataFrame, batch: MicroBatch) -> None:
-        new, earlier = batch.log(_STOCK_READINGS, arrived)
-        last_readings = batch.warehouse.table(_LAST_READINGS)
+        new, recall = batch.log(replace(_STOCK_READINGS, partitioning=streams.by_product), arrived)
+        last_readings = batch.warehouse.table(_LAST_READINGS.incremental(streams.by_product))
         recent = history = new
         if not last_readings.is_blank:
-            known = batch.scratch.materialize(last_readings.read_keys(new))
+            known = batch.recall_keys(last_readings, new)
             recent = history = new.unionByName(known.selectExpr("*", "false AS is_new"))
             late = batch.scratch.materialize(_products_with_late_readings(recent))
             if not late.isEmpty():
-                recalled = lookup(earlier, late, ["upc"], "left_semi")
+                recalled = lookup(recall(late), late, ["upc"], "left_semi")
                 history = batch.scratch.materialize(recent.unionByName(recalled).distinct())
         changed = _changed_alerts(history, threshold, batch.scratch)
         batch.upsert(batch.warehouse.table(LOW_STOCK_ALERTS), changed)

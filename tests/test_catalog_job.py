@@ -3,11 +3,22 @@
 from __future__ import annotations
 
 from shelfline import cli
-from shelfline.plans.catalog_job import RUN_VERDICTS, STAGED_RECORDS, Stage, run_catalog_job
-from shelfline.schema import BOOKS, RESULTS
+from shelfline.plans.catalog_job import (
+    RUN_VERDICTS,
+    STAGED_RECORDS,
+    Stage,
+    crawl_and_report,
+    run_catalog_job,
+    run_outcomes,
+)
+from shelfline.plans.extraction import CRAWLED_RECORDS
+from shelfline.plans.live_crawl import crawl_sites
+from shelfline.schema import BOOKS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES, RESULTS
+from shelfline.sources.archive import Archive
+from shelfline.sources.web import Fetcher
 from tests import shop
 from tests.awkward import write_archive
-from tests.support import assert_rows, at
+from tests.support import assert_rows, at, frame, tuples
 
 
 def archived_run(run_id: int, *codes: str, supply: str = "In stock (1 available)") -> dict:
@@ -56,6 +67,36 @@ def test_a_stopped_job_resumes_and_a_finished_one_starts_anew(spark, warehouse,
     assert_rows(warehouse.table(RESULTS).read(), [(3, 12.5, 2, at(1))])
 
 
+def test_a_changed_site_is_crawled_again_into_the_same_archive(spark, warehouse, tmp_path):
+    site, fetcher = tmp_path / "site", Fetcher(schemes=("file",))
+    base_url = shop.write_site(site, {1: ["p1", "p2"]})
+    archive = Archive(spark, str(tmp_path / "archive"))
+    first_books = frame(spark, BOOKS, [shop.book("p1", price=1.0)])
+
+    def runs(*ids: int):
+        return frame(spark, CRAWL_RUNS, [shop.run(n, day=n, base_url=base_url) for n in ids])
+
+    def trigger(*ids: int):
+        options = {"fetcher": fetcher, "refresh_report": True}
+        return crawl_and_report(runs(*ids), archive, warehouse, first_books, **options)
+
+    assert_rows(trigger(1), [(3, 12.5, 0, None)])
+    first_pages = tuples(archive.read(PRODUCT_PAGES))
+
+    (site / "p2").write_text(shop.product_page("p2", price="£2.50", supply="stock (1 available)"))
+    crawl_sites(runs(2), archive, fetcher, listings_only=True)
+    run_catalog_job(spark, archive.location, warehouse.location)
+    assert_rows(run_outcomes(warehouse).select("run_id", "outcome"), [(1, "accepted")])
+
+    for parsed in ([(2,), (2,)], []):
+        assert_rows(trigger(1, 2), [(3, 7.5, 1, at(1))])
+        assert_rows(warehouse.table(CRAWLED_RECORDS).read().select("run_id"), parsed)
+        assert_rows(archive.read(PRODUCT_PAGES).where("run_id = 1"), first_pages)
+        assert archive.read(CRAWL_RUNS).count() == run_outcomes(warehouse).count() == 2
+        for pages in map(archive.read, (LISTING_PAGES, PRODUCT_PAGES)):
+            assert_rows(pages.selectExpr("count(*)", "count(DISTINCT fetch_id)"), [(4, 4)])
+
+
 def test_the_command_line_goes_from_a_site_to_an_answer(warehouse, tmp_path, capsys):
     base_url = shop.write_site(tmp_path / "site", {1: ["p1", "p2"], 2: ["p3"]})
     write_archive(tmp_path, {"crawl_runs": [shop.run(1, base_url=base_url)]})
@@ -67,6 +108,8 @@ def test_the_command_line_goes_from_a_site_to_an_answer(warehouse, tmp_path, cap
     assert "not_found" in capsys.readouterr().out
     cli.main(["etl", *archive, *stored])
     assert "12.5" in capsys.readouterr().out
+    cli.main(["run", "--runs", runs, "--schemes", "file", *archive, *stored])
+    assert "12.5" in capsys.readouterr().out
 
     scraped = {"batches": [shop.batch(1)], "batch_rows": [shop.scraped(1, 1, "p4", stock=0)]}
     write_archive(tmp_path / "archive", scraped)

@@ -15,7 +15,7 @@ from shelfline.schema import CRAWL_RUNS
 from shelfline.sources import web
 from shelfline.sources.archive import Archive
 from shelfline.sources.web import Fetcher, fetch_urls
-from tests.shop import run, write_site
+from tests.shop import product_page, run, write_site
 from tests.support import assert_rows, frame, table
 
 FROM_FILES = Fetcher(schemes=("file",), backoff_seconds=0)
@@ -114,6 +114,22 @@ def test_saved_pages_are_read_whole(spark, tmp_path):
     assert_rows(pages.selectExpr("endswith(url, '/shelf/a.html')", "html"), [(True, "£1\r\n\n")])
 
 
+def test_an_empty_saved_page_gives_a_row(spark, tmp_path):
+    for name, text in {"é 1%.html": "text", "empty.html": ""}.items():
+        (tmp_path / name).write_text(text)
+    assert_rows(web.read_saved_pages(spark, str(tmp_path)).select("html"), [("",), ("text",)])
+
+
+def test_query_strings_and_final_slashes_tell_saved_pages_apart(spark, tmp_path):
+    base_url = write_site(tmp_path / "site", {1: ["p?id=1", "p?id=2", "shelf/"]})
+    (tmp_path / "site" / "shelf").mkdir()
+    (tmp_path / "site" / "shelf" / "index.html").write_text("index")
+    runs = frame(spark, CRAWL_RUNS, [run(1, base_url=base_url)])
+    crawl = crawl_sites(runs, Archive(spark, str(tmp_path / "archive")), FROM_FILES)
+    pages = [product_page("p?id=1"), product_page("p?id=2"), "index"]
+    assert_rows(crawl.product_fetches.select("html"), zip(pages))
+
+
 def test_a_site_is_fetched_by_a_bounded_number_of_tasks(spark):
     urls = spark.range(200).selectExpr("'https://shop.example/' || id AS url")
     # No scheme is allowed, so no request is sent.

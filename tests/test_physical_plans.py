@@ -8,14 +8,15 @@ import pytest
 from pyspark.sql import DataFrame
 
 from shelfline.analytics import catalog
+from shelfline.functions.sql import hash_part
 from shelfline.operators.extract import product_records, with_record
-from shelfline.operators.joins import lookup
+from shelfline.operators.joins import lookup, only_ids
 from shelfline.operators.listings import listed_links
 from shelfline.plans.loads import load_batch
 from shelfline.schema import BOOKS, CRAWL_RUNS, LISTING_PAGES, PRODUCT_PAGES
 from shelfline.sources.archive import Archive
 from tests.shop import fetch
-from tests.support import add_file, assert_rows, assert_same, at
+from tests.support import add_file, assert_rows, assert_same, at, table
 
 
 @pytest.fixture
@@ -82,24 +83,26 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_it(spark, configur
     assert "skew=true" in final_plan(joined.groupBy("key").max())
 
 
-def test_a_large_table_is_bucketed_and_then_never_shuffled_to_find_keys(
-    spark, warehouse, configure, monkeypatch
-):
-    monkeypatch.setattr("shelfline.sources.warehouse.BUCKET_BYTES", 10_000)
-    configure({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 32})
-
+def test_keys_are_looked_up_in_their_own_partitions_only(spark, warehouse):
     def stocked(n_books: int, copies: int) -> DataFrame:
         return spark.range(n_books).selectExpr("left(md5(string(id)), 25) upc", f"{copies} stock")
 
-    warehouse.table(BOOKS).replace(stocked(5000, 7))
-    load_batch(warehouse, stocked(2, 1), at())
-    books = warehouse.table(BOOKS)
+    books = warehouse.table(BOOKS.incremental(hash_part("upc", 32)))
+    books.replace(stocked(5000, 7))
+    books.upsert(stocked(2, 1))
     found = books.read_keys(stocked(3, 0)).select("stock")
-    scan_of_table = final_plan(found).split("Union")[1].split("FileScan")[0]
-    assert "Join" in scan_of_table and "Exchange" not in scan_of_table
+    assert len(found.inputFiles()) <= 3 + 2 and len(books.read().inputFiles()) > 32
     assert_rows(found, [(1,), (1,), (7,)])
 
     load_batch(warehouse, stocked(6000, 0).where("upc < '8'"), at())
     stored = spark.table(books.name)
     assert stored.where("upc < '8' AND stock != 0").isEmpty()
     assert_same(warehouse.table(BOOKS).read_keys(stocked(6000, 0)), stored)
+
+
+def test_a_stray_id_does_not_widen_the_scan_to_the_ids_between(spark, tmp_path):
+    spark.range(0, 10_000, numPartitions=20).write.parquet(str(tmp_path / "rows"))
+    wanted = table(spark, "id bigint", [(3,), (9990,), (9992,)])
+    found = only_ids(spark.read.parquet(str(tmp_path / "rows")), wanted, "id")
+    assert "PushedFilters: [Or(And(" in final_plan(found)
+    assert_same(found, wanted)

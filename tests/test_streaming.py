@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from random import Random
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -15,8 +16,8 @@ from shelfline.sources.warehouse import Table
 from shelfline.streaming import books, pages, stock
 from shelfline.streaming.runner import Streams
 from tests.awkward import awkward_tables, write_archive
-from tests.shop import scraped
-from tests.support import add_file, assert_rows, assert_same, run_duckdb
+from tests.shop import BASE_URL, batch, book, card, fetch, product_page, run, scraped
+from tests.support import add_file, assert_rows, assert_same, at, run_duckdb
 
 
 @pytest.fixture
@@ -27,12 +28,12 @@ def stream_roughly(spark, warehouse, tmp_path, monkeypatch):
     function that gives what a plain SQL statement makes of the whole archive.
     """
 
-    def run(start, streamed: list[str], fail_after: str):
+    def feed(start, streamed: list[str], fail_after: str):
         tables, random = awkward_tables(), Random(0)
         arriving = {name: random.sample(tables[name], len(tables[name])) for name in streamed}
         folder = tmp_path / "archive"
         write_archive(folder, {name: tables[name] for name in tables if name not in streamed})
-        streams = Streams(Archive(spark, str(folder)), warehouse)
+        streams = Streams(Archive(spark, str(folder)), warehouse, key_partitions=4)
         register = Table.register
 
         def register_or_fail(table: Table) -> None:
@@ -51,7 +52,7 @@ def stream_roughly(spark, warehouse, tmp_path, monkeypatch):
                 start(streams).awaitTermination()
         return lambda statement: run_duckdb(statement, folder)
 
-    return run
+    return feed
 
 
 def test_each_fetch_becomes_one_record_or_one_reject(stream_roughly, warehouse):
@@ -83,11 +84,10 @@ def test_the_newest_usable_page_wins(stream_roughly, warehouse):
     assert_same(set_aside, expected(plain_sql("fetched_records", "fetch_id") + unusable))
 
 
-def test_a_late_batch_never_overwrites_a_later_one(stream_roughly, warehouse, monkeypatch):
-    monkeypatch.setattr("shelfline.sources.warehouse.MAX_SMALL_WRITES", 2)
+def test_a_late_batch_never_overwrites_a_later_one(stream_roughly, warehouse):
     expected = stream_roughly(books.batches_to_books, ["batches"], "books")
     stored = warehouse.table(BOOKS)
-    assert stored.pending_upserts == 1
+    assert stored.pending_upserts == 3
     assert_same(warehouse.spark.table(stored.name), expected(plain_sql("load_batches")))
     verdicts = warehouse.table(books.STREAMED_VERDICTS).read()
     verdicts = verdicts.select("batch_id", "n_rows", "verdict")
@@ -113,6 +113,55 @@ def test_late_readings_add_change_and_withdraw_alerts(
     assert not alerts.where("is_withdrawn").isEmpty()
 
 
+def daily_arrivals(days: dict[int, int]) -> dict[str, list]:
+    """For each id, a listing, a page and a batch about the product of a day, dated that day."""
+    listings, products, batches, rows = [], [], [], []
+    for n, day in days.items():
+        listings.append(fetch(n, card(f"p{day}"), fetched_at=at(day, minutes=30 - n // 1000)))
+        about = {"url": f"{BASE_URL}p{day}", "fetched_at": at(day, minutes=50 - n // 1000)}
+        products.append(fetch(n, product_page(f"p{day}"), **about))
+        batches.append(batch(n, day - n // 1000))
+        rows.append(scraped(n, n, f"p{day}", scraped_at=about["fetched_at"], stock=n % 5))
+    fetches = {"listing_pages": listings, "product_pages": products}
+    return fetches | {"batches": batches, "batch_rows": rows}
+
+
+@pytest.mark.parametrize(
+    "start",
+    [
+        books.pages_to_books,
+        books.batches_to_books,
+        pages.match_links,
+        stock.keep_report_current,
+        stock.raise_low_stock_alerts,
+    ],
+)
+def test_a_small_micro_batch_with_a_late_row_opens_little_of_what_is_stored(
+    spark, warehouse, tmp_path, monkeypatch, start
+):
+    folder, n_stored = tmp_path / "archive", 100
+    fixed = {"crawl_runs": [run(1)], "books": [book(f"p{day}") for day in range(n_stored)]}
+    write_archive(folder, daily_arrivals({day: day for day in range(n_stored)}) | fixed)
+    streams = Streams(Archive(spark, str(folder)), warehouse, key_partitions=32, state_partitions=2)
+    start(streams).awaitTermination()
+
+    write_archive(folder, daily_arrivals({n_stored: n_stored, 1000: 3}))
+    scan, rows_opened = Table._scan, []
+
+    def counted_scan(table: Table, *what):
+        rows = scan(table, *what)
+        if table.spec.name != "report_parts":
+            files = (name.removeprefix("file://") for name in rows.inputFiles())
+            rows_opened.append(sum(pq.read_metadata(file).num_rows for file in files))
+        return rows
+
+    monkeypatch.setattr(Table, "_scan", counted_scan)
+    query = start(streams)
+    query.awaitTermination()
+    assert 0 < max(rows_opened) <= n_stored / 7
+    assert all(state.numShufflePartitions == 2 for state in query.lastProgress.stateOperators)
+
+
 def test_a_running_stream_alerts_once_until_a_refill(spark, warehouse, tmp_path):
     def arrive(row_id: int, copies: int) -> None:
         add_file(tmp_path / "archive", BATCH_ROWS, [scraped(row_id, 1, "a", stock=copies)])

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from pathlib import Path
 
 import pytest
-from pyspark.errors import ParseException, SparkRuntimeException
+from pyspark.errors import AnalysisException, ParseException, SparkRuntimeException
 
+from shelfline import cli
 from shelfline.plans import loads, reporting
 from shelfline.schema import BATCH_ROWS, BATCHES, BOOKS, STAGED_BOOKS, TableSpec
 from shelfline.sources.catalog import NamespaceTaken
@@ -37,8 +39,17 @@ def assert_stock(warehouse: Warehouse, spec: TableSpec, **copies: int | None) ->
         assert_rows(rows.select("upc", "stock"), copies.items())
 
 
-def test_every_kind_of_write_shows_under_the_tables_name(warehouse, stock):
-    stored = warehouse.table(STOCK).create()
+@pytest.mark.parametrize(
+    ("spec", "n_superseded"),
+    [
+        (STOCK, 7),
+        (replace(STOCK, partitioning="ascii(upc)"), 7),
+        (STOCK.incremental(), 5),
+        (STOCK.incremental("ascii(upc)"), 5),
+    ],
+)
+def test_every_kind_of_write_shows_under_the_tables_name(warehouse, stock, spec, n_superseded):
+    stored = warehouse.table(spec).create()
     assert_stock(warehouse, STOCK)
     stored.append(stock(a=1))
     stored.append(stock(b=2))
@@ -51,17 +62,19 @@ def test_every_kind_of_write_shows_under_the_tables_name(warehouse, stock):
     assert_stock(warehouse, STOCK, a=1, b=None, c=4)
     stored.replace(stored.read().where("stock > 1"))
     assert_stock(warehouse, STOCK, c=4)
-    assert len(stored.superseded()) == 5
+    assert len(stored.superseded()) == n_superseded
 
 
-def test_appends_do_not_pile_up(warehouse, stock, monkeypatch):
-    monkeypatch.setattr("shelfline.sources.warehouse.MAX_SMALL_WRITES", 4)
+def test_appends_are_merged_only_on_request(warehouse, stock):
     stored = warehouse.table(STOCK)
     copies = {f"c{n}": n for n in range(8)}
     for upc, n in copies.items():
         assert_rows(stored.append(stock(**{upc: n})), [(upc, n)])
     assert_stock(warehouse, STOCK, **copies)
-    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 5
+    assert len({Path(file).parent for file in stored.read().inputFiles()}) == 8
+    cli.main(["compact", "--warehouse", warehouse.location])
+    assert_stock(warehouse, STOCK, **copies)
+    assert len({Path(file).parent for file in warehouse.table(STOCK).read().inputFiles()}) == 1
 
 
 def test_a_failed_write_changes_nothing_and_a_reader_keeps_its_version(warehouse, stock):
@@ -168,13 +181,27 @@ def test_a_resumed_load_sets_only_the_staged_columns_and_only_once(stocked, stoc
         assert not stocked.table(STAGED_BOOKS).exists
 
 
-def test_a_small_load_writes_only_the_books_that_it_names(spark, warehouse, stock):
+def test_loads_of_any_size_only_repoint_the_table(spark, warehouse, stock, monkeypatch):
     many = spark.range(5000).selectExpr("left(md5(string(id)), 25) AS upc", "7 AS stock")
-    warehouse.table(BOOKS).replace(many.union(stock(a=7)))
-    loads.load_batch(warehouse, stock(a=1, b=2), at())
     books = warehouse.table(BOOKS)
-    assert_rows(books.last_written().select("upc", "stock"), [("a", 1), ("b", 2)])
-    assert_rows(spark.table(books.name).groupBy("stock").count(), [(1, 1), (2, 1), (7, 5000)])
+    books.replace(many)
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    for batch_of_any_size in (stock(a=1), many):
+        loads.load_batch(warehouse, batch_of_any_size, at())
+        assert spark.catalog.getTable(books.name).tableType == "EXTERNAL"
+        assert spark.table(books.name).schema["created"].metadata["CURRENT_DEFAULT"]
+        assert spark.table(books.name).count() == 5001
+    assert [text.split()[0] for text in statements if books.name in text] == ["ALTER", "ALTER"]
+
+
+@pytest.mark.parametrize("verb", ["INTO", "OVERWRITE"])
+@pytest.mark.parametrize("spec", [STOCK, STOCK.incremental()])
+def test_sql_can_not_write_past_the_key(warehouse, stock, spec, verb):
+    warehouse.table(spec).replace(stock(a=1))
+    with pytest.raises(AnalysisException):
+        reporting.run_sql(warehouse, f"INSERT {verb} analytics.stock VALUES ('a', 2), ('a', 3)")
+    assert_stock(warehouse, STOCK, a=1)
 
 
 def test_rejected_batches_are_reported_and_staging_is_dropped(spark, stocked):
