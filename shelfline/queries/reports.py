@@ -6,7 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shelfline.analytics import catalog, readings, sketches
 from shelfline.plans import reporting
-from shelfline.queries.inputs import archived_books, scraped_rows, warehouse_naming_books
+from shelfline.queries.inputs import (
+    archived_books,
+    scraped_rows,
+    warehouse_naming_books,
+    warehouse_with_books,
+)
 from shelfline.queries.tables import upsert
 from shelfline.schema import BOOKS, LOW_STOCK, STAGED_BOOKS
 from shelfline.sources.archive import Archive
@@ -34,7 +39,7 @@ def run_saved_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def store_report_once(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored report after a later load: first kept as it was, then overwritten on request."""
-    with warehouse_naming_books(spark, data_dir) as warehouse:
+    with warehouse_with_books(spark, data_dir) as warehouse:
         reporting.store_report(warehouse)
         warehouse.table(BOOKS).replace(upsert(spark, data_dir))
         kept = reporting.store_report(warehouse)

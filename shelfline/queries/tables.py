@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import closing, contextmanager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -137,7 +139,8 @@ def copy_into_database(
     spark: SparkSession, data_dir: str, database: Database | None = None
 ) -> DataFrame:
     """Copy the books into a database, by default an embedded one, and read them back."""
-    return _database_with_books(spark, data_dir, database).read(BOOKS)
+    with _database_with_books(spark, data_dir, database) as filled:
+        return materialize(filled.read(BOOKS))
 
 
 def load_into_database(
@@ -147,15 +150,18 @@ def load_into_database(
     loaded_at: datetime = LOAD_TIME,
 ) -> DataFrame:
     """Upsert the staged batch into a database's copy of the books, and read the result back."""
-    database = _database_with_books(spark, data_dir, database)
     batch = merge.with_audit_times(staged_batch(spark, data_dir), loaded_at)
-    database.upsert(BOOKS, batch, keep=AUDIT_TYPES)
-    return database.read(BOOKS)
-
-
-def _database_with_books(spark: SparkSession, data_dir: str, database: Database | None) -> Database:
-    database = database or EmbeddedDatabase(spark)
-    database.create_table(BOOKS)
-    if database.count(BOOKS) == 0:
-        database.insert(BOOKS, archived_books(spark, data_dir))
-    return database
+    with _database_with_books(spark, data_dir, database) as filled:
+        filled.upsert(BOOKS, batch, keep=AUDIT_TYPES)
+        return materialize(filled.read(BOOKS))
+
+
+@contextmanager
+def _database_with_books(
+    spark: SparkSession, data_dir: str, given: Database | None
+) -> Iterator[Database]:
+    with nullcontext(given) if given else closing(EmbeddedDatabase(spark)) as database:
+        database.create_table(BOOKS)
+        if database.count(BOOKS) == 0:
+            database.insert(BOOKS, archived_books(spark, data_dir))
+        yield database

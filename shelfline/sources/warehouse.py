@@ -279,7 +279,8 @@ class Table:
 
     def _scan(self, folders: Sequence[str], below: str = "", *more_columns: str) -> DataFrame:
         reader = self._spark.read.schema(", ".join([self.spec.schema, *more_columns]))
-        return reader.parquet(*self._matching(folders, below), recursiveFileLookup=True)
+        paths = self._matching(folders, below) if below else map(self._path, folders)
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _matching(self, folders: Sequence[str], below: str) -> list[str]:
         """A pattern for something below these folders, or none if nothing matches it."""
@@ -313,6 +314,7 @@ def _latest_version(folder: Folder, table: str) -> tuple[TableSpec, _Version] |
     if name is None:
         return None
     saved = json.loads(folder.read_text(f"{table}/_versions/{name}"))
-    # Warehouses from the time when tables could be bucketed read just as well without.
+    # Earlier releases noted a number of buckets, and let any table take upserts.
     saved["version"].pop("buckets", None)
+    saved["spec"].setdefault("is_incremental", bool(saved["version"]["upserted"]))
     return TableSpec(**saved["spec"]), _Version(**saved["version"])
