@@ -27,13 +27,13 @@ STATISTICS = (
 )
 
 # What the forest sees. All are shares, so that neither length nor a single extreme text dominates.
-_SHARES = (
-    ("n_words", "word_chars"),
-    ("n_symbols", "word_chars"),
-    ("n_capitals", "word_chars"),
-    ("n_non_letters", "word_chars"),
-    ("n_dup_lines", "n_lines"),
-    ("n_repeat_words", "n_words"),
+# Roots spread out the small shares of rare characters. Repeats are measured as if every text were a
+# few paragraphs longer, because one repeated line in a short text says little.
+_FEATURES = (
+    "n_words / (word_chars + 1)",
+    *(f"sqrt({count} / (word_chars + 1))" for count in _CHARACTER_CLASSES),
+    "n_dup_lines / (n_lines + 10)",
+    "n_repeat_words / (n_words + 200)",
 )
 _SCORE_STEPS = 1000
 
@@ -72,7 +72,7 @@ def judge_quality(
     passed = measured.where("NOT base_failed")
     grades = labels.where("quality IN (0, 1)").groupBy("doc_id")
     labelled = passed.join(grades.agg(F.expr("min(quality) = 1 AS is_good")), "doc_id")
-    shares = [F.col(part) / F.greatest(whole, F.lit(1)) for part, whole in _SHARES]
+    shares = [F.expr(feature) for feature in _FEATURES]
     point = F.array(*shares)
 
     good = labelled.where("is_good").orderBy(F.xxhash64(F.lit(seed), "doc_id"), point)
@@ -92,7 +92,7 @@ def judge_quality(
 def _scored(forest: IsolationForest, point: Column) -> Column:
     @F.arrow_udf("double")
     def anomaly(points: pa.Array) -> pa.Array:
-        return pa.array(forest.scores(points.flatten().to_numpy().reshape(-1, len(_SHARES))))
+        return pa.array(forest.scores(points.flatten().to_numpy().reshape(-1, len(_FEATURES))))
 
     return anomaly(point)
 

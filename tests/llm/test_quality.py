@@ -45,7 +45,7 @@ def test_held_out_documents_are_judged_like_their_labels(spark, data_root):
     judged = judge_quality(docs.join(labels, "doc_id", "semi"), labels.where("doc_id % 2 = 0"))
     held_out = judged.where("NOT base_failed AND doc_id % 2 = 1").join(labels, "doc_id")
     kept = dict(held_out.groupBy("quality").agg(F.expr("avg(int(kept))")).collect())
-    assert kept[1] > 0.97 and kept[0] < 0.1
+    assert kept[1] > 0.99 and kept[0] < 0.05
 
 
 def test_without_usable_labels_the_rules_decide(spark):
