@@ -15,7 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 CHUNK_BYTES = 2 << 20
-CHUNK_ROWS = 8192
+CHUNK_ROWS = 2048
 
 
 class Words(NamedTuple):
