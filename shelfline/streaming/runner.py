@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from shelfline.functions.sql import hash_part
 from shelfline.schema import TableSpec
+from shelfline.session import temporary_settings
 from shelfline.sources.archive import Archive
 from shelfline.sources.scratch import Scratch
 from shelfline.sources.warehouse import Notes, Table, Warehouse
@@ -124,24 +124,12 @@ class Streams:
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode("update").foreachBatch(each_batch).trigger(**trigger)
-        with _state_settings(rows.sparkSession, self.state_partitions):
+        spark = rows.sparkSession
+        with temporary_settings(spark, _state_settings(spark, self.state_partitions)):
             return writer.start(checkpointLocation=self.warehouse.folder.path(f"_streams/{name}"))
 
 
-@contextmanager
-def _state_settings(spark: SparkSession, partitions: int | None) -> Iterator[None]:
-    """Apply the state settings that the user hasn't made; a stream copies them as it starts."""
+def _state_settings(spark: SparkSession, partitions: int | None) -> dict[str, str]:
+    """What a stream copies as it starts. The user's own choice of a state store stands."""
     wanted = {name: spark.conf.get(name, value) for name, value in _STATE_SETTINGS.items()}
-    if partitions:
-        wanted["spark.sql.shuffle.partitions"] = str(partitions)
-    before = {name: spark.conf.get(name, None) for name in wanted}
-    for name, value in wanted.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            if value is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, value)
+    return wanted | {"spark.sql.shuffle.partitions": str(partitions)} if partitions else wanted
