@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shelfline.operators.chunks import apply_to_chunks, ship_with_tasks
 from shelfline.operators.joins import lookup
+from shelfline.session import temporary_settings
 from shelfline.sources.scratch import Scratch, materialize
 
 ship_with_tasks(__name__)
@@ -35,7 +36,7 @@ def hop_counts(edges: DataFrame) -> DataFrame:
     Each pass starts from the rim of the one before, and stores only the nodes that it adds.
     """
     node = ["part", "node"]
-    edges = edges.withColumnRenamed("source", "node")
+    edges = materialize(edges.withColumnRenamed("source", "node"))
     with _dealt_out(edges.where("node IS NOT NULL"), *node) as links:
         rim = edges.where("node IS NULL").selectExpr("part", "target AS node", "1 AS depth")
         known, depth = rim.limit(0), 1
@@ -141,11 +142,13 @@ def _repeat(
 def _dealt_out(edges: DataFrame, *source: str) -> Iterator[DataFrame]:
     """The edges, shuffled by their source once for all steps. Spark recomputes a lost partition.
 
-    A source's edges are the links of one page, so none is a hot key.
+    A source's edges are the links of one page, so none is a hot key. The steps thus have nothing to
+    gain from adaptive execution, which would plan the rest of a pass anew after each of them.
     """
     kept = edges.repartition(*source).persist()
     try:
-        yield kept
+        with temporary_settings(edges.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+            yield kept
     finally:
         kept.unpersist()
 
