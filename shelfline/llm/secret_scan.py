@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 import re
 from collections.abc import Iterator, Mapping, Sequence
+from uuid import uuid4
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import whole_text, with_text_measures
+from shelfline.llm.arrays import with_text_measures
 from shelfline.llm.randomness import ALPHABETS, infer_encoding, randomness
 
 # Known shapes: the pattern, and the group of a match that must have a least length.
@@ -56,16 +57,27 @@ def with_secrets(docs: DataFrame, false_discovery_rate: float = 0.05) -> DataFra
     return with_text_measures(docs, "text", scan, pa.struct({"secrets": pa.list_(_SPAN)}))
 
 
-def redact(scanned: DataFrame, mark: str = "[REDACTED]") -> DataFrame:
-    """Replace the `secrets` in `text` by `mark`, once for spans that overlap. Null stays null."""
+def redact(
+    docs: DataFrame, mark: str = "[REDACTED]", false_discovery_rate: float = 0.05
+) -> DataFrame:
+    """Replace what `with_secrets` finds in `text` by `mark`, and add the number `n_secrets`.
 
-    @F.arrow_udf("string")
-    def blanked(texts: pa.Array, secrets: pa.Array) -> pa.Array:
-        pairs = zip(texts.to_pylist(), secrets.to_pylist())
-        return pa.array([text and mark.join(_between(text, s)) for text, s in pairs], pa.string())
+    Spans that overlap get one mark. A text without finds, null included, stays as it is and doesn't
+    travel back from the scan.
+    """
+    cutoffs = randomness_cutoffs(docs, false_discovery_rate)
+
+    def blanked(text: str) -> tuple[int, str | None]:
+        spans = _find(text, cutoffs)
+        return len(spans), mark.join(_between(text, spans)) if spans else None
+
+    def scan(texts: pa.Array) -> list:
+        return list(zip(*map(blanked, texts.to_pylist())))
 
-    affected = F.when(F.size("secrets") > 0, whole_text("text"))
-    return scanned.withColumn("text", F.coalesce(blanked(affected, "secrets"), "text"))
+    changed = f"changed_{uuid4().hex}"
+    schema = pa.struct({"n_secrets": pa.int64(), changed: pa.string()})
+    scanned = with_text_measures(docs, "text", scan, schema)
+    return scanned.withColumn("text", F.coalesce(changed, "text")).drop(changed)
 
 
 def randomness_cutoffs(docs: DataFrame, false_discovery_rate: float) -> dict[str, float]:
@@ -124,10 +136,10 @@ def _find(text: str, cutoffs: Mapping[str, float]) -> list[Span]:
     return sorted(spans, key=lambda span: span[1])
 
 
-def _between(text: str, spans: list[dict]) -> Iterator[str]:
+def _between(text: str, spans: list[Span]) -> Iterator[str]:
     done = 0
-    for span in spans:
-        if span["start"] >= done:
-            yield text[done : span["start"]]
-        done = max(done, span["end"])
+    for _, start, end in spans:
+        if start >= done:
+            yield text[done:start]
+        done = max(done, end)
     yield text[done:]

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from shelfline.llm.language import learn_prototypes, with_language
 from shelfline.llm.mixing import apply_mix, plan_mix, repeating_weights
 from shelfline.llm.packing import cut_into_pieces, pack_pieces
-from shelfline.llm.secret_scan import redact, with_secrets
+from shelfline.llm.secret_scan import redact
 from shelfline.llm.tables import tokenizer_file
 
 SOURCE_WEIGHTS = (3, 1, 2)
@@ -38,9 +38,9 @@ def redact_secrets(docs: DataFrame) -> DataFrame:
     """Blank out all secrets and correct `n_chars` where there were any. Every row stays."""
     document = F.col("document").withField("text", F.col("text"))
     if "n_chars" in docs.columns:
-        n_chars = F.expr("if(size(secrets) > 0, length(text), document.n_chars)")
+        n_chars = F.expr("if(n_secrets > 0, length(text), document.n_chars)")
         document = document.withField("n_chars", n_chars)
-    redacted = redact(with_secrets(_wrapped(docs)))
+    redacted = redact(_wrapped(docs))
     return redacted.select(document.alias("document")).select("document.*")
 
 
