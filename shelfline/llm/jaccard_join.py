@@ -112,16 +112,12 @@ def _multiply(
     blocks = lookup(members, families, ["family"]).selectExpr(
         "key", "family", "pmod(xxhash64(key), n_slices) AS slice", "n_slices", "is_settled"
     )
-    blocks = scratch.materialize(blocks)
-    pattern = leading.join(blocks, "key").select("shingle", "family", "n_slices", "is_settled")
-    pattern = pattern.distinct()
-    others = pattern.selectExpr("shingle", "family AS other", "n_slices AS other_slices")
-    partners = lookup(pattern, others, ["shingle"]).where("family != other OR NOT is_settled")
-    partners = partners.select("family", "other", "other_slices").distinct()
-
-    visits = lookup(blocks, partners, ["family"]).selectExpr(
-        "key", "family", "slice", "other", "explode(sequence(0, other_slices - 1)) AS other_slice"
-    )
+    leading = leading.join(scratch.materialize(blocks), "key")
+    holders = leading.selectExpr("shingle", "family other", "n_slices other_slices").distinct()
+    # A row visits only the families with which it has a leading shingle in common itself.
+    visits = lookup(leading, holders, ["shingle"]).where("family != other OR NOT is_settled")
+    visits = visits.select("key", "family", "slice", "other", "other_slices").distinct()
+    visits = visits.withColumn("other_slice", F.expr("explode(sequence(0, other_slices - 1))"))
     own, other = "array(family, slice)", "array(other, other_slice)"
     corners = [f"{end}({own}, {other})[{n}]" for end in ("least", "greatest") for n in (0, 1)]
     visits = visits.selectExpr("key", f"{own} <= {other}", f"{own} >= {other}", *corners)
