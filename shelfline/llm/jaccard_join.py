@@ -18,6 +18,7 @@ from shelfline.llm.arrays import factorize, map_groups, whole_text
 from shelfline.llm.components import TILE_LINKS, summarize_tile, with_groups
 from shelfline.llm.incidence import linkable_rows, take_census
 from shelfline.operators.joins import lookup
+from shelfline.session import temporary_settings
 from shelfline.sources.scratch import Scratch, materialize
 
 BLOCK_ROWS = 1024
@@ -27,6 +28,8 @@ MAX_BROADCAST_IDS = 2_000_000
 _ENTRIES_PER_ROW = 512
 _COLUMNS_AT_ONCE = 1024
 _TILE = ["low_family", "low_slice", "high_family", "high_slice"]
+# Without this, the shuffle of all shingles stays on disk until some later garbage collection.
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def jaccard_join(
@@ -58,7 +61,8 @@ def jaccard_join(
     sets = items.where("key IS NOT NULL").groupBy("key")
     sets = sets.agg(F.expr("min(id) id"), F.expr("count(*) copies"), F.expr("max(size) size"))
     with Scratch(docs.sparkSession) as scratch:
-        rows = scratch.materialize(linkable_rows(texts, census, sets, width, percent))
+        with temporary_settings(docs.sparkSession, _FREE_SHUFFLES):
+            rows = scratch.materialize(linkable_rows(texts, census, sets, width, percent))
         links = materialize(_multiply(rows, percent, count_links, block_rows, scratch))
     grouped = with_groups(items, sets, links)
     result = grouped.selectExpr("id AS doc_id", "size AS n_shingles", "component_id", "n_links")
