@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfline.operators.joins import lookup
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import Scratch, materialize
 
 # How many open fractions meet in one node of the reduction tree; in a leaf, on average.
 FAN_IN = 32
@@ -48,15 +48,16 @@ def plan_mix(
     agree in id, source and size are decided together, as one document of their joint size.
     """
     units = docs.groupBy("doc_id", "source", _size().alias("size")).agg(F.expr("count(*) n_rows"))
-    units = materialize(units)
-    sources = materialize(_targets(units, weight, budget, max_copies))
-    rate = F.expr("if(size = 0, 0D, target / source_size)")
-    due = lookup(units, sources, ["source"]).withColumns(
-        {"copies": F.floor(rate), "fraction": rate - F.floor(rate)}
-    )
-    n_leaves = sources.agg(F.max("n_leaves")).first()[0] or 1
-    rounded = _round_dependently(due.where("fraction > 0"), n_leaves, seed)
-    decided = due.where("fraction = 0").select(*rounded.columns).unionByName(rounded)
+    with Scratch(docs.sparkSession) as scratch:
+        units = scratch.materialize(units)
+        sources = materialize(_targets(units, weight, budget, max_copies))
+        rate = F.expr("if(size = 0, 0D, target / source_size)")
+        due = lookup(units, sources, ["source"]).withColumns(
+            {"copies": F.floor(rate), "fraction": rate - F.floor(rate)}
+        )
+        n_leaves = sources.agg(F.max("n_leaves")).first()[0] or 1
+        rounded = _round_dependently(due.where("fraction > 0"), n_leaves, seed, scratch)
+        decided = materialize(due.where("fraction = 0").select(*rounded.columns).union(rounded))
     rows = decided.withColumn("row", F.expr("explode(sequence(1, n_rows))"))
     return lookup(rows, sources, ["source"]).selectExpr(
         "doc_id", "source", "size", "source_size", "target", "copies", "copies * size AS taken"
@@ -96,7 +97,7 @@ def _targets(units: DataFrame, weight: Column, budget: float, max_copies: int) -
     return levels.select("source", "source_size", "n_leaves", F.least(cap, share).alias("target"))
 
 
-def _round_dependently(due: DataFrame, n_leaves: int, seed: int) -> DataFrame:
+def _round_dependently(due: DataFrame, n_leaves: int, seed: int, scratch: Scratch) -> DataFrame:
     """Settle all fractions but one in each node, and pass that one on to the node's parent."""
     unsettled = due.selectExpr(
         "source",
@@ -118,6 +119,7 @@ def _round_dependently(due: DataFrame, n_leaves: int, seed: int) -> DataFrame:
         first = F.expr("named_struct('open', members[0], 'settled', slice(members, 1, 0))")
         others = F.expr("slice(members, 2, size(members))")
         nodes = nodes.select("source", "node", F.aggregate(others, first, _trade).alias("result"))
+        nodes = scratch.materialize(nodes)
         settled.append(nodes.selectExpr("source", "inline(result.settled)"))
         unsettled = nodes.selectExpr("source", f"node DIV {FAN_IN} AS node", "result.open.*")
     last = unsettled.withColumn("copies", F.expr("copies + int(mass * 2 >= words)"))
