@@ -150,8 +150,11 @@ def _ranked(pieces: DataFrame) -> DataFrame:
     parts = salted.groupBy("length", "salt").count()
     parts = parts.select("length", "salt", (up_to_salt - F.col("count")).alias("before"))
     in_part = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
-    rank = F.col("before") + F.row_number().over(in_part) - 1
-    return salted.join(parts, ["length", "salt"]).select("piece", "length", rank.alias("rank"))
+    # Numbering first leaves the pieces in the order that the join needs, so they are sorted once.
+    numbered = salted.withColumn("number", F.row_number().over(in_part))
+    return numbered.join(parts, ["length", "salt"]).selectExpr(
+        "piece", "length", "before + number - 1 AS rank"
+    )
 
 
 def _places(layouts: list[Layout]) -> pa.Table:
