@@ -62,6 +62,8 @@ def text_chunks(texts: pa.Array, chunk_bytes: int = CHUNK_BYTES) -> Iterator[tup
         size = min(max(fitting, 1), CHUNK_ROWS)
         yield first, texts.slice(first, size).cast(pa.string())
         first += size
+    # A Python worker outlives its task, and would hold on to the memory of its largest chunks.
+    pa.default_memory_pool().release_unused()
 
 
 def split_words(texts: pa.Array) -> Words:
