@@ -9,13 +9,17 @@ from uuid import uuid4
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 from xxhash import xxh3_64_intdigest
 
 CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 2048
+# A little under two chunks, since the row that crosses the bound still joins its batch.
+BATCH_BYTES = CHUNK_BYTES * 15 // 8
+
+_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 class Words(NamedTuple):
@@ -32,6 +36,26 @@ def whole_text(column: str) -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(column).cast("string")), F.lit(""))
 
 
+def bound_batches(spark: SparkSession) -> None:
+    """Make `BATCH_BYTES` the size of the session's Arrow batches, unless it has chosen one.
+
+    Each task holds several copies of a batch outside the heap, in the JVM and in Python. Spark
+    reads the setting only when a result is computed, so it has to stay after an operator returns.
+    """
+    if spark.conf.get(_BATCH_SETTING, None) is None:
+        spark.conf.set(_BATCH_SETTING, BATCH_BYTES)
+
+
+def map_batches(
+    rows: DataFrame,
+    function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+    schema: str,
+) -> DataFrame:
+    """`mapInArrow` over batches of a bounded size; see `bound_batches`."""
+    bound_batches(rows.sparkSession)
+    return rows.mapInArrow(function, schema)
+
+
 def with_text_measures(
     rows: DataFrame,
     column: str,
@@ -47,6 +71,7 @@ def with_text_measures(
                 fields = [pa.array(values, f.type) for values, f in zip(measure(texts), schema)]
                 yield pa.StructArray.from_arrays(fields, fields=list(schema))
 
+    bound_batches(rows.sparkSession)
     packed = f"measures_{uuid4().hex}"
     measured = F.arrow_udf(each_batch, from_arrow_type(schema))(whole_text(column))
     fields = {field.name: F.col(packed)[field.name] for field in schema}
@@ -132,8 +157,8 @@ def map_groups(
                 yield pa.concat_batches(results)
         yield from map(function, unfinished)
 
-    tasks = shuffle_partitions(rows)
-    return rows.repartition(tasks, *key).sortWithinPartitions(*key).mapInArrow(each_batch, schema)
+    in_order = rows.repartition(shuffle_partitions(rows), *key).sortWithinPartitions(*key)
+    return map_batches(in_order, each_batch, schema)
 
 
 def shuffle_partitions(rows: DataFrame) -> int:

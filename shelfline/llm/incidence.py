@@ -20,6 +20,7 @@ from shelfline.llm.arrays import (
     boundaries,
     factorize,
     fingerprints,
+    map_batches,
     run_starts,
     scramble,
     shuffle_partitions,
@@ -32,6 +33,7 @@ ENTRIES_PER_BLOCK = 1 << 20
 _HOT_IN_CHUNK = 4
 _MAX_HOT_SHINGLES = 1 << 18
 
+_CENSUS = "is_shingle boolean, id long, fingerprint long, size long"
 _ROWS = "key long, id long, copies long, size long, n_leading int, shared array<long>"
 
 
@@ -91,7 +93,7 @@ def take_census(texts: DataFrame, width: int) -> DataFrame:
                 kinds, no_ids = np.ones(len(hot), bool), pa.nulls(len(hot), pa.int64())
                 yield pa.record_batch([kinds, no_ids, shingles[hot], counts[hot]], names)
 
-    return texts.mapInArrow(each_batch, "is_shingle boolean, id long, fingerprint long, size long")
+    return map_batches(texts, each_batch, _CENSUS)
 
 
 def linkable_rows(
@@ -126,7 +128,7 @@ def linkable_rows(
         return _assemble_rows(entries, own_sets, percent)
 
     packed = "block long, keys binary, shingles binary"
-    by_column = texts.select("text").mapInArrow(to_column_blocks, packed).groupBy("block")
+    by_column = map_batches(texts.select("text"), to_column_blocks, packed).groupBy("block")
     by_row = by_column.applyInArrow(to_row_blocks, f"{packed}, levels binary").groupBy("block")
     sets_by_row = sets.withColumn("block", F.pmod("key", F.lit(n_blocks))).groupBy("block")
     return by_row.cogroup(sets_by_row).applyInArrow(assemble, _ROWS)

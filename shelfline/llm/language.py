@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import (
     factorize,
+    map_batches,
     run_starts,
     scramble,
     text_chunks,
@@ -78,9 +79,9 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototype
             yield pa.record_batch([labels.dictionary, pa.array(list(sums))], ["lang", "profile"])
 
     labelled = docs.where("lang IS NOT NULL").select("lang", whole_text("text").alias("text"))
-    counts = labelled.mapInArrow(count_trigrams, "lang string, trigram long, count long")
+    counts = map_batches(labelled, count_trigrams, "lang string, trigram long, count long")
     counts = counts.groupBy("lang", "trigram").agg(F.expr("sum(count) AS count"))
-    parts = counts.mapInArrow(bundle, "lang string, profile array<double>")
+    parts = map_batches(counts, bundle, "lang string, profile array<double>")
     cells = parts.selectExpr("lang", "posexplode(profile)").groupBy("lang", "pos")
     profiles = cells.agg(F.expr("sum(col) AS total")).groupBy("lang")
     profiles = profiles.agg(F.expr("sort_array(collect_list(struct(pos, total))).total AS profile"))

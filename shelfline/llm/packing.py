@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfline.llm.arrays import text_chunks, whole_text
+from shelfline.llm.arrays import map_batches, text_chunks, whole_text
 from shelfline.llm.segments import SegmentCache, once_per_worker
 from shelfline.llm.window_plan import Layout, plan_windows
 from shelfline.sources.scratch import materialize
@@ -46,7 +46,7 @@ def cut_into_pieces(
                 yield _cut(batch["doc_id"].slice(first), encoded, window)
 
     texts = docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-    return texts.mapInArrow(each_batch, _PIECES)
+    return map_batches(texts, each_batch, _PIECES)
 
 
 def pack_pieces(
