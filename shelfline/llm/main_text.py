@@ -1,12 +1,9 @@
-"""Extract the main text of web pages by finding what the pages of a host repeat.
-
-A host's pages are laid end to end as one stream of tokens. In its suffix array, the occurrences of
-any run of tokens are neighbours, so one sweep tells on how many pages each run stands.
-"""
+"""Extract the main text of web pages by removing what the pages of a host repeat."""
 
 from __future__ import annotations
 
 import math
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -15,7 +12,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shelfline.llm.arrays import boundaries, run_starts, split_words, with_text_measures
+from shelfline.llm.arrays import boundaries, shuffle_partitions, with_text_measures
+from shelfline.llm.host_repeats import SHARD, TokenStream, frequent_runs, map_shards
 from shelfline.llm.page_blocks import content_blocks
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import materialize
@@ -46,12 +44,21 @@ def extract_main_text(
     often differs from page to page. Then go the blocks that the host's `template` covers. Copies
     of a page count as one, so they don't erase each other, and an article is never removed whole.
 
-    A host with more than `shard_bytes` of HTML is dealt into random shards of about that size, each
-    with its own suffix array: what stands on a large share of the pages does so in every shard.
+    A host is dealt into shards of about `shard_bytes` of HTML, each with its own suffix array. Runs
+    are counted over the whole host (see `frequent_runs`), so the result doesn't depend on shards.
+    Pages are parsed once, and their text is shuffled once.
 
     Null or empty HTML gives an empty text. A page whose url has no host is compared with no other.
     Repeated rows each get their text. Other columns are ignored.
     """
+    shards = _read_into_shards(pages, shard_bytes)
+    runs = frequent_runs(shards, template.min_run, min(template.page_share, template.article_share))
+    result = shards.select("page_id", "url", "text").schema
+    return map_shards(shards, runs, partial(_clean_shard, template), result)
+
+
+def _read_into_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """Each page's `text` and `in_article` by its markup alone, partitioned by `SHARD`."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
     n_shards = F.ceil(F.sum(F.expr("nvl(octet_length(html), 0) + 64")) / shard_bytes)
@@ -62,74 +69,29 @@ def extract_main_text(
         blocks, in_article = zip(*map(content_blocks, htmls.to_pylist()))
         return ["\n".join(some) for some in blocks], in_article
 
-    def clean_shard(shard: pa.Table) -> pa.Table:
-        texts = shard["text"].combine_chunks()
-        if shard["host"][0].as_py():
-            texts = _without_template(texts, shard["in_article"].to_numpy(), template)
-        return shard.select(["page_id", "url"]).append_column("text", texts)
-
     schema = pa.struct({"text": pa.string(), "in_article": pa.bool_()})
     read = with_text_measures(pages, "html", read_blocks, schema).drop("html")
-    shards = lookup(read, large_hosts, ["host"], "left")
-    shards = shards.withColumn("shard", F.expr("pmod(xxhash64(page_id, url), nvl(n_shards, 1))"))
-    result = read.select("page_id", "url", "text").schema
-    return shards.groupBy("host", "shard").applyInArrow(clean_shard, result)
-
-
-def suffix_array(tokens: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort all suffixes by their first `depth` tokens, by prefix doubling (Manber and Myers).
-
-    Returns their starts in order, and for each whether it differs from the one before within that
-    depth. A longer repeat is a chain of such shorter ones, so there is no need to sort further.
-    """
-    ranks, sorted_to = tokens.astype(np.int64) + 1, 1
-    while True:
-        step = min(sorted_to, depth - sorted_to)
-        pairs = ranks << 32 | np.append(ranks, np.zeros(step, np.int64))[step:]
-        suffixes = np.argsort(pairs)
-        differs = run_starts(pairs[suffixes])
-        sorted_to += step
-        if sorted_to == depth:
-            return suffixes, differs
-        ranks[suffixes] = np.cumsum(differs)
-
-
-def pages_sharing(tokens: np.ndarray, pages: np.ndarray, min_run: int) -> np.ndarray:
-    """For each token, the most pages on which any run of `min_run` tokens around it stands."""
-    suffixes, differs = suffix_array(tokens, min_run)
-    intervals = np.cumsum(differs) - 1
-    visits = np.sort(intervals << 32 | pages[suffixes])
-    at_start = np.empty(len(tokens), np.int64)
-    at_start[suffixes] = np.bincount(visits[run_starts(visits)] >> 32)[intervals]
-    most = at_start.copy()
-    for shift in range(1, min_run):
-        np.maximum(most[shift:], at_start[:-shift], out=most[shift:])
-    return most
+    shard = F.expr("pmod(xxhash64(page_id, url, text), nvl(n_shards, 1))")
+    shards = lookup(read, large_hosts, ["host"], "left").withColumn("shard", shard)
+    return shards.drop("n_shards").repartition(shuffle_partitions(pages), *SHARD)
 
 
-def _without_template(texts: pa.Array, in_article: np.ndarray, template: Template) -> pa.Array:
+def _clean_shard(template: Template, shard: pa.Table, frequent: pa.Table) -> pa.Table:
+    if not len(frequent):
+        return shard.select(["page_id", "url", "text"])
+    texts = shard["text"].combine_chunks()
     encoded = texts.dictionary_encode()
-    n_pages = len(encoded.dictionary)
-    lists = pc.split_pattern(encoded.dictionary, "\n")
-    blocks, block_pages = lists.flatten(), lists.value_parent_indices().to_numpy()
-    words = split_words(blocks)
-
-    # Each block stands between two tokens 0, and each page ends with a token of its own.
-    lengths = np.bincount(block_pages, words.counts + 2).astype(np.int64) + 1
-    places = np.arange(len(words.codes)) + 2 * words.owners + 1 + block_pages[words.owners]
-    tokens = np.zeros(lengths.sum(), np.int64)
-    tokens[places] = words.codes + 1
-    tokens[np.cumsum(lengths) - 1] = len(words.vocabulary) + 1 + np.arange(n_pages)
-    pages = np.repeat(np.arange(n_pages), lengths)
-    sharing = pages_sharing(tokens, pages, template.min_run)[places]
+    stream = TokenStream(encoded.dictionary)
+    sharing = _pages_around_words(stream, frequent, template.min_run)
+    n_pages = frequent["n_pages"][0].as_py()
 
     def remaining(share: float, least_pages: int) -> pa.Array:
         is_repeated = sharing >= max(least_pages, math.ceil(share * n_pages))
-        covered = np.bincount(words.owners, is_repeated, len(blocks))
-        kept = covered < template.coverage * words.counts
-        ends = boundaries(np.bincount(block_pages[kept], minlength=n_pages))
-        joined = pc.binary_join(pa.LargeListArray.from_arrays(ends, blocks.filter(kept)), "\n")
-        return joined.take(encoded.indices)
+        covered = np.bincount(stream.words.owners, is_repeated, len(stream.blocks))
+        kept = covered < template.coverage * stream.words.counts
+        ends = boundaries(np.bincount(stream.block_pages[kept], minlength=len(encoded.dictionary)))
+        blocks = pa.LargeListArray.from_arrays(ends, stream.blocks.filter(kept))
+        return pc.binary_join(blocks, "\n").take(encoded.indices)
 
     def or_else(text: pa.Array, if_empty: pa.Array) -> pa.Array:
         return pc.if_else(pc.equal(text, ""), if_empty, text)
@@ -137,4 +99,16 @@ def _without_template(texts: pa.Array, in_article: np.ndarray, template: Templat
     # A page with nothing left is a near copy, and loses only what nearly all pages have.
     plain = or_else(remaining(template.page_share, 2), remaining(template.article_share, 2))
     article = or_else(remaining(template.article_share, template.article_pages), texts)
-    return pc.if_else(in_article, article, plain)
+    cleaned = pc.if_else(shard["in_article"], article, plain)
+    return shard.select(["page_id", "url"]).append_column("text", cleaned)
+
+
+def _pages_around_words(stream: TokenStream, frequent: pa.Table, min_run: int) -> np.ndarray:
+    """For each word, the most pages on which any frequent run around it stands; else 0."""
+    runs = pa.array(stream.runs_at(np.arange(len(stream.tokens)), min_run))
+    places = pc.index_in(runs, frequent["runs"][0].values)
+    at_start = frequent["counts"][0].values.take(places).fill_null(0).to_numpy()
+    most = at_start.copy()
+    for shift in range(1, min_run):
+        np.maximum(most[shift:], at_start[:-shift], out=most[shift:])
+    return most[stream.word_places]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 from collections import defaultdict
 from html import unescape
@@ -14,9 +15,10 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from shelfline.llm import queries
-from shelfline.llm.main_text import extract_main_text, pages_sharing
+from shelfline.llm.host_repeats import pages_sharing
+from shelfline.llm.main_text import extract_main_text
 from shelfline.llm.page_blocks import content_blocks
-from tests.llm.corpus import prose, records
+from tests.llm.corpus import physical_plan, prose, records
 from tests.support import assert_rows, lost_once, table
 
 
@@ -48,6 +50,26 @@ def test_articles_keep_shared_passages_and_lose_only_what_all_of_them_have(spark
     assert extracted(spark, [("http://a.test/", page) for page in pages]) == texts
 
 
+@pytest.mark.parametrize("shard_bytes", [500, 6000, 1 << 22])
+def test_repeats_are_counted_over_the_whole_host_whatever_its_shards(spark, shard_bytes):
+    dice = random.Random(1)
+    frequent, rare = prose(1001, 15), prose(1002, 15)
+    holders = {frequent: dice.sample(range(50), 20), rare: dice.sample(range(50), 19)}
+    blocks = [[prose(n, 30), *(run for run in holders if n in holders[run])] for n in range(50)]
+    blocks += [blocks[holders[rare][0]]] * 25 + [blocks[holders[frequent][0]]] * 25
+    pages = [("http://a.test/", "<p>".join(some)) for some in blocks]
+    wanted = ["\n".join(block for block in some if block != frequent) for some in blocks]
+    assert extracted(spark, pages, shard_bytes=shard_bytes) == wanted
+
+
+def test_pages_are_parsed_once(spark, data_root):
+    result = queries.main_texts(spark, data_root / "sf0.001")
+    result.collect()
+    final_plan = physical_plan(result).partition("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\(host.*REPARTITION_BY_NUM", final_plan)
+    assert len(shuffles) == final_plan.count("ArrowEvalPython") == 1
+
+
 def test_sample_pages_give_their_articles(spark, data_root):
     wanted = []
     for page in pq.read_table(data_root / "sf0.1" / "pages.parquet").to_pylist():
@@ -98,6 +120,6 @@ def test_shared_runs_equal_brute_force(pages, min_run):
     holders = defaultdict(set)
     for run, owner in zip(runs, owners):
         holders[run].add(owner)
-    around = (runs[max(at - min_run + 1, 0) : at + 1] for at in range(len(runs)))
-    wanted = [max(len(holders[run]) for run in some) for some in around]
-    assert pages_sharing(np.array(tokens), np.array(owners), min_run).tolist() == wanted
+    starts, counts = pages_sharing(np.array(tokens), np.array(owners), min_run)
+    found = sorted((runs[start], count) for start, count in zip(starts, counts))
+    assert found == sorted((run, len(some)) for run, some in holders.items())
