@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -36,17 +38,23 @@ def connected_components(edges: DataFrame) -> DataFrame:
         links = _pointing_down(small.selectExpr("if(root = lowest, node, root)", "lowest"))
 
 
-def summarize_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> pa.RecordBatch:
+def summarize_tile(
+    tile: pa.RecordBatch, links: Iterable[tuple[np.ndarray, np.ndarray]]
+) -> pa.RecordBatch:
     """Reduce the links found among a tile's rows to one row of `TILE_LINKS` per linked row.
 
-    `left` and `right` index the two ends of each link. A row stands for `copies` equal items.
+    Links come in portions, as the indices of their two ends, and only one portion is held at a
+    time. A row stands for `copies` equal items.
     """
     ids, copies = tile["id"].to_numpy(), tile["copies"].to_numpy()
-    n_links = np.bincount(left, copies[right], len(ids))
-    n_links += np.bincount(right, copies[left], len(ids))
     by_id = np.argsort(ids)
     ranks = np.argsort(by_id)
-    roots = ids[by_id][_local_roots(len(ids), ranks[left], ranks[right])[ranks]]
+    n_links, lowest = np.zeros(len(ids)), np.arange(len(ids))
+    for left, right in links:
+        n_links += np.bincount(left, copies[right], len(ids))
+        n_links += np.bincount(right, copies[left], len(ids))
+        lowest = _unite(lowest, ranks[left], ranks[right])
+    roots = ids[by_id][lowest[ranks]]
     columns = {"key": tile["key"], "id": ids, "root": roots, "n_links": n_links.astype(np.int64)}
     return pa.record_batch(columns).filter(n_links > 0)
 
@@ -77,12 +85,13 @@ def _lowest(links: DataFrame) -> DataFrame:
     return links.groupBy("node").agg(F.expr("min(root) AS lowest"))
 
 
-def _local_roots(n_nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    roots = np.arange(n_nodes)
-    while len(left):
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Each node's smallest connected node, once these links are added to what `roots` says."""
+    while True:
+        left, right = roots[left], roots[right]
+        left, right = left[left != right], right[left != right]
+        if not len(left):
+            return roots
         np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
         while (roots != roots[roots]).any():
             roots = roots[roots]
-        left, right = roots[left], roots[right]
-        left, right = left[left != right], right[left != right]
-    return roots

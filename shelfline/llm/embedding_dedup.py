@@ -16,14 +16,17 @@ from shelfline.llm.components import TILE_LINKS, summarize_tile, with_groups
 from shelfline.operators.joins import lookup
 from shelfline.sources.scratch import Scratch, materialize
 
-BLOCK_ROWS = 1024
+# A vector travels once per block that it meets, so blocks are as large as a task can easily hold.
+BLOCK_ROWS = 1 << 15
+BLOCK_VALUES = 1 << 21
 
 # The first principal coordinate is measured in cells of this width.
 _CELL = 1 / 512
 _FIRST_DIMENSIONS = 16
-_ROWS_AT_ONCE = 128
-# Far more than the rounding errors of rotating and adding up.
+_PAIRS_AT_ONCE = 1 << 20
+# Far more than the rounding errors of rotating and adding up, in double and single precision.
 _SLACK = 1e-9
+_SINGLE_SLACK = 1e-4
 _IS_COMPARABLE = """
     id IS NOT NULL AND label IS NOT NULL AND exists(vector, x -> x != 0)
     AND forall(vector, x -> x IS NOT NULL AND abs(x) < double('inf'))
@@ -38,7 +41,8 @@ def link_embeddings(
     Two rows are linked if they have the same `label` and the cosine of their `embedding`, in double
     precision, is at least `threshold`. Equal vectors, recognised by a 64-bit fingerprint, are
     compared once. The others are cut into blocks along the first principal axis, so that a large
-    label is spread over many tiles, and blocks too far apart on that axis never meet.
+    label is spread over many tiles, and blocks too far apart on that axis never meet. A block has
+    about `block_rows` vectors, or fewer if they would hold more than `BLOCK_VALUES` numbers.
 
     A row is linked with nothing if its id or label is null, or its vector is null, empty or zero or
     has a null or non-finite component. Vectors of different lengths are not linked. Repeated rows
@@ -113,11 +117,12 @@ def _tiles(
             "reach_to": rows_up_to(reach) - 1,
         }
     )
+    per_block = f"least({block_rows}, ceil({BLOCK_VALUES} / length))"
     blocks = lookup(located, cells, place).selectExpr(
         "key",
         "space",
-        f"(before + pmod(key, n)) DIV {block_rows} AS block",
-        f"sequence(reach_from DIV {block_rows}, reach_to DIV {block_rows}) AS others",
+        f"(before + pmod(key, n)) DIV {per_block} AS block",
+        f"sequence(reach_from DIV {per_block}, reach_to DIV {per_block}) AS others",
     )
     visits = distinct.drop("label").join(blocks, "key").withColumn("other", F.explode("others"))
     corners = {"low": F.least("block", "other"), "high": F.greatest("block", "other")}
@@ -125,6 +130,13 @@ def _tiles(
 
 
 def _compare_tile(axes: np.ndarray, threshold: float, tile: pa.RecordBatch) -> pa.RecordBatch:
+    return summarize_tile(tile, _links(axes, threshold, tile))
+
+
+def _links(
+    axes: np.ndarray, threshold: float, tile: pa.RecordBatch
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The tile's links, a strip of rows at a time."""
     vectors = _matrix(tile["vector"])
     units = _unit_rows(vectors)
     if units.shape[1] == len(axes):
@@ -133,16 +145,23 @@ def _compare_tile(axes: np.ndarray, threshold: float, tile: pa.RecordBatch) -> p
     tails = np.sqrt(np.cumsum(np.pad(units, [(0, 0), (0, 1)])[:, ::-1] ** 2, axis=1))[:, ::-1]
     blocks, low, high = tile["block"].to_numpy(), tile["low"][0].as_py(), tile["high"][0].as_py()
     lefts, rights = np.flatnonzero(blocks == low), np.flatnonzero(blocks == high)
-    pairs = [np.zeros((2, 0), np.intp)]
-    for first in range(0, len(lefts), _ROWS_AT_ONCE):
-        some = lefts[first : first + _ROWS_AT_ONCE]
-        others = rights[first:] if low == high else rights
+    # With the tail's norm as a last coordinate, one cheap product gives the first bound.
+    n_first = min(_FIRST_DIMENSIONS, units.shape[1])
+    heads = np.column_stack([units[:, :n_first], tails[:, n_first]]).astype(np.float32)
+    right_heads = heads[rights]
+    strip = max(_PAIRS_AT_ONCE // max(len(rights), 1), 1)
+    for first in range(0, len(lefts), strip):
+        some, onward = lefts[first : first + strip], slice(first if low == high else 0, None)
+        possible = heads[some] @ right_heads[onward].T >= threshold - _SINGLE_SLACK
+        if low == high:
+            np.fill_diagonal(possible, False)
+        some, others = some[possible.any(axis=1)], rights[onward][possible.any(axis=0)]
         left, right, cosines = _close_pairs(units, tails, some, others, threshold - _SLACK)
         unsure = cosines < threshold + _SLACK
         cosines[unsure] = _cosines(vectors[left[unsure]], vectors[right[unsure]])
         linked = (cosines >= threshold) & ((left < right) | (low != high))
-        pairs.append(np.stack([left[linked], right[linked]]))
-    return summarize_tile(tile, *np.concatenate(pairs, axis=1))
+        if linked.any():
+            yield left[linked], right[linked]
 
 
 def _close_pairs(

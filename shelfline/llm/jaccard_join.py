@@ -175,4 +175,4 @@ def _multiply_tile(percent: int, tile: pa.RecordBatch) -> pa.RecordBatch:
     left, right = left[at_left], right[at_right]
     # On the diagonal every row is on both sides, and each pair turns up twice.
     once = ~is_right[left] | (left < right)
-    return summarize_tile(tile, left[once], right[once])
+    return summarize_tile(tile, [(left[once], right[once])])

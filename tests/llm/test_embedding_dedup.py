@@ -40,6 +40,18 @@ def test_links_equal_brute_force(spark, length, threshold):
     )
 
 
+@pytest.mark.parametrize("block_rows", [1500, 1 << 15])
+def test_a_crowd_and_a_chain_stay_whole_across_the_strips_of_a_tile(spark, block_rows):
+    dice = np.random.default_rng(0)
+    crowd = np.eye(40)[0] + dice.normal(size=(3000, 40)) * 0.005
+    angles = np.arange(30)[:, None] * 0.15
+    chain = np.cos(angles) * np.eye(40)[1] + np.sin(angles) * np.eye(40)[2]
+    rows = [(n, 1, vector) for n, vector in enumerate(np.vstack([crowd, chain]).tolist())]
+    wanted = [(n, 2999, 0, n == 0) for n in range(3000)]
+    wanted += [(3000 + n, 1 + (0 < n < 29), 3000, n == 0) for n in range(30)]
+    assert_rows(link_embeddings(embeddings(spark, rows), block_rows=block_rows), wanted)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0, 0], [1, None], [1, float("nan")], [1, float("inf")]] * 2
     alone = [(n, 1, vector) for n, vector in enumerate(odd)]
