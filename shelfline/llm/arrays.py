@@ -18,6 +18,7 @@ CHUNK_BYTES = 2 << 20
 CHUNK_ROWS = 2048
 # A little under two chunks, since the row that crosses the bound still joins its batch.
 BATCH_BYTES = CHUNK_BYTES * 15 // 8
+TASK_BYTES = 256 << 20
 
 _BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -161,6 +162,11 @@ def map_groups(
     return map_batches(in_order, each_batch, schema)
 
 
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's number of shuffle partitions, for steps that are small but take much work."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+def shuffle_partitions(rows: DataFrame, n_bytes: int = 0) -> int:
+    """The session's number of shuffle partitions, or one per `TASK_BYTES` if that makes more.
+
+    Adaptive execution merges partitions that are small but take much work, and never splits those
+    of a grouping or a window that are too large.
+    """
+    configured = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(configured, -(-n_bytes // TASK_BYTES))

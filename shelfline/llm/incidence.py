@@ -13,7 +13,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import (
@@ -29,6 +29,8 @@ from shelfline.llm.arrays import (
 )
 
 ENTRIES_PER_BLOCK = 1 << 20
+# In a shuffle, an entry takes its shingle's eight bytes and a little for its key, which repeats.
+_ENTRY_BYTES = 10
 # A shingle in this many sets of one chunk is hot. The hottest are spread over all column blocks.
 _HOT_IN_CHUNK = 4
 _MAX_HOT_SHINGLES = 1 << 18
@@ -127,9 +129,13 @@ def linkable_rows(
     def assemble(entries: pa.Table, own_sets: pa.Table) -> pa.Table:
         return _assemble_rows(entries, own_sets, percent)
 
+    def by_block(entries: DataFrame) -> GroupedData:
+        n_tasks = shuffle_partitions(texts, n_entries * _ENTRY_BYTES)
+        return entries.repartition(n_tasks, "block").groupBy("block")
+
     packed = "block long, keys binary, shingles binary"
-    by_column = map_batches(texts.select("text"), to_column_blocks, packed).groupBy("block")
-    by_row = by_column.applyInArrow(to_row_blocks, f"{packed}, levels binary").groupBy("block")
+    by_column = by_block(map_batches(texts.select("text"), to_column_blocks, packed))
+    by_row = by_block(by_column.applyInArrow(to_row_blocks, f"{packed}, levels binary"))
     sets_by_row = sets.withColumn("block", F.pmod("key", F.lit(n_blocks))).groupBy("block")
     return by_row.cogroup(sets_by_row).applyInArrow(assemble, _ROWS)
 

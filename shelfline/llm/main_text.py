@@ -16,7 +16,7 @@ from shelfline.llm.arrays import boundaries, shuffle_partitions, with_text_measu
 from shelfline.llm.host_repeats import SHARD, TokenStream, frequent_runs, map_shards
 from shelfline.llm.page_blocks import content_blocks
 from shelfline.operators.joins import lookup
-from shelfline.sources.scratch import materialize
+from shelfline.sources.scratch import Scratch, materialize
 
 SHARD_BYTES = 4 << 20
 
@@ -61,9 +61,12 @@ def _read_into_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     """Each page's `text` and `in_article` by its markup alone, partitioned by `SHARD`."""
     host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), "://([^/?#]*)", 1))
     pages = pages.select("page_id", "url", "html", host.alias("host"))
-    n_shards = F.ceil(F.sum(F.expr("nvl(octet_length(html), 0) + 64")) / shard_bytes)
-    hosts = pages.groupBy("host").agg(n_shards.alias("n_shards"))
-    large_hosts = materialize(hosts.where("n_shards > 1"))
+    sizes = pages.groupBy("host").agg(F.expr("sum(nvl(octet_length(html), 0) + 64) AS n_bytes"))
+    with Scratch(pages.sparkSession) as scratch:
+        sizes = scratch.materialize(sizes)
+        n_bytes = sizes.agg(F.sum("n_bytes")).first()[0] or 0
+        hosts = sizes.selectExpr("host", f"ceil(n_bytes / {shard_bytes}) AS n_shards")
+        large_hosts = materialize(hosts.where("n_shards > 1"))
 
     def read_blocks(htmls: pa.Array) -> tuple[list[str], tuple[bool, ...]]:
         blocks, in_article = zip(*map(content_blocks, htmls.to_pylist()))
@@ -73,7 +76,7 @@ def _read_into_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     read = with_text_measures(pages, "html", read_blocks, schema).drop("html")
     shard = F.expr("pmod(xxhash64(page_id, url, text), nvl(n_shards, 1))")
     shards = lookup(read, large_hosts, ["host"], "left").withColumn("shard", shard)
-    return shards.drop("n_shards").repartition(shuffle_partitions(pages), *SHARD)
+    return shards.drop("n_shards").repartition(shuffle_partitions(pages, n_bytes), *SHARD)
 
 
 def _clean_shard(template: Template, shard: pa.Table, frequent: pa.Table) -> pa.Table:

@@ -4,7 +4,14 @@ from __future__ import annotations
 
 import pyarrow as pa
 
-from shelfline.llm.arrays import BATCH_BYTES, bound_batches, map_batches, map_groups
+from shelfline.llm.arrays import (
+    BATCH_BYTES,
+    TASK_BYTES,
+    bound_batches,
+    map_batches,
+    map_groups,
+    shuffle_partitions,
+)
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
@@ -28,6 +35,11 @@ def test_a_batch_size_that_the_session_chose_stays(spark, configure):
     assert spark.conf.get(BATCH_SETTING) == "12345"
 
 
+def test_shuffles_get_more_partitions_as_their_bytes_grow(spark):
+    sizes = [0, 8 * TASK_BYTES, 1000 * TASK_BYTES + 1]
+    assert [shuffle_partitions(spark.range(1), n_bytes) for n_bytes in sizes] == [8, 8, 1001]
+
+
 def test_a_group_that_spans_many_batches_is_seen_whole(spark, configure):
     def size_of(group):
         return pa.record_batch({"key": group["key"][:1], "size": [len(group)]})
