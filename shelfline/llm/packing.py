@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from pathlib import Path
 
 import numpy as np
@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from shelfline.llm.arrays import map_batches, text_chunks, whole_text
+from shelfline.llm.arrays import map_batches, shuffle_partitions, text_chunks, whole_text
 from shelfline.llm.segments import SegmentCache, once_per_worker
 from shelfline.llm.window_plan import Layout, plan_windows
 from shelfline.sources.scratch import materialize
@@ -22,8 +22,8 @@ ID_BYTES = 4
 
 _PIECES = "doc_id long, start long, length long, doc_tokens long, ids binary"
 _PLACES = ("length", "first_rank", "end_rank", "first_sequence", "per_sequence", "first_offset")
-# Pieces of one length are numbered in this many parts, so that a common length is no hot key.
-_RANK_SALTS = 1024
+# Pieces of one length are numbered in parts of this many tokens, so that no length is a hot key.
+_TOKENS_PER_PART = 1 << 20
 
 
 def cut_into_pieces(
@@ -66,7 +66,8 @@ def pack_pieces(
     places = _places(plan_windows(histogram, window, depth, bins))
     # The plan has a few layouts per length, so the window bounds its size.
     places = F.broadcast(pieces.sparkSession.createDataFrame(places))
-    placed = _ranked(pieces).join(places, "length").where("rank >= first_rank AND rank < end_rank")
+    ranked = _ranked(pieces, histogram)
+    placed = ranked.join(places, "length").where("rank >= first_rank AND rank < end_rank")
     return placed.selectExpr(
         "piece.*",
         "first_sequence + (rank - first_rank) DIV per_sequence AS sequence_id",
@@ -141,17 +142,19 @@ def _cut(doc_ids: pa.Array, encoded: list[bytes], window: int) -> pa.RecordBatch
     )
 
 
-def _ranked(pieces: DataFrame) -> DataFrame:
+def _ranked(pieces: DataFrame, histogram: Mapping[int, int]) -> DataFrame:
     """Each `piece` with its `length` and its `rank`, from 0, among the pieces of that length."""
-    salted = pieces.selectExpr(
-        "struct(*) AS piece", "length", f"pmod(xxhash64(doc_id, start), {_RANK_SALTS}) AS salt"
-    )
+    tokens = [length * histogram.get(length, 0) for length in range(max(histogram, default=0) + 1)]
+    n_parts = ", ".join(str(n // _TOKENS_PER_PART + 1) for n in tokens)
+    salt = f"pmod(xxhash64(doc_id, start), array({n_parts})[int(length)])"
+    salted = pieces.selectExpr("struct(*) AS piece", "length", f"{salt} AS salt")
     up_to_salt = F.sum("count").over(Window.partitionBy("length").orderBy("salt"))
     parts = salted.groupBy("length", "salt").count()
     parts = parts.select("length", "salt", (up_to_salt - F.col("count")).alias("before"))
     in_part = Window.partitionBy("length", "salt").orderBy("piece.doc_id", "piece.start")
     # Numbering first leaves the pieces in the order that the join needs, so they are sorted once.
-    numbered = salted.withColumn("number", F.row_number().over(in_part))
+    dealt = salted.repartition(shuffle_partitions(pieces, sum(tokens) * ID_BYTES), "length", "salt")
+    numbered = dealt.withColumn("number", F.row_number().over(in_part))
     return numbered.join(parts, ["length", "salt"]).selectExpr(
         "piece", "length", "before + number - 1 AS rank"
     )

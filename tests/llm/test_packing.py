@@ -54,6 +54,12 @@ def test_null_ids_and_repeated_rows_each_get_a_place(spark):
     assert {piece["ids_crc32"] for piece in pieces} == {zlib.crc32(np.array(ids, "<u4"))}
 
 
+def test_a_length_that_is_numbered_in_many_parts_leaves_no_gaps(spark):
+    pieces = spark.range(6000).selectExpr("id AS doc_id", "0L AS start", "2048L AS length")
+    places = pack_pieces(pieces).select("sequence_id", "offset").collect()
+    assert sorted(places) == [(n, offset) for n in range(3000) for offset in (0, 2048)]
+
+
 def test_an_empty_table_gives_no_pieces(spark):
     assert stages.pack(documents(spark, [])).count() == 0
 
