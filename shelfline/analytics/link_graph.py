@@ -42,27 +42,30 @@ def page_ranks(fetches: DataFrame, layout: Layout = BOOKSHOP) -> DataFrame:
 
     A url's latest good fetch gives its links. Those to itself or to unfetched urls don't count.
     """
-    pages = materialize(latest_fetch(_related_links(fetches, layout), ["url"]))
-    links = pages.selectExpr("url AS source", "explode(targets) AS target")
-    fetched = pages.selectExpr("url AS target")
+    pages = latest_fetch(_related_links(fetches, layout), ["url"])
+    # Every step of the ranking shuffles its nodes, so they travel as numbers instead of urls.
+    pages = materialize(pages.withColumn("node", F.monotonically_increasing_id()))
+    links = pages.selectExpr("node AS source", "explode(targets) AS url")
+    fetched = pages.selectExpr("url", "node AS target")
     # The links of one source are the cards of one page, so this window is as small as a page.
     edges = materialize(
-        lookup(links, fetched, ["target"]).selectExpr(
-            "*", "1 / count(*) OVER (PARTITION BY source) AS share"
+        lookup(links, fetched, ["url"]).selectExpr(
+            "source", "target", "1 / count(*) OVER (PARTITION BY source) AS share"
         )
     )
-    ends = edges.selectExpr("stack(2, target, 1, 0, source, 0, 1) AS (url, n_in, n_out)")
-    scores = graph.link_scores(edges).withColumnRenamed("node", "url")
+    ends = edges.selectExpr("stack(2, target, 1, 0, source, 0, 1) AS (node, n_in, n_out)")
     return (
-        pages.selectExpr("url", "0 AS n_in", "0 AS n_out", f"{graph.BASE_SCORE}D AS score")
+        pages.selectExpr("node", "url", "0 AS n_in", "0 AS n_out", f"{graph.BASE_SCORE}D AS score")
         .unionByName(ends, allowMissingColumns=True)
-        .unionByName(scores, allowMissingColumns=True)
-        .groupBy("url")
+        .unionByName(graph.link_scores(edges), allowMissingColumns=True)
+        .groupBy("node")
         .agg(
+            F.expr("max(url) AS url"),
             F.expr("sum(n_in) AS n_in"),
             F.expr("sum(n_out) AS n_out"),
             F.expr("max(score) AS score"),
         )
+        .drop("node")
     )
 
 
