@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from shelfline.functions.fields import BOOKSHOP, Layout
 from shelfline.operators import listings
 from shelfline.operators.extract import latest_records
-from shelfline.operators.joins import lookup, only_ids
+from shelfline.operators.joins import lookup
 from shelfline.schema import CRAWL_RUNS, FIELDS, LISTING_PAGES, PRODUCT_PAGES
 from shelfline.sources.archive import Archive
 
@@ -29,10 +29,11 @@ class Crawl:
         listings, products = map(archive.read_for_parsing, (LISTING_PAGES, PRODUCT_PAGES))
         return cls(archive.read(CRAWL_RUNS), listings, products, layout)
 
-    def of_runs(self, runs: DataFrame) -> Crawl:
+    @classmethod
+    def of_runs(cls, archive: Archive, runs: DataFrame, layout: Layout = BOOKSHOP) -> Crawl:
         """Only these runs. The pages of the others are not parsed, and mostly not even read."""
-        fetches = (self.listing_fetches, self.product_fetches)
-        return Crawl(runs, *(only_ids(pages, runs, "run_id") for pages in fetches), self.layout)
+        specs = (LISTING_PAGES, PRODUCT_PAGES)
+        return cls(runs, *(archive.read_runs_for_parsing(spec, runs) for spec in specs), layout)
 
     def extents(self) -> DataFrame:
         return listings.listing_extents(self.runs, listings.numbered_pages(self.listing_fetches))

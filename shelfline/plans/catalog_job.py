@@ -133,8 +133,11 @@ def _stages(
         seen = verdicts.read().selectExpr("batch_id AS run_id")
         unseen = finished_runs(archive).join(seen, "run_id", "left_anti")
         unseen = warehouse.table(_RUNS_IN_HAND).replace(unseen)
-        crawl = replace(Crawl.read(archive, layout), runs=unseen)
-        save_crawled_records(warehouse, crawl if verdicts.is_blank else crawl.of_runs(unseen))
+        if verdicts.is_blank:
+            crawl = replace(Crawl.read(archive, layout), runs=unseen)
+        else:
+            crawl = Crawl.of_runs(archive, unseen, layout)
+        save_crawled_records(warehouse, crawl)
     records = warehouse.table(CRAWLED_RECORDS)
     processed = {_RECORDS_VERSION: records.version}
     yield Stage.CRAWLED

@@ -64,7 +64,8 @@ def crawl_sites(
         listings = listings.join(archived(LISTING_PAGES), ["run_id", "page_no"], "left_anti")
         _add_fetches(archive, LISTING_PAGES, listings)
         if not listings_only:
-            links = listed_links(runs, archived(LISTING_PAGES), layout).where("url IS NOT NULL")
+            pages = archive.read_runs_for_parsing(LISTING_PAGES, runs)
+            links = listed_links(runs, pages, layout).where("url IS NOT NULL")
             urls = links.select("run_id", "site", "url").distinct()
             urls = urls.join(archived(PRODUCT_PAGES), ["run_id", "url"], "left_anti")
             _add_fetches(archive, PRODUCT_PAGES, fetch_urls(urls, fetcher))

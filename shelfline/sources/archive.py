@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shelfline.operators.joins import only_ids
 from shelfline.schema import TableSpec
 from shelfline.sources.files import Folder
 
@@ -38,6 +40,17 @@ class Archive:
         rows = self.read(spec)
         return self._deal_out(rows, rows.inputFiles())
 
+    def read_runs_for_parsing(self, spec: TableSpec, runs: DataFrame) -> DataFrame:
+        """Like `read_for_parsing`, for the rows of these runs alone.
+
+        Spark cuts a scan into tasks by the size of its files, whether their rows are wanted or not.
+        So the scan names the runs' files, or a growing archive would leave ever more tasks idle.
+        """
+        stored = self.read(spec).withColumn("_file", F.col("_metadata.file_path"))
+        rows = only_ids(stored, runs, "run_id")
+        files = [file for file, in rows.select("_file").distinct().collect()]
+        return self._deal_out(rows.where(F.col("_file").isin(files)).drop("_file"), files)
+
     def stream(self, spec: TableSpec, files_per_trigger: int) -> DataFrame:
         """Read a table as a stream, to which each new file adds its rows."""
         path = self.path(spec)

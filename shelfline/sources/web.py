@@ -37,6 +37,7 @@ _OUTCOME = pa.schema(
 )
 _PAGES_PER_CHUNK = 256
 _META_CHARSET = re.compile(rb"""<meta[^<>]+charset=["']?([\w-]+)""", re.IGNORECASE)
+_FILE_SYSTEMS: dict[str, tuple[FileSystem, str]] = {}
 
 
 @dataclass(frozen=True)
@@ -83,11 +84,25 @@ class Fetcher:
             request = Request(address, headers={"User-Agent": self.user_agent})
             with urlopen(request, timeout=self.timeout_seconds) as reply:
                 return reply.status, _decode(reply.read(), reply.headers.get_content_charset())
-        files, root = FileSystem.from_uri(f"{parts.scheme}://{parts.netloc}/")
-        name = unquote(parts.path) + ("index.html" if parts.path.endswith("/") else "")
-        name += f"?{parts.query}" if parts.query else ""
-        with files.open_input_stream(root.rstrip("/") + name, None) as document:
-            return 200, _decode(document.read(), None)
+        return 200, _decode(self.read_saved(url), None)
+
+    def read_saved(self, url: str) -> bytes:
+        """The bytes of one page in a saved copy of a site."""
+        files, path = saved_file(url)
+        with files.open_input_file(path) as document:
+            return document.read()
+
+
+def saved_file(url: str) -> tuple[FileSystem, str]:
+    """The file system and path that an address names. Each file system is connected to once."""
+    parts = urlsplit(url)
+    store = f"{parts.scheme}://{parts.netloc}/"
+    if store not in _FILE_SYSTEMS:
+        _FILE_SYSTEMS[store] = FileSystem.from_uri(store)
+    files, root = _FILE_SYSTEMS[store]
+    name = unquote(parts.path) + ("index.html" if parts.path.endswith("/") else "")
+    name += f"?{parts.query}" if parts.query else ""
+    return files, root.rstrip("/") + name
 
 
 def fetch_urls(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
@@ -99,10 +114,11 @@ def fetch_urls(urls: DataFrame, fetcher: Fetcher) -> DataFrame:
 
     def fetch_chunks(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with ThreadPoolExecutor(fetcher.threads) as pool:
+            for_each = pool.map if fetcher.threads > 1 else map
             for chunk in chunks:
                 for start in range(0, len(chunk), _PAGES_PER_CHUNK):
                     rows = chunk.slice(start, _PAGES_PER_CHUNK)
-                    outcomes = zip(*pool.map(fetcher.fetch, rows["url"].to_pylist()))
+                    outcomes = zip(*for_each(fetcher.fetch, rows["url"].to_pylist()))
                     for column, values in zip(_OUTCOME, outcomes):
                         rows = rows.append_column(column, pa.array(values, column.type))
                     yield rows

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from email import message_from_string
 from io import BytesIO
+from unittest.mock import Mock
 from urllib.error import HTTPError
 from urllib.response import addinfourl
 
@@ -77,6 +78,14 @@ def test_files_are_not_read_unless_that_is_asked_for(tmp_path):
     assert Fetcher().fetch((tmp_path / "private").as_uri())[2] is None
 
 
+def test_a_saved_site_is_connected_to_once_and_not_for_each_page(monkeypatch, tmp_path):
+    base_url = write_site(tmp_path / "site", {1: ["p1", "p2", "p3"]})
+    monkeypatch.setattr(web, "FileSystem", Mock(wraps=web.FileSystem))
+    for link in ("p1", "p2", "p3"):
+        assert FROM_FILES.download(base_url + link) == (200, product_page(link))
+    assert web.FileSystem.from_uri.call_count <= 1
+
+
 def test_a_crawl_archives_each_listing_up_to_its_first_failure(spark, tmp_path):
     sites = {
         1: {n: [f"p{n}", "p1"] for n in range(1, 6)},

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from shelfline.analytics import catalog
 from shelfline.functions.sql import hash_part
+from shelfline.operators.crawl import Crawl
 from shelfline.operators.extract import product_records, with_record
 from shelfline.operators.joins import lookup, only_ids
 from shelfline.operators.listings import listed_links
@@ -106,3 +107,18 @@ def test_a_stray_id_does_not_widen_the_scan_to_the_ids_between(spark, tmp_path):
     found = only_ids(spark.read.parquet(str(tmp_path / "rows")), wanted, "id")
     assert "PushedFilters: [Or(And(" in final_plan(found)
     assert_same(found, wanted)
+
+
+def test_a_new_run_is_parsed_by_all_cores_however_long_the_archive_is(spark, tmp_path):
+    cores, folder = spark.sparkContext.defaultParallelism, tmp_path / "é 1%"
+    # Spark puts files of like size into one task, and those of one crawl are alike.
+    for run_id in range(1, 9):
+        for n in range(cores):
+            page = fetch(1000 * run_id + n, str(list(range(99 * run_id))), run_id=run_id)
+            add_file(folder, PRODUCT_PAGES, [page])
+    add_file(folder, LISTING_PAGES, [fetch(1, "")])
+    crawl = Crawl.of_runs(Archive(spark, str(folder)), table(spark, "run_id bigint", [(8,)]))
+    pages = crawl.product_fetches.selectExpr("fetch_id", "spark_partition_id() AS task").collect()
+    assert sorted(page.fetch_id for page in pages) == list(range(8000, 8000 + cores))
+    assert len({page.task for page in pages}) > cores / 2
+    assert_rows(crawl.listing_fetches, [])
