@@ -21,6 +21,7 @@ from shelfline.llm.arrays import (
     factorize,
     fingerprints,
     map_batches,
+    release_memory,
     run_starts,
     scramble,
     shuffle_partitions,
@@ -124,10 +125,13 @@ def linkable_rows(
     def to_row_blocks(block: pa.Table) -> pa.Table:
         entries = _unpack(block, "keys"), _unpack(block, "shingles")
         keys, shingles, levels = _shared_entries(*entries, *hot.value)
+        release_memory()
         return pa.table(_pack(keys % n_blocks, keys=keys, shingles=shingles, levels=levels))
 
     def assemble(entries: pa.Table, own_sets: pa.Table) -> pa.Table:
-        return _assemble_rows(entries, own_sets, percent)
+        rows = _assemble_rows(entries, own_sets, percent)
+        release_memory()
+        return rows
 
     def by_block(entries: DataFrame) -> GroupedData:
         n_tasks = shuffle_partitions(texts, n_entries * _ENTRY_BYTES)

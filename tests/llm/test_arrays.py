@@ -2,7 +2,11 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 import pyarrow as pa
+import pytest
 
 from shelfline.llm.arrays import (
     BATCH_BYTES,
@@ -11,9 +15,28 @@ from shelfline.llm.arrays import (
     map_batches,
     map_groups,
     shuffle_partitions,
+    with_text_measures,
 )
 
 BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+VECTORED_SETTING = "parquet.hadoop.vectored.io.enabled"
+
+
+def in_batches(spark, function):
+    """The numbers that `function` returns inside a task of `map_batches`."""
+
+    def each_batch(batches):
+        for _ in batches:
+            yield pa.record_batch({"numbers": [function()]})
+
+    rows = spark.range(1, numPartitions=1)
+    return map_batches(rows, each_batch, "numbers array<long>").collect()[0].numbers
+
+
+def in_measures(spark, function):
+    """The numbers that `function` returns inside a task of `with_text_measures`."""
+    rows, schema = spark.range(1, numPartitions=1), pa.struct({"numbers": pa.list_(pa.int64())})
+    return with_text_measures(rows, "id", lambda _: [[function()]], schema).collect()[0].numbers
 
 
 def test_batches_are_bounded_and_a_longer_text_arrives_whole(spark):
@@ -35,6 +58,37 @@ def test_a_batch_size_that_the_session_chose_stays(spark, configure):
     assert spark.conf.get(BATCH_SETTING) == "12345"
 
 
+@pytest.mark.parametrize("in_task", [in_batches, in_measures])
+@pytest.mark.parametrize("chosen", [False, True])
+def test_parquet_reads_are_vectored_only_by_choice(spark, in_task, chosen):
+    session = spark.newSession()
+    if chosen:
+        session.conf.set(VECTORED_SETTING, "true")
+    in_task(session, lambda: [0])
+    settings = session._jsparkSession.sessionState().newHadoopConf()
+    options = session._jvm.org.apache.parquet.HadoopReadOptions.builder(settings).build()
+    assert options.useHadoopVectoredIo() == chosen
+
+
+@pytest.mark.parametrize("in_task", [in_batches, in_measures])
+def test_a_worker_gives_back_the_memory_that_its_task_freed(spark, in_task):
+    cache = spark.sparkContext.broadcast([])
+
+    def resident_bytes(process):
+        pages = Path(f"/proc/{process}/statm").read_text().split()[1]
+        return int(pages) * os.sysconf("SC_PAGESIZE")
+
+    def keep_a_little_of_128_megabytes():
+        # Arrow imports pandas on first use, which in a new worker would come after the peak.
+        pa.array([0])
+        blocks = [bytes([n % 256]) * (32 << 10) for n in range(4096)]
+        cache.value.extend(blocks[63::64])
+        return [os.getpid(), resident_bytes(os.getpid())]
+
+    worker, at_peak = in_task(spark, keep_a_little_of_128_megabytes)
+    assert at_peak - resident_bytes(worker) > 100 << 20
+
+
 def test_shuffles_get_more_partitions_as_their_bytes_grow(spark):
     sizes = [0, 8 * TASK_BYTES, 1000 * TASK_BYTES + 1]
     assert [shuffle_partitions(spark.range(1), n_bytes) for n_bytes in sizes] == [8, 8, 1001]
