language_id: add rare trigrams only to the texts that have them

Symptom: Naming languages took 303 CPU seconds a GB, most of it in the Python that scores the texts.
Evidence: In a profile, 62% of scoring was bundling, one dense product of all texts by all trigrams of a chunk, nine tenths of it zeros.
Fix: Only trigrams that an eighth of a chunk's texts share enter the product; the others are summed per text. The sums are whole numbers, so scores don't change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 534 -> 370 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3864 -> 2458 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 42 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 310 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import unicodedata
 from collections.abc import Iterable, Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -34,6 +35,10 @@ MAX_LANGUAGES = 2000
 _LETTER_BITS = 21
 _CHUNK_BYTES = 1 << 19
 _TRIGRAMS_AT_ONCE = 1024
+# The vectors of rare trigrams stay bytes, so four times as many fit the same memory.
+_RARE_AT_ONCE = 4 * _TRIGRAMS_AT_ONCE
+# Adding a vector on its own costs about eight times as much as within a matrix product.
+_COMMON_SHARE = 1 / 8
 _PREDICTION = pa.struct({"lang_pred": pa.string(), "score": pa.float64()})
 
 
@@ -147,18 +152,62 @@ def _bundle(
     n_owners: int,
     dimensions: int,
 ) -> np.ndarray:
-    """Each owner's weighted sum of trigram vectors, from distinct entries sorted by code."""
-    bundles = np.zeros((n_owners, dimensions))
-    for first in range(0, len(trigrams), _TRIGRAMS_AT_ONCE):
-        vectors = _bind(trigrams[first : first + _TRIGRAMS_AT_ONCE], dimensions)
-        some = slice(*np.searchsorted(codes, [first, first + len(vectors)]))
-        amounts = np.zeros((n_owners, len(vectors)), weights.dtype)
-        amounts[owners[some], codes[some] - first] = weights[some]
-        negative = amounts @ vectors.astype(weights.dtype)
-        bundles += amounts.sum(axis=1, keepdims=True) - 2 * negative
+    """Each owner's weighted sum of trigram vectors, from distinct entries sorted by code.
+
+    A matrix product pays for every owner and trigram, whether the owner has it or not. So it gets
+    only the common trigrams, and each of the many rare ones goes to just the owners that have it.
+    """
+
+    def blocks(is_chosen: np.ndarray, size: int) -> Iterator[tuple[np.ndarray, ...]]:
+        chosen, places = np.flatnonzero(is_chosen), np.cumsum(is_chosen) - 1
+        for first in range(0, len(chosen), size):
+            block = chosen[first : first + size]
+            start, end = np.searchsorted(codes, [block[0], block[-1] + 1])
+            some = start + np.flatnonzero(is_chosen[codes[start:end]])
+            yield trigrams[block], places[codes[some]] - first, owners[some], weights[some]
+
+    # Start as if all vectors were +1 throughout. Each -1 then takes off twice its weight.
+    bundles = np.outer(np.bincount(owners, weights, n_owners), np.ones(dimensions))
+    is_common = np.bincount(codes) >= _COMMON_SHARE * n_owners
+    for entries in blocks(is_common, _TRIGRAMS_AT_ONCE):
+        _subtract_common(bundles, *entries)
+    for entries in blocks(~is_common, _RARE_AT_ONCE):
+        _subtract_rare(bundles, *entries)
     return bundles
 
 
+def _subtract_common(
+    bundles: np.ndarray,
+    trigrams: np.ndarray,
+    codes: np.ndarray,
+    owners: np.ndarray,
+    weights: np.ndarray,
+) -> None:
+    """Take the -1s of these entries off all bundles in one matrix product."""
+    amounts = np.zeros((len(bundles), len(trigrams)), weights.dtype)
+    amounts[owners, codes] = 2 * weights
+    bundles -= amounts @ _bind(trigrams, bundles.shape[1]).astype(weights.dtype)
+
+
+def _subtract_rare(
+    bundles: np.ndarray,
+    trigrams: np.ndarray,
+    codes: np.ndarray,
+    owners: np.ndarray,
+    weights: np.ndarray,
+) -> None:
+    """Take the -1s of these entries off their bundles, counting them per owner and weight."""
+    vectors = _bind(trigrams, bundles.shape[1])
+    order = np.lexsort((weights, owners))
+    codes, owners, weights = codes[order], owners[order], weights[order]
+    # Runs are cut so that their counts fit a byte.
+    parts = np.arange(len(codes)) // np.iinfo(np.uint8).max
+    starts = np.flatnonzero(run_starts(owners, weights, parts)).tolist()
+    for start, end in pairwise([*starts, len(codes)]):
+        negative = vectors.take(codes[start:end], axis=0).sum(axis=0, dtype=np.uint8)
+        bundles[owners[start]] -= 2 * weights[start] * negative
+
+
 def _bind(trigrams: np.ndarray, dimensions: int) -> np.ndarray:
     """One vector per trigram, with bit 1 for -1 and 0 for +1, so that a product is an XOR."""
     lanes = np.arange(dimensions // 64)

@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
+import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from shelfline.llm import queries, stages
+from shelfline.llm import language, queries, stages
 from shelfline.llm.language import learn_prototypes, with_language
 from shelfline.llm.tables import DOCUMENTS
-from tests.llm.corpus import documents, prose, records
+from tests.llm.corpus import ODD_TEXTS, documents, prose, records
 from tests.support import add_file, assert_rows, table
 
 COLUMNS = "doc_id bigint, lang string, text string"
@@ -21,6 +23,21 @@ LABELLED = [
 ]
 
 
+def plain_trigrams(text: str | None) -> Counter:
+    kinds = {character: unicodedata.category(character)[0] for character in text or ""}
+    if "L" not in kinds.values():
+        return Counter()
+    words = "".join(c.lower()[0] if kinds[c] in "LM" else " " for c in text).split()
+    letters = list(map(ord, "\0".join(["", *words, ""])))
+    return Counter(a << 42 | b << 21 | c for a, b, c in zip(letters, letters[1:], letters[2:]))
+
+
+def plain_profile(counts: Counter, dimensions: int) -> np.ndarray:
+    vectors = 1.0 - 2 * language._bind(np.array(list(counts), np.int64), dimensions)
+    bundle = np.rint(16 * np.sqrt(list(counts.values()))) @ vectors
+    return bundle / max(np.linalg.norm(bundle), 1)
+
+
 def test_held_out_documents_get_their_language(spark, data_root):
     folder = data_root / "sf0.01"
     predicted = queries.predicted_languages(spark, folder)
@@ -67,3 +84,33 @@ def test_the_filter_drops_only_texts_in_no_known_language(spark):
     assert_rows(stages.keep_known_languages(docs), [(*row, -1) for row in known])
     assert stages.keep_known_languages(docs.where("lang IS NULL")).count() == 2
     assert stages.keep_known_languages(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("n_ideographs", [3, 3000])
+def test_profiles_and_scores_follow_the_definition_on_odd_and_repeated_rows(spark, n_ideographs):
+    # Made-up text, in which a large alphabet gives thousands of trigrams that occur once.
+    ideographs = prose(4, 3000, " ".join(chr(0x4E00 + n) for n in range(n_ideographs)))
+    odd = [(None, "aa", text) for text in [*ODD_TEXTS, "\u0301", "b", "ab " * 5000]]
+    rows = [*LABELLED, *odd, *LABELLED[:4], (1, "dd", ideographs), (1, None, "no label")]
+    docs = table(spark, COLUMNS, rows).coalesce(1)
+    prototypes = learn_prototypes(docs, 128)
+    assert prototypes.languages == ["aa", "bb", "cc", "dd"]
+    for name, profile in zip(*prototypes):
+        counts = sum((plain_trigrams(text) for _, lang, text in rows if lang == name), Counter())
+        assert profile == pytest.approx(plain_profile(counts, 128), abs=1e-12)
+
+    def predicted(text: str | None) -> tuple[str, float]:
+        cosines = np.round(prototypes.profiles @ plain_profile(plain_trigrams(text), 128), 9)
+        name = prototypes.languages[cosines.argmax()] if plain_trigrams(text) else "und"
+        return name, max(float(cosines.max()), 0.0)
+
+    assert_rows(with_language(docs, prototypes), [(*row, *predicted(row[2])) for row in rows])
+
+
+def test_only_trigrams_that_many_texts_share_enter_the_matrix_product(monkeypatch):
+    multiplied = []
+    monkeypatch.setattr(language, "_subtract_common", lambda _, some, *__: multiplied.extend(some))
+    # All 100 texts have trigram 0, and each has 50 more of its own.
+    codes, owners = np.maximum(np.arange(-99, 5001), 0), np.arange(5100) % 100
+    language._bundle(np.arange(5001), codes, owners, np.ones(5100), 100, 64)
+    assert multiplied == [0]
