language_id: count trigrams in one sort of small numbers

Symptom: Naming languages still took 234 CPU seconds a GB, with learning and scoring both slow to count trigrams.
Evidence: Every character passed through several 64-bit arrays, was hashed, and was then hashed or sorted again: 33 ms and 25 MB for each 0.5 MB of text.
Fix: Letters are numbered within their chunk's alphabet, so one sort in the narrowest type that fits counts trigrams per text or language. The counts don't change.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 534 -> 370 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 30 -> 18 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3864 -> 2458 s, shuffle 0.02 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 70 -> 42 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 0.6 GB of input CPU 310 -> 222 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 17 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.llm.arrays import (
+    boundaries,
     factorize,
     map_batches,
     run_starts,
@@ -63,13 +64,10 @@ def learn_prototypes(docs: DataFrame, dimensions: int = DIMENSIONS) -> Prototype
 
     def count_trigrams(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            labels = batch["lang"].dictionary_encode()
             for first, texts in text_chunks(batch["text"], _CHUNK_BYTES):
-                trigrams, codes, owners = _trigrams(texts)
-                languages = labels.indices.to_numpy().astype(np.int64)[first + owners]
-                pairs, places = factorize(languages * len(trigrams) + codes)
-                language, code = np.divmod(pairs, len(trigrams))
-                columns = [labels.dictionary.take(language), trigrams[code], np.bincount(places)]
+                labels = batch["lang"].slice(first, len(texts)).dictionary_encode()
+                trigrams, codes, languages, counts = _trigrams(texts, labels.indices.to_numpy())
+                columns = [labels.dictionary.take(languages), trigrams[codes], counts]
                 yield pa.record_batch(columns, ["lang", "trigram", "count"])
 
     def bundle(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,9 +106,8 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     def predict(texts: pa.Array) -> tuple[list[str], np.ndarray]:
         if not languages:
             return [UNDETERMINED] * len(texts), np.zeros(len(texts))
-        trigrams, codes, owners = _trigrams(texts)
-        pairs, counts = np.unique(codes * len(texts) + owners, return_counts=True)
-        entries = *np.divmod(pairs, len(texts)), np.rint(16 * np.sqrt(counts, dtype=np.float32))
+        trigrams, codes, owners, counts = _trigrams(texts, np.arange(len(texts)))
+        entries = codes, owners, np.rint(16 * np.sqrt(counts, dtype=np.float32))
         bundles = _bundle(trigrams, *entries, len(texts), profiles.shape[1])
         cosines = np.round(_unit_rows(bundles) @ profiles.T, 9)
         nearest = zip(cosines.argmax(axis=1), bundles.any(axis=1))
@@ -120,28 +117,53 @@ def with_language(docs: DataFrame, prototypes: Prototypes) -> DataFrame:
     return with_text_measures(docs, "text", predict, _PREDICTION, _CHUNK_BYTES)
 
 
-def _trigrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The distinct trigrams, and for each occurrence its place among them and its text.
+def _trigrams(texts: pa.Array, owners: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Count trigrams per owner, where `owners` has a number from 0 for each text.
+
+    Returns the distinct trigrams and three columns of entries, sorted by the first: a trigram's
+    place among the distinct ones, an owner that has it, and how often.
+    """
+    alphabet, letters, lengths = _letters(texts)
+    n_letters, n_owners = len(alphabet), int(owners.max()) + 1
+    # Each occurrence is a cell in a table of letter x letter x letter x owner. For most scripts
+    # the cell numbers fit 32 bits, which sort much faster than 64.
+    cells = letters[:-2].astype(np.min_scalar_type(n_letters**3 * n_owners))
+    cells = ((cells * n_letters + letters[1:-1]) * n_letters + letters[2:]) * n_owners
+    cells += np.repeat(owners.astype(cells.dtype), lengths)[2:]
+    cells, counts = np.unique(cells, return_counts=True)
+    spellings, owners = np.divmod(cells.astype(np.int64), n_owners)
+    is_new = run_starts(spellings)
+    a, b, c = alphabet.take(np.unravel_index(spellings[is_new], (n_letters,) * 3))
+    trigrams = (a << _LETTER_BITS | b) << _LETTER_BITS | c
+    # Two gaps in a row occur only where one text ends and the next begins.
+    in_one_text = (b > 0) | ((a > 0) & (c > 0))
+    kept = in_one_text[np.cumsum(is_new) - 1]
+    return trigrams[in_one_text], np.cumsum(is_new[kept]) - 1, owners[kept], counts[kept]
+
+
+def _letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' alphabet, all their letters as places in it, and how many each text has.
 
     Letters are lower-cased and keep their marks. Any run of other characters is one gap, 0, and
-    each text lies between two gaps. A text without a letter has no trigrams.
+    each text lies between two gaps. Nothing is left of a text without a letter.
     """
     padded = [f" {text} " for text in texts.to_pylist()]
     characters = np.frombuffer("".join(padded).encode("utf-32-le"), np.int32).astype(np.intp)
-    owners = np.repeat(np.arange(len(padded)), list(map(len, padded)))
+    lengths = list(map(len, padded))
+    starts = boundaries(lengths)[:-1]
     folded = np.bincount(characters)
     is_letter = np.zeros(len(folded), bool)
     for code in np.flatnonzero(folded):
         kind = unicodedata.category(chr(code))[0]
         folded[code] = ord(chr(code).lower()[0]) if kind in "LM" else 0
         is_letter[code] = kind == "L"
-    letters, starts = folded[characters], run_starts(owners)
-    has_letter = np.logical_or.reduceat(is_letter[characters], np.flatnonzero(starts))
-    counted = (starts | (letters > 0) | np.roll(letters > 0, 1)) & has_letter[owners]
-    letters, owners = letters[counted], owners[counted]
-    packed = (letters[:-2] << _LETTER_BITS | letters[1:-1]) << _LETTER_BITS | letters[2:]
-    in_one_text = owners[:-2] == owners[2:]
-    return *factorize(packed[in_one_text]), owners[2:][in_one_text]
+    # Code point 0 is no letter, so the gap comes first in the alphabet.
+    alphabet, places = factorize(folded)
+    letters = places.astype(np.min_scalar_type(len(alphabet))).take(characters)
+    counted = (letters > 0) | np.roll(letters > 0, 1)
+    counted[starts] = True
+    counted &= np.repeat(np.logical_or.reduceat(is_letter.take(characters), starts), lengths)
+    return alphabet, letters[counted], np.add.reduceat(counted, starts, dtype=np.int32)
 
 
 def _bundle(

@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -114,3 +115,15 @@ def test_only_trigrams_that_many_texts_share_enter_the_matrix_product(monkeypatc
     codes, owners = np.maximum(np.arange(-99, 5001), 0), np.arange(5100) % 100
     language._bundle(np.arange(5001), codes, owners, np.ones(5100), 100, 64)
     assert multiplied == [0]
+
+
+@pytest.mark.parametrize("n_letters", [0, 1, 3, 4, 24, 25, 255, 256, 1023, 1024])
+def test_trigrams_are_counted_per_owner_whatever_the_size_of_the_alphabet(n_letters):
+    word = "".join(chr(0x20000 + n) for n in range(n_letters))
+    texts = [word, "", f"{word[::-1]}, {word}", "1 2", word[-1:] * 4, word[:1], word[:1]]
+    owners = [0, 1, 0, 2, 3, 2, 2]
+    trigrams, codes, found, counts = language._trigrams(pa.array(texts), np.array(owners))
+    expected = Counter()
+    for text, owner in zip(texts, owners):
+        expected.update({(trigram, owner): n for trigram, n in plain_trigrams(text).items()})
+    assert sorted(zip(zip(trigrams[codes], found), counts)) == sorted(expected.items())
