@@ -13,9 +13,12 @@ from pyspark.sql import functions as F
 from shelfline.functions.sql import time_literal
 from shelfline.operators.batches import ALL_FIELD_BITS, LOAD_ORDER, as_changes, carries, net_changes
 from shelfline.operators.joins import attach_summary
+from shelfline.operators.periods import along_periods
 from shelfline.operators.timeline import Timeline, following, previous, sum_before
 from shelfline.schema import FIELDS, LOW_STOCK, VALUE_FIELDS
 
+_LOAD_DAY = "to_date(loaded_at)"
+
 
 def load_effects(books: DataFrame, load_rows: DataFrame) -> DataFrame:
     """Per batch, how many of its rows were new, changed a book or left it as it was."""
@@ -129,7 +132,12 @@ def _writes(books: DataFrame, load_rows: DataFrame) -> tuple[Timeline, DataFrame
 def _daily_states(books: DataFrame, load_rows: DataFrame) -> DataFrame:
     """Each book's state from a day with loads to its next; `day` is null for the stored state."""
     writes = _as_first_load(books, "created").unionByName(load_rows, allowMissingColumns=True)
-    changes = as_changes(writes, "to_date(loaded_at) AS day", "created")
+    return along_periods(writes, _states_after, key="upc", period=_LOAD_DAY, row_id="batch_id")
+
+
+def _states_after(writes: DataFrame) -> DataFrame:
+    """The daily states of some books, from all writes to them."""
+    changes = as_changes(writes, f"{_LOAD_DAY} AS day", "created")
     # A book has at most one row per day here, however often it is loaded.
     so_far = "OVER (PARTITION BY upc ORDER BY day)"
     return net_changes(changes, "day", "created").selectExpr(
