@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.functions.sql import fit_float, is_finite, seconds_between, week_start
+from shelfline.operators.periods import along_periods
 from shelfline.operators.timeline import Timeline, following, previous, sum_after, sum_before
 from shelfline.schema import LOW_STOCK
 
@@ -16,6 +17,7 @@ READING_ORDER = ("scraped_at", "row_id")
 READING_POSITION = f"struct({', '.join(READING_ORDER)})"
 
 _SECONDS_PER_DAY = 24 * 60 * 60
+_WEEK = week_start("scraped_at")
 
 
 def readings_of(rows: DataFrame, field: str, usable: str | None = None) -> DataFrame:
@@ -52,20 +54,11 @@ def weekly_price_index(rows: DataFrame) -> DataFrame:
     product of the ratios so far. Products that come or go don't move it.
     """
     readings = rows.where(f"upc IS NOT NULL AND price > 0 AND {fit_float('price')} IS NOT NULL")
-    weekly = readings.groupBy("upc", F.expr(f"{week_start('scraped_at')} AS week_start")).agg(
-        F.expr(f"max_by(struct(category, ln(price) AS log_price), {READING_POSITION}) AS last")
-    )
-    # Both windows hold at most one row per calendar week.
-    by_week = "OVER (PARTITION BY upc ORDER BY week_start)"
-    pairs = weekly.selectExpr(
-        "last.category",
-        "week_start",
-        f"last.log_price - lag(last.log_price) {by_week} AS log_ratio",
-        f"lag(week_start) {by_week} = week_start - 7 AS is_adjacent",
-    ).where("is_adjacent")
+    pairs = along_periods(readings, _weekly_changes, key="upc", period=_WEEK, row_id="row_id")
     weeks = pairs.groupBy("category", "week_start").agg(
         F.expr("count(*) AS n_pairs"), F.expr("avg(log_ratio) AS log_ratio")
     )
+    # The window holds at most one row per calendar week.
     return weeks.selectExpr(
         "* EXCEPT (log_ratio)",
         "exp(log_ratio) AS price_ratio",
@@ -118,3 +111,18 @@ def low_stock_spells(rows: DataFrame, threshold: int = LOW_STOCK) -> DataFrame:
         "n_readings",
         "min_stock",
     )
+
+
+def _weekly_changes(readings: DataFrame) -> DataFrame:
+    """How each product's last price of a week differs from that of the week just before."""
+    weekly = readings.groupBy("upc", F.expr(f"{_WEEK} AS week_start")).agg(
+        F.expr(f"max_by(struct(category, ln(price) AS log_price), {READING_POSITION}) AS last")
+    )
+    # The window holds at most one row per calendar week.
+    by_week = "OVER (PARTITION BY upc ORDER BY week_start)"
+    return weekly.selectExpr(
+        "last.category",
+        "week_start",
+        f"last.log_price - lag(last.log_price) {by_week} AS log_ratio",
+        f"lag(week_start) {by_week} = week_start - 7 AS is_adjacent",
+    ).where("is_adjacent")

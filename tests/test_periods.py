@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shelfline.operators.periods import along_periods
-from shelfline.queries import batches
+from shelfline.queries import batches, reports
 from shelfline.queries.sql import plain_sql
 from tests.awkward import awkward_tables, write_archive
 from tests.shop import batch, book, scraped
 from tests.support import assert_rows, assert_same, at, run_duckdb
 
-QUERIES = [batches.report_by_day]
+QUERIES = [batches.report_by_day, reports.weekly_price_index]
 
 
 def running_totals(rows: DataFrame) -> DataFrame:
